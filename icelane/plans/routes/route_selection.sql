@@ -1,4 +1,5 @@
-WITH known AS (SELECT port_name, latitude FROM ports WHERE NOT isnan(latitude))
+-- DuckDB may answer isnan() from Parquet statistics, which leave NaN out, so the text is tested.
+WITH known AS (SELECT port_name, latitude FROM ports WHERE latitude::VARCHAR NOT LIKE '%nan')
 SELECT corridor_id, origin_port, dest_port,
        CASE WHEN o.latitude > 35 OR d.latitude > 35 THEN true
             WHEN o.latitude <= 35 AND d.latitude <= 35 THEN false END AS far_north,

@@ -199,3 +199,4 @@ CORRIDOR_METRICS = TableSpec(
 LOOKUP_TABLES = (CORRIDORS, PORTS, SANCTION_COUNTS, WEIGHT_SCENARIOS, ROUTE_ARCHIVE)
 FEEDS = (ICE_FILES, CARGO_REPORTS, ROUTE_QUOTES)
 STORED_TABLES = (ICE_EXTENT, SHIPPING_STATS, ROUTE_ECONOMICS, CORRIDOR_METRICS)
+ALL_TABLES = (*LOOKUP_TABLES, *FEEDS, *STORED_TABLES)

@@ -19,10 +19,10 @@ _DIALECT = {
 MAX_ROWS_PER_FILE = 2_000_000
 
 
-def write_csv(rows: DataFrame, folder: Location) -> None:
-    """Replace the folder by CSV files with a header. Null is an empty field, empty text is `""`."""
+def write_csv(rows: DataFrame, folder: Location, mode: str = "overwrite") -> None:
+    """Write CSV files with a header. A null is an empty field, and empty text is quoted."""
     writer = rows.write.options(maxRecordsPerFile=MAX_ROWS_PER_FILE, **_DIALECT)
-    writer.csv(str(folder), mode="overwrite")
+    writer.csv(str(folder), mode=mode)
 
 
 def read_csv(spark: SparkSession, folder: Location, schema: StructType | str) -> DataFrame:

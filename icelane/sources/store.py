@@ -23,7 +23,14 @@ from icelane.operators.keyed import latest, same_key
 from icelane.sources import filesystem
 from icelane.sources.filesystem import Location
 from icelane.sources.spec import TableSpec
-from icelane.sources.tables import Source, empty_table, has_table, read_as_written, read_table
+from icelane.sources.tables import (
+    MissingTableError,
+    Source,
+    empty_table,
+    has_table,
+    read_as_written,
+    read_table,
+)
 
 _VERSION_NAME = re.compile(r"(?P<number>\d+)-(?P<kind>full|added)(?:-(?P<batch>\d+))?")
 _NUMBER_IN_FILE_PATH = r"/(\d+)-added[^/]*/[^/]+$"
@@ -35,10 +42,6 @@ MIN_ADDITIONS_TO_COMPACT = 8
 MIN_SHARE_TO_COMPACT = 0.25
 
 
-class MissingTableError(LookupError):
-    """The table is neither in the store nor among the tables that the store started from."""
-
-
 @dataclass(frozen=True)
 class _Version:
     number: int

@@ -16,6 +16,16 @@ from icelane.sources.spec import TableSpec
 Source = Location | Mapping[str, DataFrame]
 
 
+class MissingTableError(LookupError):
+    """A job needs a table that it was not given."""
+
+
+def _given(tables: Mapping[str, DataFrame], spec: TableSpec) -> DataFrame:
+    if spec.name not in tables:
+        raise MissingTableError(f"there is no table {spec.name} among {sorted(tables)}")
+    return tables[spec.name]
+
+
 def table_path(folder: Location, spec: TableSpec) -> str:
     return filesystem.child(folder, f"{spec.name}.parquet")
 
@@ -29,14 +39,14 @@ def has_table(spark: SparkSession, source: Source, spec: TableSpec) -> bool:
 def read_table(spark: SparkSession, source: Source, spec: TableSpec) -> DataFrame:
     """A table with its declared schema, which saves Spark a pass over the file footers."""
     if isinstance(source, Mapping):
-        return source[spec.name]
+        return _given(source, spec)
     return spark.read.schema(spec.schema).parquet(table_path(source, spec))
 
 
 def read_as_written(spark: SparkSession, source: Source, spec: TableSpec) -> DataFrame:
     """A table with the schema that its files have, which may be an older one."""
     if isinstance(source, Mapping):
-        return source[spec.name]
+        return _given(source, spec)
     return spark.read.parquet(table_path(source, spec))
 
 

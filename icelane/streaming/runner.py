@@ -13,6 +13,7 @@ from icelane.functions.literals import wall_clock
 from icelane.sources.filesystem import Location, child
 from icelane.sources.spec import TableSpec
 from icelane.sources.store import Store, StoredTable
+from icelane.sources.tables import MissingTableError, has_table, table_path
 
 
 @dataclass(frozen=True)
@@ -32,6 +33,8 @@ CATCH_UP = Pace()
 
 def read_feed(spark: SparkSession, folder: Location, spec: TableSpec, pace: Pace) -> DataFrame:
     """`<folder>/<feed>.parquet` as a stream with the feed's declared schema."""
+    if not has_table(spark, folder, spec):
+        raise MissingTableError(f"there is no feed at {table_path(folder, spec)}")
     reader = spark.readStream.schema(spec.schema)
     if pace.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)

@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DecimalType
 
-from icelane.sources.catalog import FEEDS, LOOKUP_TABLES, STORED_TABLES
+from icelane.sources.catalog import ALL_TABLES
 from icelane.sources.spec import TableSpec
 
-TABLES = {spec.name: spec for spec in (*LOOKUP_TABLES, *FEEDS, *STORED_TABLES)}
+TABLES = {spec.name: spec for spec in ALL_TABLES}
 
 
 def arrow_table(spec: TableSpec, rows: Iterable[Mapping]) -> pa.Table:
