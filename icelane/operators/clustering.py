@@ -37,8 +37,9 @@ def k_means(rows: DataFrame, key: str, features: str, k: int, restarts: int = 4)
     )
 
     def fit(seed: int):
-        settings = {"initSteps": k, "maxIter": MAX_ITERATIONS, "tol": CONVERGED, "seed": seed}
-        return KMeans(k=k, featuresCol="_vector", predictionCol="cluster", **settings).fit(in_order)
+        # The default solver fails when there are fewer than k different points.
+        means = KMeans(k=k, solver="row", featuresCol="_vector", predictionCol="cluster", seed=seed)
+        return means.setInitSteps(k).setMaxIter(MAX_ITERATIONS).setTol(CONVERGED).fit(in_order)
 
     models = run_together(spark, [partial(fit, seed) for seed in range(restarts)])
     best = min(models, key=lambda model: float(f"{model.summary.trainingCost:.9e}"))

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from icelane.functions.literals import seed_table
 from icelane.operators.keyed import same_key
+from icelane.sources.filesystem import materialize
 
 # A group with more rows than this is heavy: it is split up and not left to one task.
 HEAVY_ROWS_SETTING = "spark.icelane.heavyGroupRows"
 DEFAULT_HEAVY_ROWS = 50_000
 
-# The longest list of heavy groups that is fetched and put into a plan. A group beyond the list
-# holds less than 1/4096 of the rows, and takes the ordinary path, which is just as exact.
+# The longest list of heavy groups that is fetched and put into a plan.
 MAX_HEAVY_GROUPS = 4096
 
 
@@ -24,23 +24,57 @@ def heavy_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HEAVY_ROWS_SETTING, str(DEFAULT_HEAVY_ROWS)))
 
 
-def _heaviest(sizes: DataFrame, size: Column, limit: int) -> list[Row]:
-    return sizes.where(size > limit).orderBy(size.desc()).limit(MAX_HEAVY_GROUPS).collect()
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _heaviest(sizes: DataFrame, limit: int) -> list[Row]:
+    heavy = sizes.where(f"_size > {limit}")
+    return heavy.orderBy(F.desc("_size")).limit(MAX_HEAVY_GROUPS).collect()
+
+
+def _hashed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.withColumn("_key_hash", F.xxhash64(*keys))
 
 
 def heavy_keys(
-    rows: DataFrame, key: str, weight: str | None = None, limit: int | None = None
+    rows: DataFrame, key: str, weight: Column | None = None, limit: int | None = None
 ) -> Column | None:
     """Count the groups now, and return a condition that picks the heavy ones; None without any.
 
-    `key` must not be null. A row counts once, or as often as its `weight` says.
+    `key` must not be null. A row counts once, or as often as its `weight` says. A heavy group that
+    doesn't make the list holds less than 1/`MAX_HEAVY_GROUPS` of the rows, a task's fair share.
     """
     size = F.count("*") if weight is None else F.sum(weight)
     sizes = rows.groupBy(key).agg(size.alias("_size"))
-    heavy = _heaviest(sizes, F.col("_size"), limit or heavy_rows(rows.sparkSession))
+    heavy = _heaviest(sizes, limit or heavy_rows(rows.sparkSession))
     return F.col(key).isin([group[key] for group in heavy]) if heavy else None
 
 
+def side_sizes(rows: DataFrame, keys: Sequence[str], is_left: str, *keep: str) -> DataFrame:
+    """For each key's hash, the `lefts` and `rights` that a join of two sides would match up.
+
+    Counting by hash is much cheaper than by text, and a collision only overstates a size.
+    """
+    return (
+        _hashed(rows, keys)
+        .groupBy("_key_hash", *keep)
+        .agg(F.expr(f"count_if({is_left}) AS lefts"), F.expr(f"count_if(NOT {is_left}) AS rights"))
+        .withColumn("_size", F.expr("greatest(double(lefts) * rights, lefts, rights)"))
+    )
+
+
+def crowded_keys(sizes: DataFrame, keys: Sequence[str]) -> Column | None:
+    """From `side_sizes`, a condition that picks the keys with heavy joins; None without any.
+
+    If there are too many to list, it picks all keys.
+    """
+    crowded = _heaviest(sizes, heavy_rows(sizes.sparkSession))
+    if len(crowded) == MAX_HEAVY_GROUPS:
+        return F.lit(True)
+    return F.xxhash64(*keys).isin([key["_key_hash"] for key in crowded]) if crowded else None
+
+
 def lookup(
     rows: DataFrame,
     details: DataFrame,
@@ -55,9 +89,7 @@ def lookup(
     an aggregate by the same key doesn't. Joining on the key's hash as well gives it that shuffle.
     The keys must have the same types on both sides.
     """
-    key_hash = F.xxhash64(*keys)
-    left = rows.withColumn("_key_hash", key_hash).alias("rows")
-    right = details.withColumn("_key_hash", key_hash).alias("details")
+    left, right = _hashed(rows, keys).alias("rows"), _hashed(details, keys).alias("details")
     joined = left.join(right, same_key("rows", "details", ["_key_hash", *keys], null_safe), how)
     return joined.selectExpr(
         *(f"rows.`{name}`" for name in rows.columns),
@@ -66,45 +98,43 @@ def lookup(
 
 
 def tiled_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], suspects: Column | None = None
+    left: DataFrame, right: DataFrame, keys: Sequence[str], sizes: DataFrame | None
 ) -> DataFrame:
     """An inner join for keys that can have many rows on both sides.
 
-    Such a key has few rows but very many matches, which adaptive execution doesn't notice. The
-    keys are counted now (only those that meet `suspects`, if given), and each heavy one is cut
-    into a grid of tiles: a left row goes to one row of the grid and a right row to one column,
-    so that they meet in exactly one tile.
+    Such a key has few rows but very many matches, which adaptive execution doesn't notice. Each
+    one that `sizes` (from `side_sizes`) shows to be heavy is cut into a grid of tiles: a left row
+    goes to one row of the grid and a right row to one column, so they meet in exactly one tile.
+    Pass None for `sizes` if no key can be heavy.
     """
     spark = left.sparkSession
-    sides = left.select(*keys, F.lit(True).alias("_left")).unionByName(
-        right.select(*keys, F.lit(False).alias("_left"))
-    )
-    sizes = (
-        (sides if suspects is None else sides.where(suspects))
-        .groupBy(*keys)
-        .agg(F.expr("count_if(_left) AS _lefts"), F.expr("count_if(NOT _left) AS _rights"))
-    )
-    heavy = _heaviest(sizes, F.expr("double(_lefts) * _rights"), heavy_rows(spark))
+    limit = heavy_rows(spark)
+    # With the hash in front, sorting for the join hardly ever has to compare text.
+    left, right, keys = _hashed(left, keys), _hashed(right, keys), ["_key_hash", *keys]
+    heavy = [] if sizes is None else _heaviest(sizes, limit)
     if not heavy:
-        return left.join(right, list(keys))
+        return left.join(right, keys).drop("_key_hash")
 
-    tile_side = math.sqrt(heavy_rows(spark))
-    grids = seed_table(spark, (group.asDict() for group in heavy), sizes.schema)
-    tile = [*keys, "_tile_row", "_tile_column"]
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if len(heavy) < MAX_HEAVY_GROUPS:
+        grids = F.broadcast(seed_table(spark, (key.asDict() for key in heavy), sizes.schema))
+    else:
+        grids = materialize(sizes.where(f"_size > {limit}"), "grids")
+    # One column of one type on both sides, or Spark would shuffle again and merge the partitions.
+    tile_type = left.selectExpr(*keys, "0L AS _row", "0L AS _column").schema.toNullable()
 
     def strips(size: str) -> Column:
-        return F.coalesce(F.ceil(F.col(size) / tile_side), F.lit(1))
+        return F.greatest(F.ceil(F.col(size) / math.sqrt(limit)), F.lit(1))
 
     def spread(side: DataFrame, own: str, own_size: str, across: str, other_size: str) -> DataFrame:
         return (
-            side.join(F.broadcast(grids), list(keys), "left")
+            side.where(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
+            .join(grids.select("_key_hash", "lefts", "rights"), "_key_hash", "left")
             .withColumn(own, F.pmod(F.xxhash64(*side.columns), strips(own_size)))
             .withColumn(across, F.explode(F.sequence(F.lit(0), strips(other_size) - 1)))
-            .drop("_lefts", "_rights")
-            .repartition(partitions, *tile)
+            .select(*side.columns, F.struct(*tile_type.names).cast(tile_type).alias("_tile"))
+            .repartition(shuffle_partitions(spark), "_tile")
         )
 
-    lefts = spread(left, "_tile_row", "_lefts", "_tile_column", "_rights")
-    rights = spread(right, "_tile_column", "_rights", "_tile_row", "_lefts")
-    return lefts.hint("merge").join(rights, tile).drop("_tile_row", "_tile_column")
+    lefts = spread(left, "_row", "lefts", "_column", "rights")
+    rights = spread(right, "_column", "rights", "_row", "lefts").drop(*keys)
+    return lefts.hint("merge").join(rights, "_tile").drop("_key_hash", "_tile")

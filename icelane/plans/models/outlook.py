@@ -26,6 +26,10 @@ HORIZON = 2030
 # The ice trend is slow and yearly means are noisy, so it is fitted to a climate's worth of years.
 ICE_TREND_YEARS = 30
 
+# A corridor has few steps to learn from, and one that has had no sanctions can still get some. So
+# the steps of all corridors together count as this many more of its own.
+BORROWED_STEPS = 3
+
 # A forecast is a struct. `gap` years after its `year`, it expects `level + drift * gap`, with the
 # variance `noise + walk * gap + doubt * gap**2`, estimated with `freedom` degrees of freedom.
 
@@ -66,43 +70,58 @@ def _ice_forecasts(spark: SparkSession, source: Source, years: YearRange) -> Dat
     )
 
 
+def _walks(rows: DataFrame, name: str, *scale: Column) -> DataFrame:
+    """Per corridor, the forecast of a `level` that moves on in random steps from where it stands."""
+    steps = with_previous(
+        rows.repartition("corridor_id").selectExpr("*", "level IS NOT NULL AS known"),
+        ["corridor_id", "known"],
+        "year",
+        "level",
+    ).selectExpr("*", "(level - previous_level) / (year - previous_year) AS step")
+    usual = steps.selectExpr(
+        "struct(zeroifnull(avg(step)) AS mean, zeroifnull(var_pop(step)) AS variance)"
+    )
+    own = steps.groupBy("corridor_id").agg(
+        F.expr("max(IF(known, year, NULL)) AS last_year"),
+        F.expr("max_by(level, IF(known, year, NULL)) AS last_level"),
+        F.expr(f"count(step) + {BORROWED_STEPS} AS n"),
+        F.expr("zeroifnull(sum(step)) AS total"),
+        F.expr("zeroifnull(var_pop(step)) * count(step) AS squares"),
+        F.struct(*scale).alias("scale"),
+    )
+    variance = f"(squares + {BORROWED_STEPS} * usual.variance) / (n - 1)"
+    return own.withColumn("usual", usual.scalar()).selectExpr(
+        "corridor_id",
+        "scale.*",
+        f"""struct(
+            last_year AS year,
+            last_level AS level,
+            (total + {BORROWED_STEPS} * usual.mean) / n AS drift,
+            0D AS noise,
+            {variance} AS walk,
+            {variance} / n AS doubt,
+            n - 1 AS freedom) AS {name}""",
+    )
+
+
 def _cargo_forecasts(spark: SparkSession, source: Source, years: YearRange) -> DataFrame:
-    """Per corridor, the trend of the logarithm of its volume."""
-    return (
-        scored_cargo(spark, source)
-        .where(years.holds())
-        .selectExpr("corridor_id", "year", "double(volume_mt) AS volume")
-        .groupBy("corridor_id")
-        .agg(
-            _trend(F.ln("volume")).alias("cargo"),
-            F.expr("avg(volume) AS mean_volume"),
-            F.expr("IF(min(volume) < max(volume), stddev_pop(volume), NULL) AS volume_deviation"),
-        )
+    """Cargo grows by factors, so its level is the logarithm of the volume."""
+    volumes = scored_cargo(spark, source).where(years.holds())
+    return _walks(
+        volumes.selectExpr("*", "double(volume_mt) AS volume", "ln(volume_mt) AS level"),
+        "cargo",
+        F.expr("avg(volume) AS mean_volume"),
+        F.expr("IF(min(volume) < max(volume), stddev_pop(volume), NULL) AS volume_deviation"),
     )
 
 
 def _sanction_forecasts(spark: SparkSession, source: Source, years: YearRange) -> DataFrame:
-    """Per corridor, a random walk with drift: packages pile up in steps from where they stand."""
-    counts = (
-        read_table(spark, source, SANCTION_COUNTS)
-        .where(years.holds())
-        # A cumulative count cannot fall, so a dip is a recording error.
-        .selectExpr("*", "max(packages) OVER (PARTITION BY corridor_id ORDER BY year) AS reached")
-    )
-    steps = with_previous(counts, ["corridor_id"], "year", "reached").selectExpr(
-        "*", "(double(reached) - previous_reached) / (year - previous_year) AS step"
-    )
-    return steps.groupBy("corridor_id").agg(
-        F.expr(
-            """struct(
-                max(year) AS year,
-                double(max(packages)) AS level,
-                zeroifnull(avg(step)) AS drift,
-                0D AS noise,
-                zeroifnull(var_samp(step)) AS walk,
-                zeroifnull(try_divide(var_samp(step), count(step))) AS doubt,
-                count(step) - 1 AS freedom) AS sanctions"""
-        ),
+    """A cumulative count cannot fall, so a dip is taken for a recording error."""
+    counts = read_table(spark, source, SANCTION_COUNTS).where(years.holds())
+    reached = "double(max(packages) OVER (PARTITION BY corridor_id ORDER BY year)) AS level"
+    return _walks(
+        counts.selectExpr("*", reached),
+        "sanctions",
         F.expr("min(packages) AS fewest_packages"),
         F.expr("max(packages) AS most_packages"),
     )

@@ -11,7 +11,7 @@ from icelane.plans.load import quality
 from icelane.plans.models import cargo as cargo_models
 from icelane.plans.models import ice as ice_models
 from icelane.plans.models import outlook, transit, weights
-from icelane.plans.routes import network, savings, spread
+from icelane.plans.routes import network, savings, spread, zones
 from icelane.plans.scores import league, sanctions, structure
 from icelane.plans.scoring import components, composite, rescore
 
@@ -58,7 +58,7 @@ REPORTS: dict[str, Report] = {
         savings.route_savings_report,
         savings.top_routes,
         savings.route_index_by_year,
-        spread.saving_zone_summary,
+        zones.saving_zone_summary,
         spread.approx_saving_quartiles,
         spread.route_index_interval,
         network.route_selection,

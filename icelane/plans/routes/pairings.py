@@ -1,18 +1,19 @@
 """Pairings: a polar leg together with a rival leg between the same two ports of a corridor.
 
-A port pair with many legs on both sides has quadratically many pairings. Only the report that
-lists them builds them. Everything else works on summaries of the two sides, which is possible
-because a saving, 100 * (1 - polar * (1 / rival)), splits into one factor from each.
+Most port pairs have a few legs, but a crowded one has quadratically many pairings. Only the report
+that lists pairings builds those. Everything else first reduces the two sides of a crowded port
+pair, which works because a saving, 100 * (1 - polar * (1 / rival)), has one factor from each.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from icelane.method import POLAR
+from icelane.operators.skew import crowded_keys, side_sizes, tiled_join
 
 PORTS = ("origin_port", "dest_port")
 PORT_PAIR = ("corridor_id", *PORTS)
@@ -39,6 +40,30 @@ def measured_legs(routes: DataFrame) -> DataFrame:
     return with_sides(routes).where(f"{HAS_PORTS} AND factor IS NOT NULL")
 
 
+def pair_legs(legs: DataFrame, *columns: str, sizes: DataFrame | None = None) -> DataFrame:
+    """One row per pairing, with the named columns of both legs as `polar_<name>`, `other_<name>`.
+
+    Unless crowded port pairs have been reduced or ruled out, pass their `sizes` for `tiled_join`.
+    """
+    polar, other = (
+        legs.where(condition).selectExpr(*PORT_PAIR, *(f"{name} AS {side}_{name}" for name in columns))
+        for side, condition in (("polar", "polar"), ("other", "NOT polar"))
+    )
+    return tiled_join(polar, other, PORT_PAIR, sizes)
+
+
+def by_crowding(
+    legs: DataFrame,
+    crowded: Callable[[DataFrame], DataFrame],
+    ordinary: Callable[[DataFrame], DataFrame] = lambda legs: legs,
+) -> DataFrame:
+    """Treat the legs of crowded port pairs in one way and the rest in another, and unite them."""
+    is_crowded = crowded_keys(side_sizes(legs, PORT_PAIR, "polar"), PORT_PAIR)
+    if is_crowded is None:
+        return ordinary(legs)
+    return ordinary(legs.where(~is_crowded)).unionByName(crowded(legs.where(is_crowded)))
+
+
 def saving_totals(routes: DataFrame, by: Sequence[str] = ("corridor_id",)) -> DataFrame:
     """For each group with any leg: its `pairings`, its number of `savings` and `mean_saving`.
 

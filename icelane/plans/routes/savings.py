@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from icelane.functions.numeric import band, logistic_score, signed_text
@@ -10,24 +10,29 @@ from icelane.functions.savings import rounded_saving_pct, saving_pct, saving_tie
 from icelane.method import DAYS_SAVED_BANDS, SAVING_ZONES, STANDARD, Method
 from icelane.operators.keyed import first_k, union_all
 from icelane.operators.ranking import rank_within
-from icelane.operators.skew import heavy_keys, tiled_join
+from icelane.operators.skew import heavy_keys, side_sizes
 from icelane.plans.routes.pairings import (
     HAS_PORTS,
-    IS_POLAR,
     PORT_PAIR,
     PORTS,
+    by_crowding,
     measured_legs,
+    pair_legs,
     port_pair_label,
     saving_totals,
+    with_sides,
 )
 from icelane.sources.catalog import ROUTE_ARCHIVE, ROUTE_ECONOMICS
 from icelane.sources.tables import Source, read_table
 
 
+def _distances() -> tuple[Column, Column]:
+    return F.col("other_distance_nm"), F.col("polar_distance_nm")
+
+
 def _with_saving(pairings: DataFrame) -> DataFrame:
-    other, polar = F.col("other_nm"), F.col("polar_nm")
     return pairings.withColumns(
-        {"saving_pct": saving_pct(other, polar), "tiebreak": saving_tiebreak(other, polar)}
+        {"saving_pct": saving_pct(*_distances()), "tiebreak": saving_tiebreak(*_distances())}
     )
 
 
@@ -37,22 +42,13 @@ def route_savings_report(spark: SparkSession, source: Source) -> DataFrame:
     The pairings of each corridor are counted first, without building them, so that the corridors
     and port pairs that have very many are joined and ranked in pieces.
     """
-    routes = read_table(spark, source, ROUTE_ECONOMICS).where(HAS_PORTS)
-    polar, other = (
-        routes.where(condition).selectExpr(
-            *PORT_PAIR,
-            f"leg_id AS {side}_leg_id",
-            f"distance_nm AS {side}_nm",
-            f"avg_transit_days AS {side}_days",
-        )
-        for side, condition in (("polar", IS_POLAR), ("other", f"NOT {IS_POLAR}"))
-    )
-    heavy = heavy_keys(saving_totals(routes), "corridor_id", weight="pairings")
-    if heavy is None:
-        pairings = polar.join(other, list(PORT_PAIR))
-    else:
-        pairings = tiled_join(polar, other, PORT_PAIR, suspects=heavy)
-    savings = _with_saving(pairings).selectExpr("*", "other_days - polar_days AS saving_days")
+    legs = with_sides(read_table(spark, source, ROUTE_ECONOMICS)).where(HAS_PORTS)
+    port_pairs = side_sizes(legs, PORT_PAIR, "polar", "corridor_id")
+    heavy = heavy_keys(port_pairs, "corridor_id", weight=F.expr("lefts * rights"))
+    sizes = None if heavy is None else side_sizes(legs.where(heavy), PORT_PAIR, "polar")
+    savings = _with_saving(
+        pair_legs(legs, "leg_id", "distance_nm", "avg_transit_days", sizes=sizes)
+    ).withColumn("saving_days", F.expr("other_avg_transit_days - polar_avg_transit_days"))
     ranked = rank_within(savings, ["corridor_id"], ["saving_pct", "tiebreak"], "saving_order", heavy)
     return ranked.select(
         "polar_leg_id",
@@ -63,45 +59,25 @@ def route_savings_report(spark: SparkSession, source: Source) -> DataFrame:
         "saving_days",
         band(F.col("saving_pct"), SAVING_ZONES).alias("saving_zone"),
         band(F.col("saving_days"), DAYS_SAVED_BANDS).alias("days_band"),
-        signed_text(rounded_saving_pct(F.col("other_nm"), F.col("polar_nm")), "%").alias(
-            "saving_text"
-        ),
+        signed_text(rounded_saving_pct(*_distances()), "%").alias("saving_text"),
         "saving_order",
     )
 
 
 def top_routes(spark: SparkSession, source: Source, k: int = 3) -> DataFrame:
-    """The `k` pairings with the largest saving in each corridor; lower leg ids win ties.
+    """The `k` pairings with the largest saving in each corridor; lower leg ids win ties."""
 
-    The best pairings of a port pair are made of its `k` best legs on each side, so only those are
-    joined. Which legs are best turns on the sign of the partner's distance, so each side is
-    ranked once for every sign that occurs on the other.
-    """
+    def best_legs(legs: DataFrame) -> DataFrame:
+        """The `k` best of each side, for a partner with a positive, zero or negative distance."""
+        cases = legs.selectExpr("*", "explode(array(1, 0, -1)) AS sign")
+        best = first_k(cases, [*PORT_PAIR, "polar", "sign"], [F.expr("factor * sign"), "leg_id"], k)
+        return best.select(*legs.columns).distinct()
+
+    columns = ("leg_id", "distance_nm", "route")
     legs = measured_legs(read_table(spark, source, ROUTE_ECONOMICS))
-    sides = {"polar": legs.where("polar"), "other": legs.where("NOT polar")}
-    match = [*PORT_PAIR, "polar_sign", "other_sign"]
-
-    def best_legs(side: str, partner: str) -> DataFrame:
-        partner_signs = sides[partner].selectExpr("collect_set(int(signum(distance_nm)))").scalar()
-        candidates = (
-            sides[side]
-            .withColumn("partner_signs", partner_signs)
-            .selectExpr(
-                *PORT_PAIR,
-                f"int(signum(distance_nm)) AS {side}_sign",
-                f"explode(partner_signs) AS {partner}_sign",
-                f"leg_id AS {side}_leg_id",
-                f"distance_nm AS {side}_nm",
-                f"route AS {side}_route",
-                "factor",
-            )
-        )
-        order = [F.expr(f"factor * {partner}_sign"), f"{side}_leg_id"]
-        return first_k(candidates, match, order, k).drop("factor", "place")
-
-    pairings = _with_saving(best_legs("polar", "other").join(best_legs("other", "polar"), match))
+    contenders = by_crowding(legs.select(*PORT_PAIR, "polar", "factor", *columns), best_legs)
     order = [F.desc("saving_pct"), F.desc("tiebreak"), "polar_leg_id", "other_leg_id"]
-    return first_k(pairings, ["corridor_id"], order, k).select(
+    return first_k(_with_saving(pair_legs(contenders, *columns)), ["corridor_id"], order, k).select(
         "corridor_id", "place", "polar_leg_id", "other_leg_id", *PORTS, "other_route", "saving_pct"
     )
 

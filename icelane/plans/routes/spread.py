@@ -1,168 +1,63 @@
-"""How the savings of a corridor are distributed, worked out without listing its pairings."""
+"""How widely the savings of a corridor are spread, and how sure that leaves its route index."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from icelane.functions import solvers
-from icelane.functions.numeric import logistic_score, to_units
-from icelane.method import SAVING_ZONES, STANDARD, Method
+from icelane.functions.numeric import logistic_score
+from icelane.functions.savings import saving_pct
+from icelane.method import STANDARD, Method
 from icelane.operators.quantiles import QUARTILES, condense, weighted_quantiles
-from icelane.plans.routes.pairings import PORT_PAIR, PORTS, measured_legs
-from icelane.sources.catalog import DAYS, ROUTE_ECONOMICS
+from icelane.operators.skew import shuffle_partitions
+from icelane.plans.routes.pairings import PORT_PAIR, PORTS, by_crowding, measured_legs, pair_legs
+from icelane.sources.catalog import ROUTE_ECONOMICS
 from icelane.sources.tables import Source, read_table
 
-# What is known about the legs of one side of a port pair that have the same distance.
-_TALLIES = {
-    "legs": "count(*)",
-    "miles": "sum(distance_nm)",
-    "days_n": "count(tenths_of_days)",
-    "days_sum": "coalesce(sum(tenths_of_days), 0)",
-    "eca_n": "count(distance_eca_nm)",
-    "eca_sum": "coalesce(sum(distance_eca_nm), 0)",
-}
-
-# Quartiles come from this many distances for each side of a port pair, and this many savings for
-# each shard of a corridor. Their rank is then off by less than 2/250 + 1/1000 = 0.9%.
+# Quartiles come from this many distances for each side of a crowded port pair, and this many
+# savings for each shard of a corridor. Their rank is off by less than 2/250 + 1/1000 = 0.9%.
 DISTANCES_PER_SIDE = 250
 SAVINGS_PER_SHARD = 1000
 
-# For resampling, distances are grouped on a logarithmic scale, in steps of about 1%.
+# For resampling, values are grouped on a logarithmic scale in steps of about 1%. The range of a
+# 32-bit distance thus limits a corridor to some thousands of strata.
 STRATA_PER_LOG_UNIT = 100
+_MOMENTS = ("n", "total", "squares")
 
 
-def _distance_tallies(spark: SparkSession, source: Source) -> DataFrame:
-    """The legs tallied by port pair, side and distance, and partitioned by port pair.
-
-    Distances are whole miles, so few rows are left of a port pair however many legs it has.
-    """
-    return (
-        measured_legs(read_table(spark, source, ROUTE_ECONOMICS))
-        .withColumn("tenths_of_days", to_units(F.col("avg_transit_days"), DAYS.scale))
-        .groupBy(*PORT_PAIR, "polar", "distance_nm")
-        .agg(*(F.expr(f"{tally} AS {name}") for name, tally in _TALLIES.items()))
-        .repartition(*PORT_PAIR)
-    )
-
-
-def _with_polar_totals(tallies: DataFrame, suffix: int, cut: int | None) -> DataFrame:
-    """Give each rival distance the tallies of the polar legs that save more than `cut` against it.
-
-    The rival is sorted in among the polar legs at the distance that would save exactly the cut.
-    Those before it save more, or those after it if the rival's distance is negative.
-    """
-    port_pair = Window.partitionBy(*PORT_PAIR)
-    totals = {}
-    for name in _TALLIES:
-        total = F.expr(f"sum(IF(polar, {name}, 0))")
-        totals[f"{name}_{suffix}"] = everything = total.over(port_pair)
-        if cut is not None:
-            position = F.expr(f"distance_nm * IF(polar, 100L, {100 - cut}L)")
-            on_the_cut = F.expr("IF(polar, 0, -signum(distance_nm))")
-            so_far = port_pair.orderBy(position, on_the_cut).rowsBetween(Window.unboundedPreceding, 0)
-            before = total.over(so_far)
-            totals[f"{name}_{suffix}"] = F.when(F.expr("distance_nm > 0"), before).otherwise(
-                everything - before
-            )
-    return tallies.withColumns(totals)
-
-
-def saving_zone_summary(
-    spark: SparkSession, source: Source, zones: Mapping[str, int | None] = SAVING_ZONES
-) -> DataFrame:
-    """Per corridor and saving zone, the pairings and their mean saving in miles, days and ECA miles.
+def approx_saving_quartiles(spark: SparkSession, source: Source) -> DataFrame:
+    """Each corridor's exact number of savings, and their quartiles to within 1% in rank.
 
-    ECA miles are those sailed inside emission control areas.
+    Nothing is sampled: every leg keeps its weight, and the error bound holds for any data.
     """
-    tallies = _distance_tallies(spark, source)
-    partners = []
-    for number, (zone, cut) in enumerate(zones.items()):
-        tallies = _with_polar_totals(tallies, number, cut)
-        in_zone = ", ".join(
-            f"'polar_{name}', {name}_{number} - {f'{name}_{number - 1}' if number else 0}"
-            for name in _TALLIES
-        )
-        partners.append(f"named_struct('saving_zone', '{zone}', {in_zone})")
 
-    def mean_saved(measure: str) -> str:
-        saved = f"double(polar_{measure}_n) * {measure}_sum - double({measure}_n) * polar_{measure}_sum"
-        return f"try_divide(sum({saved}), sum(polar_{measure}_n * {measure}_n))"
+    def condensed(legs: DataFrame) -> DataFrame:
+        side = [*PORT_PAIR, "polar", "positive"]
+        tallies = legs.groupBy(*side, "distance_nm").agg(F.expr("count(*) AS legs"))
+        return condense(tallies, side, "distance_nm", "legs", DISTANCES_PER_SIDE)
 
-    summary = (
-        tallies.where("NOT polar")
-        .selectExpr("corridor_id", "distance_nm", *_TALLIES, f"inline(array({', '.join(partners)}))")
-        .where("polar_legs > 0")
-        .groupBy("corridor_id", "saving_zone")
-        .agg(
-            F.expr("sum(legs * polar_legs) AS pairings"),
-            F.expr("sum(100 * legs * (polar_legs - polar_miles / distance_nm)) AS total_saving"),
-            F.expr(f"{mean_saved('days')} / {10**DAYS.scale} AS mean_days_saved"),
-            F.expr(f"{mean_saved('eca')} AS mean_eca_saved"),
-        )
+    legs = measured_legs(read_table(spark, source, ROUTE_ECONOMICS)).selectExpr(
+        *PORT_PAIR, "polar", "distance_nm > 0 AS positive", "distance_nm", "1L AS legs"
     )
-    return summary.selectExpr(
-        "corridor_id",
-        "saving_zone",
-        "pairings",
-        "pairings / sum(pairings) OVER (PARTITION BY corridor_id) AS share",
-        "total_saving / pairings AS mean_saving",
-        "mean_days_saved",
-        "mean_eca_saved",
+    savings = pair_legs(by_crowding(legs, condensed), "distance_nm", "legs").withColumns(
+        {
+            "saving": saving_pct(F.col("other_distance_nm"), F.col("polar_distance_nm")),
+            "pairings": F.expr("polar_legs * other_legs"),
+        }
     )
-
-
-def approx_saving_quartiles(spark: SparkSession, source: Source) -> DataFrame:
-    """Each corridor's exact number of savings, and their quartiles to within 1% in rank.
-
-    Each side of a port pair is condensed to a bounded number of weighted distances before the
-    sides meet. Every leg keeps its weight, and the error bound holds for any data.
-    """
-    distances = _distance_tallies(spark, source).selectExpr("*", "distance_nm > 0 AS positive")
-    side = [*PORT_PAIR, "polar", "positive"]
-    points = condense(distances, side, "distance_nm", "legs", DISTANCES_PER_SIDE)
-    polar = points.where("polar").selectExpr(*PORT_PAIR, "distance_nm AS nm", "legs AS partners")
-    savings = polar.join(points.where("NOT polar"), list(PORT_PAIR)).selectExpr(
-        *PORT_PAIR,
-        "100 * (bigint(distance_nm) - nm) / distance_nm AS saving",
-        "legs * partners AS pairings",
-    )
-    shard = F.pmod(F.xxhash64(*PORTS), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    shard = F.pmod(F.xxhash64(*PORTS), shuffle_partitions(spark))
     return weighted_quantiles(
         savings, ["corridor_id"], "saving", "pairings", QUARTILES, shard, SAVINGS_PER_SHARD
     )
 
 
-def _ratio_strata(spark: SparkSession, source: Source) -> DataFrame:
-    """Per corridor and narrow range of polar/rival ratios, their count, sum and sum of squares.
-
-    The range of a 32-bit distance limits the strata of a side, or of a corridor, to some thousands.
-    """
-    moments = ("n", "total", "squares")
-    sides = (
-        measured_legs(read_table(spark, source, ROUTE_ECONOMICS))
-        .groupBy(
-            *PORT_PAIR,
-            "polar",
-            F.expr("int(signum(factor)) AS sign"),
-            F.expr(f"coalesce(floor(ln(abs(factor)) * {STRATA_PER_LOG_UNIT}), 0) AS step"),
-        )
-        .agg(
-            F.expr("count(*) AS n"),
-            F.expr("sum(factor) AS total"),
-            F.expr("sum(factor * factor) AS squares"),
-        )
-    )
-    return (
-        sides.where("polar")
-        .alias("p")
-        .join(sides.where("NOT polar").alias("r"), list(PORT_PAIR))
-        .groupBy("corridor_id", F.expr("p.sign * r.sign"), F.expr("p.step + r.step"))
-        .agg(*(F.expr(f"sum(p.{name} * r.{name}) AS {name}") for name in moments))
-        .select("corridor_id", *moments)
-    )
+def _stratified(values: DataFrame, *by: str) -> DataFrame:
+    """Add up the count, sum and sum of squares of values that are nearly equal."""
+    sign = F.expr("int(signum(total))")
+    step = F.expr(f"floor(ln(abs(total) / n) * {STRATA_PER_LOG_UNIT})")
+    strata = values.groupBy(*by, sign, step).agg(*(F.sum(name).alias(name) for name in _MOMENTS))
+    return strata.select(*by, *_MOMENTS)
 
 
 def route_index_interval(
@@ -178,16 +73,21 @@ def route_index_interval(
     The component rests on a sample of routes; the interval shows how much another sample of the
     same size could move it. Each corridor seeds its own draws, so reruns agree.
     """
+    legs = measured_legs(read_table(spark, source, ROUTE_ECONOMICS)).selectExpr(
+        *PORT_PAIR, "polar", "1L AS n", "factor AS total", "factor * factor AS squares"
+    )
+    factors = by_crowding(legs, lambda crowded: _stratified(crowded, *PORT_PAIR, "polar"))
+    ratios = pair_legs(factors, *_MOMENTS).selectExpr(
+        "corridor_id", *(f"polar_{name} * other_{name} AS {name}" for name in _MOMENTS)
+    )
+    stratum = "struct(total / n AS mean, n, squares / n AS mean_square)"
     corridors = (
-        _ratio_strata(spark, source)
+        _stratified(ratios, "corridor_id")
         .groupBy("corridor_id")
         .agg(
             F.expr("sum(n) AS n"),
             F.expr("sum(total) / sum(n) AS ratio"),
-            F.expr(
-                "sort_array(collect_list(struct(total / n AS mean, n, squares / n AS mean_square)))"
-                " AS strata"
-            ),
+            F.expr(f"sort_array(collect_list({stratum})) AS strata"),
         )
         .where(F.col("n") >= min_savings)
     )
@@ -195,7 +95,7 @@ def route_index_interval(
         F.col("corridor_id"), F.col("strata"), confidence, resamples
     )
 
-    def index(ratio: str, name: str):
+    def index(ratio: str, name: str) -> Column:
         saving = F.expr(f"100 * (1 - {ratio})")
         return logistic_score(saving, method.saving_center, method.saving_scale).alias(name)
 

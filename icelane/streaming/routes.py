@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from icelane.functions.savings import saving_pct
-from icelane.operators.skew import tiled_join
+from icelane.operators.skew import side_sizes, tiled_join
 from icelane.plans.dashboard.views import greatest_by_side, with_compared_saving
 from icelane.plans.routes.pairings import HAS_PORTS, IS_POLAR, PORT_PAIR
 from icelane.sources.catalog import BIGINT, DOUBLE, INT, ROUTE_QUOTES, TIME
@@ -83,17 +83,16 @@ def _pair_quotes(quotes: DataFrame, within: timedelta) -> DataFrame:
     own and the two neighbouring slots, however long its port pair's history is.
     """
     seconds = "timestampdiff(SECOND, TIMESTAMP_NTZ '0001-01-01', quoted_at)"
-    slotted = quotes.selectExpr("*", f"floor({seconds} / {within.total_seconds() + 1}D) AS own_slot")
-
-    def side(name: str, condition: str, slot: str) -> DataFrame:
-        fields = ("quote_id", "distance_nm", "quoted_at", "is_new")
-        renamed = (f"{field} AS {name}_{field}" for field in fields)
-        return slotted.where(condition).selectExpr(*PORT_PAIR, f"{slot} AS slot", *renamed)
-
-    polar = side("polar", IS_POLAR, "explode(sequence(own_slot - 1, own_slot + 1))")
-    other = side("other", f"NOT {IS_POLAR}", "own_slot")
+    own, reach = f"floor({seconds} / {within.total_seconds() + 1}D)", f"int({IS_POLAR})"
+    slotted = quotes.selectExpr("*", f"explode(sequence({own} - {reach}, {own} + {reach})) AS slot")
+    fields = ("quote_id", "distance_nm", "quoted_at", "is_new")
+    keys = [*PORT_PAIR, "slot"]
+    polar, other = (
+        slotted.where(condition).selectExpr(*keys, *(f"{name} AS {side}_{name}" for name in fields))
+        for side, condition in (("polar", IS_POLAR), ("other", f"NOT {IS_POLAR}"))
+    )
     return (
-        tiled_join(polar, other, [*PORT_PAIR, "slot"])
+        tiled_join(polar, other, keys, side_sizes(slotted, keys, IS_POLAR))
         .where("polar_is_new OR other_is_new")
         .where(F.expr("abs(polar_quoted_at - other_quoted_at)") <= within)
         .withColumn("saving_pct", saving_pct(F.col("other_distance_nm"), F.col("polar_distance_nm")))
