@@ -71,12 +71,14 @@ def min_max(series: Column, constant: float, invert: bool = False) -> Column:
     )
 
 
-def z_scores(series: Column) -> Column:
+def z_scores(series: Column, propagate_nulls: bool = False) -> Column:
     """Each value's distance from the mean in population standard deviations.
 
-    A constant series has none. Values are measured from the least one, which makes that case an
-    exact zero and keeps small differences between large decimals.
+    A constant series has none, and with `propagate_nulls` neither has one with a null. Values are
+    measured from the least one, which makes a constant series exactly zero and keeps small
+    differences between large decimals.
     """
+    values = F.sort_array(F.map_values(series)) if propagate_nulls else _sorted_values(series)
 
     def moments(values: Column) -> Column:
         rises = F.transform(values, lambda x: (x - values[0]).cast("double"))
@@ -94,7 +96,7 @@ def z_scores(series: Column) -> Column:
         return F.try_divide((x - of["least"]).cast("double") - of["mean"], of["deviation"])
 
     return _once(
-        _once(_sorted_values(series), moments),
+        _once(values, moments),
         lambda of: F.transform_values(series, lambda _, x: standardise(of, x)),
     )
 

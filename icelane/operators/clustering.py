@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from icelane.session import run_together
+from icelane.session import run_together, task_count
 from icelane.sources.filesystem import materialize
 
 MAX_ITERATIONS = 300
@@ -29,12 +29,7 @@ def k_means(rows: DataFrame, key: str, features: str, k: int, restarts: int = 4)
         return rows.selectExpr("*", "int(NULL) AS cluster", "double(NULL) AS distance")
 
     points = rows.withColumn("_vector", array_to_vector(F.col(features)))
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    in_order = (
-        points.repartition(min(partitions, spark.sparkContext.defaultParallelism), key)
-        .sortWithinPartitions(key)
-        .select("_vector")
-    )
+    in_order = points.repartition(task_count(spark), key).sortWithinPartitions(key)
 
     def fit(seed: int):
         # The default solver fails when there are fewer than k different points.

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from icelane.functions.literals import seed_table
 from icelane.operators.keyed import same_key
+from icelane.session import task_count
 from icelane.sources.filesystem import materialize
 
 # A group with more rows than this is heavy: it is split up and not left to one task.
@@ -24,10 +25,6 @@ def heavy_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HEAVY_ROWS_SETTING, str(DEFAULT_HEAVY_ROWS)))
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _heaviest(sizes: DataFrame, limit: int) -> list[Row]:
     heavy = sizes.where(f"_size > {limit}")
     return heavy.orderBy(F.desc("_size")).limit(MAX_HEAVY_GROUPS).collect()
@@ -132,7 +129,7 @@ def tiled_join(
             .withColumn(own, F.pmod(F.xxhash64(*side.columns), strips(own_size)))
             .withColumn(across, F.explode(F.sequence(F.lit(0), strips(other_size) - 1)))
             .select(*side.columns, F.struct(*tile_type.names).cast(tile_type).alias("_tile"))
-            .repartition(shuffle_partitions(spark), "_tile")
+            .repartition(task_count(spark), "_tile")
         )
 
     lefts = spread(left, "_row", "lefts", "_column", "rights")

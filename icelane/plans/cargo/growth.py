@@ -43,6 +43,28 @@ def cargo_cagr(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def cargo_setbacks(spark: SparkSession, source: Source) -> DataFrame:
+    """Each spell in which a corridor's cargo stayed below an earlier peak: how deep, and how long.
+
+    This shows how well a corridor takes shocks. `recovered_year` is the first year that matches
+    the peak again, and is null while the spell lasts. Years without a volume are skipped.
+    """
+    in_order = "OVER (PARTITION BY corridor_id ORDER BY year)"
+    return (
+        scored_cargo(spark, source)
+        .where("volume_mt IS NOT NULL")
+        .selectExpr("*", f"max(volume_mt) {in_order} AS peak_mt", f"lead(year) {in_order} AS next")
+        .selectExpr("*", f"max(IF(volume_mt = peak_mt, year, NULL)) {in_order} AS peak_year")
+        .where("volume_mt < peak_mt AND peak_mt > 0")
+        .groupBy("corridor_id", "peak_year", "peak_mt")
+        .agg(
+            F.expr("min_by(year, struct(volume_mt, year)) AS trough_year"),
+            growth_pct(F.min("volume_mt"), F.col("peak_mt")).alias("depth_pct"),
+            F.expr("max_by(next, year) AS recovered_year"),
+        )
+    )
+
+
 def target_attainment(
     spark: SparkSession, source: Source, targets: Mapping[int, int] = CARGO_TARGETS
 ) -> DataFrame:

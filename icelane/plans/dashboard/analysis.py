@@ -27,7 +27,7 @@ from icelane.sources.catalog import (
     SANCTION_COUNTS,
     SHIPPING_STATS,
 )
-from icelane.sources.filesystem import Location, child, working_folder
+from icelane.sources.filesystem import Location, child, replaceable, working_folder
 from icelane.sources.store import Store
 from icelane.sources.tables import Source
 
@@ -55,7 +55,7 @@ REPORTS: tuple[Report, ...] = (
 
 
 def _write_report(spark: SparkSession, tables: Source, report: Report, output: Location) -> int:
-    folder = child(output, report.__name__)
+    folder = replaceable(spark, child(output, report.__name__), ".parquet")
     rows = report(spark, tables)
     rows.write.parquet(folder, mode="overwrite")
     return spark.read.schema(rows.schema).parquet(folder).count()

@@ -37,6 +37,11 @@ def by_month(value: str) -> Column:
     return F.expr(f"array({', '.join(f'max(IF(month = {m}, {value}, NULL))' for m in MONTHS)})")
 
 
+def months_seen() -> Column:
+    """Aggregate: the rows' months as the bit mask `seen`, with January in bit 0."""
+    return F.expr("bit_or(shiftleft(1, month - 1)) AS seen")
+
+
 def complete_years(ice: DataFrame, *summaries: Column) -> DataFrame:
     """Summaries by region and year, for the years that have a row for every month.
 

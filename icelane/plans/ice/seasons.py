@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from icelane.functions.numeric import to_units
+from icelane.functions.regression import LineFit
 from icelane.method import ERAS, MONTHS, NORMAL_YEARS, YearRange
+from icelane.operators.skew import lookup
 from icelane.operators.timeseries import baselines, with_anomaly
-from icelane.plans.datasets import by_month, ice_observations, mean_extent
+from icelane.plans.datasets import by_month, ice_observations, mean_extent, months_seen
 from icelane.sources.catalog import EXTENT, ICE_EXTENT
 from icelane.sources.tables import Source, read_table
 
@@ -97,3 +99,54 @@ def navigation_window(
             "IF(longest = '', NULL, instr(calendar, longest)) AS window_start",
         )
     )
+
+
+def sailing_season_risk(spark: SparkSession, source: Source, needed_months: int = 4) -> DataFrame:
+    """How far each region's sailing season can be relied on, which a regular service depends on.
+
+    Gives the season's mean, shortest and spread in months, its trend, and the share of years in
+    which it lasted at least `needed_months`.
+    """
+    trend = LineFit("year", "window_months")
+    return (
+        navigation_window(spark, source)
+        .groupBy("region")
+        .agg(
+            F.expr("count(*) AS n_years"),
+            F.expr("avg(window_months) AS mean_months"),
+            F.expr("min(window_months) AS shortest_months"),
+            F.expr("stddev_samp(window_months) AS deviation_months"),
+            (trend.slope * 10).alias("months_per_decade"),
+            F.expr(f"avg(int(window_months >= {needed_months})) AS reliable_share"),
+        )
+    )
+
+
+def incomplete_year_bias(
+    spark: SparkSession, source: Source, normal_years: YearRange = NORMAL_YEARS
+) -> DataFrame:
+    """How much the missing months distort the mean of each incomplete year.
+
+    The ice component averages whatever months a year has, so a year without its summer looks icy.
+    `bias` is the normal of the months present less the normal of the whole year, and
+    `adjusted_extent` is the mean without it. A region needs a normal for all twelve months.
+    """
+    observations = ice_observations(spark, source)
+    normals = (
+        baselines(observations, SEASON, "extent_mkm2", normal_years.holds())
+        .groupBy("region")
+        .agg(by_month("baseline").alias("normals"), F.expr("avg(baseline) AS yearly_normal"))
+        .where("size(array_compact(normals)) = 12")
+    )
+    years = (
+        observations.groupBy("region", "year")
+        .agg(F.expr("count(*) AS n_months"), mean_extent(), months_seen())
+        .where("n_months < 12")
+    )
+    present = " + ".join(f"getbit(seen, {month - 1}) * normals[{month - 1}]" for month in MONTHS)
+    return (
+        lookup(years, normals, ["region"], "inner")
+        .withColumn("bias", F.expr(f"({present}) / n_months - yearly_normal"))
+        .withColumn("adjusted_extent", F.expr("mean_extent - bias"))
+        .select("region", "year", "n_months", "mean_extent", "bias", "adjusted_extent")
+    )

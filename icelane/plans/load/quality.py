@@ -7,10 +7,14 @@ from pyspark.sql import functions as F
 
 from icelane.operators.constraints import UNIQUE_KEY, count_violations
 from icelane.operators.keyed import union_all
+from icelane.operators.skew import lookup
 from icelane.operators.statistics import null_counts
 from icelane.sources.catalog import (
     CARGO_REPORTS,
     CORRIDOR_METRICS,
+    CORRIDORS,
+    ICE_EXTENT,
+    PORTS,
     ROUTE_ECONOMICS,
     ROUTE_QUOTES,
     SHIPPING_STATS,
@@ -19,6 +23,15 @@ from icelane.sources.catalog import (
 from icelane.sources.spec import TableSpec
 from icelane.sources.tables import Source, read_table
 
+# The text columns that jobs match on, each with the kind of label that it holds.
+LABEL_COLUMNS = (
+    (CORRIDORS, {"region": "region"}),
+    (ICE_EXTENT, {"region": "region"}),
+    (PORTS, {"port_name": "port"}),
+    (SHIPPING_STATS, {"cargo_type": "cargo_type", "route": "route"}),
+    (ROUTE_ECONOMICS, {"route": "route", "origin_port": "port", "dest_port": "port"}),
+)
+
 
 def _named(spec: TableSpec, report: DataFrame) -> DataFrame:
     return report.selectExpr(f"'{spec.name}' AS table_name", "*")
@@ -50,3 +63,48 @@ def null_profile(spark: SparkSession, source: Source) -> DataFrame:
         _named(spec, null_counts(read_table(spark, source, spec))) for spec in STORED_TABLES
     )
     return counts.where("n_null > 0").selectExpr("*", "n_null / n_rows AS null_share")
+
+
+def label_variants(spark: SparkSession, source: Source) -> DataFrame:
+    """Labels that differ from a more common one only in case or padding, with their uses.
+
+    All jobs compare text exactly, so each of these silently changes a score: a `Polar` leg counts
+    as a rival, and a padded port finds no partner. Of equally common spellings the first is usual.
+    """
+
+    def labels(spec: TableSpec, kinds: dict[str, str]) -> DataFrame:
+        cells = ", ".join(f"struct('{kind}' AS kind, {name} AS label)" for name, kind in kinds.items())
+        return read_table(spark, source, spec).selectExpr(f"inline(array({cells}))")
+
+    spellings = (
+        union_all(labels(*table) for table in LABEL_COLUMNS)
+        .where("label IS NOT NULL")
+        .groupBy("kind", "label")
+        .agg(F.expr("count(*) AS uses"))
+        .selectExpr("*", "upper(trim(label)) AS folded")
+    )
+    usual = spellings.groupBy("kind", "folded").agg(
+        F.expr("min_by(label, struct(-uses, label)) AS usual_label"),
+        F.expr("max(uses) AS usual_uses"),
+    )
+    variants = lookup(spellings, usual, ["kind", "folded"], "inner")
+    return variants.where("label != usual_label").drop("folded")
+
+
+def duplicate_legs(spark: SparkSession, source: Source) -> DataFrame:
+    """The legs that repeat an earlier leg in all but id, source and load time.
+
+    Every copy forms its own pairings, and so gives its port pair more weight in the route index.
+    """
+    legs = read_table(spark, source, ROUTE_ECONOMICS).drop("source", "loaded_at")
+    facts = [name for name in legs.columns if name != "leg_id"]
+    repeated = (
+        legs.groupBy(*facts)
+        .agg(F.expr("min(leg_id) AS original_leg_id"), F.expr("count(*) AS entries"))
+        .where("entries > 1")
+    )
+    return (
+        lookup(legs, repeated, facts, "inner", null_safe=True)
+        .where("leg_id != original_leg_id")
+        .select("leg_id", "corridor_id", "original_leg_id", "entries")
+    )

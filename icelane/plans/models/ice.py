@@ -10,7 +10,8 @@ from icelane.functions.numeric import clip
 from icelane.functions.regression import LineFit
 from icelane.method import MAX_EXTENT, MIN_EXTENT, MONTHS, YearRange
 from icelane.operators.clustering import k_means
-from icelane.plans.datasets import by_month, complete_years, ice_observations, mean_extent
+from icelane.operators.skew import lookup
+from icelane.plans.datasets import by_month, complete_years, ice_observations, mean_extent, months_seen
 from icelane.sources.catalog import ICE_EXTENT
 from icelane.sources.tables import Source
 
@@ -50,7 +51,7 @@ def ice_gap_fill(spark: SparkSession, source: Source) -> DataFrame:
         .selectExpr("region", "year", "month", "double(extent_mkm2) AS extent")
         .groupBy("region", "year")
         .agg(
-            F.expr("bit_or(shiftleft(1, month - 1)) AS seen"),
+            months_seen(),
             F.expr("avg(extent) AS level"),
             by_month("extent").alias("extents"),
         )
@@ -66,8 +67,7 @@ def ice_gap_fill(spark: SparkSession, source: Source) -> DataFrame:
     )
     seen_effects = " + ".join(f"getbit(seen, {m - 1}) * fit.effect[{m - 1}]" for m in MONTHS)
     return (
-        years.where(f"bit_count(seen) < {len(MONTHS)}")
-        .join(fits, "region")
+        lookup(years.where(f"bit_count(seen) < {len(MONTHS)}"), fits, ["region"], "inner")
         .selectExpr("*", f"level - ({seen_effects}) / bit_count(seen) AS year_effect")
         .selectExpr("*", "posexplode_outer(fit.linked) AS (index, linked)")
         .where("linked != 0 AND getbit(seen, index) = 0")

@@ -13,7 +13,7 @@ from icelane.plans.models import ice as ice_models
 from icelane.plans.models import outlook, transit, weights
 from icelane.plans.routes import network, savings, spread, zones
 from icelane.plans.scores import league, sanctions, structure
-from icelane.plans.scoring import components, composite, rescore
+from icelane.plans.scoring import components, composite, rescore, score_table
 
 REPORTS: dict[str, Report] = {
     report.__name__: report
@@ -22,6 +22,8 @@ REPORTS: dict[str, Report] = {
         ice_feed.ice_revision_report,
         quality.constraint_violations,
         quality.null_profile,
+        quality.label_variants,
+        quality.duplicate_legs,
         components.ice_index,
         components.trade_index,
         components.route_index,
@@ -31,6 +33,7 @@ REPORTS: dict[str, Report] = {
         composite.score_input_coverage,
         composite.score_vintages,
         rescore.incremental_rescore,
+        score_table.score_revision_report,
         views.dashboard_view,
         views.route_comparison_view,
         views.published_views_sql,
@@ -44,11 +47,14 @@ REPORTS: dict[str, Report] = {
         seasons.seasonal_anomaly,
         seasons.seasonality_by_era,
         seasons.navigation_window,
+        seasons.sailing_season_risk,
+        seasons.incomplete_year_bias,
         trends.ice_trend_report,
         trends.decade_means,
         trends.ice_break_year,
         growth.cargo_growth_report,
         growth.cargo_cagr,
+        growth.cargo_setbacks,
         growth.target_attainment,
         totals.cargo_reconciliation,
         totals.cargo_rollup,
@@ -63,6 +69,7 @@ REPORTS: dict[str, Report] = {
         spread.route_index_interval,
         network.route_selection,
         network.route_distance_check,
+        network.polar_distance_estimates,
         network.multi_leg_savings,
         network.approx_port_pair_counts,
         structure.score_structure_report,

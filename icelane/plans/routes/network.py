@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from icelane.functions.geo import great_circle_nm, unit_vector
+from icelane.functions.numeric import add_up
 from icelane.functions.savings import saving_pct
 from icelane.operators.graph import shortest_distances
 from icelane.operators.keyed import union_all
@@ -17,6 +19,15 @@ from icelane.sources.tables import Source, read_table
 
 CANAL_ROUTES = ("canal_east", "canal_west")
 
+# The polar passage from west to east, as degrees north and east.
+POLAR_WAYPOINTS = {
+    "Kara Gate": (70.4, 57.0),
+    "Dikson": (73.5, 80.5),
+    "Tiksi": (71.6, 128.9),
+    "Pevek": (69.7, 170.3),
+    "Bering Strait": (65.7, -169.0),
+}
+
 # Distinct-count sketches have 2**15 registers, for a standard error of 0.6%.
 SKETCH_BITS = 15
 
@@ -32,6 +43,14 @@ def _at_both_ends(routes: DataFrame, ports: DataFrame, value: str, how: str) ->
     return routes
 
 
+def _port_positions(spark: SparkSession, source: Source) -> DataFrame:
+    return (
+        read_table(spark, source, PORTS)
+        .where("latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180")
+        .withColumn("position", unit_vector(F.col("latitude"), F.col("longitude")))
+    )
+
+
 def route_selection(
     spark: SparkSession,
     source: Source,
@@ -65,21 +84,48 @@ def route_selection(
 
 def route_distance_check(spark: SparkSession, source: Source, allowance_nm: float = 1) -> DataFrame:
     """The legs that claim to be shorter than the great circle between their ports."""
-    ports = (
-        read_table(spark, source, PORTS)
-        .where("latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180")
-        .withColumn("position", unit_vector(F.col("latitude"), F.col("longitude")))
-    )
     legs = read_table(spark, source, ROUTE_ECONOMICS).where("distance_nm IS NOT NULL")
     shortest = great_circle_nm(F.col("origin_position"), F.col("dest_position"))
     return (
-        _at_both_ends(legs, ports, "position", "inner")
+        _at_both_ends(legs, _port_positions(spark, source), "position", "inner")
         .select("leg_id", "corridor_id", "route", "distance_nm", shortest.alias("great_circle_nm"))
         .selectExpr("*", "great_circle_nm - distance_nm AS shortfall_nm")
         .where(F.col("shortfall_nm") > allowance_nm)
     )
 
 
+def polar_distance_estimates(
+    spark: SparkSession,
+    source: Source,
+    waypoints: Mapping[str, tuple[float, float]] = POLAR_WAYPOINTS,
+) -> DataFrame:
+    """An estimated polar distance for the port pairs that have only rivals, and its saving.
+
+    The estimate follows great circles from the origin through the passage's waypoints, in the
+    shorter direction, to the destination. It ignores land, so the saving against the shortest
+    rival is the most that could be had, and tells which pairs are worth measuring properly.
+    """
+    gates = [unit_vector(F.lit(north), F.lit(east)) for north, east in waypoints.values()]
+    passage = add_up(great_circle_nm(*hop) for hop in pairwise(gates))
+    eastbound, westbound = (
+        great_circle_nm(F.col("origin_position"), entry) + great_circle_nm(way_out, F.col("dest_position"))
+        for entry, way_out in ((gates[0], gates[-1]), (gates[-1], gates[0]))
+    )
+    unpaired = (
+        read_table(spark, source, ROUTE_ECONOMICS)
+        .where("distance_nm > 0")
+        .groupBy(*PORT_PAIR)
+        .agg(F.expr("min(distance_nm) AS rival_nm"), F.expr(f"bool_or({IS_POLAR}) AS has_polar"))
+        .where("NOT has_polar")
+    )
+    return (
+        _at_both_ends(unpaired, _port_positions(spark, source), "position", "inner")
+        .withColumn("estimated_polar_nm", passage + F.least(eastbound, westbound))
+        .withColumn("saving_pct", saving_pct(F.col("rival_nm"), F.col("estimated_polar_nm")))
+        .select(*PORT_PAIR, "rival_nm", "estimated_polar_nm", "saving_pct")
+    )
+
+
 def multi_leg_savings(spark: SparkSession, source: Source) -> DataFrame:
     """The shortest way from the busiest port to every other, with and without polar legs."""
     legs = (

@@ -10,8 +10,8 @@ from icelane.functions.numeric import logistic_score
 from icelane.functions.savings import saving_pct
 from icelane.method import STANDARD, Method
 from icelane.operators.quantiles import QUARTILES, condense, weighted_quantiles
-from icelane.operators.skew import shuffle_partitions
 from icelane.plans.routes.pairings import PORT_PAIR, PORTS, by_crowding, measured_legs, pair_legs
+from icelane.session import task_count
 from icelane.sources.catalog import ROUTE_ECONOMICS
 from icelane.sources.tables import Source, read_table
 
@@ -46,7 +46,7 @@ def approx_saving_quartiles(spark: SparkSession, source: Source) -> DataFrame:
             "pairings": F.expr("polar_legs * other_legs"),
         }
     )
-    shard = F.pmod(F.xxhash64(*PORTS), shuffle_partitions(spark))
+    shard = F.pmod(F.xxhash64(*PORTS), task_count(spark))
     return weighted_quantiles(
         savings, ["corridor_id"], "saving", "pairings", QUARTILES, shard, SAVINGS_PER_SHARD
     )
@@ -83,6 +83,7 @@ def route_index_interval(
     stratum = "struct(total / n AS mean, n, squares / n AS mean_square)"
     corridors = (
         _stratified(ratios, "corridor_id")
+        .repartition(task_count(spark), "corridor_id")
         .groupBy("corridor_id")
         .agg(
             F.expr("sum(n) AS n"),

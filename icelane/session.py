@@ -39,6 +39,17 @@ def runs_on_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks to give work that costs far more than its size in bytes suggests.
+
+    Left to itself, adaptive execution would judge by the bytes and use too few.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if runs_on_one_machine(spark):
+        return cores
+    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent actions at once, so that a small job doesn't leave the cluster idle.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from icelane.sources.filesystem import Location
+from icelane.sources.filesystem import Location, replaceable
 
 _DIALECT = {
     "header": True,
@@ -22,7 +22,7 @@ MAX_ROWS_PER_FILE = 2_000_000
 def write_csv(rows: DataFrame, folder: Location, mode: str = "overwrite") -> None:
     """Write CSV files with a header. A null is an empty field, and empty text is quoted."""
     writer = rows.write.options(maxRecordsPerFile=MAX_ROWS_PER_FILE, **_DIALECT)
-    writer.csv(str(folder), mode=mode)
+    writer.csv(replaceable(rows.sparkSession, folder, ".csv"), mode=mode)
 
 
 def read_csv(spark: SparkSession, folder: Location, schema: StructType | str) -> DataFrame:

@@ -43,6 +43,18 @@ def size_in_bytes(spark: SparkSession, location: Location) -> int:
     return system.getContentSummary(path).getLength()
 
 
+def replaceable(spark: SparkSession, folder: Location, suffix: str) -> str:
+    """Return `folder` if it is absent or holds only Spark's own output files with that suffix.
+
+    Overwriting empties a folder first, so a mistyped location must not get that far.
+    """
+    for name in list_names(spark, folder):
+        is_part = name.startswith("part-") and name.endswith(suffix)
+        if not (is_part or name in ("_SUCCESS", "_temporary")):
+            raise FileExistsError(f"{folder} holds {name}, so it is not an earlier export")
+    return os.fspath(folder)
+
+
 def working_folder(spark: SparkSession, label: str) -> str:
     """The location of a new folder below the session's shared checkpoint folder."""
     context = spark.sparkContext

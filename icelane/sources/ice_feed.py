@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from icelane.functions import csv_text
 from icelane.method import MAX_EXTENT, MIN_EXTENT, NORMAL_YEARS, YearRange
 from icelane.operators.keyed import latest
+from icelane.session import task_count
 from icelane.sources.catalog import EXTENT, ICE_EXTENT
 
 # The name of a feed file; it carries the month.
@@ -61,7 +62,7 @@ def parse_lines(files: DataFrame) -> DataFrame:
     line = F.col("line")
     readable = F.expr("IF(header IS NULL, NULL, body)")
     lines = (
-        _with_headers(files.repartition("file_id"))
+        _with_headers(files.repartition(task_count(files.sparkSession), "file_id"))
         .select("*", F.posexplode_outer(csv_text.lines_of(readable)).alias("index", "line"))
         .where(line.isNull() | csv_text.has_content(line))
         .withColumn("line_no", F.expr("IF(index >= header_no, index + 1, NULL)"))

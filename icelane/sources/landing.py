@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from icelane.session import task_count
 from icelane.sources import filesystem, ice_feed
 from icelane.sources.catalog import ICE_FILES
 from icelane.sources.filesystem import Location
@@ -24,7 +25,9 @@ def read_landed_files(spark: SparkSession, folder: Location) -> DataFrame:
         return empty_table(spark, ICE_FILES)
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     region, number, name = (F.regexp_extract("path", _LANDED_PATH, part) for part in (1, 2, 3))
-    return reader.load(str(folder)).select(
+    # The files are tiny, and Spark would start a task for every few dozen of them.
+    files = reader.load(str(folder)).coalesce(task_count(spark))
+    return files.select(
         F.coalesce(number.try_cast("long"), F.xxhash64("path")).alias("file_id"),
         region.alias("region"),
         name.alias("file_name"),

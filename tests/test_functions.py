@@ -96,6 +96,11 @@ def test_z_scores_use_the_population_deviation_and_skip_nulls(spark):
     assert scores == [[-1, 1, None], [None] * 3, [None], [None], []]
 
 
+def test_z_scores_can_let_one_null_spoil_the_series(spark):
+    scores = over_series(spark, lambda s: series.z_scores(s, propagate_nulls=True), [1, 3, None], [1, 3])
+    assert scores == [[None] * 3, [-1, 1]]
+
+
 def test_median_interpolates(spark):
     medians = over_series(spark, series.median, [10, 1, None, 3, 2], [3, 1, 2], [None], [])
     assert medians == [2.5, 2, None, None]

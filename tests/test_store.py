@@ -105,6 +105,13 @@ def test_csv_gives_every_value_back(spark, tmp_path):
     assert_same_rows(read_csv(spark, tmp_path / "export", rows.schema).collect(), rows.collect())
 
 
+def test_an_export_never_replaces_a_folder_with_other_files(spark, tmp_path):
+    (tmp_path / "thesis.tex").write_text("keep me")
+    with pytest.raises(FileExistsError):
+        write_csv(spark.range(1), tmp_path)
+    assert (tmp_path / "thesis.tex").exists()
+
+
 def test_replacing_a_database_table_doubles_nothing(spark, pairs):
     database = Database("jdbc:derby:memory:pairs;create=true")
     database.replace("pairs", pairs({1: 1, 2: 2}))
