@@ -79,7 +79,9 @@ def score(store: Store, args: argparse.Namespace) -> None:
 def refresh(store: Store, args: argparse.Namespace) -> DataFrame:
     """Load, score, and give the dashboard."""
     method = Method(args.years, args.weights)
-    dashboard = raw_to_dashboard(store.spark, _feeds(store, args), store.root, args.run_time, method)
+    dashboard = raw_to_dashboard(
+        store.spark, _feeds(store, args), store.root, args.run_time, method
+    )
     adopt_tables(store)
     return dashboard
 
@@ -149,7 +151,9 @@ def _parser() -> argparse.ArgumentParser:
     scoring.add_argument("--years", type=year_range, default=SCORED_YEARS, metavar="FIRST-LAST")
     scoring.add_argument("--weights", type=weights, default=WEIGHTS, metavar="ICE,TRADE,ROUTE,GEO")
     result = argparse.ArgumentParser(add_help=False)
-    result.add_argument("--output", help="a new folder for the result (default: show its first rows)")
+    result.add_argument(
+        "--output", help="a new folder for the result (default: show its first rows)"
+    )
     result.add_argument("--format", choices=("parquet", "csv"), default="parquet")
 
     parser = argparse.ArgumentParser(prog="icelane", description="Score polar sea corridors.")
@@ -176,11 +180,15 @@ def _parser() -> argparse.ArgumentParser:
     add(score, ["store"], stamping, scoring)
     add(repair, ["store"], result)
     add(analyse, []).add_argument("--output", required=True, help="the folder for the reports")
-    add(report, [], result).add_argument("name", choices=REPORTS, metavar="name", help="%(choices)s")
+    add(report, [], result).add_argument(
+        "name", choices=REPORTS, metavar="name", help="%(choices)s"
+    )
     add(sql, [], result).add_argument("query")
     streaming = add(stream, ["store", "input"], stamping, result)
     streaming.add_argument("name", choices=STREAMS)
-    streaming.add_argument("--interval", help="keep running, like '1 minute' (default: catch up and stop)")
+    streaming.add_argument(
+        "--interval", help="keep running, like '1 minute' (default: catch up and stop)"
+    )
     streaming.add_argument("--files-per-batch", type=int)
     add(publish, []).add_argument("--jdbc-url", required=True)
     add(superseded, ["store"])

@@ -40,7 +40,9 @@ def _resampled_means(
     return random.normal(totals, np.sqrt(spreads)) / n
 
 
-def bootstrap_mean_interval(seed: Column, strata: Column, confidence: float, resamples: int) -> Column:
+def bootstrap_mean_interval(
+    seed: Column, strata: Column, confidence: float, resamples: int
+) -> Column:
     """struct<low, high>: the percentile bootstrap interval of a sample's mean.
 
     The sample comes as narrow `strata`, array<struct<n, mean, mean_square>>. A resample draws how
@@ -50,7 +52,9 @@ def bootstrap_mean_interval(seed: Column, strata: Column, confidence: float, res
     tails = [(1 - confidence) / 2, (1 + confidence) / 2]
 
     @F.pandas_udf("low double, high double")
-    def interval(seeds: pd.Series, n: pd.Series, mean: pd.Series, square: pd.Series) -> pd.DataFrame:
+    def interval(
+        seeds: pd.Series, n: pd.Series, mean: pd.Series, square: pd.Series
+    ) -> pd.DataFrame:
         means = [_resampled_means(*sample, resamples) for sample in zip(seeds, n, mean, square)]
         low, high = np.quantile(np.reshape(means, (-1, resamples)), tails, axis=1)
         return pd.DataFrame({"low": low, "high": high})

@@ -30,7 +30,10 @@ def _relax(known: DataFrame, edges: DataFrame, lengths: Sequence[str]) -> DataFr
         known.selectExpr("node", *lengths, "false AS offered")
         .unionByName(offers)
         .groupBy("node")
-        .agg(*(F.expr(f"min({name}) AS {name}") for name in lengths), F.expr(f"{improved} AS improved"))
+        .agg(
+            *(F.expr(f"min({name}) AS {name}") for name in lengths),
+            F.expr(f"{improved} AS improved"),
+        )
     )
 
 

@@ -50,7 +50,9 @@ def describe(
     return summaries.select(*by, F.inline("summaries"))
 
 
-def correlation_matrix(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+def correlation_matrix(
+    rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()
+) -> DataFrame:
     """(measure_a, measure_b, n, r) for every two columns, over the rows that have both.
 
     `r` is null where either column is constant, on the diagonal too.

@@ -72,11 +72,15 @@ def analysis_run(
     All reports see the same state of the tables. Without scores, those that need them are empty.
     """
     store = Store(spark, store_root, source)
-    tables = store.snapshot([CORRIDORS, ICE_EXTENT, SHIPPING_STATS, ROUTE_ECONOMICS, SANCTION_COUNTS])
+    tables = store.snapshot(
+        [CORRIDORS, ICE_EXTENT, SHIPPING_STATS, ROUTE_ECONOMICS, SANCTION_COUNTS]
+    )
     tables[CORRIDOR_METRICS.name] = store.table(CORRIDOR_METRICS).read_or_empty()
     output = output or working_folder(spark, "analysis")
     sizes = run_together(spark, [partial(_write_report, spark, tables, r, output) for r in REPORTS])
     if not sizes[REPORTS.index(risk_vs_score_report)]:
-        log.warning("no annual scores are stored, so the score reports are empty; run `score` first")
+        log.warning(
+            "no annual scores are stored, so the score reports are empty; run `score` first"
+        )
     written = ({"report": report.__name__, "n_rows": size} for report, size in zip(REPORTS, sizes))
     return seed_table(spark, written, "report string, n_rows bigint")

@@ -1,6 +1,7 @@
 -- The rows of a relation `maxima` with their saving, rounded half away from zero in whole numbers.
 WITH differences AS (
-    SELECT *, dist_current_nm::BIGINT - dist_polar_nm AS saved, nullif(dist_current_nm::BIGINT, 0) AS base
+    SELECT *, dist_current_nm::BIGINT - dist_polar_nm AS saved,
+           nullif(dist_current_nm::BIGINT, 0) AS base
     FROM maxima
 )
 SELECT * EXCLUDE (saved, base),

@@ -19,6 +19,8 @@ WITH cargo AS ${cargo_cagr}, scores AS ${current_scores}, findings AS (
     QUALIFY year = max(year) OVER (PARTITION BY corridor_id)
     UNION ALL
     SELECT corridor_id, 'score', 'peak', year::VARCHAR, potential FROM scores
-    QUALIFY row_number() OVER (PARTITION BY corridor_id ORDER BY potential DESC NULLS LAST, year) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY corridor_id ORDER BY potential DESC NULLS LAST, year
+    ) = 1
 )
 SELECT * FROM findings SEMI JOIN corridors USING (corridor_id) WHERE value IS NOT NULL

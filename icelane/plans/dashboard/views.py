@@ -56,7 +56,9 @@ def dashboard_view(spark: SparkSession, source: Source) -> DataFrame:
     september = (
         read_table(spark, source, ICE_EXTENT)
         .where(F.col("month") == SEPTEMBER)
-        .selectExpr("region", "year", "extent_mkm2 AS ice_extent_mkm2", "anomaly_mkm2 AS ice_anomaly")
+        .selectExpr(
+            "region", "year", "extent_mkm2 AS ice_extent_mkm2", "anomaly_mkm2 AS ice_anomaly"
+        )
     )
     cargo = scored_cargo(spark, source).selectExpr(
         "corridor_id", "year", "volume_mt AS shipping_volume_mt", "vessel_count"
@@ -68,7 +70,9 @@ def dashboard_view(spark: SparkSession, source: Source) -> DataFrame:
         scores.join(cargo, ["corridor_id", "year"], "left")
         .join(corridor_regions(spark, source), "corridor_id", "left")
         .join(september, ["region", "year"], "left")
-        .select(*scores.columns, "ice_extent_mkm2", "ice_anomaly", "shipping_volume_mt", "vessel_count")
+        .select(
+            *scores.columns, "ice_extent_mkm2", "ice_anomaly", "shipping_volume_mt", "vessel_count"
+        )
     )
     return _publish(rows, DASHBOARD)
 
@@ -100,7 +104,9 @@ def route_comparison_view(spark: SparkSession, source: Source) -> DataFrame:
         )
     )
     heavy = heavy_keys(routes, "corridor_id")
-    ranked = rank_within(compared, ["corridor_id"], ["saving_pct"], "saving_rank", heavy, descending=True)
+    ranked = rank_within(
+        compared, ["corridor_id"], ["saving_pct"], "saving_rank", heavy, descending=True
+    )
     return _publish(ranked, ROUTE_COMPARISON)
 
 

@@ -1,5 +1,6 @@
 WITH steps AS (
-    SELECT region, year, month, lag(year) OVER own AS year_before, lag(month) OVER own AS month_before
+    SELECT region, year, month,
+           lag(year) OVER own AS year_before, lag(month) OVER own AS month_before
     FROM ice_extent
     WHERE extent_mkm2 IS NOT NULL
     WINDOW own AS (PARTITION BY region ORDER BY year, month)

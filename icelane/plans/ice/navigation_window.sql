@@ -9,7 +9,9 @@ WITH normals AS (
     FROM ice_extent JOIN normals USING (region)
     WHERE extent_mkm2 * n * 4 < total * 3
 ), runs AS (
-    SELECT region, year, min(month) AS start, count(*) AS size FROM open_months GROUP BY region, year, run
+    SELECT region, year, min(month) AS start, count(*) AS size
+    FROM open_months
+    GROUP BY region, year, run
 )
 SELECT region, year, coalesce(sum(size), 0)::INT AS open_months,
        coalesce(max(size), 0)::INT AS window_months,

@@ -64,5 +64,7 @@ def approx_ice_quartiles(spark: SparkSession, source: Source, accuracy: int = 10
         .selectExpr("month", "double(extent_mkm2) AS extent")
         .rollup("month")
         .agg(F.count("*").alias("n"), sketch.alias("quartiles"))
-        .selectExpr("month", "n", *(f"quartiles[{i}] AS {name}" for i, name in enumerate(QUARTILES)))
+        .selectExpr(
+            "month", "n", *(f"quartiles[{i}] AS {name}" for i, name in enumerate(QUARTILES))
+        )
     )

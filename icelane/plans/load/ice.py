@@ -103,7 +103,9 @@ def ice_load(
     return store.table(ICE_EXTENT).read()
 
 
-def ice_csv_export(spark: SparkSession, source: Source, folder: Location | None = None) -> DataFrame:
+def ice_csv_export(
+    spark: SparkSession, source: Source, folder: Location | None = None
+) -> DataFrame:
     """Export every cleaned record with its unrounded anomaly as CSV; returns it as read back."""
     folder = folder or working_folder(spark, EXPORT_FOLDER)
     rows = _export_rows(ice_feed.with_anomalies(_feed_lines(spark, source)))

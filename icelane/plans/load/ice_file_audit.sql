@@ -4,7 +4,8 @@ WITH lines AS (
     SELECT file_id, count(*) AS n FROM ${ice_judged_lines} WHERE reason IS NULL GROUP BY file_id
 )
 SELECT file_id,
-       CASE WHEN NOT regexp_full_match(file_name, 'N_(0[1-9]|1[0-2])_extent_v4\.0\.csv') THEN 'bad_name'
+       CASE WHEN NOT regexp_full_match(file_name, 'N_(0[1-9]|1[0-2])_extent_v4\.0\.csv')
+                THEN 'bad_name'
             WHEN body IS NULL THEN 'missing'
             WHEN names IS NULL THEN 'empty'
             WHEN year_at IS NULL OR extent_at IS NULL THEN 'no_columns'

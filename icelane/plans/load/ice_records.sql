@@ -12,7 +12,8 @@ WITH valid AS (
 SELECT file_id, region, year, month, extent,
        (units * n - total) / n / 1e12 AS anomaly,
        (((units + 50000000) // 100000000)::BIGINT * 0.0001)::DECIMAL(8, 4) AS extent_mkm2,
-       ((sign(units * n - total) * ((abs(units * n - total) + n * 50000000) // (n * 100000000)))::BIGINT
+       ((sign(units * n - total)
+           * ((abs(units * n - total) + n * 50000000) // (n * 100000000)))::BIGINT
            * 0.0001)::DECIMAL(8, 4) AS anomaly_mkm2,
        row_number() OVER (
            PARTITION BY region, year, month ORDER BY fetched_at DESC, file_id DESC, line_no DESC

@@ -73,7 +73,9 @@ def label_variants(spark: SparkSession, source: Source) -> DataFrame:
     """
 
     def labels(spec: TableSpec, kinds: dict[str, str]) -> DataFrame:
-        cells = ", ".join(f"struct('{kind}' AS kind, {name} AS label)" for name, kind in kinds.items())
+        cells = ", ".join(
+            f"struct('{kind}' AS kind, {name} AS label)" for name, kind in kinds.items()
+        )
         return read_table(spark, source, spec).selectExpr(f"inline(array({cells}))")
 
     spellings = (

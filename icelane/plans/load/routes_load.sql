@@ -1,5 +1,6 @@
 WITH quotes AS (
-    SELECT DISTINCT *, try_cast(avg_transit_days::VARCHAR AS DECIMAL(5, 1)) AS days FROM route_quotes
+    SELECT DISTINCT *, try_cast(avg_transit_days::VARCHAR AS DECIMAL(5, 1)) AS days
+    FROM route_quotes
 )
 SELECT quote_id AS leg_id, corridor_id, 2024 AS year, route, origin_port, dest_port,
        distance_nm, distance_eca_nm, days AS avg_transit_days,

@@ -40,7 +40,10 @@ def cargo_driver_model(spark: SparkSession, source: Source) -> DataFrame:
         .join(corridor_regions(spark, source), "corridor_id")
     )
     samples = lookup(
-        cargo, ice.selectExpr("region", "year", "ln(mean_extent) AS log_ice"), ["region", "year"], "inner"
+        cargo,
+        ice.selectExpr("region", "year", "ln(mean_extent) AS log_ice"),
+        ["region", "year"],
+        "inner",
     )
 
     def moment(a: str, b: str) -> str:
@@ -49,8 +52,12 @@ def cargo_driver_model(spark: SparkSession, source: Source) -> DataFrame:
     pairs = {moment(a, b): (a, b) for a in FEATURES for b in (*FEATURES, "log_volume")}
     totals = (
         samples.groupBy("corridor_id")
-        .agg(F.expr("count(*) AS n"), *(co_moment(*pair).alias(name) for name, pair in pairs.items()))
-        .selectExpr("coalesce(sum(n), 0) AS n_samples", *(f"sum({name}) AS {name}" for name in pairs))
+        .agg(
+            F.expr("count(*) AS n"), *(co_moment(*pair).alias(name) for name, pair in pairs.items())
+        )
+        .selectExpr(
+            "coalesce(sum(n), 0) AS n_samples", *(f"sum({name}) AS {name}" for name in pairs)
+        )
     )
     coefficients = least_squares(
         [[F.col(moment(a, b)) for b in FEATURES] for a in FEATURES],
@@ -67,7 +74,7 @@ def cargo_target_outlook(
     years: YearRange = SCORED_YEARS,
     min_years: int = 5,
 ) -> DataFrame:
-    """Each corridor's steady growth rate, where it leads by the target year, and if that is enough."""
+    """Each corridor's growth rate, where it leads by the target year, and if that is enough."""
     fit = LineFit("year", "log_volume")
     forecast = f"forecast_{target_year}_mt"
     return (

@@ -11,7 +11,13 @@ from icelane.functions.regression import LineFit
 from icelane.method import MAX_EXTENT, MIN_EXTENT, MONTHS, YearRange
 from icelane.operators.clustering import k_means
 from icelane.operators.skew import lookup
-from icelane.plans.datasets import by_month, complete_years, ice_observations, mean_extent, months_seen
+from icelane.plans.datasets import (
+    by_month,
+    complete_years,
+    ice_observations,
+    mean_extent,
+    months_seen,
+)
 from icelane.sources.catalog import ICE_EXTENT
 from icelane.sources.tables import Source
 
@@ -102,10 +108,14 @@ def ice_forecast(
         )
     )
     region = Window.partitionBy("region")
-    shared_slope = F.try_divide(F.expr("sum(slope * evidence)").over(region), F.sum("evidence").over(region))
+    shared_slope = F.try_divide(
+        F.expr("sum(slope * evidence)").over(region), F.sum("evidence").over(region)
+    )
     # Rounding off the last digits hides the order in which Spark happened to add up the rows.
     forecast = F.expr("round(level + (slope + shared_slope) / 2 * (year - mean_year), 6)")
-    actuals = observations.where(years.holds()).selectExpr(*ICE_EXTENT.key, "extent_mkm2 AS actual_mkm2")
+    actuals = observations.where(years.holds()).selectExpr(
+        *ICE_EXTENT.key, "extent_mkm2 AS actual_mkm2"
+    )
     return (
         months.withColumn("shared_slope", shared_slope)
         .where(F.col("n") >= max(min_values, 2))

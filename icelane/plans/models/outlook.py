@@ -71,7 +71,7 @@ def _ice_forecasts(spark: SparkSession, source: Source, years: YearRange) -> Dat
 
 
 def _walks(rows: DataFrame, name: str, *scale: Column) -> DataFrame:
-    """Per corridor, the forecast of a `level` that moves on in random steps from where it stands."""
+    """Per corridor, the forecast of a `level` that takes random steps from where it stands."""
     steps = with_previous(
         rows.repartition("corridor_id").selectExpr("*", "level IS NOT NULL AS known"),
         ["corridor_id", "known"],
@@ -131,7 +131,8 @@ def _range(forecast: str, confidence: float) -> Column:
     """[expected, lower, upper] in the row's year. A series approximates Student's t quantile."""
     z = NormalDist().inv_cdf((1 + confidence) / 2)
     gap, freedom = f"(year - {forecast}.year)", f"greatest({forecast}.freedom, 1)"
-    t = f"{z}D + {(z**3 + z) / 4}D / {freedom} + {(5 * z**5 + 16 * z**3 + 3 * z) / 96}D / pow({freedom}, 2)"
+    first, second = (z**3 + z) / 4, (5 * z**5 + 16 * z**3 + 3 * z) / 96
+    t = f"{z}D + {first}D / {freedom} + {second}D / pow({freedom}, 2)"
     error = f"sqrt({forecast}.noise + {forecast}.walk * {gap} + {forecast}.doubt * pow({gap}, 2))"
     expected = f"{forecast}.level + {forecast}.drift * {gap}"
     return F.expr(f"transform(array(0, -1, 1), side -> {expected} + side * ({t}) * {error})")
@@ -160,9 +161,13 @@ def score_outlook(
         .transform(with_routes, source)
     )
     ranges = {
-        "extents": F.transform(_range("ice", confidence), lambda x: clip(x, MIN_EXTENT, MAX_EXTENT)),
+        "extents": F.transform(
+            _range("ice", confidence), lambda x: clip(x, MIN_EXTENT, MAX_EXTENT)
+        ),
         "volumes": F.transform(_range("cargo", confidence), lambda x: F.exp(x)),
-        "counts": F.transform(_range("sanctions", confidence), lambda x: F.greatest(x, "most_packages")),
+        "counts": F.transform(
+            _range("sanctions", confidence), lambda x: F.greatest(x, "most_packages")
+        ),
     }
 
     def falling(low: str, high: str, constant: float) -> Callable[[Column], Column]:

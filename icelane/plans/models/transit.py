@@ -59,11 +59,14 @@ def fit_transit_times(legs: DataFrame) -> DataFrame:
 
 def _prediction(model: str) -> str:
     return f"""coalesce(
-        {model}.eca_delay + {model}.per_any_mile * distance_nm + {model}.per_eca_mile * distance_eca_nm,
+        {model}.eca_delay + {model}.per_any_mile * distance_nm
+            + {model}.per_eca_mile * distance_eca_nm,
         {model}.delay + {model}.per_mile * distance_nm)"""
 
 
-def transit_days_model(spark: SparkSession, source: Source, from_year: int = QUOTED_YEAR) -> DataFrame:
+def transit_days_model(
+    spark: SparkSession, source: Source, from_year: int = QUOTED_YEAR
+) -> DataFrame:
     """Predicted beside stated days for the legs of `from_year` on, learned from the earlier legs.
 
     A rare or unseen route takes the model of all routes together.

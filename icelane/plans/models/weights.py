@@ -40,4 +40,6 @@ def learned_index_weights(spark: SparkSession, source: Source) -> DataFrame:
         if values[-1] - values[-2] > MIN_EIGENVALUE_GAP:
             for row, loading in zip(rows, vectors[:, -1]):
                 row.update(weight=loading**2, explained=values[-1] / size)
-    return seed_table(spark, rows, "component string, weight double, explained double, n_samples bigint")
+    return seed_table(
+        spark, rows, "component string, weight double, explained double, n_samples bigint"
+    )

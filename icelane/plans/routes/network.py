@@ -108,7 +108,8 @@ def polar_distance_estimates(
     gates = [unit_vector(F.lit(north), F.lit(east)) for north, east in waypoints.values()]
     passage = add_up(great_circle_nm(*hop) for hop in pairwise(gates))
     eastbound, westbound = (
-        great_circle_nm(F.col("origin_position"), entry) + great_circle_nm(way_out, F.col("dest_position"))
+        great_circle_nm(F.col("origin_position"), entry)
+        + great_circle_nm(way_out, F.col("dest_position"))
         for entry, way_out in ((gates[0], gates[-1]), (gates[-1], gates[0]))
     )
     unpaired = (

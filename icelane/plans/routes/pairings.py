@@ -46,7 +46,9 @@ def pair_legs(legs: DataFrame, *columns: str, sizes: DataFrame | None = None) ->
     Unless crowded port pairs have been reduced or ruled out, pass their `sizes` for `tiled_join`.
     """
     polar, other = (
-        legs.where(condition).selectExpr(*PORT_PAIR, *(f"{name} AS {side}_{name}" for name in columns))
+        legs.where(condition).selectExpr(
+            *PORT_PAIR, *(f"{name} AS {side}_{name}" for name in columns)
+        )
         for side, condition in (("polar", "polar"), ("other", "NOT polar"))
     )
     return tiled_join(polar, other, PORT_PAIR, sizes)

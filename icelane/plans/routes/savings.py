@@ -49,7 +49,9 @@ def route_savings_report(spark: SparkSession, source: Source) -> DataFrame:
     savings = _with_saving(
         pair_legs(legs, "leg_id", "distance_nm", "avg_transit_days", sizes=sizes)
     ).withColumn("saving_days", F.expr("other_avg_transit_days - polar_avg_transit_days"))
-    ranked = rank_within(savings, ["corridor_id"], ["saving_pct", "tiebreak"], "saving_order", heavy)
+    ranked = rank_within(
+        savings, ["corridor_id"], ["saving_pct", "tiebreak"], "saving_order", heavy
+    )
     return ranked.select(
         "polar_leg_id",
         "other_leg_id",
@@ -82,7 +84,9 @@ def top_routes(spark: SparkSession, source: Source, k: int = 3) -> DataFrame:
     )
 
 
-def route_index_by_year(spark: SparkSession, source: Source, method: Method = STANDARD) -> DataFrame:
+def route_index_by_year(
+    spark: SparkSession, source: Source, method: Method = STANDARD
+) -> DataFrame:
     """The route component of each year of the archived and the current routes.
 
     The score treats this component as constant over time; this shows how far that holds.

@@ -54,7 +54,9 @@ def _with_polar_tallies(tallies: DataFrame, zones: Zones) -> DataFrame:
     """
     port_pair = Window.partitionBy(*PORT_PAIR)
     sums = {name: F.expr(f"sum(IF(polar, {name}, 0))") for name in _TALLIES}
-    tallies = tallies.withColumns({f"all_{name}": total.over(port_pair) for name, total in sums.items()})
+    tallies = tallies.withColumns(
+        {f"all_{name}": total.over(port_pair) for name, total in sums.items()}
+    )
     for number, cut in enumerate(zones.values()):
         reached = {name: F.col(f"all_{name}") for name in _TALLIES}
         if cut is not None:
@@ -64,8 +66,12 @@ def _with_polar_tallies(tallies: DataFrame, zones: Zones) -> DataFrame:
             ).rowsBetween(Window.unboundedPreceding, Window.currentRow)
             for name, total in sums.items():
                 so_far = total.over(before)
-                reached[name] = F.when(F.expr("distance_nm > 0"), so_far).otherwise(reached[name] - so_far)
-        tallies = tallies.withColumns({f"{name}_{number}": value for name, value in reached.items()})
+                reached[name] = F.when(
+                    F.expr("distance_nm > 0"), so_far
+                ).otherwise(reached[name] - so_far)
+        tallies = tallies.withColumns(
+            {f"{name}_{number}": value for name, value in reached.items()}
+        )
     return tallies
 
 
@@ -93,13 +99,18 @@ def _bundled_pairings(legs: DataFrame, zones: Zones) -> DataFrame:
             "saving_zone",
             "legs * polar_legs AS pairings",
             "100 * legs * (polar_legs - polar_miles / distance_nm) AS saving",
-            *(f"1D * polar_{x}_n * {x}_sum - 1D * {x}_n * polar_{x}_sum AS {x}_saved" for x in _EXTRAS),
+            *(
+                f"1D * polar_{x}_n * {x}_sum - 1D * {x}_n * polar_{x}_sum AS {x}_saved"
+                for x in _EXTRAS
+            ),
             *(f"{x}_n * polar_{x}_n AS {x}_n" for x in _EXTRAS),
         )
     )
 
 
-def saving_zone_summary(spark: SparkSession, source: Source, zones: Zones = SAVING_ZONES) -> DataFrame:
+def saving_zone_summary(
+    spark: SparkSession, source: Source, zones: Zones = SAVING_ZONES
+) -> DataFrame:
     """Per corridor and zone, the pairings and their mean saving in distance, days and ECA miles.
 
     ECA miles are those sailed inside emission control areas. `zones` runs from best to worst.

@@ -33,7 +33,9 @@ LEAGUE_SIZE_FACTOR = 20
 def corridor_ranking(spark: SparkSession, source: Source) -> DataFrame:
     """Each year's corridors ranked by score, with the places won since the year before."""
     scores = current_scores(spark, source, "potential").where("potential IS NOT NULL")
-    ranked = rank_few_values(scores, ["year"], "potential", "score_rank", "n_ranked", descending=True)
+    ranked = rank_few_values(
+        scores, ["year"], "potential", "score_rank", "n_ranked", descending=True
+    )
     return with_previous(ranked, ["corridor_id"], "year", "score_rank", adjacent=True).selectExpr(
         *ranked.columns, "previous_score_rank - score_rank AS places_gained"
     )
@@ -44,7 +46,8 @@ def _scenario_batches(spark: SparkSession, source: Source, size: int) -> Iterato
     weights = [to_units(F.col(name), WEIGHT.scale).alias(name) for name in WEIGHT_COLUMNS]
     scenarios = read_table(spark, source, WEIGHT_SCENARIOS).select(*weights).dropna().distinct()
     numbered = (
-        {"scenario": number, **row.asDict()} for number, row in enumerate(scenarios.toLocalIterator())
+        {"scenario": number, **row.asDict()}
+        for number, row in enumerate(scenarios.toLocalIterator())
     )
     yield list(islice(numbered, size))
     while batch := list(islice(numbered, size)):
@@ -68,7 +71,11 @@ def _extremes_under(scores: DataFrame, scenarios: list[Record], heavy: Column |
     ranked = rank_within(rescored, ["year", "scenario"], ["score"], "rank", heavy, descending=True)
     return _extremes(
         ranked.selectExpr(
-            "*", "score AS min_score", "score AS max_score", "rank AS best_rank", "rank AS worst_rank"
+            "*",
+            "score AS min_score",
+            "score AS max_score",
+            "rank AS best_rank",
+            "rank AS worst_rank",
         )
     )
 

@@ -1,5 +1,6 @@
 WITH sums AS (
-    SELECT *, w_ice * ice_index + w_trade * trade_index + w_route * route_index + w_geo * geo_risk AS total
+    SELECT *, w_ice * ice_index + w_trade * trade_index + w_route * route_index
+              + w_geo * geo_risk AS total
     FROM corridor_metrics
 )
 SELECT metric_id, corridor_id, year, potential,

@@ -10,6 +10,7 @@ WITH scores AS ${current_scores}, effects AS (
 )
 SELECT * EXCLUDE (sizes),
        CASE WHEN list_max(sizes) > 0
-            THEN ['ice', 'trade', 'route', 'geo'][list_position(sizes, list_max(sizes))] END AS driver
+            THEN ['ice', 'trade', 'route', 'geo'][list_position(sizes, list_max(sizes))]
+       END AS driver
 FROM effects
 WHERE total_effect IS NOT NULL

@@ -23,21 +23,25 @@ from icelane.sources.tables import Source, read_table
 
 
 def affected_corridors(spark: SparkSession, source: Source, years: YearRange) -> DataFrame:
-    """The corridors whose scored cargo the pending reports change, as `cargo` and `loaded_cargo`."""
+    """The corridors whose `cargo` series the pending reports change, with its `loaded_cargo`."""
     accepted, _ = split_valid(read_table(spark, source, CARGO_REPORTS), SHIPPING_STATS)
     batch = as_shipping_rows(newest_reports(accepted.drop("source")), EDITION_TIME)
     reported = inputs.yearly_series(batch, "corridor_id", "volume_mt", years, "reported")
-    untouched = "map_filter(coalesce(cargo, map()), (year, _) -> NOT map_contains_key(reported, year))"
+    untouched = "map_filter(coalesce(cargo, map()), (y, _) -> NOT map_contains_key(reported, y))"
     return (
         corridor_regions(spark, source)
         .join(reported, "corridor_id")
         .transform(inputs.with_cargo, source, years)
         .where("cargo IS NULL OR size(array_except(map_entries(reported), map_entries(cargo))) > 0")
-        .selectExpr("corridor_id", "region", "cargo", f"map_concat({untouched}, reported) AS loaded_cargo")
+        .selectExpr(
+            "corridor_id", "region", "cargo", f"map_concat({untouched}, reported) AS loaded_cargo"
+        )
     )
 
 
-def incremental_rescore(spark: SparkSession, source: Source, method: Method = STANDARD) -> DataFrame:
+def incremental_rescore(
+    spark: SparkSession, source: Source, method: Method = STANDARD
+) -> DataFrame:
     """The scores before and after loading the cargo reports, for the corridors that they change.
 
     One revised year moves the corridor's mean and deviation, so all its years are scored again.

@@ -1,5 +1,6 @@
 WITH rises AS (
-    SELECT corridor_id, year, (volume_mt - min(volume_mt) OVER (PARTITION BY corridor_id))::DOUBLE AS rise
+    SELECT corridor_id, year,
+           (volume_mt - min(volume_mt) OVER (PARTITION BY corridor_id))::DOUBLE AS rise
     FROM corridors JOIN ${scored_cargo} USING (corridor_id)
     WHERE year BETWEEN 2014 AND 2024
 )

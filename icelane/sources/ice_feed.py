@@ -71,7 +71,9 @@ def parse_lines(files: DataFrame) -> DataFrame:
             "*", "get(fields, year_at) AS year_text", "get(fields, extent_at) AS extent_text"
         )
         .withColumns({name: csv_text.unquote(F.col(name)) for name in ("year_text", "extent_text")})
-        .withColumns({name: csv_text.number_in(F.col(f"{name}_text")) for name in ("year", "extent")})
+        .withColumns(
+            {name: csv_text.number_in(F.col(f"{name}_text")) for name in ("year", "extent")}
+        )
         .selectExpr(
             "*",
             "line_no IS NOT NULL AND unusable IS NULL AS judged",

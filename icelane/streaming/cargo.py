@@ -86,7 +86,9 @@ def stream_cargo_load(
         shipping.compact_if_due()
         winners.compact_if_due()
 
-    run_stream(read_feed(spark, folder, CARGO_REPORTS, pace), store, SHIPPING_STATS.name, load, pace)
+    run_stream(
+        read_feed(spark, folder, CARGO_REPORTS, pace), store, SHIPPING_STATS.name, load, pace
+    )
     return shipping.read_or_empty()
 
 
@@ -128,7 +130,7 @@ def stream_trade_index(
 def stream_feed_health(
     spark: SparkSession, folder: Location, store_root: Location | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Count deliveries, different reports and unusable reports for each day on which they were made."""
+    """Count deliveries, different reports and unusable reports by the day they were made."""
     store = Store(spark, store_root)
     health, seen = store.table(FEED_HEALTH), store.table(SEEN_REPORTS)
     deliveries = read_feed(spark, folder, CARGO_REPORTS, pace).selectExpr(
@@ -145,7 +147,7 @@ def stream_feed_health(
             "int(repeat IS NULL) AS reports",
             "int(repeat IS NULL AND flawed) AS unusable",
         )
-        # The counts go first: a replay must not find the batch's own reports among the earlier ones.
+        # The counts go first: a replay must not take the batch's own reports for earlier ones.
         health.add(_sum_by_day(counts), batch_id)
         seen.add(reports.where("repeat IS NULL"), batch_id)
         health.compact_if_due()

@@ -89,7 +89,9 @@ def stream_ice_alerts(
             ice_feed.records(ice_feed.parse_lines(files))
             .where(F.col("year") > recent.last)
             .join(normals, ["region", "month"])
-            .selectExpr("*", "extent AS extent_mkm2", "(extent - mean_extent) / deviation AS z_score")
+            .selectExpr(
+                "*", "extent AS extent_mkm2", "(extent - mean_extent) / deviation AS z_score"
+            )
         )
         table.add(readings.where(F.abs("z_score") > max_z), batch_id)
 

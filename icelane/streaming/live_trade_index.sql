@@ -9,6 +9,7 @@ WITH winners AS (
     SELECT *, volume_mt - min(volume_mt) OVER (PARTITION BY corridor_id) AS rise FROM winners
 )
 SELECT corridor_id, year, volume_mt,
-       1 / (1 + exp((avg(rise) OVER own - rise) / nullif(stddev_pop(rise) OVER own, 0))) AS trade_index
+       1 / (1 + exp((avg(rise) OVER own - rise) / nullif(stddev_pop(rise) OVER own, 0)))
+           AS trade_index
 FROM rises
 WINDOW own AS (PARTITION BY corridor_id)

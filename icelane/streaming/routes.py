@@ -72,7 +72,9 @@ def stream_route_comparison(
         table.compact_if_due()
 
     usable = read_feed(spark, folder, ROUTE_QUOTES, pace).where(_IS_USABLE)
-    run_stream(usable.select(*SEEN_QUOTES.columns), store, LIVE_ROUTE_COMPARISON.name, compare, pace)
+    run_stream(
+        usable.select(*SEEN_QUOTES.columns), store, LIVE_ROUTE_COMPARISON.name, compare, pace
+    )
     return table.read_or_empty()
 
 
@@ -95,7 +97,9 @@ def _pair_quotes(quotes: DataFrame, within: timedelta) -> DataFrame:
         tiled_join(polar, other, keys, side_sizes(slotted, keys, IS_POLAR))
         .where("polar_is_new OR other_is_new")
         .where(F.expr("abs(polar_quoted_at - other_quoted_at)") <= within)
-        .withColumn("saving_pct", saving_pct(F.col("other_distance_nm"), F.col("polar_distance_nm")))
+        .withColumn(
+            "saving_pct", saving_pct(F.col("other_distance_nm"), F.col("polar_distance_nm"))
+        )
         .withColumn("paired_at", F.greatest("polar_quoted_at", "other_quoted_at"))
     )
 
@@ -107,7 +111,7 @@ def stream_route_pairing(
     pace: Pace = CATCH_UP,
     within: timedelta = timedelta(hours=24),
 ) -> DataFrame:
-    """Report the saving of each polar and rival quote made close in time, once both have arrived."""
+    """Pair polar and rival quotes made close in time, and give the saving once both are in."""
     store = Store(spark, store_root)
     pairs, seen = store.table(QUOTE_PAIRS), store.table(SEEN_QUOTES)
 

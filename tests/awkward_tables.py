@@ -28,9 +28,13 @@ HEADERS = [
     ("year;extent", "{year};{extent}"),
     ("year,area", "{year},{extent}"),
 ]
-YEAR_TEXTS = ["1981", "1995", "2010", "2010.7", " 2011\t", "2.024e3", "+2025", "2024", "-3.9", "1980"]
+YEAR_TEXTS = [
+    "1981", "1995", "2010", "2010.7", " 2011\t", "2.024e3", "+2025", "2024", "-3.9", "1980"
+]
 YEAR_TEXTS += ["2147483647.5", "2147483648", "n/a", "", "NaN", "2014d", "0x7E0", "1e999"]
-EXTENT_TEXTS = ["4.00005", "1.0005", "7.0001", "3", ".5", "5.", "1.2e+01", "24.99996", "0.00004", "6.5"]
+EXTENT_TEXTS = [
+    "4.00005", "1.0005", "7.0001", "3", ".5", "5.", "1.2e+01", "24.99996", "0.00004", "6.5"
+]
 EXTENT_TEXTS += ["0", "25", "-9999", "NaN", "inf", "", "4f", "1e999", "1e-999", "4 5", "1_0"]
 STRAY_LINES = ["", "  ", "\t", "# note", " # not a comment", ",", '"', "1999", '2012,"4.5']
 
@@ -49,7 +53,9 @@ class _Maker:
         return value if self.chance(probability) else None
 
     def time(self) -> datetime:
-        return START + timedelta(hours=12 * self.random.randrange(8), microseconds=self.pick(0, 0, 1))
+        return START + timedelta(
+            hours=12 * self.random.randrange(8), microseconds=self.pick(0, 0, 1)
+        )
 
     def ids(self, rows: list[dict], name: str) -> list[dict]:
         numbers = self.random.sample(range(2**33, 2**33 + 10 * len(rows)), len(rows))
@@ -77,15 +83,21 @@ class _Maker:
                 "year": year,
                 "month": month,
                 "extent_mkm2": None if extent is None else round(extent, 4),
-                "anomaly_mkm2": self.maybe(0 if region == "flat" else self.pick(0.1, -0.1, 0.2, -0.3)),
+                "anomaly_mkm2": self.maybe(
+                    0 if region == "flat" else self.pick(0.1, -0.1, 0.2, -0.3)
+                ),
                 "source": self.maybe("chart"),
                 "loaded_at": self.maybe(START),
             }
             for region in REGIONS
             for year in [-11, 1979, 1980, *range(1995, 2026)]
             for month in range(1, 13)
-            if self.chance(0.07 if region == "sparse" else 0.98) and (region != "late" or year > 2018)
-            for extent in [None if (region, year) == ("late", 2019) else self.extent(region, year, month)]
+            if self.chance(0.07 if region == "sparse" else 0.98)
+            and (region != "late" or year > 2018)
+            
+            for extent in [
+                None if (region, year) == ("late", 2019) else self.extent(region, year, month)
+            ]
         ]
 
     def body(self) -> str:
@@ -95,14 +107,20 @@ class _Maker:
             line = layout.format(year=self.pick(*YEAR_TEXTS), extent=self.pick(*EXTENT_TEXTS))
             damaged = (line + ",", line[: len(line) // 2], header, self.pick(*STRAY_LINES))
             lines.append(self.pick(*damaged) if self.chance(0.2) else line)
-        return "".join(line + self.pick("\n", "\r\n", "\r") for line in lines)[: self.pick(None, -1)]
+        return "".join(
+            line + self.pick("\n", "\r\n", "\r") for line in lines
+        )[: self.pick(None, -1)]
 
     def ice_files(self) -> list[dict]:
         good = [f"N_{month:02d}_extent_v4.0.csv" for month in (1, 9, 12)]
-        stray = ["N_13_extent_v4.0.csv", "N_09_extent_v4x0.csv", good[0] + "\n", "a/" + good[0], "_x"]
+        stray = [
+            "N_13_extent_v4.0.csv", "N_09_extent_v4x0.csv", good[0] + "\n", "a/" + good[0], "_x"
+        ]
         rows = [
             {
-                "region": self.pick(*REGIONS[:7], "new\r\nline\r", " \\ ", "x" * 51, "\U0001f9ca" * 50),
+                "region": self.pick(
+                    *REGIONS[:7], "new\r\nline\r", " \\ ", "x" * 51, "\U0001f9ca" * 50
+                ),
                 "file_name": self.pick(*(good if self.chance(0.9) else stray)),
                 "fetched_at": self.time(),
                 "body": self.body() if self.chance(0.9) else self.pick(None, "", "#\n\n", "<html>"),
@@ -163,7 +181,11 @@ class _Maker:
 
     def route_economics(self) -> list[dict]:
         rows = [
-            {**self.leg(), "year": self.pick(2020, 2023, 2024), "distance_eca_nm": self.pick(0, 40, None)}
+            {
+                **self.leg(),
+                "year": self.pick(2020, 2023, 2024),
+                "distance_eca_nm": self.pick(0, 40, None),
+            }
             for _ in range(900)
         ]
         return self.ids(rows, "leg_id")
@@ -171,7 +193,9 @@ class _Maker:
     def route_quotes(self) -> list[dict]:
         days = [0.25, -0.25, 10.05, 9999.94, 9999.95, math.nan, math.inf, None, 12.0]
         flaws = [{"corridor_id": None}, {"route": None}, {"route": "r" * 31}, {"route": "ø" * 30}]
-        flaws += [{"origin_port": "p" * 101}, {"dest_port": "\U0001f6a2" * 100}, {"dest_port": " " * 101}]
+        flaws += [
+            {"origin_port": "p" * 101}, {"dest_port": "\U0001f6a2" * 100}, {"dest_port": " " * 101}
+        ]
         rows = [
             {
                 **self.leg(),
@@ -209,7 +233,9 @@ class _Maker:
 
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
     make = _Maker(seed)
-    weightings = [(0.3, 0.25, 0.25, 0.2)] * 2 + [(1, 0, 0, 0), (0.5, 0.5, -0.9, 0.9), (1, 1, 1, None)]
+    weightings = [(0.3, 0.25, 0.25, 0.2)] * 2 + [
+        (1, 0, 0, 0), (0.5, 0.5, -0.9, 0.9), (1, 1, 1, None)
+    ]
     positions = [(35.0, 179.9), (35.1, -180.0), (-35.0, -0.2), (math.nan, 0.0), (91.0, None)]
     return {
         "corridors": [

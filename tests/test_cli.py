@@ -23,11 +23,19 @@ def icelane(spark, monkeypatch, capsys):
     return run
 
 
-def test_after_a_load_the_store_alone_serves_every_other_command(spark, icelane, small_sample, tmp_path):
+def test_after_a_load_the_store_alone_serves_every_other_command(
+    spark, icelane, small_sample, tmp_path
+):
     store, edition = ("--store", tmp_path / "store"), ("--run-time", "2025-04-01")
     assert "route_economics" in icelane("load", "--input", small_sample, *store, *edition)
     icelane("score", *store, *edition)
-    icelane("sql", "SELECT * EXCEPT (metric_id) FROM v_dashboard_main", *store, "--output", tmp_path / "view")
+    icelane(
+        "sql",
+        "SELECT * EXCEPT (metric_id) FROM v_dashboard_main",
+        *store,
+        "--output",
+        tmp_path / "view",
+    )
     dashboard = spark.read.parquet(str(tmp_path / "view"))
     assert_matches_sql(dashboard, small_sample, duckdb_sql("raw_to_dashboard"))
 
@@ -38,20 +46,44 @@ def test_after_a_load_the_store_alone_serves_every_other_command(spark, icelane,
     assert database.read(spark, "v_dashboard_main", "year", 2014, 2025).count() == dashboard.count()
 
 
-def test_a_refresh_from_landed_csv_files_with_other_years_and_weights(spark, icelane, tables, tmp_path):
+def test_a_refresh_from_landed_csv_files_with_other_years_and_weights(
+    spark, icelane, tables, tmp_path
+):
     landed = tmp_path / "landing" / "basin" / "N_09_extent_v4.0.csv"
     landed.parent.mkdir(parents=True)
     landed.write_text("year,extent\n2030,5\n2031,4\n")
     source = tables(corridors=[{"corridor_id": 1, "region": "basin"}])
-    places = ("--input", source, "--store", tmp_path / "store", "--ice-folder", tmp_path / "landing")
-    icelane("refresh", *places, "--years", "2030-2031", "--weights", "1,0,0,0", "--run-time", "2032-01-01")
+    places = (
+        "--input", source, "--store", tmp_path / "store", "--ice-folder", tmp_path / "landing"
+    )
+    icelane(
+        "refresh",
+        *places,
+        "--years",
+        "2030-2031",
+        "--weights",
+        "1,0,0,0",
+        "--run-time",
+        "2032-01-01",
+    )
     stored = Store(spark, tmp_path / "store").snapshot([ICE_EXTENT, CORRIDOR_METRICS])
     assert {row.loaded_at for row in stored["ice_extent"].collect()} == {datetime(2032, 1, 1)}
-    assert dict(stored["corridor_metrics"].select("year", "potential").collect()) == {2030: 0, 2031: Decimal(1)}
+    assert dict(
+        stored["corridor_metrics"].select("year", "potential").collect()
+    ) == {2030: 0, 2031: Decimal(1)}
 
 
 def test_a_report_as_csv_never_replaces_an_existing_folder(spark, icelane, small_sample, tmp_path):
-    command = ("report", "ice_profile", "--input", small_sample, "--format", "csv", "--output", tmp_path / "out")
+    command = (
+        "report",
+        "ice_profile",
+        "--input",
+        small_sample,
+        "--format",
+        "csv",
+        "--output",
+        tmp_path / "out",
+    )
     icelane(*command)
     assert spark.read.csv(str(tmp_path / "out"), header=True).columns[:2] == ["region", "n_rows"]
     with pytest.raises(Exception, match="already exists"):
@@ -59,11 +91,14 @@ def test_a_report_as_csv_never_replaces_an_existing_folder(spark, icelane, small
 
 
 def test_a_stream_catches_up_and_stops(icelane, small_sample, tmp_path):
-    assert "deliveries" in icelane("stream", "feed-health", "--input", small_sample, "--store", tmp_path)
+    assert "deliveries" in icelane(
+        "stream", "feed-health", "--input", small_sample, "--store", tmp_path
+    )
 
 
 @pytest.mark.parametrize(
-    "words", ["report ice_profile", "score --store s --weights 1,2", "score --store s --years 2024-2014"]
+    "words",
+    ["report ice_profile", "score --store s --weights 1,2", "score --store s --years 2024-2014"],
 )
 def test_unusable_arguments_are_refused(icelane, words):
     with pytest.raises(SystemExit):

@@ -29,19 +29,30 @@ def crowded(tmp_path_factory):
     """A port pair with a million pairings, a corridor with one wild saving, and a constant one."""
     random = Random(2)
     legs = [
-        leg(1, "a", "b", route, random.choice([usual, random.randint(-500, 2 * usual)] + [random.randint(1, usual)] * 3))
+        leg(
+            1,
+            "a",
+            "b",
+            route,
+            random.choice(
+                [usual, random.randint(-500, 2 * usual)] + [random.randint(1, usual)] * 3
+            ),
+        )
         for route, usual in (("polar", 7000), ("cape", 11000))
         for _ in range(1000)
     ]
     for at in range(40):
-        legs += [leg(2, "a", str(at), "polar", 7000 + at), leg(2, "a", str(at), "cape", 9000 if at else 900)]
+        legs += [
+            leg(2, "a", str(at), "polar", 7000 + at),
+            leg(2, "a", str(at), "cape", 9000 if at else 900),
+        ]
         legs += [leg(3, "a", str(at), "polar", 7000), leg(3, "a", str(at), "cape", 9000)]
     return write_tables(tmp_path_factory.mktemp("crowded"), route_economics=numbered(legs))
 
 
 def all_savings(folder):
-    sql = f"SELECT corridor_id, saving_pct FROM ({duckdb_sql('pairings')}) WHERE saving_pct IS NOT NULL"
-    savings = connect(folder).sql(sql).df().groupby("corridor_id").saving_pct
+    sql = f"SELECT corridor_id, saving_pct FROM ({duckdb_sql('pairings')})"
+    savings = connect(folder).sql(sql).df().dropna().groupby("corridor_id").saving_pct
     return {corridor: np.sort(values) for corridor, values in savings}
 
 
@@ -57,7 +68,9 @@ def assert_quartiles_within(row, values, error):
 @pytest.mark.parametrize("data", ["sample", "awkward", "crowded"])
 def test_saving_quartiles_are_within_one_percent_in_rank(spark, request, data):
     folder = request.getfixturevalue(data)
-    savings, result = all_savings(folder), rows_by(approx_saving_quartiles(spark, folder), "corridor_id")
+    savings, result = all_savings(folder), rows_by(
+        approx_saving_quartiles(spark, folder), "corridor_id"
+    )
     assert result.keys() == savings.keys()
     for corridor, row in result.items():
         assert_quartiles_within(row, savings[corridor], 0.01)
@@ -68,7 +81,9 @@ def test_ice_quartiles_are_within_half_a_percent_in_rank(spark, request, data):
     folder = request.getfixturevalue(data)
     sql = """SELECT month, list_sort(list(extent_mkm2::DOUBLE)) FROM ice_extent
              WHERE extent_mkm2 IS NOT NULL GROUP BY ROLLUP (month)"""
-    extents, result = dict(connect(folder).sql(sql).fetchall()), rows_by(approx_ice_quartiles(spark, folder), "month")
+    extents, result = dict(connect(folder).sql(sql).fetchall()), rows_by(
+        approx_ice_quartiles(spark, folder), "month"
+    )
     assert result.keys() == extents.keys()
     for month, row in result.items():
         assert_quartiles_within(row, extents[month], 0.005)
@@ -96,14 +111,18 @@ def index_of(saving):
 def resampled_means(savings, resamples=4000):
     random = np.random.default_rng(0)
     if len(savings) <= 20_000:
-        return np.concatenate([random.choice(savings, (100, len(savings))).mean(1) for _ in range(resamples // 100)])
+        return np.concatenate(
+            [random.choice(savings, (100, len(savings))).mean(1) for _ in range(resamples // 100)]
+        )
     return random.normal(savings.mean(), savings.std() / math.sqrt(len(savings)), resamples)
 
 
 @pytest.mark.parametrize("data", ["sample", "awkward", "crowded"])
 def test_route_intervals_agree_with_plain_resampling(spark, request, data):
     folder = request.getfixturevalue(data)
-    savings = {corridor: values for corridor, values in all_savings(folder).items() if len(values) >= 30}
+    savings = {
+        corridor: values for corridor, values in all_savings(folder).items() if len(values) >= 30
+    }
     result = rows_by(route_index_interval(spark, folder), "corridor_id")
     assert result.keys() == savings.keys()
     for corridor, row in result.items():
@@ -136,9 +155,13 @@ def dijkstra(legs, start):
 
 @pytest.fixture
 def long_way_round(tables):
-    """Twelve short hops beat one long leg, an island needs a polar leg, and two ports tie as busiest."""
+    """Twelve hops beat one long leg, an island needs a polar leg, and two ports tie as busiest."""
     hops = [leg(1, f"p{at}", f"p{at + 1}", "cape", 2**27) for at in range(12)]
-    others = [("p0", "p12", "cape", 2**31 - 1), ("p12", "isle", "polar", 2**31 - 1), ("p12", "p0", "cape", 1)]
+    others = [
+        ("p0", "p12", "cape", 2**31 - 1),
+        ("p12", "isle", "polar", 2**31 - 1),
+        ("p12", "p0", "cape", 1),
+    ]
     ignored = [("far", "p0", "cape", 5), ("p1", "p9", "cape", 0), ("p1", None, "cape", 1)]
     return tables(route_economics=numbered(hops + [leg(2, *row) for row in others + ignored]))
 
@@ -152,9 +175,16 @@ def test_shortest_distances_agree_with_dijkstra(spark, request, data):
     ).fetchall()
     origins = [row[0] for row in legs]
     start = max(sorted(set(origins)), key=origins.count)
-    best, without = dijkstra(legs, start), dijkstra([row for row in legs if row[3] != "polar"], start)
+    best, without = dijkstra(legs, start), dijkstra(
+        [row for row in legs if row[3] != "polar"], start
+    )
     expected = [
-        (port, miles, without.get(port), 100 * (1 - miles / without[port]) if port in without else None)
+        (
+            port,
+            miles,
+            without.get(port),
+            100 * (1 - miles / without[port]) if port in without else None,
+        )
         for port, miles in best.items()
         if port != start
     ]

@@ -46,7 +46,9 @@ def test_sigmoid_survives_extremes(spark):
 
 
 def test_a_value_on_a_cut_falls_in_the_band_below(spark):
-    zones = evaluate(spark, lambda x: numeric.band(x, SAVING_ZONES), "double", [25.1, 25, 10, 0, None])
+    zones = evaluate(
+        spark, lambda x: numeric.band(x, SAVING_ZONES), "double", [25.1, 25, 10, 0, None]
+    )
     assert zones == ["high", "medium", "low", "none", None]
 
 
@@ -97,7 +99,9 @@ def test_z_scores_use_the_population_deviation_and_skip_nulls(spark):
 
 
 def test_z_scores_can_let_one_null_spoil_the_series(spark):
-    scores = over_series(spark, lambda s: series.z_scores(s, propagate_nulls=True), [1, 3, None], [1, 3])
+    scores = over_series(
+        spark, lambda s: series.z_scores(s, propagate_nulls=True), [1, 3, None], [1, 3]
+    )
     assert scores == [[None] * 3, [-1, 1]]
 
 
@@ -116,9 +120,13 @@ def test_line_fit_is_null_and_not_an_error_where_undefined(spark):
     rows = ({"g": g, "x": x, "y": y} for g, pairs in points.items() for x, y in pairs)
     table = seed_table(spark, rows, "g string, x int, y double").repartition(7)
     fit = LineFit("x", "y")
-    fits = {row[0]: row[1:] for row in table.groupBy("g").agg(fit.slope, fit.intercept, fit.r).collect()}
+    fits = {
+        row[0]: row[1:] for row in table.groupBy("g").agg(fit.slope, fit.intercept, fit.r).collect()
+    }
     x, y = zip(*points["line"][:3])
-    assert fits["line"] == pytest.approx((*statistics.linear_regression(x, y), statistics.correlation(x, y)))
+    assert fits["line"] == pytest.approx(
+        (*statistics.linear_regression(x, y), statistics.correlation(x, y))
+    )
     assert fits["flat y"] == (0, pytest.approx(0.1), None)
     assert fits["flat x"] == fits["single"] == (None, None, None)
 
@@ -127,16 +135,22 @@ def test_great_circle_across_the_date_line_and_between_opposite_points(spark):
     def distance(lat_a, lon_a, lat_b, lon_b):
         return great_circle_nm(unit_vector(lat_a, lon_a), unit_vector(lat_b, lon_b))
 
-    miles = evaluate(spark, distance, "double", [(0, 179, 0, -179), (35, 10, -35, -170), (5, 5, 5, 5)])
+    miles = evaluate(
+        spark, distance, "double", [(0, 179, 0, -179), (35, 10, -35, -170), (5, 5, 5, 5)]
+    )
     assert miles == pytest.approx([math.radians(angle) * EARTH_RADIUS_NM for angle in (2, 180, 0)])
 
 
 @few_large_examples
 @given(st.lists(st.text('a1 ,"', min_size=1, max_size=12), min_size=100, max_size=100))
 def test_fields_are_cut_as_the_csv_module_cuts_them(spark, lines):
-    values = evaluate(spark, lambda x: F.transform(csv_text.fields_of(x), csv_text.unquote), "string", lines)
+    values = evaluate(
+        spark, lambda x: F.transform(csv_text.fields_of(x), csv_text.unquote), "string", lines
+    )
     expected = [next(csv.reader([line], skipinitialspace=True)) for line in lines]
-    assert [[v.strip() for v in row] for row in values] == [[v.strip() for v in row] for row in expected]
+    assert [[v.strip() for v in row] for row in values] == [
+        [v.strip() for v in row] for row in expected
+    ]
 
 
 def test_a_very_long_quoted_field_is_read_whole(spark):
@@ -153,7 +167,9 @@ def test_only_plain_numbers_are_numbers(spark):
 def test_wall_clock_ignores_the_session_time_zone(spark, settings):
     settings({"spark.sql.session.timeZone": "Europe/Oslo"})
     skipped_by_summer_time = datetime(2025, 3, 30, 2, 30)
-    assert spark.range(1).select(wall_clock(skipped_by_summer_time)).first()[0] == skipped_by_summer_time
+    assert spark.range(1).select(
+        wall_clock(skipped_by_summer_time)
+    ).first()[0] == skipped_by_summer_time
 
 
 def test_an_unusable_method_is_refused():

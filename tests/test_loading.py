@@ -46,7 +46,9 @@ oops, 9, X, N, 4.0, 1.0
 
 
 def ice_file(file_id, body, name="N_09_extent_v4.0.csv", region="basin"):
-    return {"file_id": file_id, "region": region, "file_name": name, "fetched_at": EARLIER, "body": body}
+    return {
+        "file_id": file_id, "region": region, "file_name": name, "fetched_at": EARLIER, "body": body
+    }
 
 
 def files_below(folder):
@@ -54,7 +56,9 @@ def files_below(folder):
 
 
 def test_a_dirty_file_is_cleaned_merged_exported_and_accounted_for(spark, tables, tmp_path):
-    stored = {"region": "basin", "month": 9, "extent_mkm2": 9, "source": "chart", "loaded_at": EARLIER}
+    stored = {
+        "region": "basin", "month": 9, "extent_mkm2": 9, "source": "chart", "loaded_at": EARLIER
+    }
     source = tables(
         ice_files=[
             ice_file(1, DIRTY_FILE),
@@ -91,7 +95,9 @@ def test_a_dirty_file_is_cleaned_merged_exported_and_accounted_for(spark, tables
 def test_stored_ice_is_rounded_from_the_digits_as_written(spark, tables):
     source = tables(ice_files=[ice_file(1, "year,extent\n2000,1.0001\n2001,1.0002\n2020,4.00005")])
     rows = rows_by(ice_load(spark, source), "year")
-    assert [rows[year].anomaly_mkm2 for year in (2000, 2001)] == [Decimal("-0.0001"), Decimal("0.0001")]
+    assert [
+        rows[year].anomaly_mkm2 for year in (2000, 2001)
+    ] == [Decimal("-0.0001"), Decimal("0.0001")]
     assert rows[2020].extent_mkm2 == Decimal("4.0001")
 
 
@@ -113,7 +119,13 @@ def test_landed_files_are_each_read_by_their_own_header(spark, tmp_path):
         (tmp_path / name).write_bytes(text.encode())
     assert_same_rows(
         scan_landing_folder(spark, tmp_path).collect(),
-        [(7, 1981, 9, 7.0), (7, 2010, 9, 5.0), (7, 2011, 9, 4.5), (7, 2016, 9, 4.0), (8, 2020, 1, 13.5)],
+        [
+            (7, 1981, 9, 7.0),
+            (7, 2010, 9, 5.0),
+            (7, 2011, 9, 4.5),
+            (7, 2016, 9, 4.0),
+            (8, 2020, 1, 13.5),
+        ],
     )
     assert rows_by(read_landed_files(spark, tmp_path), "file_id")[7].region == "sund øst"
 
@@ -156,10 +168,14 @@ def test_a_failed_migration_leaves_the_old_table_readable(spark, tmp_path):
 
 
 def test_the_other_feeds_load_without_an_ice_feed(spark, small_sample):
-    feeds = {spec.name: read_table(spark, small_sample, spec) for spec in (CARGO_REPORTS, ROUTE_QUOTES)}
+    feeds = {
+        spec.name: read_table(spark, small_sample, spec) for spec in (CARGO_REPORTS, ROUTE_QUOTES)
+    }
     balance = rows_by(load_all(spark, feeds), "table_name")
     assert balance["ice_extent"].rows_after == 0
-    assert balance["shipping_stats"].rows_inserted > 0 and balance["route_economics"].rows_inserted > 0
+    assert balance["shipping_stats"].rows_inserted > 0 and balance[
+        "route_economics"
+    ].rows_inserted > 0
 
 
 def test_a_refresh_that_stops_at_every_stage_ends_as_an_unbroken_one(
@@ -180,7 +196,9 @@ def test_a_refresh_that_stops_at_every_stage_ends_as_an_unbroken_one(
     dashboard = raw_to_dashboard(spark, small_sample, tmp_path)
     assert_matches_sql(dashboard, small_sample, duckdb_sql("raw_to_dashboard"))
     store = Store(spark, tmp_path)
-    for spec, sql in ((ICE_EXTENT, "ice_load"), (SHIPPING_STATS, "cargo_load"), (ROUTE_ECONOMICS, "routes_load")):
+    for spec, sql in (
+        (ICE_EXTENT, "ice_load"), (SHIPPING_STATS, "cargo_load"), (ROUTE_ECONOMICS, "routes_load")
+    ):
         assert_matches_sql(store.table(spec).read(), small_sample, duckdb_sql(sql))
     assert spark.sql("SELECT count(*) FROM v_dashboard_main").first()[0] == dashboard.count()
     assert spark.sql("SELECT min(saving_rank) FROM v_route_comparison").first()[0] == 1

@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 from icelane.duckdb_sql import duckdb_sql
 from icelane.method import COMPONENT_COLUMNS, Method, YearRange
 from icelane.plans.models.cargo import FEATURES, cargo_driver_model
-from icelane.plans.models.ice import ice_forecast, ice_gap_fill, ice_season_clusters, robust_ice_trend
+from icelane.plans.models.ice import (
+    ice_forecast,
+    ice_gap_fill,
+    ice_season_clusters,
+    robust_ice_trend,
+)
 from icelane.plans.models.outlook import score_outlook
 from icelane.plans.models.transit import transit_days_model
 from icelane.plans.models.weights import learned_index_weights
@@ -60,8 +65,12 @@ def test_robust_trends_have_the_least_huber_loss(spark, folder):
         line = np.polyfit(x, y, 1)
         knee = 2 * np.median(abs(y - np.polyval(line, x)))
         level = y - row.robust_per_decade / 10 * x
-        intercept = bisect(lambda a: np.clip(level - a, -knee, knee).sum(), level.min(), level.max())
-        assert (row.n_years, row.plain_per_decade) == (len(x), pytest.approx(10 * line[0], abs=1e-9))
+        intercept = bisect(
+            lambda a: np.clip(level - a, -knee, knee).sum(), level.min(), level.max()
+        )
+        assert (row.n_years, row.plain_per_decade) == (
+            len(x), pytest.approx(10 * line[0], abs=1e-9)
+        )
         assert np.clip(level - intercept, -knee, knee) @ x == pytest.approx(0, abs=1e-6)
 
 
@@ -75,7 +84,9 @@ def test_gap_estimates_equal_a_dense_least_squares_fit(spark, folder):
     expected = []
     for region, rows in connect(folder).sql(OBSERVATIONS).df().groupby("region"):
         years, months = np.unique(rows.year), np.unique(rows.month)
-        cells = {(int(y), int(m)): np.r_[years == y, months == m] * 1.0 for y in years for m in months}
+        cells = {
+            (int(y), int(m)): np.r_[years == y, months == m] * 1.0 for y in years for m in months
+        }
         design = np.array([cells.pop(cell) for cell in zip(rows.year, rows.month)])
         inverse = np.linalg.pinv(design, rcond=1e-10)
         effects, determined = inverse @ rows.extent, inverse @ design
@@ -90,7 +101,9 @@ def test_a_gap_that_no_chain_of_observations_reaches_is_undetermined(spark, tabl
     extents = {(2000, 1): 5, (2000, 2): 7, (2001, 2): 8, (2002, 3): 1}
     gaps = rows_by(ice_gap_fill(spark, tables(ice_extent=ice_rows("a", extents))), "year", "month")
     unreachable = dict.fromkeys([(2000, 3), (2001, 3), (2002, 1), (2002, 2)])
-    assert {cell: row.estimate_mkm2 for cell, row in gaps.items()} == {(2001, 1): pytest.approx(6), **unreachable}
+    assert {
+        cell: row.estimate_mkm2 for cell, row in gaps.items()
+    } == {(2001, 1): pytest.approx(6), **unreachable}
 
 
 def test_ice_forecasts_beat_the_training_mean_and_never_see_later_years(spark, sample):
@@ -104,8 +117,12 @@ def test_ice_forecasts_beat_the_training_mean_and_never_see_later_years(spark, s
     actual = rows.actual_mkm2.astype(float)
     assert (rows.forecast_mkm2 - actual).abs().mean() <= 0.5 * (rows["mean"] - actual).abs().mean()
 
-    other_future = altered(spark, sample, ICE_EXTENT, "extent_mkm2", "IF(year < 2020, extent_mkm2, 1)")
-    assert_same_rows(*(r.drop("actual_mkm2").collect() for r in (ice_forecast(spark, other_future), result)))
+    other_future = altered(
+        spark, sample, ICE_EXTENT, "extent_mkm2", "IF(year < 2020, extent_mkm2, 1)"
+    )
+    assert_same_rows(
+        *(r.drop("actual_mkm2").collect() for r in (ice_forecast(spark, other_future), result))
+    )
 
 
 def test_ice_forecasts_stay_in_range_for_wild_series(spark, awkward):
@@ -126,15 +143,27 @@ def test_season_clusters_are_tight_and_settled(spark, folder):
 
 
 def test_there_are_no_more_clusters_than_shapes(spark, tables):
-    shapes = {"flat": lambda m: 3, "big flat": lambda m: 7, "wave": lambda m: m, "big wave": lambda m: 3 * m}
-    ice = [row for name, f in shapes.items() for row in ice_rows(name, {(2000, m): f(m) for m in range(1, 13)})]
-    clusters = {r.region: r.cluster for r in ice_season_clusters(spark, tables(ice_extent=ice)).collect()}
+    shapes = {
+        "flat": lambda m: 3,
+        "big flat": lambda m: 7,
+        "wave": lambda m: m,
+        "big wave": lambda m: 3 * m,
+    }
+    ice = [
+        row
+        for name, f in shapes.items()
+        for row in ice_rows(name, {(2000, m): f(m) for m in range(1, 13)})
+    ]
+    clusters = {
+        r.region: r.cluster for r in ice_season_clusters(spark, tables(ice_extent=ice)).collect()
+    }
     assert clusters["flat"] == clusters["big flat"] != clusters["wave"] == clusters["big wave"]
 
 
 def test_cargo_coefficients_equal_a_fit_with_one_intercept_per_corridor(spark, folder):
     rows = connect(folder).sql(
-        f"""SELECT corridor_id, year - 2020 AS year, ln(mean_extent) AS log_ice, packages, ln(volume_mt) AS y
+        f"""SELECT corridor_id, year - 2020 AS year, ln(mean_extent) AS log_ice, packages,
+                   ln(volume_mt) AS y
             FROM ({duckdb_sql("scored_cargo")})
             JOIN sanction_counts USING (corridor_id, year) JOIN corridors USING (corridor_id)
             JOIN ({duckdb_sql("ice_years")}) USING (region, year)
@@ -143,7 +172,9 @@ def test_cargo_coefficients_equal_a_fit_with_one_intercept_per_corridor(spark, f
     features = rows[list(FEATURES)]
     design = np.c_[features / features.std(), pd.get_dummies(rows.corridor_id)]
     slopes = np.linalg.lstsq(design, rows.y)[0][:3] / features.std()
-    assert_same_rows(cargo_driver_model(spark, folder).collect(), [(*s, len(rows)) for s in slopes.items()])
+    assert_same_rows(
+        cargo_driver_model(spark, folder).collect(), [(*s, len(rows)) for s in slopes.items()]
+    )
 
 
 @pytest.mark.parametrize("packages", ["corridor_id % 7", "3 * year + corridor_id % 7"])
@@ -153,10 +184,16 @@ def test_cargo_coefficients_are_null_if_they_are_not_unique(spark, small_sample,
 
 
 def test_learned_weights_are_the_first_principal_component(spark, folder):
-    scores = connect(folder).sql(duckdb_sql("current_scores")).df()[list(COMPONENT_COLUMNS)].dropna()
-    _, sizes, directions = np.linalg.svd((scores - scores.mean()) / scores.std(), full_matrices=False)
+    scores = connect(folder).sql(
+        duckdb_sql("current_scores")
+    ).df()[list(COMPONENT_COLUMNS)].dropna()
+    _, sizes, directions = np.linalg.svd(
+        (scores - scores.mean()) / scores.std(), full_matrices=False
+    )
     explained = float(sizes[0] ** 2 / (sizes**2).sum())
-    expected = [(name, float(x**2), explained, len(scores)) for name, x in zip(scores, directions[0])]
+    expected = [
+        (name, float(x**2), explained, len(scores)) for name, x in zip(scores, directions[0])
+    ]
     assert_same_rows(learned_index_weights(spark, folder).collect(), expected)
 
 
@@ -167,7 +204,9 @@ def test_no_weights_are_learned_from_constant_or_unrelated_components(spark, tab
         | {name: n >> bit & 1 for bit, name in enumerate(COMPONENT_COLUMNS)}
         for n in range(2**varying)
     ]
-    assert column(learned_index_weights(spark, tables(corridor_metrics=metrics)), "weight") == [None] * 4
+    assert column(
+        learned_index_weights(spark, tables(corridor_metrics=metrics)), "weight"
+    ) == [None] * 4
 
 
 def test_transit_days_beat_one_common_speed_and_never_see_later_days(spark, sample):
@@ -181,7 +220,9 @@ def test_transit_days_beat_one_common_speed_and_never_see_later_days(spark, samp
     assert error <= 0.4 * (rows.distance_nm / common_speed - rows.avg_transit_days).abs().mean()
 
     days = "IF(year < 2024, avg_transit_days, 1)"
-    blind = transit_days_model(spark, altered(spark, sample, ROUTE_ECONOMICS, "avg_transit_days", days))
+    blind = transit_days_model(
+        spark, altered(spark, sample, ROUTE_ECONOMICS, "avg_transit_days", days)
+    )
     assert_same_rows(*(r.drop("avg_transit_days").collect() for r in (blind, result)))
 
 
@@ -196,7 +237,9 @@ def test_the_outlook_continues_exact_trends_without_doubt(spark, tables):
     labels = {"corridor_id": 1, "cargo_type": "total", "route": "polar"}
     source = tables(
         corridors=[{"corridor_id": 1, "region": "a"}, {"corridor_id": 2}],
-        ice_extent=ice_rows("a", {(y, m): 12 - (y - 2014) / 10 for y in years for m in range(1, 13)}),
+        ice_extent=ice_rows(
+            "a", {(y, m): 12 - (y - 2014) / 10 for y in years for m in range(1, 13)}
+        ),
         shipping_stats=[{**labels, "year": y, "volume_mt": 2 ** (y - 2014)} for y in years],
         sanction_counts=[{"corridor_id": 1, "year": y, "packages": y - 2014} for y in years],
     )
@@ -216,11 +259,13 @@ def test_the_outlook_is_ordered_and_bounded_on_awkward_tables(spark, awkward):
 def test_the_outlook_beats_no_change_on_held_out_years_and_its_range_covers_them(spark, sample):
     def falling(x, constant):
         low, high = (f"{extreme}({x}) FILTER (year <= 2021) OVER own" for extreme in ("min", "max"))
-        return f"IF({low} = {high}, {constant}, least(greatest(({high} - {x}) / ({high} - {low}), 0), 1))"
+        score = f"least(greatest(({high} - {x}) / ({high} - {low}), 0), 1)"
+        return f"IF({low} = {high}, {constant}, {score})"
 
     outcomes = connect(sample).sql(
         f"""SELECT corridor_id, year,
-                   0.30 * {falling("mean_extent", 0.5)} + 0.20 * {falling("packages", 1)} + 0.25 * route_index
+                   0.30 * {falling("mean_extent", 0.5)} + 0.20 * {falling("packages", 1)}
+                   + 0.25 * route_index
                    + 0.25 / (1 + exp((avg(volume_mt) FILTER (year <= 2021) OVER own - volume_mt)
                         / stddev_pop(volume_mt) FILTER (year <= 2021) OVER own)) AS outcome
             FROM ({duckdb_sql("route_index")}) JOIN corridors USING (corridor_id)
@@ -230,9 +275,13 @@ def test_the_outlook_beats_no_change_on_held_out_years_and_its_range_covers_them
             WINDOW own AS (PARTITION BY corridor_id)
             QUALIFY count(mean_extent + volume_mt + packages) OVER own = 11"""
     ).df()
-    outlook = score_outlook(spark, sample, Method(years=YearRange(2014, 2021)), horizon=2024).toPandas()
+    outlook = score_outlook(
+        spark, sample, Method(years=YearRange(2014, 2021)), horizon=2024
+    ).toPandas()
     rows = outlook.merge(outcomes).dropna(subset=["potential", "outcome"])
-    no_change = rows.corridor_id.map(outcomes[outcomes.year == 2021].set_index("corridor_id").outcome)
+    no_change = rows.corridor_id.map(
+        outcomes[outcomes.year == 2021].set_index("corridor_id").outcome
+    )
     assert len(rows) > 50
     assert (rows.potential - rows.outcome).abs().mean() < (no_change - rows.outcome).abs().mean()
     assert rows.outcome.between(rows.potential_low - 1e-9, rows.potential_high + 1e-9).mean() >= 0.8

@@ -57,7 +57,13 @@ def test_violations_are_counted_by_rule(spark):
         ("b" * 51, 2020, 1, None),
         ("b" * 51, 2020, 1, "-Infinity"),
     )
-    broken = {"month_range": 1, "year_not_null": 1, "region_length": 2, "extent_mkm2_range": 2, "unique_key": 1}
+    broken = {
+        "month_range": 1,
+        "year_not_null": 1,
+        "region_length": 2,
+        "extent_mkm2_range": 2,
+        "unique_key": 1,
+    }
     counted = dict(count_violations(batch, ICE_EXTENT).collect())
     assert counted == {**broken, "region_not_null": 0, "month_not_null": 0}
     with pytest.raises(ConstraintError) as refusal:
@@ -71,7 +77,9 @@ def test_a_batch_without_a_required_column_is_refused(spark):
 
 
 def test_conform_fills_defaults_and_rounds_for_storage(spark):
-    batch = frame(spark, "corridor_id int, year int, volume_mt double", (1, 1, -1.0005), (1, 2, "NaN"))
+    batch = frame(
+        spark, "corridor_id int, year int, volume_mt double", (1, 1, -1.0005), (1, 2, "NaN")
+    )
     assert_same_rows(
         conform(batch, SHIPPING_STATS, RUN_TIME).collect(),
         [
@@ -85,11 +93,14 @@ def test_evolve_gives_old_scores_the_standard_weights(spark):
     old = frame(spark, "corridor_id int, year short, potential decimal(5,4)", (1, 2020, 0.5))
     row = evolve(old, CORRIDOR_METRICS, RUN_TIME).first()
     assert row.geo_risk is None and row.potential == Decimal("0.5")
-    assert [float(w) for w in (row.w_ice, row.w_trade, row.w_route, row.w_geo)] == [0.3, 0.25, 0.25, 0.2]
+    assert [
+        float(w) for w in (row.w_ice, row.w_trade, row.w_route, row.w_geo)
+    ] == [0.3, 0.25, 0.25, 0.2]
 
 
 @pytest.mark.parametrize(
-    "columns", ["year long", "year int, potential decimal(7,5)", "year int, note string", "month int"]
+    "columns",
+    ["year long", "year int, potential decimal(7,5)", "year int, note string", "month int"],
 )
 def test_evolve_refuses_to_lose_or_invent_values(spark, columns):
     with pytest.raises(MigrationError):
@@ -100,10 +111,15 @@ def test_evolve_refuses_to_lose_or_invent_values(spark, columns):
 def test_ranking_in_pieces_equals_ranking_in_one_window(spark, descending):
     random = Random(4)
     pool = [None, 0.0, 1e-9, -1e-9, 1e12, -3.5, 7.0, 7.0, 7.0]
-    values = [random.choice([*pool, random.uniform(6.99, 7.01), random.gauss(0, 50)]) for _ in range(600)]
-    rows = frame(spark, "id int, g int, x double", *((at, at % 3, x) for at, x in enumerate(values)))
+    values = [
+        random.choice([*pool, random.uniform(6.99, 7.01), random.gauss(0, 50)]) for _ in range(600)
+    ]
+    rows = frame(
+        spark, "id int, g int, x double", *((at, at % 3, x) for at, x in enumerate(values))
+    )
     whole, in_pieces = (
-        rank_within(rows, ["g"], ["x"], "rank", heavy, descending) for heavy in (None, F.col("g") > 0)
+        rank_within(rows, ["g"], ["x"], "rank", heavy, descending)
+        for heavy in (None, F.col("g") > 0)
     )
     assert_same_rows(in_pieces.collect(), whole.collect())
 
@@ -111,7 +127,9 @@ def test_ranking_in_pieces_equals_ranking_in_one_window(spark, descending):
 def test_condense_keeps_the_total_and_bounds_the_error(spark):
     random = Random(5)
     weights = [random.choice([1, 1, 1, 3, 400]) for _ in range(1000)]
-    kept = dict(condense(frame(spark, "x int, w long", *enumerate(weights)), [], "x", "w", 20).collect())
+    kept = dict(
+        condense(frame(spark, "x int, w long", *enumerate(weights)), [], "x", "w", 20).collect()
+    )
     shortfall = np.cumsum(weights) - np.cumsum([kept.get(x, 0) for x in range(1000)])
     assert len(kept) <= 20 and shortfall[-1] == 0
     assert shortfall.min() >= 0 and shortfall.max() < sum(weights) / 20
@@ -125,10 +143,14 @@ def test_statistics_work_on_a_single_series_without_group_keys(spark):
 
     matrix = rows_by(correlation_matrix(rows, ["x", "y", "flat"]), "measure_a", "measure_b")
     assert {pair: cell.r for pair, cell in matrix.items()} == {
-        (a, b): None if "flat" in (a, b) else pytest.approx(1) for a in rows.columns for b in rows.columns
+        (a, b): None if "flat" in (a, b) else pytest.approx(1)
+        for a in rows.columns
+        for b in rows.columns
     }
     line = line_points(rows, "x", "y", points=4)
-    assert_same_rows(line.collect(), [(0, 1.0, 3.0), (1, 4.0, 9.0), (2, 7.0, 15.0), (3, 10.0, 21.0)])
+    assert_same_rows(
+        line.collect(), [(0, 1.0, 3.0), (1, 4.0, 9.0), (2, 7.0, 15.0), (3, 10.0, 21.0)]
+    )
 
 
 def test_the_earliest_of_equal_peaks_wins(spark):

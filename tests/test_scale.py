@@ -21,7 +21,9 @@ SPLITTING_REPORTS = (
 
 @pytest.mark.parametrize(("heavy_rows", "listed"), [(12, skew.MAX_HEAVY_GROUPS), (1, 3)])
 @pytest.mark.parametrize("name", SPLITTING_REPORTS)
-def test_heavy_groups_give_the_same_rows(spark, awkward, settings, monkeypatch, name, heavy_rows, listed):
+def test_heavy_groups_give_the_same_rows(
+    spark, awkward, settings, monkeypatch, name, heavy_rows, listed
+):
     settings({skew.HEAVY_ROWS_SETTING: heavy_rows, **NO_BROADCASTS})
     monkeypatch.setattr(skew, "MAX_HEAVY_GROUPS", listed)
     assert_matches_sql(REPORTS[name](spark, awkward), awkward, duckdb_sql(name))
@@ -43,7 +45,10 @@ def test_ten_billion_pairings_are_summarised_without_being_built(spark):
         "0 AS distance_eca_nm",
         "CAST(IF(id % 2 = 0, 20, 30) AS DECIMAL(5, 1)) AS avg_transit_days",
     )
-    source = {"route_economics": legs, "corridors": legs.selectExpr("corridor_id", "'r' AS region").limit(1)}
+    source = {
+        "route_economics": legs,
+        "corridors": legs.selectExpr("corridor_id", "'r' AS region").limit(1),
+    }
 
     def run(name):
         return REPORTS[name](spark, source)
@@ -51,9 +56,13 @@ def test_ten_billion_pairings_are_summarised_without_being_built(spark):
     index = run("route_index").first()
     assert (index.pairings, index.mean_saving) == (10**10, pytest.approx(10.005))
     zones = rows_by(run("saving_zone_summary"), "saving_zone")
-    assert {zone: row.share for zone, row in zones.items()} == {"high": 1 / 8, "medium": 3 / 8, "low": 1 / 4, "none": 1 / 4}
+    assert {zone: row.share for zone, row in zones.items()} == {
+        "high": 1 / 8, "medium": 3 / 8, "low": 1 / 4, "none": 1 / 4
+    }
     assert {row.mean_days_saved for row in zones.values()} == {10}
-    assert sorted(row[1:4] for row in run("top_routes").collect()) == [(1, 0, 1), (2, 0, 3), (3, 0, 5)]
+    assert sorted(
+        row[1:4] for row in run("top_routes").collect()
+    ) == [(1, 0, 1), (2, 0, 3), (3, 0, 5)]
     assert run("approx_saving_quartiles").first()[2:] == pytest.approx((0, 10, 20), abs=0.4)
     interval = run("route_index_interval").first()
     assert interval.low < index.route_index < interval.high < interval.low + 1e-4
@@ -68,14 +77,18 @@ def test_a_lookup_splits_a_key_that_holds_a_third_of_the_rows(spark, settings):
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
         }
     )
-    rows = spark.range(90_000, numPartitions=16).selectExpr("IF(id % 3 = 0, 0, id % 1000) AS k", "sha1(string(id)) AS v")
+    rows = spark.range(90_000, numPartitions=16).selectExpr(
+        "IF(id % 3 = 0, 0, id % 1000) AS k", "sha1(string(id)) AS v"
+    )
     details = spark.range(5000).groupBy(F.expr("id % 1000 AS k")).count()
     assert "skew=true" in final_plan(skew.lookup(rows, details, ["k"]))
 
 
 def test_a_tiled_join_spreads_one_key_over_all_tasks(spark):
     rows = spark.range(4000).selectExpr("1 AS k", "id", "id % 2 = 0 AS is_left")
-    left, right = rows.where("is_left").selectExpr("k", "id AS a"), rows.where("NOT is_left").selectExpr("k", "id AS b")
+    left, right = rows.where("is_left").selectExpr(
+        "k", "id AS a"
+    ), rows.where("NOT is_left").selectExpr("k", "id AS b")
     joined = skew.tiled_join(left, right, ["k"], skew.side_sizes(rows, ["k"], "is_left"))
     per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 2000 * 2000 and max(per_task) < sum(per_task) / 3

@@ -59,7 +59,12 @@ def cargo(volumes):
 
 def legs(distances):
     rows = [
-        {"origin_port": origin, "dest_port": dest, "route": "canal" if at else "polar", "distance_nm": nm}
+        {
+            "origin_port": origin,
+            "dest_port": dest,
+            "route": "canal" if at else "polar",
+            "distance_nm": nm,
+        }
         for (origin, dest), miles in distances.items()
         for at, nm in enumerate(miles)
     ]
@@ -141,7 +146,10 @@ def test_a_corridor_scores_the_same_alone_and_however_rows_are_partitioned(spark
 
 
 def test_rescoring_the_affected_corridors_equals_scoring_everything(spark, small_sample):
-    scores = {key: row.potential for key, row in rows_by(composite_index(spark, small_sample), "corridor_id", "year").items()}
+    scores = {
+        key: row.potential
+        for key, row in rows_by(composite_index(spark, small_sample), "corridor_id", "year").items()
+    }
     changes = rows_by(incremental_rescore(spark, small_sample), "corridor_id", "year")
     assert 0 < len(changes) < len(scores)
     scores.update({key: row.potential_after for key, row in changes.items()})
@@ -163,7 +171,9 @@ def test_scoring_migrates_an_old_table_records_its_weights_and_reports_fallbacks
     spark, real_corridor, tmp_path, caplog
 ):
     store = Store(spark, tmp_path)
-    old = spark.range(1).selectExpr("7L AS metric_id", "1L AS corridor_id", "1999 AS year", "0.5 AS potential")
+    old = spark.range(1).selectExpr(
+        "7L AS metric_id", "1L AS corridor_id", "1999 AS year", "0.5 AS potential"
+    )
     store.table(CORRIDOR_METRICS).replace(old)
     method = Method(weights=dict.fromkeys(COMPONENT_COLUMNS, Decimal("0.25")))
     scores = rows_by(score_store(spark, real_corridor, tmp_path, method=method), "year")

@@ -27,7 +27,9 @@ def table(spark, tmp_path):
 
 @pytest.fixture
 def pairs(spark):
-    return lambda values: seed_table(spark, ({"k": k, "v": v} for k, v in values.items()), PAIRS.schema)
+    return lambda values: seed_table(
+        spark, ({"k": k, "v": v} for k, v in values.items()), PAIRS.schema
+    )
 
 
 def test_a_missing_table_is_an_error_and_not_an_empty_table(table):
@@ -50,7 +52,9 @@ def test_a_write_that_dies_leaves_the_previous_rows(spark, table, pairs):
 
 def test_files_without_a_commit_marker_are_not_seen(table, pairs):
     table.replace(pairs({1: 1}))
-    unmarked = pairs({2: 2}).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    unmarked = pairs({2: 2}).write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false"
+    )
     unmarked.parquet(f"{table.location}/00000002-full")
     assert dict(table.read().collect()) == {1: 1}
 
@@ -99,7 +103,9 @@ def test_working_folders_lie_in_the_shared_checkpoint_folder(spark):
 
 def test_csv_gives_every_value_back(spark, tmp_path):
     texts = [None, "", " a ", 'say "x", y', "two\nlines", "cr\r\nlf\r", "back\\slash\\", "#1", "ø→"]
-    rows = seed_table(spark, ({"text": t, "x": t and 1 / 3 or None} for t in texts), "text string, x double")
+    rows = seed_table(
+        spark, ({"text": t, "x": t and 1 / 3 or None} for t in texts), "text string, x double"
+    )
     for _ in range(2):
         write_csv(rows, tmp_path / "export")
     assert_same_rows(read_csv(spark, tmp_path / "export", rows.schema).collect(), rows.collect())

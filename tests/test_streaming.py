@@ -76,7 +76,9 @@ def test_late_rows_restarts_and_a_stop_mid_batch_change_nothing(
 
 
 def test_a_stream_with_nothing_to_read_yet_gives_an_empty_table(spark, awkward, tmp_path):
-    assert stream_feed_health(spark, Arrivals(awkward, "cargo_reports", tmp_path).folder).count() == 0
+    assert stream_feed_health(
+        spark, Arrivals(awkward, "cargo_reports", tmp_path).folder
+    ).count() == 0
 
 
 def test_a_missing_feed_is_an_error(spark, tmp_path):
