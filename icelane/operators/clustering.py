@@ -38,7 +38,7 @@ def k_means(rows: DataFrame, key: str, features: str, k: int, restarts: int = 4)
 
     models = run_together(spark, [partial(fit, seed) for seed in range(restarts)])
     best = min(models, key=lambda model: float(f"{model.summary.trainingCost:.9e}"))
-    assigned = best.transform(points).select(*rows.columns, F.expr("cluster + 0 AS cluster"))
+    assigned = best.transform(points).drop("_vector").withMetadata("cluster", {})
     mean = ", ".join(f"avg({features}[{at}])" for at in range(sample[0]))
     means = assigned.groupBy("cluster").agg(F.expr(f"array({mean}) AS _mean"))
     squares = " + ".join(f"pow({features}[{at}] - _mean[{at}], 2)" for at in range(sample[0]))

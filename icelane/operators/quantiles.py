@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
 
-def _with_running_weight(rows: DataFrame, by: Sequence[str], value: str, weight: str) -> DataFrame:
+def with_running_weight(rows: DataFrame, by: Sequence[str], value: str, weight: str) -> DataFrame:
+    """Add `_so_far`, the group's weight up to and including the row, and its `_total` weight."""
     in_order = Window.partitionBy(*by).orderBy(value)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -32,7 +33,7 @@ def condense(rows: DataFrame, by: Sequence[str], value: str, weight: str, points
     step = F.col("_total") / points
     so_far = F.col("_so_far")
     completes_step = F.floor(so_far / step) > F.floor((so_far - F.col(weight)) / step)
-    kept = _with_running_weight(rows, by, value, weight).where(
+    kept = with_running_weight(rows, by, value, weight).where(
         completes_step | (so_far == F.col("_total"))
     )
     before = F.lag("_so_far", 1, 0).over(Window.partitionBy(*by).orderBy("_so_far"))
@@ -58,5 +59,5 @@ def weighted_quantiles(
         F.min(F.when(F.col("_so_far") >= F.col("_total") * level, F.col(value))).alias(name)
         for name, level in levels.items()
     ]
-    ranked = _with_running_weight(summary, by, value, weight)
+    ranked = with_running_weight(summary, by, value, weight)
     return ranked.groupBy(*by).agg(F.sum(weight).alias("n"), *quantiles)

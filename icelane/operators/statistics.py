@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from icelane.functions.regression import LineFit
-from icelane.operators.quantiles import QUARTILES
+from icelane.operators.quantiles import QUARTILES, with_running_weight
 
 
 def null_counts(rows: DataFrame) -> DataFrame:
@@ -19,35 +19,41 @@ def null_counts(rows: DataFrame) -> DataFrame:
     return counts.selectExpr("explode(nulls) AS (column_name, n_null)", "n_rows")
 
 
-def describe(
-    rows: DataFrame, columns: Sequence[str], by: Sequence[str] = (), accuracy: int | None = None
-) -> DataFrame:
+def describe(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Count, mean, sample deviation, extremes and quartiles of each column's non-null values.
 
-    Quartiles are exact and interpolated, which needs a counter for each different value of a
-    group. Where there can be too many, `accuracy` asks for quartiles within 1/accuracy in rank.
+    The quartiles are exact and interpolated. They come from the sorted counts of the different
+    values, which can spill to disk; `percentile` would hold each group in memory.
     """
-    levels = F.lit(list(QUARTILES.values()))
-
-    def summary(name: str):
-        value = F.col(name).cast("double")
-        quartiles = (
-            F.percentile(value, levels)
-            if accuracy is None
-            else F.percentile_approx(value, levels, accuracy)
-        )
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(value).alias("n"),
-            F.avg(value).alias("mean"),
-            F.stddev_samp(value).alias("std"),
-            F.min(value).alias("min_value"),
-            *(quartiles[index].alias(label) for index, label in enumerate(QUARTILES)),
-            F.max(value).alias("max_value"),
-        )
+    cells = ", ".join(f"struct('{name}' AS column_name, double(`{name}`) AS x)" for name in columns)
+    group = [*by, "column_name"]
+    counts = (
+        rows.selectExpr(*by, f"inline(array({cells}))")
+        .groupBy(*group, "x")
+        .agg(F.expr("count(x) AS times"), F.expr("x * count(x) AS subtotal"))
+    )
+    in_order = Window.partitionBy(*group).orderBy("x")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def quantile(name: str, level: float) -> Column:
+        position = f"{level}D * (_total - 1)"
+        low, high = (f"min(IF(_so_far > {end}({position}), x, NULL))" for end in ("floor", "ceil"))
+        return F.expr(f"{low} + ({high} - {low}) * max({position} - floor({position})) AS {name}")
 
-    summaries = rows.groupBy(*by).agg(F.array(*map(summary, columns)).alias("summaries"))
-    return summaries.select(*by, F.inline("summaries"))
+    return (
+        with_running_weight(counts, group, "x", "times")
+        .withColumn("_sum", F.sum("subtotal").over(whole))
+        .selectExpr("*", "times * pow(x - try_divide(_sum, _total), 2) AS _squares")
+        .groupBy(*group)
+        .agg(
+            F.expr("sum(times) AS n"),
+            F.expr("try_divide(max(_sum), sum(times)) AS mean"),
+            F.expr("sqrt(try_divide(sum(_squares), sum(times) - 1)) AS std"),
+            F.expr("min(x) AS min_value"),
+            *(quantile(name, level) for name, level in QUARTILES.items()),
+            F.expr("max(x) AS max_value"),
+        )
+    )
 
 
 def correlation_matrix(

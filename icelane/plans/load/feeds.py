@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from icelane.method import EDITION_TIME
 from icelane.operators.keyed import union_all
 from icelane.plans.load.cargo import load_cargo_reports
-from icelane.plans.load.ice import load_ice_files
+from icelane.plans.load.ice import UnreadableFeedError, load_ice_files
 from icelane.plans.load.routes import load_route_quotes
 from icelane.plans.load.schema import prepare_tables
 from icelane.sources.catalog import (
@@ -30,11 +30,15 @@ log = logging.getLogger(__name__)
 LOADED_TABLES = (ICE_EXTENT, SHIPPING_STATS, ROUTE_ECONOMICS)
 
 
-def _load_ice_if_delivered(store: Store, feeds: Source, run_time: datetime) -> int:
+def _load_ice_if_usable(store: Store, feeds: Source, run_time: datetime) -> int:
     if not has_table(store.spark, feeds, ICE_FILES):
         log.error("no ice feed was delivered; going on with the other feeds")
         return 0
-    return load_ice_files(store, read_table(store.spark, feeds, ICE_FILES), run_time)
+    try:
+        return load_ice_files(store, read_table(store.spark, feeds, ICE_FILES), run_time)
+    except UnreadableFeedError:
+        log.exception("the ice feed cannot be read; going on with the other feeds")
+        return 0
 
 
 def load_feeds(store: Store, feeds: Source, run_time: datetime) -> dict[str, int]:
@@ -46,7 +50,7 @@ def load_feeds(store: Store, feeds: Source, run_time: datetime) -> dict[str, int
     reports = read_table(store.spark, feeds, CARGO_REPORTS)
     quotes = read_table(store.spark, feeds, ROUTE_QUOTES)
     return {
-        ICE_EXTENT.name: _load_ice_if_delivered(store, feeds, run_time),
+        ICE_EXTENT.name: _load_ice_if_usable(store, feeds, run_time),
         SHIPPING_STATS.name: load_cargo_reports(store, reports, run_time),
         ROUTE_ECONOMICS.name: load_route_quotes(store, quotes, run_time),
     }

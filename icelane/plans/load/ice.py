@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from datetime import datetime
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +35,10 @@ EXPORT_FOLDER = "ice_export"
 MEASURES = ("extent_mkm2", "anomaly_mkm2")
 
 
+class UnreadableFeedError(OSError):
+    """The table of ice files itself is damaged, as opposed to some of the files in it."""
+
+
 def _feed_lines(spark: SparkSession, source: Source) -> DataFrame:
     return ice_feed.parse_lines(read_table(spark, source, ICE_FILES))
 
@@ -69,13 +74,22 @@ def _set_aside(store: Store, lines: DataFrame, refused: DataFrame) -> None:
         log.warning("skipped %d ice files (%s); see %s", files, reason, table.location)
 
 
+def _parse_once(files: DataFrame) -> DataFrame:
+    try:
+        return materialize(ice_feed.with_anomalies(ice_feed.parse_lines(files)), "ice-lines")
+    except Py4JJavaError as error:
+        if "[FAILED_READ_FILE" in str(error):
+            raise UnreadableFeedError("the ice feed cannot be read") from error
+        raise
+
+
 def load_ice_files(store: Store, files: DataFrame, run_time: datetime) -> int:
     """Parse the files once, then export, quarantine and merge; returns the months merged.
 
     A stored month takes the new extent, anomaly and load time, and keeps its source. If no record
     survives, the ice table and the previous export stay as they are.
     """
-    lines = materialize(ice_feed.with_anomalies(ice_feed.parse_lines(files)), "ice-lines")
+    lines = _parse_once(files)
     accepted, refused = storable_records(lines)
 
     def merge() -> int:

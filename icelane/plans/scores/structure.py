@@ -7,12 +7,12 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from icelane.functions.numeric import add_up, band, clip, weighted_sum
+from icelane.functions.numeric import add_up, band, clip, from_units, to_units
 from icelane.method import COMPONENT_COLUMNS, COMPONENTS, SCORE_BANDS, STANDARD, Method
 from icelane.operators.statistics import correlation_matrix
 from icelane.operators.timeseries import with_previous
 from icelane.plans.datasets import current_scores
-from icelane.sources.catalog import CORRIDOR_METRICS
+from icelane.sources.catalog import CORRIDOR_METRICS, SCORE, WEIGHT
 from icelane.sources.tables import Source, read_table
 
 MEASURES = (*COMPONENT_COLUMNS, "potential")
@@ -73,23 +73,25 @@ def score_change_attribution(
 
 def score_audit(spark: SparkSession, source: Source) -> DataFrame:
     """The stored rows, old and monthly ones too, whose score doesn't follow from the row itself."""
-    recorded = {part.column: F.col(part.weight_column) for part in COMPONENTS}
+    places = SCORE.scale + WEIGHT.scale
+    total = add_up(
+        to_units(F.col(part.column), SCORE.scale) * to_units(
+            F.col(part.weight_column), WEIGHT.scale
+        )
+        for part in COMPONENTS
+    )
+    stored, expected = to_units(F.col("potential"), places), F.col("expected")
+    finding = (
+        F.when(F.abs(stored - expected) > int(STORAGE_ALLOWANCE.scaleb(places)), "mismatch")
+        .when(stored.isNotNull() & expected.isNull(), "unverifiable")
+        .when(stored.isNull() & expected.isNotNull(), "missing_score")
+    )
     return (
         read_table(spark, source, CORRIDOR_METRICS)
-        .withColumn("expected", weighted_sum(recorded))
-        .withColumn("expected", clip(F.col("expected")).cast("decimal(8,7)"))
-        .selectExpr(
-            "metric_id",
-            "corridor_id",
-            "year",
-            "potential",
-            "expected",
-            f"""CASE WHEN abs(potential - expected) > {STORAGE_ALLOWANCE} THEN 'mismatch'
-                     WHEN potential IS NOT NULL AND expected IS NULL THEN 'unverifiable'
-                     WHEN potential IS NULL AND expected IS NOT NULL THEN 'missing_score'
-                END AS finding""",
-        )
+        .withColumn("expected", clip(total, 0, 10**places))
+        .withColumns({"finding": finding, "expected": from_units(expected, places + 1, places)})
         .where("finding IS NOT NULL")
+        .select("metric_id", "corridor_id", "year", "potential", "expected", "finding")
     )
 
 

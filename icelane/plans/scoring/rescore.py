@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from icelane.method import EDITION_TIME, STANDARD, Method, YearRange
 from icelane.operators.constraints import split_valid
+from icelane.operators.skew import lookup
 from icelane.plans.datasets import corridor_regions
 from icelane.plans.load.cargo import as_shipping_rows, newest_reports
 from icelane.plans.scoring import inputs
@@ -48,13 +49,11 @@ def incremental_rescore(
     The rows of other corridors are dropped before any aggregation.
     """
     affected = materialize(affected_corridors(spark, source, method.years), "affected")
+    ids, regions = affected.select("corridor_id"), affected.select("region").distinct()
     needed = {
-        spec.name: read_table(spark, source, spec).join(affected, key, "left_semi")
-        for spec, key in ((ROUTE_ECONOMICS, "corridor_id"), (SANCTION_COUNTS, "corridor_id"))
+        spec.name: lookup(read_table(spark, source, spec), keys, keys.columns, "left_semi")
+        for spec, keys in ((ROUTE_ECONOMICS, ids), (SANCTION_COUNTS, ids), (ICE_EXTENT, regions))
     }
-    needed[ICE_EXTENT.name] = read_table(spark, source, ICE_EXTENT).join(
-        affected.select("region").distinct(), "region", "left_semi"
-    )
     both_states = (
         affected.transform(inputs.with_ice, needed, method.years)
         .transform(inputs.with_sanctions, needed, method.years)

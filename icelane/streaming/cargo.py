@@ -139,7 +139,8 @@ def stream_feed_health(
     )
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        earlier = around_batch(seen, batch, "reported_at").selectExpr("report_id", "true AS repeat")
+        nearby = around_batch(batch, "reported_at") if seen.exists() else F.lit(True)
+        earlier = seen.read_or_empty().where(nearby).selectExpr("report_id", "true AS repeat")
         reports = batch.groupBy(*batch.columns).count().join(earlier, "report_id", "left")
         counts = reports.selectExpr(
             "date(reported_at) AS report_date",

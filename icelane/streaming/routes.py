@@ -40,8 +40,11 @@ LIVE_ROUTE_COMPARISON = TableSpec(
     merge=_merge_comparisons,
 )
 
+_QUOTE_COLUMNS = ("quote_id", *PORT_PAIR, "route", "distance_nm", "quoted_at")
+
+# Every quote once, with the micro-batch that first brought it.
 SEEN_QUOTES = TableSpec(
-    "seen_quotes", ROUTE_QUOTES.pick("quote_id", *PORT_PAIR, "route", "distance_nm", "quoted_at")
+    "seen_quotes", (*ROUTE_QUOTES.pick(*_QUOTE_COLUMNS), Field("batch_id", BIGINT))
 )
 
 QUOTE_PAIRS = TableSpec(
@@ -72,9 +75,7 @@ def stream_route_comparison(
         table.compact_if_due()
 
     usable = read_feed(spark, folder, ROUTE_QUOTES, pace).where(_IS_USABLE)
-    run_stream(
-        usable.select(*SEEN_QUOTES.columns), store, LIVE_ROUTE_COMPARISON.name, compare, pace
-    )
+    run_stream(usable.select(*_QUOTE_COLUMNS), store, LIVE_ROUTE_COMPARISON.name, compare, pace)
     return table.read_or_empty()
 
 
@@ -87,19 +88,20 @@ def _pair_quotes(quotes: DataFrame, within: timedelta) -> DataFrame:
     seconds = "timestampdiff(SECOND, TIMESTAMP_NTZ '0001-01-01', quoted_at)"
     own, reach = f"floor({seconds} / {within.total_seconds() + 1}D)", f"int({IS_POLAR})"
     slotted = quotes.selectExpr("*", f"explode(sequence({own} - {reach}, {own} + {reach})) AS slot")
-    fields = ("quote_id", "distance_nm", "quoted_at", "is_new")
-    keys = [*PORT_PAIR, "slot"]
+    keys = [*PORT_PAIR, "slot", "rival_is_new"]
+    # A new polar quote looks for new and earlier rivals, and an earlier one only for new rivals.
+    wanted = f"IF({IS_POLAR}, IF(is_new, array(true, false), array(true)), array(is_new))"
+    keyed = slotted.selectExpr("*", f"explode({wanted}) AS rival_is_new")
+    fields = ("quote_id", "distance_nm", "quoted_at")
     polar, other = (
-        slotted.where(condition).selectExpr(*keys, *(f"{name} AS {side}_{name}" for name in fields))
+        keyed.where(condition).selectExpr(*keys, *(f"{name} AS {side}_{name}" for name in fields))
         for side, condition in (("polar", IS_POLAR), ("other", f"NOT {IS_POLAR}"))
     )
+    saving = saving_pct(F.col("other_distance_nm"), F.col("polar_distance_nm"))
     return (
-        tiled_join(polar, other, keys, side_sizes(slotted, keys, IS_POLAR))
-        .where("polar_is_new OR other_is_new")
+        tiled_join(polar, other, keys, side_sizes(keyed, keys, IS_POLAR))
         .where(F.expr("abs(polar_quoted_at - other_quoted_at)") <= within)
-        .withColumn(
-            "saving_pct", saving_pct(F.col("other_distance_nm"), F.col("polar_distance_nm"))
-        )
+        .withColumn("saving_pct", saving)
         .withColumn("paired_at", F.greatest("polar_quoted_at", "other_quoted_at"))
     )
 
@@ -116,15 +118,12 @@ def stream_route_pairing(
     pairs, seen = store.table(QUOTE_PAIRS), store.table(SEEN_QUOTES)
 
     def pair(quotes: DataFrame, batch_id: int) -> None:
-        earlier = around_batch(seen, quotes, "quoted_at", within)
-        new = quotes.distinct().join(earlier, "quote_id", "left_anti")
-        both = new.selectExpr("*", "true AS is_new").unionByName(
-            earlier.selectExpr("*", "false AS is_new")
-        )
-        # The pairs go first: a replay must not find the batch's own quotes among the earlier ones.
-        pairs.add(_pair_quotes(both, within), batch_id)
-        seen.add(new, batch_id)
+        nearby = around_batch(quotes, "quoted_at", within) if seen.exists() else F.lit(True)
+        new = quotes.distinct().join(seen.read_or_empty().where(nearby), "quote_id", "left_anti")
+        seen.add(new.withColumn("batch_id", F.lit(batch_id).cast(BIGINT)), batch_id)
+        known = seen.read().where(nearby).withColumn("is_new", F.col("batch_id") == batch_id)
+        pairs.add(_pair_quotes(known, within), batch_id)
 
     usable = read_feed(spark, folder, ROUTE_QUOTES, pace).where(f"{_IS_USABLE} AND {HAS_PORTS}")
-    run_stream(usable.select(*SEEN_QUOTES.columns), store, QUOTE_PAIRS.name, pair, pace)
+    run_stream(usable.select(*_QUOTE_COLUMNS), store, QUOTE_PAIRS.name, pair, pace)
     return pairs.read_or_empty()

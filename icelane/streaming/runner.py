@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from icelane.functions.literals import wall_clock
 from icelane.sources.filesystem import Location, child
 from icelane.sources.spec import TableSpec
-from icelane.sources.store import Store, StoredTable
+from icelane.sources.store import Store
 from icelane.sources.tables import MissingTableError, has_table, table_path
 
 
@@ -61,18 +61,13 @@ def run_stream(
         query.stop()
 
 
-def around_batch(
-    history: StoredTable, batch: DataFrame, time: str, reach: timedelta = timedelta()
-) -> DataFrame:
-    """The rows of a log whose `time` lies within `reach` of the batch's own span.
+def around_batch(batch: DataFrame, time: str, reach: timedelta = timedelta()) -> Column:
+    """A condition that picks the rows whose `time` lies within `reach` of the batch's own span.
 
-    A log is written in about the order of its times, so Parquet statistics skip most of its files
-    and the cost of a batch doesn't grow with the history.
+    A log is written in about the order of its times, so with this condition Parquet statistics
+    skip most of its files, and a batch doesn't read the whole history.
     """
-    rows = history.read_or_empty()
-    if not history.exists():
-        return rows
     first, last = batch.agg(F.min(time), F.max(time)).first()
     if first is None:
-        return rows.limit(0)
-    return rows.where(F.col(time).between(wall_clock(first) - reach, wall_clock(last) + reach))
+        return F.lit(False)
+    return F.col(time).between(wall_clock(first) - reach, wall_clock(last) + reach)

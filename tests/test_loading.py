@@ -178,6 +178,15 @@ def test_the_other_feeds_load_without_an_ice_feed(spark, small_sample):
     ].rows_inserted > 0
 
 
+def test_the_other_feeds_load_if_the_ice_feed_is_unreadable(spark, tables, caplog):
+    report = {"report_id": 1, "corridor_id": 1, "year": 2020, "reported_at": EARLIER}
+    source = tables(cargo_reports=[report])
+    # Made up for the test: a transfer that was cut off.
+    Path(source, "ice_files.parquet").write_bytes(b"PAR1 and then nothing more")
+    assert rows_by(load_all(spark, source), "table_name")["shipping_stats"].rows_after == 1
+    assert "cannot be read" in caplog.text
+
+
 def test_a_refresh_that_stops_at_every_stage_ends_as_an_unbroken_one(
     spark, small_sample, tmp_path, monkeypatch
 ):

@@ -137,9 +137,8 @@ def test_condense_keeps_the_total_and_bounds_the_error(spark):
 
 def test_statistics_work_on_a_single_series_without_group_keys(spark):
     rows = frame(spark, "x int, y int, flat int", *((x, 2 * x + 1, 5) for x in (1, 2, 3, 10)))
-    exact, sketched = (describe(rows, ["x"], accuracy=accuracy).first() for accuracy in (None, 100))
-    assert (exact.q25, exact.q50, exact.q75) == (1.75, 2.5, 4.75)
-    assert (sketched.q25, sketched.q50, sketched.q75) == (1, 2, 3)
+    summary = describe(rows, ["x"]).first()
+    assert (summary.q25, summary.q50, summary.q75) == (1.75, 2.5, 4.75)
 
     matrix = rows_by(correlation_matrix(rows, ["x", "y", "flat"]), "measure_a", "measure_b")
     assert {pair: cell.r for pair, cell in matrix.items()} == {
