@@ -122,6 +122,12 @@ def publish(store: Store, args: argparse.Namespace) -> None:
     export_views(store.spark, _all_tables(store), Database(args.jdbc_url))
 
 
+def compact(store: Store, args: argparse.Namespace) -> None:
+    """Rewrite the stored tables clustered and sorted, so they are smaller and quicker to read."""
+    for spec in STORED_TABLES:
+        store.table(spec).compact()
+
+
 def superseded(store: Store, args: argparse.Namespace) -> None:
     """List the old table versions, which may be expired once no job reads them."""
     for spec in (*STORED_TABLES, *LOOKUP_TABLES):
@@ -191,6 +197,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     streaming.add_argument("--files-per-batch", type=int)
     add(publish, []).add_argument("--jdbc-url", required=True)
+    add(compact, ["store"])
     add(superseded, ["store"])
     return parser
 

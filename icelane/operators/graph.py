@@ -10,12 +10,16 @@ from pyspark.sql import functions as F
 from icelane.session import run_together
 from icelane.sources.filesystem import materialize
 
+# Up to this many changed nodes are broadcast, so that a pass need not shuffle the edges.
+MAX_BROADCAST_NODES = 250_000
 
-def _relax(known: DataFrame, edges: DataFrame, lengths: Sequence[str]) -> DataFrame:
+
+def _relax(
+    known: DataFrame, frontier: DataFrame, edges: DataFrame, lengths: Sequence[str]
+) -> DataFrame:
     """Follow one more edge from the nodes that the previous step brought nearer."""
     offers = (
-        known.where("improved")
-        .alias("known")
+        frontier.alias("known")
         .join(edges.alias("edge"), F.expr("known.node = edge.source"))
         .selectExpr(
             "edge.target AS node",
@@ -51,6 +55,9 @@ def shortest_distances(edges: DataFrame, starts: DataFrame, lengths: Sequence[st
         edges.sparkSession,
         [lambda: materialize(shortest, "edges"), lambda: materialize(origin, "distances")],
     )
-    while not known.where("improved").isEmpty():
-        known = materialize(_relax(known, edges, lengths), "distances")
+    while changed := known.where("improved").count():
+        frontier = known.where("improved")
+        if changed <= MAX_BROADCAST_NODES:
+            frontier = F.broadcast(frontier)
+        known = materialize(_relax(known, frontier, edges, lengths), "distances")
     return known.drop("improved")

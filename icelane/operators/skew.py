@@ -84,8 +84,9 @@ def lookup(
     Spark broadcasts `details` if it finds them small enough. Otherwise adaptive execution splits
     the frequent key over many tasks, but only if both sides come straight from a shuffle, which
     an aggregate by the same key doesn't. Joining on the key's hash as well gives it that shuffle.
-    The keys must have the same types on both sides.
     """
+    if any(rows.schema[key].dataType != details.schema[key].dataType for key in keys):
+        raise TypeError(f"{', '.join(keys)} must have the same types on both sides to hash alike")
     left, right = _hashed(rows, keys).alias("rows"), _hashed(details, keys).alias("details")
     joined = left.join(right, same_key("rows", "details", ["_key_hash", *keys], null_safe), how)
     return joined.selectExpr(

@@ -142,6 +142,7 @@ ICE_EXTENT = TableSpec(
         Field("loaded_at", TIME, stamped=True),
     ),
     key=("region", "year", "month"),
+    cluster_by=("year", "region"),
 )
 
 SHIPPING_STATS = TableSpec(
@@ -157,6 +158,7 @@ SHIPPING_STATS = TableSpec(
         Field("loaded_at", TIME, stamped=True),
     ),
     key=("corridor_id", "year", "cargo_type", "route"),
+    cluster_by=("cargo_type", "route", "corridor_id"),
 )
 
 ROUTE_ECONOMICS = TableSpec(
@@ -175,6 +177,7 @@ ROUTE_ECONOMICS = TableSpec(
         Field("loaded_at", TIME, stamped=True),
     ),
     key=("leg_id",),
+    cluster_by=("corridor_id", "origin_port", "dest_port"),
 )
 
 CORRIDOR_METRICS = TableSpec(
@@ -194,6 +197,7 @@ CORRIDOR_METRICS = TableSpec(
         Field("calculated_at", TIME, stamped=True),
     ),
     key=("corridor_id", "year", "month"),
+    cluster_by=("corridor_id",),
 )
 
 LOOKUP_TABLES = (CORRIDORS, PORTS, SANCTION_COUNTS, WEIGHT_SCENARIOS, ROUTE_ARCHIVE)

@@ -28,12 +28,19 @@ class TableSpec:
 
     A row written later replaces a stored one with the same key. A table whose rows may arrive out
     of order gives `merge` instead, which reduces any set of its rows to one for each key.
+    `cluster_by` names the columns that readers mostly filter and group on.
     """
 
     name: str
     fields: tuple[Field, ...]
     key: tuple[str, ...] = ()
     merge: Callable[[DataFrame], DataFrame] | None = None
+    cluster_by: tuple[str, ...] = ()
+
+    @property
+    def sort_order(self) -> list[str]:
+        """The order of rows in a file that lets readers skip most of it."""
+        return list(dict.fromkeys([*self.cluster_by, *self.key]))
 
     @property
     def columns(self) -> list[str]:

@@ -121,8 +121,14 @@ class StoredTable:
         kind = "added" if self.exists() else "full"
         self._write(rows.select(*self.spec.columns), kind, last if batch_id is None else batch_id)
 
+    def compact(self) -> None:
+        """Rewrite the same rows as one full version of evenly sized, clustered and sorted files."""
+        rows = self.read().hint("rebalance", *self.spec.cluster_by)
+        order = self.spec.sort_order
+        self.replace(rows.sortWithinPartitions(*order) if order else rows)
+
     def compact_if_due(self) -> None:
-        """Fold piled-up additions into one full version."""
+        """Compact the table if additions have piled up."""
         versions = self._current()
         if sum(not version.full for version in versions) < MIN_ADDITIONS_TO_COMPACT:
             return
@@ -130,7 +136,7 @@ class StoredTable:
         for version in versions:
             size[version.full] += filesystem.size_in_bytes(self.spark, version.path)
         if size[False] >= MIN_SHARE_TO_COMPACT * size[True]:
-            self.replace(self.read())
+            self.compact()
 
     def superseded(self) -> list[str]:
         """Folders that no new reader needs: all that lie before the last full version."""

@@ -37,9 +37,13 @@ def has_table(spark: SparkSession, source: Source, spec: TableSpec) -> bool:
 
 
 def read_table(spark: SparkSession, source: Source, spec: TableSpec) -> DataFrame:
-    """A table with its declared schema, which saves Spark a pass over the file footers."""
+    """A table with its declared types. For files, that saves Spark a pass over their footers."""
     if isinstance(source, Mapping):
-        return _given(source, spec)
+        rows = _given(source, spec)
+        given = {column.name: column.dataType for column in rows.schema}
+        unlike = [field for field in spec.fields if given.get(field.name, field.type) != field.type]
+        casts = {field.name: rows[field.name].cast(field.type) for field in unlike}
+        return rows.withColumns(casts) if casts else rows
     return spark.read.schema(spec.schema).parquet(table_path(source, spec))
 
 

@@ -35,5 +35,7 @@ def merge_rows(
     size = require_valid(batch, table.spec)
     if size:
         rows = conform(batch, table.spec, run_time)
-        table.replace(upsert(table.read(), rows, table.spec.key, update, within=within))
+        # The join sorts by its keys, so naming them in this order sorts the files at no cost.
+        key = sorted(table.spec.key, key=table.spec.sort_order.index)
+        table.replace(upsert(table.read(), rows, key, update, within=within))
     return size

@@ -89,8 +89,11 @@ def column(result: DataFrame, name: str, *order: str) -> list:
     return [row[name] for row in (result.orderBy(*order) if order else result).collect()]
 
 
+def physical_plan(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def final_plan(result: DataFrame) -> str:
     """The physical plan as it stands after running the query."""
     result.collect()
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    return plan.rsplit("== Initial Plan ==", 1)[0]
+    return physical_plan(result).rsplit("== Initial Plan ==", 1)[0]

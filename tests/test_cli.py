@@ -28,6 +28,7 @@ def test_after_a_load_the_store_alone_serves_every_other_command(
 ):
     store, edition = ("--store", tmp_path / "store"), ("--run-time", "2025-04-01")
     assert "route_economics" in icelane("load", "--input", small_sample, *store, *edition)
+    icelane("compact", *store)
     icelane("score", *store, *edition)
     icelane(
         "sql",

@@ -94,12 +94,6 @@ def test_a_tiled_join_spreads_one_key_over_all_tasks(spark):
     assert sum(per_task) == 2000 * 2000 and max(per_task) < sum(per_task) / 3
 
 
-@pytest.mark.parametrize("name", REPORTS)
-def test_plans_have_no_cross_join_and_no_row_by_row_python(spark, small_sample, name):
-    plan = REPORTS[name](spark, small_sample)._jdf.queryExecution().executedPlan().toString()
-    assert not any(node in plan for node in ("Cartesian", "NestedLoop", "BatchEvalPython"))
-
-
 def test_the_score_reads_only_the_rows_and_columns_that_it_needs(spark, small_sample, settings):
     settings({"spark.sql.maxMetadataStringLength": 1000})
     plan = final_plan(REPORTS["composite_index"](spark, small_sample))

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from icelane.duckdb_sql import duckdb_sql
+from icelane.functions.literals import seed_table
 from icelane.method import COMPONENT_COLUMNS, Method, YearRange
 from icelane.plans.cargo.growth import cargo_cagr, cargo_growth_report
 from icelane.plans.dashboard.analysis import analysis_run
@@ -145,6 +146,21 @@ def test_a_corridor_scores_the_same_alone_and_however_rows_are_partitioned(spark
     assert_same_rows(composite_index(spark, alone).collect(), together.where(chosen).collect())
 
 
+def test_hand_kept_tables_with_other_number_types_are_scored(spark, empty):
+    volumes = "corridor_id int, year long, cargo_type string, route string, volume_mt double"
+    ice = yearly("extent_mkm2", [12, 10], region="basin", month=3)
+    source = {
+        **inputs_of(spark, empty),
+        "corridors": seed_table(spark, CORRIDOR, "corridor_id int, region string"),
+        "shipping_stats": seed_table(spark, cargo([1, 3]), volumes),
+        "ice_extent": seed_table(
+            spark, ice, "region string, year long, month long, extent_mkm2 int"
+        ),
+    }
+    scores = composite_index(spark, source, Method(years=YearRange(2014, 2015)))
+    assert column(scores, "potential", "year") == pytest.approx([0.292235, 0.707765], abs=5e-7)
+
+
 def test_rescoring_the_affected_corridors_equals_scoring_everything(spark, small_sample):
     scores = {
         key: row.potential
