@@ -94,6 +94,5 @@ def fraction_bits(numerator: Column, denominator: Column) -> Column:
     step = 2**31
     upper = numerator % denominator * step
     lower = upper % denominator * step
-    return F.call_function("div", upper, denominator) * step + F.call_function(
-        "div", lower, denominator
-    )
+    high, low = (F.call_function("div", part, denominator) for part in (upper, lower))
+    return high * step + low

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from icelane.operators.skew import lookup
@@ -13,7 +13,7 @@ from icelane.operators.skew import lookup
 RANGES_PER_LOG_UNIT = 1024
 
 
-def _ordered(by: Sequence[str], order: Sequence[str], descending: bool):
+def _ordered(by: Sequence[str], order: Sequence[str], descending: bool) -> WindowSpec:
     direction = F.desc_nulls_last if descending else F.asc_nulls_last
     return Window.partitionBy(*by).orderBy(*map(direction, order))
 

@@ -17,6 +17,9 @@ from icelane.sources.filesystem import materialize
 HEAVY_ROWS_SETTING = "spark.icelane.heavyGroupRows"
 DEFAULT_HEAVY_ROWS = 50_000
 
+# A key with more matches than this is crowded. Joining all others multiplies rows by 25 at most.
+MAX_PLAIN_MATCHES = 2500
+
 # The longest list of heavy groups that is fetched and put into a plan.
 MAX_HEAVY_GROUPS = 4096
 
@@ -61,15 +64,33 @@ def side_sizes(rows: DataFrame, keys: Sequence[str], is_left: str, *keep: str) -
     )
 
 
-def crowded_keys(sizes: DataFrame, keys: Sequence[str]) -> Column | None:
-    """From `side_sizes`, a condition that picks the keys with heavy joins; None without any.
+def _keys_above(sizes: DataFrame, limit: int) -> DataFrame | None:
+    """The rows of `side_sizes` beyond `limit`, computed now; None without any.
 
-    If there are too many to list, it picks all keys.
+    A short list is broadcast, and a long one is written out and joined like any table.
     """
-    crowded = _heaviest(sizes, heavy_rows(sizes.sparkSession))
-    if len(crowded) == MAX_HEAVY_GROUPS:
-        return F.lit(True)
-    return F.xxhash64(*keys).isin([key["_key_hash"] for key in crowded]) if crowded else None
+    listed = _heaviest(sizes, limit)
+    if not listed:
+        return None
+    if len(listed) == MAX_HEAVY_GROUPS:
+        return materialize(sizes.where(f"_size > {limit}"), "heavy-keys")
+    keys = seed_table(sizes.sparkSession, (key.asDict() for key in listed), sizes.schema)
+    return F.broadcast(keys)
+
+
+def split_crowded(
+    rows: DataFrame, keys: Sequence[str], is_left: str
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows whose two sides can simply be joined, and those of crowded keys, if any."""
+    limit = min(MAX_PLAIN_MATCHES, heavy_rows(rows.sparkSession))
+    crowded = _keys_above(side_sizes(rows, keys, is_left), limit)
+    if crowded is None:
+        return rows, None
+    plain, rest = (
+        _hashed(rows, keys).join(crowded, "_key_hash", how).drop("_key_hash")
+        for how in ("left_anti", "left_semi")
+    )
+    return plain, rest
 
 
 def lookup(
@@ -109,14 +130,10 @@ def tiled_join(
     limit = heavy_rows(spark)
     # With the hash in front, sorting for the join hardly ever has to compare text.
     left, right, keys = _hashed(left, keys), _hashed(right, keys), ["_key_hash", *keys]
-    heavy = [] if sizes is None else _heaviest(sizes, limit)
-    if not heavy:
+    grids = None if sizes is None else _keys_above(sizes, limit)
+    if grids is None:
         return left.join(right, keys).drop("_key_hash")
 
-    if len(heavy) < MAX_HEAVY_GROUPS:
-        grids = F.broadcast(seed_table(spark, (key.asDict() for key in heavy), sizes.schema))
-    else:
-        grids = materialize(sizes.where(f"_size > {limit}"), "grids")
     # One column of one type on both sides, or Spark would shuffle again and merge the partitions.
     tile_type = left.selectExpr(*keys, "0L AS _row", "0L AS _column").schema.toNullable()
 

@@ -39,12 +39,8 @@ def cargo_driver_model(spark: SparkSession, source: Source) -> DataFrame:
         .join(sanctions, ["corridor_id", "year"])
         .join(corridor_regions(spark, source), "corridor_id")
     )
-    samples = lookup(
-        cargo,
-        ice.selectExpr("region", "year", "ln(mean_extent) AS log_ice"),
-        ["region", "year"],
-        "inner",
-    )
+    log_ice = ice.selectExpr("region", "year", "ln(mean_extent) AS log_ice")
+    samples = lookup(cargo, log_ice, ["region", "year"], "inner")
 
     def moment(a: str, b: str) -> str:
         return "_by_".join(sorted((a, b)))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from icelane.method import POLAR
-from icelane.operators.skew import crowded_keys, side_sizes, tiled_join
+from icelane.operators.skew import split_crowded, tiled_join
 
 PORTS = ("origin_port", "dest_port")
 PORT_PAIR = ("corridor_id", *PORTS)
@@ -60,10 +60,10 @@ def by_crowding(
     ordinary: Callable[[DataFrame], DataFrame] = lambda legs: legs,
 ) -> DataFrame:
     """Treat the legs of crowded port pairs in one way and the rest in another, and unite them."""
-    is_crowded = crowded_keys(side_sizes(legs, PORT_PAIR, "polar"), PORT_PAIR)
-    if is_crowded is None:
+    ordinary_legs, crowded_legs = split_crowded(legs, PORT_PAIR, "polar")
+    if crowded_legs is None:
         return ordinary(legs)
-    return ordinary(legs.where(~is_crowded)).unionByName(crowded(legs.where(is_crowded)))
+    return ordinary(ordinary_legs).unionByName(crowded(crowded_legs))
 
 
 def saving_totals(routes: DataFrame, by: Sequence[str] = ("corridor_id",)) -> DataFrame:

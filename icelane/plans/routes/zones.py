@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from icelane.functions.numeric import band, to_units
@@ -54,25 +54,25 @@ def _with_polar_tallies(tallies: DataFrame, zones: Zones) -> DataFrame:
     """
     port_pair = Window.partitionBy(*PORT_PAIR)
     sums = {name: F.expr(f"sum(IF(polar, {name}, 0))") for name in _TALLIES}
-    tallies = tallies.withColumns(
-        {f"all_{name}": total.over(port_pair) for name, total in sums.items()}
-    )
-    for number, cut in enumerate(zones.values()):
-        reached = {name: F.col(f"all_{name}") for name in _TALLIES}
-        if cut is not None:
-            before = port_pair.orderBy(
-                F.expr(f"distance_nm * IF(polar, 100L, 100L - {cut})"),
-                F.expr("IF(polar, 0, -signum(distance_nm))"),
-            ).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-            for name, total in sums.items():
-                so_far = total.over(before)
-                reached[name] = F.when(
-                    F.expr("distance_nm > 0"), so_far
-                ).otherwise(reached[name] - so_far)
-        tallies = tallies.withColumns(
-            {f"{name}_{number}": value for name, value in reached.items()}
+
+    def saving_more(name: str, cut: int | None) -> Column:
+        everything = F.col(f"all_{name}")
+        if cut is None:
+            return everything
+        in_order = port_pair.orderBy(
+            F.expr(f"distance_nm * IF(polar, 100L, 100L - {cut})"),
+            F.expr("IF(polar, 0, -signum(distance_nm))"),
         )
-    return tallies
+        before = sums[name].over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+        return F.when(F.expr("distance_nm > 0"), before).otherwise(everything - before)
+
+    totals = {f"all_{name}": total.over(port_pair) for name, total in sums.items()}
+    reached = {
+        f"{name}_{number}": saving_more(name, cut)
+        for number, cut in enumerate(zones.values())
+        for name in _TALLIES
+    }
+    return tallies.withColumns(totals).withColumns(reached)
 
 
 def _bundled_pairings(legs: DataFrame, zones: Zones) -> DataFrame:
@@ -84,7 +84,7 @@ def _bundled_pairings(legs: DataFrame, zones: Zones) -> DataFrame:
         *(F.expr(f"{tally} AS {name}") for name, tally in _TALLIES.items())
     )
 
-    def partners(number: int, zone: str):
+    def partners(number: int, zone: str) -> Column:
         better = {name: f"{name}_{number - 1}" if number else 0 for name in _TALLIES}
         in_zone = (F.expr(f"{name}_{number} - {better[name]} AS polar_{name}") for name in _TALLIES)
         return F.struct(F.lit(zone).alias("saving_zone"), *in_zone)

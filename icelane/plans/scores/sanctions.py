@@ -42,11 +42,9 @@ def sanction_shock(spark: SparkSession, source: Source, span: int = 3) -> DataFr
         scored_cargo(spark, source).selectExpr("corridor_id", "year", "volume_mt AS volume"),
         allowMissingColumns=True,
     )
-    periods = {"before": f"{-span} AND -1", "after": f"0 AND {span - 1}"}
+    periods = {"before": f"BETWEEN {-span} AND -1", "after": f"BETWEEN 0 AND {span - 1}"}
     means = [
-        exact_mean(
-            F.expr(f"IF(since BETWEEN {years}, {name}, NULL)"), scale
-        ).alias(f"{name}_{period}")
+        exact_mean(F.expr(f"IF(since {years}, {name}, NULL)"), scale).alias(f"{name}_{period}")
         for name, scale in (("potential", SCORE.scale), ("volume", VOLUME.scale))
         for period, years in periods.items()
     ]

@@ -13,7 +13,7 @@ from pyspark.sql.types import (
 )
 
 from icelane.method import COMPONENTS, POLAR, WEIGHTS
-from icelane.sources.spec import Field, TableSpec
+from icelane.sources.spec import Field, TableSpec, keep_all
 
 INT = IntegerType()
 BIGINT = LongType()
@@ -197,6 +197,8 @@ CORRIDOR_METRICS = TableSpec(
         Field("calculated_at", TIME, stamped=True),
     ),
     key=("corridor_id", "year", "month"),
+    # Earlier runs repeated keys. Their rows are history, and stay until the table is repaired.
+    merge=keep_all,
     cluster_by=("corridor_id",),
 )
 

@@ -22,12 +22,17 @@ class Field:
     stamped: bool = False
 
 
+def keep_all(rows: DataFrame) -> DataFrame:
+    """The `merge` of a table in which an added row replaces none."""
+    return rows
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """A table. Rows are unique on `key`, where nulls count as equal; a log has no key.
 
-    A row written later replaces a stored one with the same key. A table whose rows may arrive out
-    of order gives `merge` instead, which reduces any set of its rows to one for each key.
+    An added row replaces a stored one with the same key, unless `merge` says how old and added
+    rows combine, as it must where rows can arrive out of order.
     `cluster_by` names the columns that readers mostly filter and group on.
     """
 

@@ -27,7 +27,14 @@ from icelane.sources.catalog import BIGINT, CARGO_REPORTS, DOUBLE, SHIPPING_STAT
 from icelane.sources.filesystem import Location
 from icelane.sources.spec import Field, TableSpec
 from icelane.sources.store import Store
-from icelane.streaming.runner import CATCH_UP, Pace, around_batch, read_feed, run_stream
+from icelane.streaming.runner import (
+    CATCH_UP,
+    Pace,
+    around_batch,
+    read_feed,
+    run_stream,
+    within_batch,
+)
 
 # True for a volume with no more whole digits than the shipping table allows; false for NaN.
 _BELIEVABLE_VOLUME = f"abs(volume_mt) < {10 ** (VOLUME.precision - VOLUME.scale)}"
@@ -72,8 +79,10 @@ def stream_cargo_load(
     def load(reports: DataFrame, batch_id: int) -> None:
         accepted, rejected = split_valid(reports, SHIPPING_STATS)
         touched = accepted.select(*REPORT_KEY).distinct()
-        newest = newest_reports(accepted.unionByName(winners.read_or_empty(touched)))
-        stored = shipping.read_or_empty(touched).where(is_scored_cargo())
+        concerned = within_batch(accepted, "corridor_id")
+        earlier = winners.read_or_empty(touched).where(concerned)
+        newest = newest_reports(accepted.unionByName(earlier))
+        stored = shipping.read_or_empty(touched).where(concerned & is_scored_cargo())
         changed = upsert(stored, as_shipping_rows(newest, run_time), REPORT_KEY, REPORTED_COLUMNS)
         run_together(
             spark,
@@ -111,6 +120,8 @@ def stream_trade_index(
 
     def refresh(reports: DataFrame, batch_id: int) -> None:
         known = table.read_or_empty(reports.select("corridor_id").distinct()).drop("trade_index")
+        if table.exists():
+            known = known.where(within_batch(reports, "corridor_id"))
         volumes = F.expr("transform_values(reports, (_, report) -> report.volume_mt)")
         scored = (
             newest_reports(reports.unionByName(known))

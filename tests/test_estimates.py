@@ -28,16 +28,13 @@ def numbered(legs):
 def crowded(tmp_path_factory):
     """A port pair with a million pairings, a corridor with one wild saving, and a constant one."""
     random = Random(2)
+
+    def miles(usual):
+        odd, shorter = random.randint(-500, 2 * usual), random.randint(1, usual)
+        return random.choice([usual, odd, shorter, shorter, shorter])
+
     legs = [
-        leg(
-            1,
-            "a",
-            "b",
-            route,
-            random.choice(
-                [usual, random.randint(-500, 2 * usual)] + [random.randint(1, usual)] * 3
-            ),
-        )
+        leg(1, "a", "b", route, miles(usual))
         for route, usual in (("polar", 7000), ("cape", 11000))
         for _ in range(1000)
     ]

@@ -1,5 +1,7 @@
 """Streams end in the same tables whatever the arrival order, the batching and the stops."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from random import Random
 
@@ -44,8 +46,11 @@ class Arrivals:
         self._order = Random(3).sample(range(len(self._rows)), len(self._rows))
 
     def land(self, *parts: int) -> None:
+        """Each file gets its visible name only once it is complete."""
         for part in parts:
-            pq.write_table(self._rows.take(self._order[part::4]), self._feed / f"{part}.parquet")
+            hidden = self._feed / f".{part}"
+            pq.write_table(self._rows.take(self._order[part::4]), hidden)
+            hidden.rename(self._feed / f"{part}.parquet")
 
 
 @pytest.mark.parametrize(("job", "feed", "last_written", "sql"), STREAMS)
@@ -75,6 +80,24 @@ def test_late_rows_restarts_and_a_stop_mid_batch_change_nothing(
     assert not spark.streams.active
 
 
+def test_a_running_stream_takes_files_as_they_land(spark, awkward, tmp_path):
+    arrivals = Arrivals(awkward, "route_quotes", tmp_path / "input")
+    arrivals.land(0, 1)
+    with ThreadPoolExecutor() as pool:
+        pace = Pace(interval="1 second")
+        job = pool.submit(stream_route_comparison, spark, arrivals.folder, tmp_path / "store", pace)
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            arrivals.land(2, 3)
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_matches_sql(job.result(), awkward, duckdb_sql("live_route_comparison"))
+
+
 def test_a_stream_with_nothing_to_read_yet_gives_an_empty_table(spark, awkward, tmp_path):
     assert stream_feed_health(
         spark, Arrivals(awkward, "cargo_reports", tmp_path).folder
