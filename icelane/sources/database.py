@@ -13,6 +13,7 @@ from icelane.sources import filesystem
 
 URL_SETTING = "spark.icelane.jdbc.url"
 ROWS_PER_TRIP = 10_000
+MAX_WRITE_ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
@@ -37,9 +38,24 @@ class Database:
             **self.options,
         }
 
+    def count(self, spark: SparkSession, table: str) -> int:
+        """The table's rows, as counted by the database."""
+        counting = self._options(f"(SELECT COUNT(*) AS n FROM {table}) counted")
+        return int(spark.read.format("jdbc").options(**counting).load().first()[0])
+
     def replace(self, table: str, rows: DataFrame) -> None:
-        """Make `rows` the table's content, creating the table if it is absent."""
-        rows.write.format("jdbc").options(**self._options(table)).save(mode="overwrite")
+        """Make `rows` the table's content. An absent table is created; others keep their grants.
+
+        Each task commits by itself, so readers can see the table half filled, and a task that is
+        lost just after its commit is run again. The count shows that, and the write is repeated.
+        """
+        expected = rows.count()
+        writer = rows.write.format("jdbc").options(truncate=True, **self._options(table))
+        for _ in range(MAX_WRITE_ATTEMPTS):
+            writer.save(mode="overwrite")
+            if self.count(rows.sparkSession, table) == expected:
+                return
+        raise OSError(f"{table} does not hold the {expected} rows that were written to it")
 
     def read(
         self, spark: SparkSession, table: str, split_by: str, lowest: int, highest: int

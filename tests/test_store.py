@@ -1,6 +1,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from icelane.functions.literals import seed_table
@@ -123,3 +124,17 @@ def test_replacing_a_database_table_doubles_nothing(spark, pairs):
     database.replace("pairs", pairs({1: 1, 2: 2}))
     database.replace("pairs", pairs({2: 3, 50: None, None: 4}))
     assert dict(database.read(spark, "pairs", "k", 0, 8).collect()) == {2: 3, 50: None, None: 4}
+
+
+def test_a_database_write_is_repeated_if_a_task_committed_twice(spark, pairs, monkeypatch):
+    save = DataFrameWriter.save
+
+    def save_twice_at_first(writer, mode):
+        monkeypatch.setattr(DataFrameWriter, "save", save)
+        save(writer, mode=mode)
+        save(writer, mode="append")
+
+    monkeypatch.setattr(DataFrameWriter, "save", save_twice_at_first)
+    database = Database("jdbc:derby:memory:retried;create=true")
+    database.replace("pairs", pairs({1: 1, 2: 2}))
+    assert database.count(spark, "pairs") == 2
