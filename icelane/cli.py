@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import argparse
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime, timezone
 from decimal import Decimal
 
@@ -18,14 +18,21 @@ from icelane.plans.dashboard.views import publish_views
 from icelane.plans.load.feeds import load_all
 from icelane.plans.load.schema import adopt_tables, prepare_tables
 from icelane.plans.reports import REPORTS
+from icelane.plans.scoring.rescore import load_cargo_and_rescore
 from icelane.plans.scoring.score_table import metrics_deduplicate, store_scores
 from icelane.session import build_session
-from icelane.sources.catalog import ALL_TABLES, ICE_FILES, LOOKUP_TABLES, STORED_TABLES
+from icelane.sources.catalog import (
+    ALL_TABLES,
+    CARGO_REPORTS,
+    ICE_FILES,
+    LOOKUP_TABLES,
+    STORED_TABLES,
+)
 from icelane.sources.csv_files import write_csv
 from icelane.sources.database import Database
 from icelane.sources.landing import read_landed_files
 from icelane.sources.store import Store
-from icelane.sources.tables import Source, has_table, read_as_written
+from icelane.sources.tables import Source, has_table, read_as_written, read_table
 from icelane.streaming.cargo import stream_cargo_load, stream_feed_health, stream_trade_index
 from icelane.streaming.ice import stream_ice_alerts, stream_ice_load
 from icelane.streaming.routes import stream_route_comparison, stream_route_pairing
@@ -76,6 +83,12 @@ def score(store: Store, args: argparse.Namespace) -> None:
     store_scores(store, args.run_time, Method(args.years, args.weights))
 
 
+def revise(store: Store, args: argparse.Namespace) -> None:
+    """Load only the cargo reports, and rescore only the corridors that they change."""
+    reports = read_table(store.spark, args.input, CARGO_REPORTS)
+    load_cargo_and_rescore(store, reports, args.run_time, Method(args.years, args.weights))
+
+
 def refresh(store: Store, args: argparse.Namespace) -> DataFrame:
     """Load, score, and give the dashboard."""
     method = Method(args.years, args.weights)
@@ -145,6 +158,14 @@ def weights(text: str) -> dict[str, Decimal]:
     return dict(zip(COMPONENT_COLUMNS, values, strict=True))
 
 
+def _add_choice(options: argparse.ArgumentParser, jobs: Mapping[str, Callable]) -> None:
+    """Let the user pick one of the jobs by name, and say in the help what each does."""
+    options.add_argument("name", choices=jobs, metavar="name", help="one of those listed below")
+    options.epilog = "\n".join(
+        f"{name}\n    {job.__doc__.splitlines()[0]}" for name, job in jobs.items()
+    )
+
+
 def _parser() -> argparse.ArgumentParser:
     stamping = argparse.ArgumentParser(add_help=False)
     stamping.add_argument(
@@ -168,6 +189,7 @@ def _parser() -> argparse.ArgumentParser:
     def add(command: Command, required: Sequence[str], *shared: argparse.ArgumentParser):
         text = command.__doc__
         options = commands.add_parser(command.__name__, help=text, description=text, parents=shared)
+        options.formatter_class = argparse.RawDescriptionHelpFormatter
         options.add_argument("--store", required="store" in required, help="the store's folder")
         options.add_argument(
             "--input",
@@ -184,14 +206,13 @@ def _parser() -> argparse.ArgumentParser:
     ):
         loader.add_argument("--ice-folder", help="take the ice feed from <region>/<name>.csv here")
     add(score, ["store"], stamping, scoring)
+    add(revise, ["store", "input"], stamping, scoring)
     add(repair, ["store"], result)
     add(analyse, []).add_argument("--output", required=True, help="the folder for the reports")
-    add(report, [], result).add_argument(
-        "name", choices=REPORTS, metavar="name", help="%(choices)s"
-    )
+    _add_choice(add(report, [], result), REPORTS)
     add(sql, [], result).add_argument("query")
     streaming = add(stream, ["store", "input"], stamping, result)
-    streaming.add_argument("name", choices=STREAMS)
+    _add_choice(streaming, STREAMS)
     streaming.add_argument(
         "--interval", help="keep running, like '1 minute' (default: catch up and stop)"
     )

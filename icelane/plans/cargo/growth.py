@@ -16,7 +16,10 @@ from icelane.sources.tables import Source
 
 
 def cargo_growth_report(spark: SparkSession, source: Source) -> DataFrame:
-    """Growth from one reported year to the next, for the years in which it is defined."""
+    """Each corridor's growth from one reported year to the next, however far apart they are.
+
+    A year gets no row if its volume or the one before is null, or the one before is zero.
+    """
     growth = growth_pct(F.col("volume_mt"), F.col("previous_volume_mt"))
     return (
         with_previous(scored_cargo(spark, source), ["corridor_id"], "year", "volume_mt")

@@ -51,7 +51,8 @@ def _publish(rows: DataFrame, name: str) -> DataFrame:
 def dashboard_view(spark: SparkSession, source: Source) -> DataFrame:
     """Publish `v_dashboard_main`: annual scores beside September ice, cargo and vessels.
 
-    September is the month with the least ice. A score stays even if nothing matches it.
+    September is the month with the least ice. A score stays even if nothing matches it. All
+    sides of the joins come straight from a shuffle, so a frequent corridor or region is split.
     """
     september = (
         read_table(spark, source, ICE_EXTENT)

@@ -61,7 +61,12 @@ def cargo_load(
     store_root: Location | None = None,
     run_time: datetime = EDITION_TIME,
 ) -> DataFrame:
-    """Load the cargo reports into the shipping table, and return the whole table."""
+    """Validate the cargo reports and upsert them into the shipping table.
+
+    A report without a corridor or year, or with a volume too large to store, is set aside. Of the
+    rest, the latest for a corridor and year gives the volume and source, even null ones. A stored
+    row keeps its vessel count and first load time. Returns the whole table.
+    """
     store = Store(spark, store_root, source)
     load_cargo_reports(store, read_table(spark, source, CARGO_REPORTS), run_time)
     return store.table(SHIPPING_STATS).read()

@@ -111,7 +111,11 @@ def ice_load(
     store_root: Location | None = None,
     run_time: datetime = EDITION_TIME,
 ) -> DataFrame:
-    """Load the raw monthly ice files into the ice table, and return the whole table."""
+    """Parse the raw monthly ice files, add anomalies, and upsert them into the ice table.
+
+    For each region and month the latest fetch wins. The cleaned records are also exported as CSV,
+    and whatever was left out is listed in `ice_rejects`. Returns the whole table.
+    """
     store = Store(spark, store_root, source)
     load_ice_files(store, read_table(spark, source, ICE_FILES), run_time)
     return store.table(ICE_EXTENT).read()

@@ -78,19 +78,15 @@ def label_variants(spark: SparkSession, source: Source) -> DataFrame:
         )
         return read_table(spark, source, spec).selectExpr(f"inline(array({cells}))")
 
-    spellings = (
+    alike = "OVER (PARTITION BY kind, upper(trim(label)) ORDER BY uses DESC, label)"
+    return (
         union_all(labels(*table) for table in LABEL_COLUMNS)
         .where("label IS NOT NULL")
         .groupBy("kind", "label")
         .agg(F.expr("count(*) AS uses"))
-        .selectExpr("*", "upper(trim(label)) AS folded")
-    )
-    usual = spellings.groupBy("kind", "folded").agg(
-        F.expr("min_by(label, struct(-uses, label)) AS usual_label"),
-        F.expr("max(uses) AS usual_uses"),
+        .withColumns({f"usual_{x}": F.expr(f"first({x}) {alike}") for x in ("label", "uses")})
+        .where("label != usual_label")
     )
-    variants = lookup(spellings, usual, ["kind", "folded"], "inner")
-    return variants.where("label != usual_label").drop("folded")
 
 
 def duplicate_legs(spark: SparkSession, source: Source) -> DataFrame:

@@ -86,11 +86,14 @@ def score_audit(spark: SparkSession, source: Source) -> DataFrame:
         .when(stored.isNotNull() & expected.isNull(), "unverifiable")
         .when(stored.isNull() & expected.isNotNull(), "missing_score")
     )
+    # A generator keeps the filter from being pushed down, which would copy the sum a dozen times.
     return (
         read_table(spark, source, CORRIDOR_METRICS)
-        .withColumn("expected", clip(total, 0, 10**places))
-        .withColumns({"finding": finding, "expected": from_units(expected, places + 1, places)})
+        .withColumn("expected", total)
+        .withColumn("expected", clip(expected, 0, 10**places))
+        .withColumn("finding", F.explode(F.array(finding)))
         .where("finding IS NOT NULL")
+        .withColumn("expected", from_units(expected, places + 1, places))
         .select("metric_id", "corridor_id", "year", "potential", "expected", "finding")
     )
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,9 +11,10 @@ from icelane.method import EDITION_TIME, STANDARD, Method, YearRange
 from icelane.operators.constraints import split_valid
 from icelane.operators.skew import lookup
 from icelane.plans.datasets import corridor_regions
-from icelane.plans.load.cargo import as_shipping_rows, newest_reports
+from icelane.plans.load.cargo import as_shipping_rows, load_cargo_reports, newest_reports
 from icelane.plans.scoring import inputs
 from icelane.plans.scoring.composite import score_corridors
+from icelane.plans.scoring.score_table import SCORE_INPUTS, write_scores
 from icelane.sources.catalog import (
     CARGO_REPORTS,
     ICE_EXTENT,
@@ -20,6 +23,7 @@ from icelane.sources.catalog import (
     SHIPPING_STATS,
 )
 from icelane.sources.filesystem import materialize
+from icelane.sources.store import Store
 from icelane.sources.tables import Source, read_table
 
 
@@ -40,24 +44,30 @@ def affected_corridors(spark: SparkSession, source: Source, years: YearRange) ->
     )
 
 
+def _affected_inputs(spark: SparkSession, source: Source, years: YearRange) -> DataFrame:
+    """All inputs of the affected corridors; the rows of others are dropped before aggregating."""
+    affected = materialize(affected_corridors(spark, source, years), "affected")
+    ids, regions = affected.select("corridor_id"), affected.select("region").distinct()
+    needed = {
+        spec.name: lookup(read_table(spark, source, spec), keys, keys.columns, "left_semi")
+        for spec, keys in ((ROUTE_ECONOMICS, ids), (SANCTION_COUNTS, ids), (ICE_EXTENT, regions))
+    }
+    return (
+        affected.transform(inputs.with_ice, needed, years)
+        .transform(inputs.with_sanctions, needed, years)
+        .transform(inputs.with_routes, needed)
+    )
+
+
 def incremental_rescore(
     spark: SparkSession, source: Source, method: Method = STANDARD
 ) -> DataFrame:
     """The scores before and after loading the cargo reports, for the corridors that they change.
 
     One revised year moves the corridor's mean and deviation, so all its years are scored again.
-    The rows of other corridors are dropped before any aggregation.
     """
-    affected = materialize(affected_corridors(spark, source, method.years), "affected")
-    ids, regions = affected.select("corridor_id"), affected.select("region").distinct()
-    needed = {
-        spec.name: lookup(read_table(spark, source, spec), keys, keys.columns, "left_semi")
-        for spec, keys in ((ROUTE_ECONOMICS, ids), (SANCTION_COUNTS, ids), (ICE_EXTENT, regions))
-    }
     both_states = (
-        affected.transform(inputs.with_ice, needed, method.years)
-        .transform(inputs.with_sanctions, needed, method.years)
-        .transform(inputs.with_routes, needed)
+        _affected_inputs(spark, source, method.years)
         .selectExpr("*", "explode(array(false, true)) AS loaded")
         .withColumn("cargo", F.expr("IF(loaded, loaded_cargo, cargo)"))
     )
@@ -69,3 +79,17 @@ def incremental_rescore(
             F.expr("max_by(potential, loaded) AS potential_after"),
         )
     )
+
+
+def load_cargo_and_rescore(
+    store: Store, reports: DataFrame, run_time: datetime, method: Method = STANDARD
+) -> None:
+    """Load cargo reports into a scored store, and renew just the scores that they change.
+
+    The scores are written first. Once the reports are loaded they change nothing any more, so
+    after a stop between the two writes the other order would leave the scores stale.
+    """
+    tables = {**store.snapshot(SCORE_INPUTS), CARGO_REPORTS.name: reports}
+    affected = _affected_inputs(store.spark, tables, method.years)
+    write_scores(store, affected.withColumn("cargo", F.col("loaded_cargo")), run_time, method)
+    load_cargo_reports(store, reports, run_time)

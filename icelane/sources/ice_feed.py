@@ -1,12 +1,14 @@
 """Parsing the ice feed: CSV files that each list one calendar month of a region over many years.
 
 The files disagree on their headers and are often damaged, so each is read by its own header and
-nothing in a file can make a job fail.
+nothing in a file can make a job fail. Blank lines and lines that start with '#' are ignored, and
+the first other line is the header. The first columns whose names contain "year" and "extent" are
+used. The month comes from the file's name, because the month column is often wrong.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from icelane.functions import csv_text
@@ -100,20 +102,23 @@ def with_anomalies(lines: DataFrame, normal_years: YearRange = NORMAL_YEARS) ->
     The stored values are rounded from the digits as written, since a double can lie on the wrong
     side of a tie. A window holds the lines of one file, which were a single row before.
     """
-    exact = F.col("exact_extent")
-    normal = F.avg(F.when(normal_years.holds(), exact)).over(Window.partitionBy("file_id"))
+
+    def normal(extent: str) -> Column:
+        in_period = F.when(normal_years.holds(), F.col(extent))
+        return F.avg(in_period).over(Window.partitionBy("file_id"))
+
     as_written = "IF(year IS NULL, NULL, try_cast(extent_text AS DECIMAL(18, 16)))"
     return (
         lines.withColumn("exact_extent", F.expr(as_written))
-        .withColumn("normal", normal)
+        .withColumns({"normal": normal("extent"), "exact_normal": normal("exact_extent")})
         .withColumns(
             {
-                "anomaly": F.expr("extent - double(normal)"),
-                "extent_mkm2": exact.cast(EXTENT),
-                "anomaly_mkm2": F.expr("exact_extent - normal").cast(EXTENT),
+                "anomaly": F.expr("extent - normal"),
+                "extent_mkm2": F.expr("exact_extent").cast(EXTENT),
+                "anomaly_mkm2": F.expr("exact_extent - exact_normal").cast(EXTENT),
             }
         )
-        .drop("extent_text", "exact_extent", "normal")
+        .drop("extent_text", "exact_extent", "normal", "exact_normal")
     )
 
 

@@ -74,6 +74,18 @@ def test_a_refresh_from_landed_csv_files_with_other_years_and_weights(
     ) == {2030: 0, 2031: Decimal(1)}
 
 
+def test_revising_cargo_leaves_nothing_for_a_full_scoring_run(
+    spark, icelane, small_sample, tmp_path
+):
+    places = ("--input", small_sample, "--store", tmp_path / "store")
+    icelane("score", *places, "--run-time", "2025-04-01")
+    icelane("revise", *places, "--run-time", "2025-05-01")
+    icelane("report", "score_revision_report", *places, "--output", tmp_path / "stale")
+    assert spark.read.parquet(str(tmp_path / "stale")).count() == 0
+    scores = Store(spark, tmp_path / "store").table(CORRIDOR_METRICS).read().where("month IS NULL")
+    assert {row.calculated_at.month for row in scores.collect()} == {4, 5}
+
+
 def test_a_report_as_csv_never_replaces_an_existing_folder(spark, icelane, small_sample, tmp_path):
     command = (
         "report",
