@@ -56,7 +56,8 @@ def bootstrap_mean_interval(
         seeds: pd.Series, n: pd.Series, mean: pd.Series, square: pd.Series
     ) -> pd.DataFrame:
         means = [_resampled_means(*sample, resamples) for sample in zip(seeds, n, mean, square)]
-        low, high = np.quantile(np.reshape(means, (-1, resamples)), tails, axis=1)
+        # The default method would pull both ends slightly inwards.
+        low, high = np.quantile(np.reshape(means, (-1, resamples)), tails, 1, method="weibull")
         return pd.DataFrame({"low": low, "high": high})
 
     return interval(seed, strata["n"], strata["mean"], strata["mean_square"])

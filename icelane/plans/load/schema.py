@@ -50,13 +50,14 @@ def adopt_tables(store: Store) -> None:
 
     Lookup tables are kept elsewhere, so they are copied afresh each time.
     """
-    unwritten = [spec for spec in STORED_TABLES if not store.table(spec).is_written()]
-    copies = [
-        partial(store.table(spec).replace, read_table(store.spark, store.initial, spec))
-        for spec in (*LOOKUP_TABLES, *unwritten)
-        if has_table(store.spark, store.initial, spec)
+    spark, initial = store.spark, store.initial
+    lookups = [
+        partial(store.table(spec).replace, read_table(spark, initial, spec))
+        for spec in LOOKUP_TABLES
+        if has_table(spark, initial, spec)
     ]
-    run_together(store.spark, copies)
+    borrowed = [table for table in map(store.table, STORED_TABLES) if not table.stands_alone()]
+    run_together(spark, [*lookups, *(table.compact for table in borrowed)])
 
 
 def schema_setup(

@@ -66,7 +66,7 @@ def route_index_interval(
     method: Method = STANDARD,
     min_savings: int = 30,
     confidence: float = 0.95,
-    resamples: int = 500,
+    resamples: int = 999,
 ) -> DataFrame:
     """A bootstrap interval around the route component of each corridor with enough savings.
 

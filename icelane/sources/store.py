@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from icelane.operators.keyed import latest, same_key
 from icelane.sources import filesystem
 from icelane.sources.filesystem import Location
-from icelane.sources.spec import TableSpec
+from icelane.sources.spec import TableSpec, keep_all
 from icelane.sources.tables import (
     MissingTableError,
     Source,
@@ -37,9 +37,10 @@ _NUMBER_IN_FILE_PATH = r"/(\d+)-added[^/]*/[^/]+$"
 
 # Additions are folded into a full version once there are this many and they have grown to this
 # share of its size. Rewriting then costs a fixed multiple of what was added, however large the
-# table is.
+# table is. The last limit keeps a trickle of tiny additions from slowing down every listing.
 MIN_ADDITIONS_TO_COMPACT = 8
 MIN_SHARE_TO_COMPACT = 0.25
+MAX_ADDITIONS = 500
 
 
 @dataclass(frozen=True)
@@ -59,12 +60,12 @@ class StoredTable:
         self.spec = spec
         self._initial = initial
 
-    def is_written(self) -> bool:
-        """Whether the store holds a version of its own."""
-        return bool(self._current())
-
     def exists(self) -> bool:
-        return self.is_written() or has_table(self.spark, self._initial, self.spec)
+        return bool(self._current()) or has_table(self.spark, self._initial, self.spec)
+
+    def stands_alone(self) -> bool:
+        """Whether the store holds a full version, and no longer needs the initial table."""
+        return any(version.full for version in self._current())
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The rows as of now, or those that agree with a row of `matching` on all its columns.
@@ -81,11 +82,9 @@ class StoredTable:
 
         if not added:
             return wanted(base)
-        if self.spec.merge:
-            return self.spec.merge(wanted(base.unionByName(self._scan(*added))))
-        if not self.spec.key:
-            return wanted(base.unionByName(self._scan(*added)))
         changed = self._scan(*added)
+        if self.spec.merge or not self.spec.key:
+            return (self.spec.merge or keep_all)(wanted(base.unionByName(changed)))
         unchanged = _filter_by_keys(wanted(base), changed.select(*self.spec.key), "left_anti")
         if len(added) == 1:
             return unchanged.unionByName(wanted(changed))
@@ -116,10 +115,15 @@ class StoredTable:
         A stream passes its `batch_id`, and a batch that the table already holds is skipped.
         """
         last = self._last_batch_id()
-        if batch_id is not None and batch_id == last:
-            return
+        if batch_id is not None and last is not None:
+            if batch_id == last:
+                return
+            if batch_id < last:
+                raise ValueError(f"{self.location} is at batch {last}; its checkpoint was reset")
         kind = "added" if self.exists() else "full"
         self._write(rows.select(*self.spec.columns), kind, last if batch_id is None else batch_id)
+        if self._additions_have_piled_up():
+            self.compact()
 
     def compact(self) -> None:
         """Rewrite the same rows as one full version of evenly sized, clustered and sorted files."""
@@ -127,17 +131,6 @@ class StoredTable:
         order = self.spec.sort_order
         self.replace(rows.sortWithinPartitions(*order) if order else rows)
 
-    def compact_if_due(self) -> None:
-        """Compact the table if additions have piled up."""
-        versions = self._current()
-        if sum(not version.full for version in versions) < MIN_ADDITIONS_TO_COMPACT:
-            return
-        size = {True: 0, False: 0}
-        for version in versions:
-            size[version.full] += filesystem.size_in_bytes(self.spark, version.path)
-        if size[False] >= MIN_SHARE_TO_COMPACT * size[True]:
-            self.compact()
-
     def superseded(self) -> list[str]:
         """Folders that no new reader needs: all that lie before the last full version."""
         current = self._current()
@@ -145,6 +138,17 @@ class StoredTable:
             return []
         return [v.path for v in self._versions() if v.number < current[0].number]
 
+    def _additions_have_piled_up(self) -> bool:
+        versions = self._current()
+        additions = sum(not version.full for version in versions)
+        if additions < MIN_ADDITIONS_TO_COMPACT:
+            return False
+        added, full = (
+            sum(filesystem.size_in_bytes(self.spark, v.path) for v in versions if v.full == is_full)
+            for is_full in (False, True)
+        )
+        return additions >= MAX_ADDITIONS or added >= MIN_SHARE_TO_COMPACT * full
+
     def _start(self) -> DataFrame:
         if not has_table(self.spark, self._initial, self.spec):
             raise MissingTableError(f"there is no table {self.spec.name} at {self.location}")

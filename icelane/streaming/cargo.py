@@ -55,7 +55,11 @@ LIVE_TRADE_INDEX = TableSpec(
     key=REPORT_KEY,
 )
 
-SEEN_REPORTS = TableSpec("seen_reports", CARGO_REPORTS.pick("report_id", "reported_at"))
+SEEN_REPORTS = TableSpec(
+    "seen_reports",
+    CARGO_REPORTS.pick("report_id", "reported_at"),
+    cluster_by=("reported_at", "report_id"),
+)
 
 FEED_HEALTH = TableSpec(
     "cargo_feed_health",
@@ -92,12 +96,9 @@ def stream_cargo_load(
                 lambda: rejects.add(rejected, batch_id),
             ],
         )
-        shipping.compact_if_due()
-        winners.compact_if_due()
 
-    run_stream(
-        read_feed(spark, folder, CARGO_REPORTS, pace), store, SHIPPING_STATS.name, load, pace
-    )
+    feed = read_feed(spark, folder, CARGO_REPORTS, pace)
+    run_stream(feed, store, SHIPPING_STATS.name, load, pace)
     return shipping.read_or_empty()
 
 
@@ -132,7 +133,6 @@ def stream_trade_index(
             .selectExpr("corridor_id", "year", "report.*", "scores[year] AS trade_index")
         )
         table.add(scored, batch_id)
-        table.compact_if_due()
 
     run_stream(usable, store, LIVE_TRADE_INDEX.name, refresh, pace)
     return table.read_or_empty().drop(*PRECEDENCE)
@@ -162,7 +162,6 @@ def stream_feed_health(
         # The counts go first: a replay must not take the batch's own reports for earlier ones.
         health.add(_sum_by_day(counts), batch_id)
         seen.add(reports.where("repeat IS NULL"), batch_id)
-        health.compact_if_due()
 
     run_stream(deliveries, store, FEED_HEALTH.name, count, pace)
     return health.read_or_empty()

@@ -50,7 +50,6 @@ def stream_ice_load(
     def upsert(files: DataFrame, batch_id: int) -> None:
         accepted, _ = storable_records(ice_feed.with_anomalies(ice_feed.parse_lines(files)))
         table.add(ice_feed.newest_records(accepted), batch_id)
-        table.compact_if_due()
 
     run_stream(read_feed(spark, folder, ICE_FILES, pace), store, LIVE_ICE.name, upsert, pace)
     return table.read_or_empty().drop("fetched_at", "line_no")

@@ -44,7 +44,9 @@ _QUOTE_COLUMNS = ("quote_id", *PORT_PAIR, "route", "distance_nm", "quoted_at")
 
 # Every quote once, with the micro-batch that first brought it.
 SEEN_QUOTES = TableSpec(
-    "seen_quotes", (*ROUTE_QUOTES.pick(*_QUOTE_COLUMNS), Field("batch_id", BIGINT))
+    "seen_quotes",
+    (*ROUTE_QUOTES.pick(*_QUOTE_COLUMNS), Field("batch_id", BIGINT)),
+    cluster_by=("quoted_at", "quote_id"),
 )
 
 QUOTE_PAIRS = TableSpec(
@@ -72,7 +74,6 @@ def stream_route_comparison(
             F.expr("max(quoted_at) AS last_quoted_at"),
         )
         table.add(with_compared_saving(maxima), batch_id)
-        table.compact_if_due()
 
     usable = read_feed(spark, folder, ROUTE_QUOTES, pace).where(_IS_USABLE)
     run_stream(usable.select(*_QUOTE_COLUMNS), store, LIVE_ROUTE_COMPARISON.name, compare, pace)

@@ -69,20 +69,33 @@ def test_a_reader_keeps_its_rows_while_the_table_moves_on(table, pairs):
 
 
 def test_added_rows_replace_older_ones_and_a_replayed_batch_is_skipped(table, pairs, monkeypatch):
-    monkeypatch.setattr(store_module, "MIN_ADDITIONS_TO_COMPACT", 2)
+    monkeypatch.setattr(store_module, "MIN_ADDITIONS_TO_COMPACT", 3)
     table.add(pairs({1: 0, 2: 0, None: 0}), batch_id=0)
     table.add(pairs({2: 1, None: 1}), batch_id=1)
-    table.compact_if_due()
     table.add(pairs({None: None, 3: 2}), batch_id=2)
     expected = [(1, 0), (2, 1), (3, 2), (None, None)]
     assert table.has_additions()
     assert_same_rows(table.read().collect(), expected)
     assert_same_rows(table.read(pairs({1: 0, 3: 0}).select("k")).collect(), [(1, 0), (3, 2)])
 
-    table.compact_if_due()
-    table.add(pairs({9: 9}), batch_id=2)
+    table.add(pairs({4: 3}), batch_id=3)
+    table.add(pairs({9: 9}), batch_id=3)
     assert not table.has_additions()
-    assert_same_rows(table.read().collect(), expected)
+    assert_same_rows(table.read().collect(), [*expected, (4, 3)])
+
+
+def test_a_stream_that_lost_its_checkpoint_cannot_add_old_batches_again(table, pairs):
+    table.add(pairs({1: 1}), batch_id=5)
+    with pytest.raises(ValueError, match="checkpoint"):
+        table.add(pairs({1: 1}), batch_id=0)
+
+
+def test_compacting_frees_a_table_from_the_initial_one(spark, tmp_path, table, pairs):
+    borrowing = Store(spark, tmp_path, {"pairs": pairs({1: 1})}).table(PAIRS)
+    borrowing.add(pairs({2: 2}))
+    assert not table.stands_alone()
+    borrowing.compact()
+    assert dict(table.read().collect()) == {1: 1, 2: 2}
 
 
 @pytest.mark.parametrize(
