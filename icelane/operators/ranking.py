@@ -46,21 +46,30 @@ def rank_few_values(
 def _rank_in_ranges(
     rows: DataFrame, by: Sequence[str], order: Sequence[str], rank: str, descending: bool
 ) -> DataFrame:
-    """Rank a heavy group: ties are counted, and narrow ranges of values are sorted separately."""
+    """Rank a heavy group: ties are counted, and narrow ranges of values are sorted separately.
+
+    The join keys are structs, in which nulls match. Unlike with null-safe conditions, Spark then
+    sees that the joins add no rows, and drops them from a query that doesn't use the rank.
+    """
     leading = F.col(order[0])
     value_range = F.floor(F.signum(leading) * F.log1p(F.abs(leading)) * RANGES_PER_LOG_UNIT)
-    ties = _count_ties(rows, by, order).withColumn("_range", value_range)
+    valued = rows.withColumn("_value", F.struct(*order))
+    ties = (
+        _count_ties(valued, by, ["_value"])
+        .select("*", "_value.*")
+        .withColumn("_range", F.struct(value_range.alias("number")))
+    )
     in_range = [*by, "_range"]
     offsets = (
         ties.groupBy(*in_range)
         .agg(F.sum("_tied").alias("_tied"))
-        .select(*in_range, _rows_ahead(by, ["_range"], descending).alias("_offset"))
+        .select(*in_range, _rows_ahead(by, ["_range.number"], descending).alias("_offset"))
     )
     placed = ties.withColumn("_ahead", _rows_ahead(in_range, order, descending))
-    ranks = lookup(placed, offsets, in_range, "inner", null_safe=True).select(
-        *by, *order, F.expr("_offset + _ahead + 1").alias(rank)
+    ranks = lookup(placed, offsets, in_range).select(
+        *by, "_value", F.expr("_offset + _ahead + 1").alias(rank)
     )
-    return lookup(rows, ranks, [*by, *order], "inner", null_safe=True)
+    return lookup(valued, ranks, [*by, "_value"]).drop("_value")
 
 
 def rank_within(
