@@ -116,6 +116,50 @@ def lookup(
     )
 
 
+def _is_small(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of the size is within the session's limit for broadcasts."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
+def salted_lookup(
+    rows: DataFrame,
+    details: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "left",
+    counted_in: DataFrame | None = None,
+) -> DataFrame:
+    """A `lookup` whose first key is known to be skewed, and which needs no adaptive execution.
+
+    Small `details` are broadcast. Otherwise each value of the first key gets a number of salts in
+    proportion to its share of the rows. Its details are repeated for every salt, and a row picks
+    one by its `spread_by` columns. `counted_in` may name a cheaper table with the same shares.
+    """
+    added = [name for name in details.columns if name not in keys]
+    if _is_small(details):
+        return rows.join(F.broadcast(details), list(keys), how).select(*rows.columns, *added)
+
+    slices = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counted = rows if counted_in is None else counted_in
+    counts = _hashed(counted, keys[:1]).groupBy("_key_hash").count()
+    # Fewer than `slices` values can each hold more than one slice, so this table is bounded.
+    frequent = F.broadcast(
+        counts.withColumn("total", counts.selectExpr("sum(count)").scalar())
+        .selectExpr("_key_hash", f"ceil(count / total * {slices}) AS _salts")
+        .where("_salts > 1")
+    )
+    salts = F.expr("coalesce(_salts, 1)")
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        with_salts = _hashed(side, keys[:1]).join(frequent, "_key_hash", "left")
+        return with_salts.select(*side.columns, salt.alias("_salt"))
+
+    one_salt = salted(rows, F.pmod(F.xxhash64(*spread_by), salts))
+    every_salt = salted(details, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return one_salt.join(every_salt, [*keys, "_salt"], how).select(*rows.columns, *added)
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], sizes: DataFrame | None
 ) -> DataFrame:

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from icelane.functions.regression import LineFit
-from icelane.operators.skew import lookup
 from icelane.operators.statistics import line_points
 from icelane.plans.datasets import (
     annual_scores,
     complete_years,
     corridor_regions,
+    join_by_region,
     mean_extent,
     scored_cargo,
 )
@@ -22,14 +22,15 @@ def ice_cargo_points(spark: SparkSession, source: Source) -> DataFrame:
     """The scatter plot: mean extent and cargo of each scored year with a complete ice record."""
     key = ["corridor_id", "year"]
     ice = complete_years(read_table(spark, source, ICE_EXTENT), mean_extent())
+    corridors = corridor_regions(spark, source)
     cargo = (
         scored_cargo(spark, source)
         .where("volume_mt IS NOT NULL")
         .select(*key, "volume_mt")
         .join(annual_scores(spark, source).select(*key).distinct(), key, "left_semi")
-        .join(corridor_regions(spark, source), "corridor_id")
+        .join(corridors, "corridor_id")
     )
-    points = lookup(cargo, ice.where("mean_extent IS NOT NULL"), ["region", "year"], "inner")
+    points = join_by_region(cargo, ice.where("mean_extent IS NOT NULL"), corridors, "inner")
     return points.select(*key, "mean_extent", "volume_mt")
 
 

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from icelane.operators.keyed import union_all
-from icelane.operators.skew import lookup
 from icelane.operators.timeseries import landmarks
 from icelane.plans.cargo.growth import cargo_cagr
-from icelane.plans.datasets import corridor_regions, current_scores
+from icelane.plans.datasets import corridor_regions, current_scores, join_by_region
 from icelane.plans.ice.trends import region_trends
 from icelane.plans.routes.pairings import port_pair_label
 from icelane.plans.routes.savings import top_routes
@@ -32,7 +31,7 @@ def key_findings(spark: SparkSession, source: Source) -> DataFrame:
     corridors = corridor_regions(spark, source)
     scores = current_scores(spark, source, "potential")
     ice = _section(
-        lookup(corridors, region_trends(spark, source), ["region"], "inner"),
+        join_by_region(corridors, region_trends(spark, source), corridors, "inner"),
         "ice",
         ("'trend_per_decade'", "NULL", "slope_per_decade"),
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from icelane.functions.savings import rounded_saving_pct
 from icelane.method import COMPONENT_COLUMNS, SEPTEMBER
 from icelane.operators.ranking import rank_within
-from icelane.operators.skew import heavy_keys
+from icelane.operators.skew import heavy_keys, salted_lookup
 from icelane.plans.datasets import annual_scores, corridor_regions, scored_cargo
 from icelane.plans.routes.pairings import IS_POLAR, PORT_PAIR
 from icelane.sources.catalog import CORRIDORS, ICE_EXTENT, ROUTE_ECONOMICS, STORED_TABLES
@@ -51,8 +51,8 @@ def _publish(rows: DataFrame, name: str) -> DataFrame:
 def dashboard_view(spark: SparkSession, source: Source) -> DataFrame:
     """Publish `v_dashboard_main`: annual scores beside September ice, cargo and vessels.
 
-    September is the month with the least ice. A score stays even if nothing matches it. All
-    sides of the joins come straight from a shuffle, so a frequent corridor or region is split.
+    September is the month with the least ice. A score stays even if nothing matches it. Reruns
+    can have left any number of scores for one corridor, so all three joins are salted.
     """
     september = (
         read_table(spark, source, ICE_EXTENT)
@@ -67,14 +67,10 @@ def dashboard_view(spark: SparkSession, source: Source) -> DataFrame:
     scores = annual_scores(spark, source).select(
         "metric_id", "corridor_id", "year", *COMPONENT_COLUMNS, "potential"
     )
-    rows = (
-        scores.join(cargo, ["corridor_id", "year"], "left")
-        .join(corridor_regions(spark, source), "corridor_id", "left")
-        .join(september, ["region", "year"], "left")
-        .select(
-            *scores.columns, "ice_extent_mkm2", "ice_anomaly", "shipping_volume_mt", "vessel_count"
-        )
-    )
+    spread = ["metric_id"]
+    located = salted_lookup(scores, corridor_regions(spark, source), ["corridor_id"], spread)
+    with_ice = salted_lookup(located, september, ["region", "year"], spread).drop("region")
+    rows = salted_lookup(with_ice, cargo, ["corridor_id", "year"], spread, counted_in=scores)
     return _publish(rows, DASHBOARD)
 
 

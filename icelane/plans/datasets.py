@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from icelane.functions.numeric import exact_mean
 from icelane.method import MONTHS, POLAR, TOTAL
 from icelane.operators.keyed import latest
+from icelane.operators.skew import salted_lookup
 from icelane.sources.catalog import CORRIDOR_METRICS, CORRIDORS, EXTENT, ICE_EXTENT, SHIPPING_STATS
 from icelane.sources.tables import Source, read_table
 
@@ -17,6 +18,17 @@ def corridor_regions(spark: SparkSession, source: Source) -> DataFrame:
     return read_table(spark, source, CORRIDORS).select("corridor_id", "region")
 
 
+def join_by_region(
+    rows: DataFrame, regional: DataFrame, corridors: DataFrame, how: str = "left"
+) -> DataFrame:
+    """Give rows of `corridors` the figures of their region, or of their region and year.
+
+    Very many corridors can share one region, so the join is salted.
+    """
+    keys = ["region", "year"] if "year" in regional.columns else ["region"]
+    return salted_lookup(rows, regional, keys, ["corridor_id"], how, counted_in=corridors)
+
+
 def ice_observations(spark: SparkSession, source: Source) -> DataFrame:
     """The stored months that have an extent."""
     return read_table(spark, source, ICE_EXTENT).where("extent_mkm2 IS NOT NULL")

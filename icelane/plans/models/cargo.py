@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from icelane.functions.regression import LineFit, co_moment, least_squares
 from icelane.method import CARGO_TARGETS, SCORED_YEARS, YearRange
-from icelane.operators.skew import lookup
 from icelane.plans.datasets import (
     complete_years,
     corridor_regions,
     ice_observations,
+    join_by_region,
     mean_extent,
     scored_cargo,
 )
@@ -34,13 +34,14 @@ def cargo_driver_model(spark: SparkSession, source: Source) -> DataFrame:
     """
     ice = complete_years(ice_observations(spark, source), mean_extent()).where("mean_extent > 0")
     sanctions = read_table(spark, source, SANCTION_COUNTS).where("packages IS NOT NULL")
+    corridors = corridor_regions(spark, source)
     cargo = (
         _log_volumes(spark, source)
         .join(sanctions, ["corridor_id", "year"])
-        .join(corridor_regions(spark, source), "corridor_id")
+        .join(corridors, "corridor_id")
     )
     log_ice = ice.selectExpr("region", "year", "ln(mean_extent) AS log_ice")
-    samples = lookup(cargo, log_ice, ["region", "year"], "inner")
+    samples = join_by_region(cargo, log_ice, corridors, "inner")
 
     def moment(a: str, b: str) -> str:
         return "_by_".join(sorted((a, b)))

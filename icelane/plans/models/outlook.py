@@ -12,9 +12,8 @@ from icelane.functions.numeric import add_up, clip, sigmoid
 from icelane.functions.regression import LineFit
 from icelane.functions.series import position_in_range
 from icelane.method import COMPONENT_COLUMNS, MAX_EXTENT, MIN_EXTENT, STANDARD, Method, YearRange
-from icelane.operators.skew import lookup
 from icelane.operators.timeseries import with_previous
-from icelane.plans.datasets import corridor_regions, mean_extent, scored_cargo
+from icelane.plans.datasets import corridor_regions, join_by_region, mean_extent, scored_cargo
 from icelane.plans.scoring.components import CONSTANT_GEO_RISK, CONSTANT_ICE_INDEX, route_score
 from icelane.plans.scoring.composite import potential
 from icelane.plans.scoring.inputs import with_routes
@@ -154,8 +153,9 @@ def score_outlook(
     itself, a component without input is neutral and an undefined one leaves the score null.
     """
     years = method.years
-    corridors = (
-        lookup(corridor_regions(spark, source), _ice_forecasts(spark, source, years), ["region"])
+    corridors = corridor_regions(spark, source)
+    forecasts = (
+        join_by_region(corridors, _ice_forecasts(spark, source, years), corridors)
         .join(_cargo_forecasts(spark, source, years), "corridor_id", "left")
         .join(_sanction_forecasts(spark, source, years), "corridor_id", "left")
         .transform(with_routes, source)
@@ -193,7 +193,7 @@ def score_outlook(
         return F.sqrt(add_up(F.expr(f"pow({error}, 2)") for error in errors))
 
     return (
-        corridors.withColumn("year", YearRange(years.last + 1, horizon).each())
+        forecasts.withColumn("year", YearRange(years.last + 1, horizon).each())
         .withColumns(ranges)
         .withColumns({f"{name}_range": values for name, values in scores.items()})
         .withColumns({name: F.expr(f"{name}_range[0]") for name in scores})

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from icelane.functions.regression import LineFit, co_moment, least_squares
+from icelane.operators.skew import salted_lookup
 from icelane.plans.load.routes import QUOTED_YEAR
 from icelane.sources.catalog import ROUTE_ECONOMICS
 from icelane.sources.filesystem import materialize
@@ -79,8 +80,7 @@ def transit_days_model(
         pooled.mean_per_mile * distance_nm,
         distance_nm / {USUAL_NM_PER_DAY})"""
     return (
-        legs.where(F.col("year") >= from_year)
-        .join(models, "route", "left")
+        salted_lookup(legs.where(F.col("year") >= from_year), models, ["route"], ["leg_id"])
         .withColumn("pooled", models.where("route IS NULL").select("model").scalar())
         .selectExpr(
             "leg_id",

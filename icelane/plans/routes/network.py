@@ -13,6 +13,7 @@ from icelane.functions.numeric import add_up
 from icelane.functions.savings import saving_pct
 from icelane.operators.graph import shortest_distances
 from icelane.operators.keyed import union_all
+from icelane.operators.skew import salted_lookup
 from icelane.plans.routes.pairings import HAS_PORTS, IS_POLAR, PORT_PAIR
 from icelane.sources.catalog import PORTS, ROUTE_ARCHIVE, ROUTE_ECONOMICS
 from icelane.sources.tables import Source, read_table
@@ -32,15 +33,18 @@ POLAR_WAYPOINTS = {
 SKETCH_BITS = 15
 
 
-def _at_both_ends(routes: DataFrame, ports: DataFrame, value: str, how: str) -> DataFrame:
+def _at_both_ends(
+    routes: DataFrame, ports: DataFrame, value: str, how: str, legs: DataFrame
+) -> DataFrame:
     """Add a column of `ports` as `origin_<value>` and `dest_<value>`.
 
-    Both sides come straight from a shuffle, so adaptive execution splits a busy port's rows.
+    The joins are salted for the ports that are busy among the `legs` which `routes` came from.
     """
+    located = routes
     for end in ("origin", "dest"):
         at_end = ports.selectExpr(f"port_name AS {end}_port", f"{value} AS {end}_{value}")
-        routes = routes.join(at_end, f"{end}_port", how)
-    return routes
+        located = salted_lookup(located, at_end, [f"{end}_port"], routes.columns, how, legs)
+    return located
 
 
 def _port_positions(spark: SparkSession, source: Source) -> DataFrame:
@@ -66,17 +70,13 @@ def route_selection(
     """
     long_rival = F.expr(f"NOT {IS_POLAR}") & (F.col("distance_nm") > long_haul_nm)
     long_haul = F.count_if(F.col("route").isin(*canal_routes) | long_rival) > 0
-    pairs = (
-        read_table(spark, source, ROUTE_ECONOMICS)
-        .where(HAS_PORTS)
-        .groupBy(*PORT_PAIR)
-        .agg(long_haul.alias("long_haul"))
-    )
+    legs = read_table(spark, source, ROUTE_ECONOMICS).where(HAS_PORTS)
+    pairs = legs.groupBy(*PORT_PAIR).agg(long_haul.alias("long_haul"))
     ports = read_table(spark, source, PORTS).withColumn(
         "north", F.expr("nanvl(latitude, NULL)") > north_of
     )
     return (
-        _at_both_ends(pairs, ports, "north", "left")
+        _at_both_ends(pairs, ports, "north", "left", legs)
         .selectExpr(*PORT_PAIR, "origin_north OR dest_north AS far_north", "long_haul")
         .selectExpr("*", "far_north IS TRUE AND long_haul AS selected")
     )
@@ -84,10 +84,14 @@ def route_selection(
 
 def route_distance_check(spark: SparkSession, source: Source, allowance_nm: float = 1) -> DataFrame:
     """The legs that claim to be shorter than the great circle between their ports."""
-    legs = read_table(spark, source, ROUTE_ECONOMICS).where("distance_nm IS NOT NULL")
+    legs = (
+        read_table(spark, source, ROUTE_ECONOMICS)
+        .where("distance_nm IS NOT NULL")
+        .select("leg_id", *PORT_PAIR, "route", "distance_nm")
+    )
     shortest = great_circle_nm(F.col("origin_position"), F.col("dest_position"))
     return (
-        _at_both_ends(legs, _port_positions(spark, source), "position", "inner")
+        _at_both_ends(legs, _port_positions(spark, source), "position", "inner", legs)
         .select("leg_id", "corridor_id", "route", "distance_nm", shortest.alias("great_circle_nm"))
         .selectExpr("*", "great_circle_nm - distance_nm AS shortfall_nm")
         .where(F.col("shortfall_nm") > allowance_nm)
@@ -112,15 +116,14 @@ def polar_distance_estimates(
         + great_circle_nm(way_out, F.col("dest_position"))
         for entry, way_out in ((gates[0], gates[-1]), (gates[-1], gates[0]))
     )
+    legs = read_table(spark, source, ROUTE_ECONOMICS).where("distance_nm > 0")
     unpaired = (
-        read_table(spark, source, ROUTE_ECONOMICS)
-        .where("distance_nm > 0")
-        .groupBy(*PORT_PAIR)
+        legs.groupBy(*PORT_PAIR)
         .agg(F.expr("min(distance_nm) AS rival_nm"), F.expr(f"bool_or({IS_POLAR}) AS has_polar"))
         .where("NOT has_polar")
     )
     return (
-        _at_both_ends(unpaired, _port_positions(spark, source), "position", "inner")
+        _at_both_ends(unpaired, _port_positions(spark, source), "position", "inner", legs)
         .withColumn("estimated_polar_nm", passage + F.least(eastbound, westbound))
         .withColumn("saving_pct", saving_pct(F.col("rival_nm"), F.col("estimated_polar_nm")))
         .select(*PORT_PAIR, "rival_nm", "estimated_polar_nm", "saving_pct")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from icelane.method import EDITION_TIME, STANDARD, Method, YearRange
 from icelane.operators.constraints import split_valid
-from icelane.operators.skew import lookup
+from icelane.operators.skew import salted_lookup
 from icelane.plans.datasets import corridor_regions
 from icelane.plans.load.cargo import as_shipping_rows, load_cargo_reports, newest_reports
 from icelane.plans.scoring import inputs
@@ -48,10 +48,10 @@ def _affected_inputs(spark: SparkSession, source: Source, years: YearRange) -> D
     """All inputs of the affected corridors; the rows of others are dropped before aggregating."""
     affected = materialize(affected_corridors(spark, source, years), "affected")
     ids, regions = affected.select("corridor_id"), affected.select("region").distinct()
-    needed = {
-        spec.name: lookup(read_table(spark, source, spec), keys, keys.columns, "left_semi")
-        for spec, keys in ((ROUTE_ECONOMICS, ids), (SANCTION_COUNTS, ids), (ICE_EXTENT, regions))
-    }
+    needed = {}
+    for spec, keys in ((ROUTE_ECONOMICS, ids), (SANCTION_COUNTS, ids), (ICE_EXTENT, regions)):
+        rows = read_table(spark, source, spec)
+        needed[spec.name] = salted_lookup(rows, keys, keys.columns, spec.key, "left_semi")
     return (
         affected.transform(inputs.with_ice, needed, years)
         .transform(inputs.with_sanctions, needed, years)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from icelane.method import YearRange
+from icelane.operators.skew import salted_lookup
 from icelane.plans.datasets import ice_observations, mean_extent
 from icelane.plans.load.ice import MEASURES, storable_records
 from icelane.sources import ice_feed
@@ -84,13 +85,10 @@ def stream_ice_alerts(
     table = store.table(ICE_ALERTS)
 
     def flag(files: DataFrame, batch_id: int) -> None:
-        readings = (
-            ice_feed.records(ice_feed.parse_lines(files))
-            .where(F.col("year") > recent.last)
-            .join(normals, ["region", "month"])
-            .selectExpr(
-                "*", "extent AS extent_mkm2", "(extent - mean_extent) / deviation AS z_score"
-            )
+        late = ice_feed.records(ice_feed.parse_lines(files)).where(F.col("year") > recent.last)
+        judged = salted_lookup(late, normals, ["region", "month"], ["file_id"], "inner", files)
+        readings = judged.selectExpr(
+            "*", "extent AS extent_mkm2", "(extent - mean_extent) / deviation AS z_score"
         )
         table.add(readings.where(F.abs("z_score") > max_z), batch_id)
 

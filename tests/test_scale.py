@@ -7,7 +7,7 @@ from icelane.duckdb_sql import duckdb_sql
 from icelane.operators import skew
 from icelane.plans.reports import REPORTS
 from icelane.streaming.routes import stream_route_pairing
-from tests.support import assert_matches_sql, final_plan, rows_by
+from tests.support import assert_matches_sql, assert_same_rows, column, final_plan, rows_by
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
 SPLITTING_REPORTS = (
@@ -17,6 +17,14 @@ SPLITTING_REPORTS = (
     "route_comparison_view",
     "weight_sensitivity",
 )
+SALTING_REPORTS = (
+    "composite_index",
+    "dashboard_view",
+    "ice_cargo_points",
+    "incremental_rescore",
+    "route_distance_check",
+    "route_selection",
+)
 
 
 @pytest.mark.parametrize(("heavy_rows", "listed"), [(12, skew.MAX_HEAVY_GROUPS), (1, 3)])
@@ -29,6 +37,13 @@ def test_heavy_groups_give_the_same_rows(
     assert_matches_sql(REPORTS[name](spark, awkward), awkward, duckdb_sql(name))
 
 
+@pytest.mark.parametrize("name", SALTING_REPORTS)
+def test_tables_too_large_to_broadcast_give_the_same_rows(spark, awkward, empty, settings, name):
+    settings(NO_BROADCASTS)
+    for folder in (awkward, empty):
+        assert_matches_sql(REPORTS[name](spark, folder), folder, duckdb_sql(name))
+
+
 def test_crowded_quotes_give_the_same_pairs(spark, awkward, settings):
     settings({skew.HEAVY_ROWS_SETTING: 4})
     assert_matches_sql(stream_route_pairing(spark, awkward), awkward, duckdb_sql("quote_pairs"))
@@ -84,6 +99,18 @@ def test_a_lookup_splits_a_key_that_holds_a_third_of_the_rows(spark, settings):
     assert "skew=true" in final_plan(skew.lookup(rows, details, ["k"]))
 
 
+@pytest.mark.parametrize("frequent", ["0", "NULL"])
+def test_a_salted_lookup_spreads_a_frequent_key_by_itself(spark, settings, frequent):
+    settings(
+        {**NO_BROADCASTS, "spark.sql.shuffle.partitions": 32, "spark.sql.adaptive.enabled": False}
+    )
+    rows = spark.range(90_000).selectExpr(f"IF(id % 3 = 0, {frequent}, id % 1000) AS k", "id")
+    details = spark.range(900).selectExpr("id AS k", "-id AS v")
+    joined = skew.salted_lookup(rows, details, ["k"], ["id"])
+    assert max(column(joined.groupBy(F.spark_partition_id()).count(), "count")) < 9_000
+    assert_same_rows(joined.collect(), rows.join(details, "k", "left").collect())
+
+
 def test_a_tiled_join_spreads_one_key_over_all_tasks(spark):
     rows = spark.range(4000).selectExpr("1 AS k", "id", "id % 2 = 0 AS is_left")
     left, right = rows.where("is_left").selectExpr(
