@@ -16,7 +16,7 @@ from icelane.plans.dashboard.refresh import raw_to_dashboard
 from icelane.plans.dashboard.relational import export_views
 from icelane.plans.dashboard.views import publish_views
 from icelane.plans.load.feeds import load_all
-from icelane.plans.load.schema import adopt_tables, prepare_tables
+from icelane.plans.load.schema import adopt_tables, copy_lookups, migrate_tables, prepare_tables
 from icelane.plans.reports import REPORTS
 from icelane.plans.scoring.rescore import load_cargo_and_rescore
 from icelane.plans.scoring.score_table import metrics_deduplicate, store_scores
@@ -67,12 +67,14 @@ def _feeds(store: Store, args: argparse.Namespace) -> Source:
 
 def setup(store: Store, args: argparse.Namespace) -> None:
     """Create or migrate the stored tables, and copy in those of the input folder."""
+    copy_lookups(store)
     prepare_tables(store, args.run_time)
     adopt_tables(store)
 
 
 def load(store: Store, args: argparse.Namespace) -> DataFrame:
     """Load the ice, cargo and route feeds."""
+    copy_lookups(store)
     balance = load_all(store.spark, _feeds(store, args), store.root, args.run_time)
     adopt_tables(store)
     return balance
@@ -85,22 +87,23 @@ def score(store: Store, args: argparse.Namespace) -> None:
 
 def revise(store: Store, args: argparse.Namespace) -> None:
     """Load only the cargo reports, and rescore only the corridors that they change."""
+    migrate_tables(store, args.run_time)
     reports = read_table(store.spark, args.input, CARGO_REPORTS)
     load_cargo_and_rescore(store, reports, args.run_time, Method(args.years, args.weights))
 
 
 def refresh(store: Store, args: argparse.Namespace) -> DataFrame:
     """Load, score, and give the dashboard."""
-    method = Method(args.years, args.weights)
-    dashboard = raw_to_dashboard(
-        store.spark, _feeds(store, args), store.root, args.run_time, method
-    )
+    copy_lookups(store)
+    feeds, method = _feeds(store, args), Method(args.years, args.weights)
+    dashboard = raw_to_dashboard(store.spark, feeds, store.root, args.run_time, method)
     adopt_tables(store)
     return dashboard
 
 
 def repair(store: Store, args: argparse.Namespace) -> DataFrame:
     """Remove repeated rows from the score table, and list the keys that had any."""
+    migrate_tables(store, args.run_time)
     return metrics_deduplicate(store.spark, store.initial, store.root).where("versions > 1")
 
 
@@ -137,6 +140,7 @@ def publish(store: Store, args: argparse.Namespace) -> None:
 
 def compact(store: Store, args: argparse.Namespace) -> None:
     """Rewrite the stored tables clustered and sorted, so they are smaller and quicker to read."""
+    migrate_tables(store, args.run_time)
     for spec in STORED_TABLES:
         store.table(spec).compact()
 
@@ -207,7 +211,7 @@ def _parser() -> argparse.ArgumentParser:
         loader.add_argument("--ice-folder", help="take the ice feed from <region>/<name>.csv here")
     add(score, ["store"], stamping, scoring)
     add(revise, ["store", "input"], stamping, scoring)
-    add(repair, ["store"], result)
+    add(repair, ["store"], stamping, result)
     add(analyse, []).add_argument("--output", required=True, help="the folder for the reports")
     _add_choice(add(report, [], result), REPORTS)
     add(sql, [], result).add_argument("query")
@@ -218,7 +222,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     streaming.add_argument("--files-per-batch", type=int)
     add(publish, []).add_argument("--jdbc-url", required=True)
-    add(compact, ["store"])
+    add(compact, ["store"], stamping)
     add(superseded, ["store"])
     return parser
 

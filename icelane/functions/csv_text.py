@@ -42,8 +42,8 @@ def first_content_line(text: Column) -> Column:
 
 def first_content_line_no(text: Column) -> Column:
     """The number of the header line, counted from 1."""
-    start = F.regexp_instr(text, F.lit(_FIRST_CONTENT_LINE))
-    return F.size(lines_of(F.left(text, start)))
+    above = F.regexp_extract(text, f"(?s)^(.*?){_FIRST_CONTENT_LINE}", 1)
+    return F.size(lines_of(above))
 
 
 def fields_of(line: Column) -> Column:

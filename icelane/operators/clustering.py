@@ -24,8 +24,8 @@ def k_means(rows: DataFrame, key: str, features: str, k: int, restarts: int = 4)
     """
     spark = rows.sparkSession
     rows = materialize(rows, "points")
-    sample = rows.select(F.size(features)).first()
-    if sample is None:
+    (width,) = rows.select(F.size(features)).first() or (None,)
+    if width is None:
         return rows.selectExpr("*", "int(NULL) AS cluster", "double(NULL) AS distance")
 
     points = rows.withColumn("_vector", array_to_vector(F.col(features)))
@@ -37,11 +37,12 @@ def k_means(rows: DataFrame, key: str, features: str, k: int, restarts: int = 4)
         return means.setInitSteps(k).setMaxIter(MAX_ITERATIONS).setTol(CONVERGED).fit(in_order)
 
     models = run_together(spark, [partial(fit, seed) for seed in range(restarts)])
+    # Costs are compared to ten digits, so that noise cannot pick between equal groupings.
     best = min(models, key=lambda model: float(f"{model.summary.trainingCost:.9e}"))
     assigned = best.transform(points).drop("_vector").withMetadata("cluster", {})
-    mean = ", ".join(f"avg({features}[{at}])" for at in range(sample[0]))
+    mean = ", ".join(f"avg({features}[{at}])" for at in range(width))
     means = assigned.groupBy("cluster").agg(F.expr(f"array({mean}) AS _mean"))
-    squares = " + ".join(f"pow({features}[{at}] - _mean[{at}], 2)" for at in range(sample[0]))
+    squares = " + ".join(f"pow({features}[{at}] - _mean[{at}], 2)" for at in range(width))
     return assigned.join(F.broadcast(means), "cluster").selectExpr(
         *assigned.columns, f"sqrt({squares}) AS distance"
     )

@@ -45,19 +45,25 @@ def prepare_tables(
     run_together(store.spark, [partial(prepare_table, store.table(s), run_time) for s in specs])
 
 
-def adopt_tables(store: Store) -> None:
-    """Copy in what the store still reads from its initial source, so that it can stand alone.
+def migrate_tables(store: Store, run_time: datetime) -> None:
+    """Bring the stored tables that exist up to date, and create none."""
+    prepare_tables(store, run_time, [spec for spec in STORED_TABLES if store.table(spec).exists()])
 
-    Lookup tables are kept elsewhere, so they are copied afresh each time.
-    """
-    spark, initial = store.spark, store.initial
-    lookups = [
-        partial(store.table(spec).replace, read_table(spark, initial, spec))
+
+def copy_lookups(store: Store) -> None:
+    """Renew the store's copies of the lookup tables from its initial source, which keeps them."""
+    copies = [
+        partial(store.table(spec).replace, read_table(store.spark, store.initial, spec))
         for spec in LOOKUP_TABLES
-        if has_table(spark, initial, spec)
+        if has_table(store.spark, store.initial, spec)
     ]
+    run_together(store.spark, copies)
+
+
+def adopt_tables(store: Store) -> None:
+    """Copy in the stored tables that are still read from the initial source."""
     borrowed = [table for table in map(store.table, STORED_TABLES) if not table.stands_alone()]
-    run_together(spark, [*lookups, *(table.compact for table in borrowed)])
+    run_together(store.spark, [table.compact for table in borrowed])
 
 
 def schema_setup(

@@ -11,8 +11,8 @@ from icelane.sources.catalog import ICE_FILES
 from icelane.sources.filesystem import Location
 from icelane.sources.tables import empty_table
 
-# A landed file is `<region>/<file name>`. A downloader that numbers its fetches puts the number
-# and two underscores before the name.
+# A landed file is `<region>/<file name>`. A downloader that numbers its fetches puts the number,
+# unique over all regions, and two underscores before the name.
 _LANDED_PATH = r"([^/]*)/(?:(-?\d+)__)?([^/]*)\z"
 
 

@@ -85,9 +85,9 @@ def stream_ice_alerts(
     table = store.table(ICE_ALERTS)
 
     def flag(files: DataFrame, batch_id: int) -> None:
-        late = ice_feed.records(ice_feed.parse_lines(files)).where(F.col("year") > recent.last)
-        judged = salted_lookup(late, normals, ["region", "month"], ["file_id"], "inner", files)
-        readings = judged.selectExpr(
+        new = ice_feed.records(ice_feed.parse_lines(files)).where(F.col("year") > recent.last)
+        compared = salted_lookup(new, normals, ["region", "month"], ["file_id"], "inner", files)
+        readings = compared.selectExpr(
             "*", "extent AS extent_mkm2", "(extent - mean_extent) / deviation AS z_score"
         )
         table.add(readings.where(F.abs("z_score") > max_z), batch_id)

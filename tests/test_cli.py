@@ -74,6 +74,20 @@ def test_a_refresh_from_landed_csv_files_with_other_years_and_weights(
     ) == {2030: 0, 2031: Decimal(1)}
 
 
+def test_a_refresh_scores_the_corridors_of_its_own_input(spark, icelane, tables, tmp_path):
+    icelane("setup", "--input", tables(corridors=[{"corridor_id": 1}]), "--store", tmp_path)
+    icelane("refresh", "--input", tables(corridors=[{"corridor_id": 2}]), "--store", tmp_path)
+    scores = Store(spark, tmp_path).table(CORRIDOR_METRICS).read()
+    assert {row.corridor_id for row in scores.collect()} == {2}
+
+
+def test_repairing_an_old_score_table_migrates_it_first(spark, icelane, tmp_path):
+    table = Store(spark, tmp_path).table(CORRIDOR_METRICS)
+    table.replace(spark.range(2).selectExpr("id AS metric_id", "1L AS corridor_id", "2020 AS year"))
+    icelane("repair", "--store", tmp_path)
+    assert [(row.metric_id, row.w_ice) for row in table.read().collect()] == [(1, Decimal("0.3"))]
+
+
 def test_revising_cargo_leaves_nothing_for_a_full_scoring_run(
     spark, icelane, small_sample, tmp_path
 ):

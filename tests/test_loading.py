@@ -130,6 +130,15 @@ def test_landed_files_are_each_read_by_their_own_header(spark, tmp_path):
     assert rows_by(read_landed_files(spark, tmp_path), "file_id")[7].region == "sund øst"
 
 
+def test_emoji_or_another_encoding_in_a_comment_cost_no_record(spark, tmp_path):
+    # Made up for the test: a comment outside the basic plane, and one that isn't UTF-8.
+    comments = {1: ("#" + "\U0001f9ca" * 40).encode(), 2: "# km² ø ÿ".encode("latin-1")}
+    for number, comment in comments.items():
+        body = comment + b"\nyear,extent\n2019,4\n2020,5\n"
+        (tmp_path / f"{number}__N_09_extent_v4.0.csv").write_bytes(body)
+    assert scan_landing_folder(spark, tmp_path).count() == 4
+
+
 def test_rejected_reports_and_quotes_are_set_aside_with_their_rule(spark, tables, tmp_path):
     report = {"corridor_id": 1, "year": 2020, "reported_at": EARLIER}
     quote = {"corridor_id": 1, "route": "polar", "quoted_at": EARLIER}
