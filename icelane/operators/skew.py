@@ -116,6 +116,30 @@ def lookup(
     )
 
 
+def counted_lookup(
+    rows: DataFrame,
+    details: DataFrame,
+    key: str,
+    spread_by: Sequence[str],
+    how: str = "left",
+    at_most: int | None = None,
+) -> DataFrame:
+    """A `lookup` on one key, whose heavy values are counted now and then salted.
+
+    A heavy value's details are repeated for every salt, and a row picks one by its `spread_by`
+    columns. If `at_most`, a known bound on the rows, rules heavy values out, nothing is counted.
+    """
+    spark = rows.sparkSession
+    may_be_heavy = at_most is None or at_most > heavy_rows(spark)
+    heavy = heavy_keys(rows, key) if may_be_heavy else None
+    if heavy is None:
+        return lookup(rows, details, [key], how)
+    salts = F.when(heavy, 2 * task_count(spark)).otherwise(1)
+    one_salt = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
+    every_salt = details.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return lookup(one_salt, every_salt, [key, "_salt"], how).drop("_salt")
+
+
 def _is_small(rows: DataFrame) -> bool:
     """Whether Spark's estimate of the size is within the session's limit for broadcasts."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

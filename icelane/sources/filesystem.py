@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Mapping
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,6 +27,12 @@ def _resolve(spark: SparkSession, location: Location):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def qualified(spark: SparkSession, location: Location) -> str:
+    """The full URI that Spark's readers and writers take `location` for."""
+    system, path = _resolve(spark, location)
+    return system.makeQualified(path).toUri().toString()
+
+
 def exists(spark: SparkSession, location: Location) -> bool:
     system, path = _resolve(spark, location)
     return system.exists(path)
@@ -56,26 +64,44 @@ def replaceable(spark: SparkSession, folder: Location, suffix: str) -> str:
 
 
 def working_folder(spark: SparkSession, label: str) -> str:
-    """The location of a new folder below the session's shared checkpoint folder."""
-    context = spark.sparkContext
-    shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    """The location of a new folder below the session's shared checkpoint folder.
+
+    Only a session that runs in a single process may go without one, and gets a temporary folder.
+    """
+    shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
         if not runs_on_one_machine(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="icelane-"))
-        shared = context.getCheckpointDir()
+        shared = _process_folder()
     return child(shared, f"icelane-{label}-{uuid.uuid4().hex}")
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute `rows` once into a new shared folder, and read them from there.
+@cache
+def _process_folder() -> str:
+    return tempfile.mkdtemp(prefix="icelane-")
+
 
-    The result has no lineage, outlives any executor, and has a size that Spark knows when it
-    chooses a join. The folder made here is removed when the application ends.
+class WorkingTable:
+    """Rows that were computed once into a new shared folder.
+
+    `rows` has no lineage, outlives any executor, and has a size that Spark knows when it chooses a
+    join. The folder made here is removed by `release`, or else when the application ends.
     """
-    spark = rows.sparkSession
-    folder = working_folder(spark, label)
-    rows.write.parquet(folder)
-    system, path = _resolve(spark, folder)
-    system.deleteOnExit(path)
-    return spark.read.schema(rows.schema).parquet(folder)
+
+    def __init__(self, rows: DataFrame, label: str, options: Mapping[str, str] | None = None):
+        spark = rows.sparkSession
+        folder = working_folder(spark, label)
+        rows.write.options(**options or {}).parquet(folder)
+        self._system, self._path = _resolve(spark, folder)
+        self._system.deleteOnExit(self._path)
+        self.rows = spark.read.schema(rows.schema).parquet(folder)
+
+    def release(self) -> None:
+        """Free the disk space, once nothing will read `rows` again."""
+        self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)
+
+
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """The rows of a `WorkingTable` that stays until the application ends."""
+    return WorkingTable(rows, label).rows
