@@ -12,8 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)`, with `value` evaluated once and not again for each period."""
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with `value` evaluated once however often `use` refers to it."""
     return F.transform(F.array(value), use)[0]
 
 
@@ -65,7 +65,7 @@ def min_max(series: Column, constant: float, invert: bool = False) -> Column:
             return 1.0 - position_in_range(x, bounds[0], bounds[1], 1.0 - constant)
         return position_in_range(x, bounds[0], bounds[1], constant)
 
-    return _once(
+    return once(
         F.array(F.array_min(values), F.array_max(values)),
         lambda bounds: F.transform_values(series, lambda _, x: rescale(bounds, x)),
     )
@@ -95,8 +95,8 @@ def z_scores(series: Column, propagate_nulls: bool = False) -> Column:
     def standardise(of: Column, x: Column) -> Column:
         return F.try_divide((x - of["least"]).cast("double") - of["mean"], of["deviation"])
 
-    return _once(
-        _once(values, moments),
+    return once(
+        once(values, moments),
         lambda of: F.transform_values(series, lambda _, x: standardise(of, x)),
     )
 
@@ -108,4 +108,4 @@ def median(series: Column) -> Column:
         size = F.size(values)
         return (F.get(values, F.shiftright(size - 1, 1)) + F.get(values, F.shiftright(size, 1))) / 2
 
-    return _once(_sorted_values(series), middle)
+    return once(_sorted_values(series), middle)

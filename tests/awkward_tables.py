@@ -94,7 +94,6 @@ class _Maker:
             for month in range(1, 13)
             if self.chance(0.07 if region == "sparse" else 0.98)
             and (region != "late" or year > 2018)
-            
             for extent in [
                 None if (region, year) == ("late", 2019) else self.extent(region, year, month)
             ]

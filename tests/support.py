@@ -43,10 +43,9 @@ def write_tables(folder: Path, **rows: Iterable[Mapping]) -> str:
 def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
     """DuckDB with a view for each table of the folder."""
     connection = duckdb.connect()
-    for name in TABLES:
-        path = Path(folder, f"{name}.parquet")
+    for path in Path(folder).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.read_parquet(str(files)).create_view(name)
+        connection.read_parquet(str(files)).create_view(path.stem)
     return connection
 
 
