@@ -5,15 +5,17 @@ local minimum. A boundary thus depends only on the four lines around it: a share
 the same places in every document, however much stands before it. Chunks have two lines or more, and
 three on average. A long line is a whole unwrapped paragraph, and counts as a chunk by itself too.
 
-Repeats are first found by fingerprint, without moving any text. Only those chunks are then fetched
-and compared byte by byte. No join is keyed by a chunk, so a passage may repeat any number of times.
+Each document is chunked within its own row, and only fingerprints are shuffled to find repeats.
+Those chunks are then fetched and compared byte by byte. No join is keyed by a chunk, so a passage
+may repeat any number of times.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from icelane.functions.series import once
 from icelane.llm.shared.frames import carry, restore, stage
 
 # `version` is a hash of the text, which keeps different texts under one id apart.
@@ -31,50 +33,59 @@ def _line_hash(line: Column) -> Column:
     return F.xxhash64(line)
 
 
-def _with_lines(text: Column, use) -> Column:
-    """`use(lines)`, with the text split only once however often `use` looks at its lines."""
-    return F.transform(F.array(F.split(text, "\n")), use)[0]
+def _hashed_lines(text: Column) -> Column:
+    """The number, hash and size of each line that isn't blank."""
+
+    def describe(line: Column, number: Column) -> Column:
+        facts = {"number": number, "hash": _line_hash(line), "bytes": F.octet_length(line)}
+        return F.when(has_words(line), F.struct(*(v.alias(name) for name, v in facts.items())))
+
+    return F.array_compact(F.transform(F.split(text, "\n"), describe))
+
+
+def _boundaries(lines: Column) -> Column:
+    """The places in `lines` at which a chunk starts, and the place after the last line."""
+    count = F.size(lines)
+
+    def rolling(at: Column) -> Column:
+        return F.when((at > 0) & (at < count), F.xxhash64(lines[at - 1].hash, lines[at].hash))
+
+    def is_boundary(at: Column) -> Column:
+        is_minimum = (rolling(at) < rolling(at - 1)) & (rolling(at) <= rolling(at + 1))
+        return (at == 0) | (at == count) | is_minimum
+
+    return F.filter(F.sequence(F.lit(0), count), is_boundary)
 
 
 def _chunks(docs: DataFrame, min_bytes: int, long_line_bytes: int | None) -> DataFrame:
     """The place and fingerprint of every chunk that is large enough to be removed."""
-    lines = (
-        docs.select(*_DOCUMENT, F.posexplode(F.split("text", "\n")).alias("number", "line"))
-        .where(has_words(F.col("line")))
-        .select(
-            *_DOCUMENT,
-            "number",
-            _line_hash(F.col("line")).alias("hash"),
-            F.octet_length("line").alias("bytes"),
-        )
-        .repartition(*_DOCUMENT)
-        .distinct()
-    )
-    in_order = Window.partitionBy(*_DOCUMENT).orderBy("number")
-    before, rolling = F.lag("hash").over(in_order), F.col("rolling")
-    falls, rises = rolling < F.lag(rolling).over(in_order), rolling <= F.lead(rolling).over(in_order)
-    latest_start = F.max(F.when(F.col("starts"), F.col("number"))).over(in_order)
-    chunks = (
-        lines.withColumn("rolling", F.when(before.isNotNull(), F.xxhash64(before, "hash")))
-        .withColumn("starts", rolling.isNull() | (falls & rises))
-        .withColumn("first_line", latest_start)
-        .groupBy(*_DOCUMENT, "first_line")
-        .agg(
-            F.max("number").alias("last_line"),
-            F.expr("bit_xor(xxhash64(number - first_line, hash)) AS fingerprint"),
-            F.sum("bytes").alias("bytes"),
-        )
-        .where(f"last_line > first_line AND bytes >= {min_bytes}")
-        .select(*_PLACE, "fingerprint")
+
+    def is_large(chunk: Column) -> Column:
+        size = F.aggregate(chunk.bytes, F.lit(0), lambda total, more: total + more)
+        return (F.size(chunk) > 1) & (size >= min_bytes)
+
+    def removable(lines: Column) -> Column:
+        def cut(at: Column) -> Column:
+            starts, ends = (F.slice(at, first, F.size(at) - 1) for first in (1, 2))
+            return F.zip_with(starts, ends, lambda a, b: F.slice(lines, a + 1, b - a))
+
+        chunks = F.filter(once(_boundaries(lines), cut), is_large)
+        if long_line_bytes is None:
+            return chunks
+        paragraphs = F.filter(lines, lambda line: line.bytes >= long_line_bytes)
+        return F.concat(chunks, F.transform(paragraphs, lambda line: F.array(line)))
+
+    chunk = F.explode(once(_hashed_lines(F.col("text")), removable))
+    return docs.select(*_DOCUMENT, chunk.alias("lines")).select(
+        *_DOCUMENT,
+        F.array_min("lines.number").alias("first_line"),
+        F.array_max("lines.number").alias("last_line"),
+        F.xxhash64("lines.hash").alias("fingerprint"),
     )
-    if long_line_bytes is None:
-        return chunks
-    paragraphs = lines.where(F.col("bytes") >= long_line_bytes)
-    return chunks.union(paragraphs.select(*_DOCUMENT, "number", "number", "hash"))
 
 
 def _spans_by_document(places: DataFrame) -> DataFrame:
-    spans = F.sort_array(F.collect_list(F.struct(*_SPAN)))
+    spans = F.sort_array(F.collect_set(F.struct(*_SPAN)))
     return places.groupBy(*_DOCUMENT).agg(spans.alias("spans"))
 
 
@@ -98,7 +109,7 @@ def _repeats(docs: DataFrame, suspects: DataFrame, keep_first: bool) -> DataFram
     place = F.struct(*_PLACE)
     equal_bytes = (
         docs.join(_spans_by_document(suspects), _DOCUMENT)
-        .select(*_DOCUMENT, F.inline(_with_lines(F.col("text"), passages)))
+        .select(*_DOCUMENT, F.inline(once(F.split("text", "\n"), passages)))
         .groupBy(F.xxhash64("passage"), "passage")
         .agg(F.min(place).alias("first"), F.max(place).alias("last"))
     )
@@ -145,8 +156,10 @@ def remove_repeated_chunks(
         numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
         return F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
 
-    cleaned = F.when(F.isnull("spans"), F.col("text")).otherwise(
-        _with_lines(F.col("text"), remaining)
-    )
-    results = {text_column.lower(): cleaned, "removed_lines": F.size(removed), "removed_spans": spans}
+    shortened = once(F.split("text", "\n"), remaining)
+    results = {
+        text_column.lower(): F.when(F.isnull("spans"), F.col("text")).otherwise(shortened),
+        "removed_lines": F.size(removed),
+        "removed_spans": spans,
+    }
     return restore(rows.join(repeats.rows, _DOCUMENT, "left"), docs, **results)
