@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from icelane.functions.literals import seed_table
 from icelane.llm.routing import Router, fit_router
-from icelane.llm.shared.arrays import ranges, runs
+from icelane.llm.shared.arrays import offsets_of, ranges, runs
 from icelane.llm.shared.frames import bounded_sample, stage
 from icelane.llm.shared.vectors import matrix_of, vectors_by_id
 from icelane.operators.keyed import first_k
@@ -67,8 +67,8 @@ def _closest(queries: pa.Table, rows: pa.Table | pa.RecordBatch, k: int) -> pa.T
         best = order[_places_in_runs(query[order]) < k]
         found.append((query_ids[start + query[best]], row[best], scores[best]))
     query_id, row, score = map(np.concatenate, zip(*found))
-    partition = rows["partition"].take(row)
-    return pa.table({"query_id": query_id, "vec_id": ids[row], "score": score, "partition": partition})
+    home = rows["partition"].take(row)
+    return pa.table({"query_id": query_id, "vec_id": ids[row], "score": score, "partition": home})
 
 
 def _places_in_runs(ordered: np.ndarray) -> np.ndarray:
@@ -131,16 +131,18 @@ class PartitionIndex:
     def search(self, queries: DataFrame, k: int, probes: int) -> DataFrame:
         """(query_id, rank, vec_id, score) from each query's `probes` most probable partitions.
 
+        A query goes on to further partitions for as long as it hasn't met `k` other rows.
         A partition's rows and its queries are each dealt into strips of bounded size, and a task
         takes one strip of either, so a partition may hold any share of both.
         """
-        router = self.router
+        router, sizes = self.router, self._sizes(self.rows)
 
         @F.arrow_udf("array<int>")
         def likeliest(vector: pa.Array) -> pa.Array:
-            chosen = router.ranking(matrix_of(vector))[:, :probes]
-            ends = np.arange(len(chosen) + 1) * chosen.shape[1]
-            return pa.ListArray.from_arrays(ends, chosen.ravel())
+            ranking = router.ranking(matrix_of(vector))
+            met_before = np.cumsum(sizes[ranking], axis=1) - sizes[ranking]
+            visited = (np.arange(router.partitions) < probes) | (met_before <= k)
+            return pa.ListArray.from_arrays(offsets_of(visited.sum(axis=1)), ranking[visited])
 
         def rerank(asking: pa.Table, rows: pa.Table) -> pa.Table:
             if asking.num_rows and rows.num_rows:
@@ -150,18 +152,21 @@ class PartitionIndex:
 
         routed = stage(queries.withColumn("partition", likeliest("vector")), "ann-queries").rows
         visits = routed.withColumn("partition", F.explode("partition"))
-        query_strips, row_strips = self._strips(visits), self._strips(self.rows)
+        query_strips, row_strips = self._strips(self._sizes(visits)), self._strips(sizes)
         left = _tiled(visits, "query_strip", query_strips, "row_strip", row_strips)
         right = _tiled(self.rows, "row_strip", row_strips, "query_strip", query_strips)
         found = left.cogroup(right).applyInArrow(rerank, _FOUND)
         return _ranked(found, k).select("query_id", "rank", "vec_id", "score")
 
-    def _strips(self, rows: DataFrame) -> Column:
-        """How many strips these rows need in the partition at hand."""
-        sizes = dict(rows.groupBy("partition").count().collect())
+    def _sizes(self, rows: DataFrame) -> np.ndarray:
+        """How many of these rows each partition has."""
+        counts = dict(rows.groupBy("partition").count().collect())
+        return np.array([counts.get(part, 0) for part in range(self.router.partitions)])
+
+    def _strips(self, sizes: np.ndarray) -> Column:
+        """How many strips it takes to hold the size of the partition at hand."""
         per_strip = max(1, TILE_VALUES // len(self.router.weights))
-        counts = [-(-sizes.get(part, 1) // per_strip) for part in range(self.router.partitions)]
-        return F.lit(np.array(counts, np.int32))[F.col("partition")]
+        return F.lit(np.maximum(-(-sizes // per_strip), 1).astype(np.int32))[F.col("partition")]
 
 
 def _tiled(rows: DataFrame, own: str, own_strips: Column, other: str, other_strips: Column):
