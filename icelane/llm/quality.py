@@ -27,6 +27,9 @@ VIEWS = ("content", "metadata")
 SLICE_BYTES = 2 << 20
 PENALTY = 0.1
 
+# The tasks' nominees compete in this many heats first, so that no one task sees all of them.
+HEATS = 256
+
 # One labelled row in so many is kept for calibration, which leans towards changing nothing.
 CALIBRATION_EVERY = 5
 CALIBRATION_PENALTY = 2.0
@@ -61,14 +64,16 @@ def _matrix(cells: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Calibrated weights by view, the log odds of a good document, and what each view was taught."""
+    """Calibrated weights by view, the log odds of a good document, and pseudo-labels by view."""
 
     weights: dict[str, np.ndarray]
     prior_logit: float
     pseudo_labels: dict[str, int]
     tag_columns: tuple[str, ...]
 
-    def score(self, docs: DataFrame, threshold: float = 0.5, text_column: str = "text") -> DataFrame:
+    def score(
+        self, docs: DataFrame, threshold: float = 0.5, text_column: str = "text"
+    ) -> DataFrame:
         """Add quality_score, the chance of being good, and `kept`: whether it reaches `threshold`.
 
         A text that is null or has no words scores 0. Null tags are one more value. Every row is
@@ -114,7 +119,8 @@ def _confident(
             for teacher, learner in (VIEWS, VIEWS[::-1]):
                 for label, sign in enumerate((-1, 1)):
                     margins = sign * logits[teacher]
-                    fit = np.flatnonzero(is_new & (margins >= sure) & (sign * logits[learner] > -sure))
+                    is_disputed = sign * logits[learner] <= -sure
+                    fit = np.flatnonzero(is_new & (margins >= sure) & ~is_disputed)
                     best = fit[np.lexsort((ids[fit], -margins[fit]))[: quotas[label]]]
                     yield pa.record_batch(
                         {
@@ -128,7 +134,10 @@ def _confident(
 
     schema = "doc_id long, label int, features binary, learner string, margin double"
     nominated = features.mapInArrow(nominate, schema)
-    surest = first_k(nominated, ["learner", "label"], [F.desc("margin"), "doc_id"], max(quotas))
+    contest, order = ["learner", "label"], [F.desc("margin"), "doc_id"]
+    heats = nominated.withColumn("heat", F.spark_partition_id() % HEATS)
+    finalists = first_k(heats, [*contest, "heat"], order, max(quotas))
+    surest = first_k(finalists, contest, order, max(quotas))
     chosen = surest.where(F.col("place") <= F.lit(list(quotas))[F.col("label")]).toArrow()
     return chosen.sort_by([("label", "ascending"), ("place", "ascending")])
 
@@ -207,9 +216,10 @@ def co_train(
         sample = sample.sort_by("label")
         is_held_out = np.arange(1, sample.num_rows + 1) % CALIBRATION_EVERY == 0
         seeds, held_out = sample.filter(~is_held_out), sample.filter(is_held_out)
-        rows = {view: pa.table({"label": seeds["label"], "features": seeds[view]}) for view in VIEWS}
+        rows = {v: pa.table({"label": seeds["label"], "features": seeds[v]}) for v in VIEWS}
         weights = {view: _fit(rows[view]) for view in VIEWS}
-        known, quotas = sample["doc_id"].to_numpy(), [int(n) for n in np.ceil(shares * per_exchange)]
+        known = sample["doc_id"].to_numpy()
+        quotas = [int(n) for n in np.ceil(shares * per_exchange)]
         for _ in range(exchanges):
             lessons = _confident(features.rows, weights, known, confidence, quotas)
             if not lessons.num_rows:
