@@ -1,8 +1,9 @@
 """Near-duplicate embeddings, by random-hyperplane hashing (Charikar 2002) and exact cosines.
 
-Each table hashes a vector to the signs of its projections. Vectors that share a bucket are compared
-exactly, and a pair counts in the first table that brings it together. Tasks pass on link counts and
-a spanning forest, never the pairs.
+Equal vectors are folded into one, which stands for all its `copies`. Each table hashes a vector to
+the signs of its projections. Vectors that share a bucket are compared exactly, and a pair counts in
+the first table that brings it together. Tasks pass on link counts and a spanning forest, never the
+pairs.
 
 A crowd of near copies would make its buckets quadratic. But all vectors within half the threshold
 angle of one centre are linked with each other, by the triangle inequality. Crowds are found first,
@@ -19,7 +20,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from icelane.llm.shared.arrays import scramble
@@ -63,10 +64,20 @@ class SignHashes:
         signs = vectors @ random.standard_normal((vectors.shape[1], self.tables * self.bits)) > 0
         place_values = np.uint64(1) << np.arange(self.bits, dtype=np.uint64)
         codes = signs.reshape(len(vectors), self.tables, self.bits) @ place_values
-        return scramble(codes ^ random.integers(2**64, size=self.tables, dtype=np.uint64)).view("i8")
+        table_keys = random.integers(2**64, size=self.tables, dtype=np.uint64)
+        return scramble(codes ^ table_keys).view(np.int64)
 
 
-def _by_dimension(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+def _fingerprint() -> Column:
+    """128 bits that equal vectors share. A row without a vector shares them with no other."""
+    alone = F.when(F.isnull("vector"), F.col("vec_id"))
+    halves = (F.xxhash64(F.lit(half), alone, "vector") for half in range(2))
+    return F.concat_ws(" ", *map(F.hex, halves))
+
+
+def _by_dimension(
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     for batch in batches:
         dimensions = pc.list_value_length(batch["vector"]).to_numpy()
         for dimension in np.unique(dimensions):
@@ -131,8 +142,8 @@ def _hash(
             buckets = pa.ListArray.from_arrays(ends, hashes.buckets(matrix).ravel())
             yield rows.append_column("buckets", buckets).append_column("crowd", pa.array(crowds))
 
-    kind = vectors.schema["vector"].dataType.simpleString()
-    return vectors.mapInArrow(add, f"vec_id long, vector {kind}, buckets array<long>, crowd int")
+    given = ", ".join(f"{name} {kind}" for name, kind in vectors.dtypes)
+    return vectors.mapInArrow(add, f"{given}, buckets array<long>, crowd int")
 
 
 def _large_buckets(hashed: DataFrame, strip_vectors: int) -> DataFrame:
@@ -168,9 +179,10 @@ def _verify(threshold: float, tile: pa.Table, split: int) -> pa.Table:
         is_new = buckets[left] != buckets[right]
         left, right = left[is_new], right[is_new]
 
+    partners = tile["copies"].to_numpy()[np.concatenate([right, left])]
     ordered, ranks = np.unique(ids, return_inverse=True)
     left, right = ranks[left], ranks[right]
-    counts = np.bincount(np.concatenate([left, right]), minlength=len(ids))
+    counts = np.bincount(np.concatenate([left, right]), partners, len(ids)).astype(np.int64)
     roots = ordered[local_roots(len(ids), left, right)]
     return pa.table({"vec_id": ordered, "root": roots, "n_links": counts}).filter(counts > 0)
 
@@ -189,7 +201,7 @@ def _links_in_tables(
         settled=F.col("crowd") == F.col("main"),
         open_strips=F.col("open_strips"),
         settled_strips=F.col("main_strips"),
-    ).select("bucket", "low", "high", "strip", "vec_id", "crowd", "vector", "earlier")
+    ).select("bucket", "low", "high", "strip", "vec_id", "copies", "crowd", "vector", "earlier")
     schema = "vec_id long, root long, n_links long"
     return map_tiles(tiles, "bucket", partial(_verify, threshold), schema)
 
@@ -197,9 +209,19 @@ def _links_in_tables(
 def _links_in_crowds(hashed: DataFrame) -> DataFrame:
     members = hashed.where(F.col("crowd") != NO_CROWD)
     crowds = members.groupBy("crowd").agg(
-        F.min("vec_id").alias("root"), (F.count("*") - 1).alias("n_links")
+        F.min("vec_id").alias("root"), F.sum("copies").alias("size")
     )
-    return members.join(F.broadcast(crowds), "crowd").select("vec_id", "root", "n_links")
+    joined = members.join(F.broadcast(crowds), "crowd")
+    return joined.selectExpr("vec_id", "root", "size - copies AS n_links")
+
+
+def _classes(hashed: DataFrame, links: DataFrame) -> DataFrame:
+    """(fingerprint, n_links, component_id); a vector's own further copies count as links."""
+    degrees = links.groupBy("vec_id").agg(F.sum("n_links").alias("others"))
+    components = connected_components(links.select("vec_id", "root"))
+    classes = with_component(hashed.join(degrees, "vec_id", "left"), "vec_id", components)
+    n_links = "coalesce(others, 0) + copies - 1 AS n_links"
+    return classes.selectExpr("fingerprint", n_links, "component_id")
 
 
 def embedding_duplicate_classes(
@@ -226,12 +248,17 @@ def embedding_duplicate_classes(
     """
     if not (0 < threshold < 1 and 0 < miss_rate < 1):
         raise ValueError("the threshold and the miss rate must lie between 0 and 1")
-    everyone = stage(vectors_by_id(embeddings, id_column, vector_column), "vectors")
-    usable = everyone.rows.where("vector IS NOT NULL")
-    count = usable.count()
+    vectors = vectors_by_id(embeddings, id_column, vector_column)
+    everyone = stage(vectors.withColumn("fingerprint", _fingerprint()), "vectors")
+    equal = everyone.rows.where("vector IS NOT NULL").groupBy("fingerprint", "vector")
+    folded = equal.agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
+    distinct = stage(folded, "distinct-vectors")
+    count, usable = distinct.rows.agg(F.count("*"), F.sum("copies")).first()
+
     hashes = SignHashes.sized_for(count, threshold, miss_rate, seed)
-    centres = _crowd_centres(usable, max(2, strip_vectors // 8), seed)
-    hashed = stage(_hash(usable, hashes, centres, threshold), "sign-hashes")
+    centres = _crowd_centres(distinct.rows, max(2, strip_vectors // 8), seed)
+    hashed = stage(_hash(distinct.rows, hashes, centres, threshold), "sign-hashes")
+    distinct.release()
     large = stage(_large_buckets(hashed.rows, strip_vectors), "large-buckets")
 
     passes = []
@@ -241,10 +268,12 @@ def embedding_duplicate_classes(
         passes.append(stage(found, "vector-links"))
     links = union_all([_links_in_crowds(hashed.rows), *(found.rows for found in passes)])
 
-    degrees = links.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
-    counted = everyone.rows.select("vec_id").join(degrees, "vec_id", "left").fillna({"n_links": 0})
-    components = connected_components(links.select("vec_id", "root"))
-    classes = stage(with_component(counted, "vec_id", components), "vector-classes")
+    known = _classes(hashed.rows, links)
+    members = counted_lookup(everyone.rows, known, "fingerprint", ["vec_id"], at_most=usable)
+    unfolded = members.selectExpr(
+        "vec_id", "zeroifnull(n_links) AS n_links", "coalesce(component_id, vec_id) AS component_id"
+    )
+    classes = stage(unfolded, "vector-classes")
     for table in (everyone, hashed, large, *passes):
         table.release()
     return classes.rows.withColumn("kept", F.col("vec_id") == F.col("component_id"))
