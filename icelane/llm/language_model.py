@@ -26,9 +26,13 @@ END = np.uint64(0xD1B54A32D192ED03)
 
 MAX_ORDER = 4
 
-# Counts and probabilities are classed by powers of two. The last level is a probability of zero.
+# A context's count is classed by its power of two.
 LEVELS = 64
 
+# For EM, estimates are rounded to a power of this step. The last grade is a probability of zero.
+GRADE_STEP = 0.5**0.5
+GRADES = 128
+
 # EM stops when no weight moves by more than this.
 TOLERANCE = 1e-5
 
@@ -93,10 +97,10 @@ def _held_out_counts(training: _Training, block: Block, totals: list[np.ndarray]
     """
     cells, estimates = _estimates(block, totals, training, deleted=True)
     for estimate in estimates:
-        level = -np.rint(np.log2(np.clip(estimate, 2.0 ** (1 - LEVELS), 1)))
-        cells = cells * LEVELS + level.astype(np.int64)
+        grade = np.log(np.clip(estimate, GRADE_STEP ** (GRADES - 1), 1)) / np.log(GRADE_STEP)
+        cells = cells * GRADES + np.rint(grade).astype(np.int64)
     cells, counts = runs(np.sort(cells[np.repeat(block.counted, block.lengths + 1)]))
-    buckets, cells = np.divmod(cells, LEVELS ** len(totals))
+    buckets, cells = np.divmod(cells, GRADES ** len(totals))
     return pa.table({"bucket": buckets, "cell": cells, "tokens": counts})
 
 
@@ -120,8 +124,8 @@ def _learn_weights(held_out: DataFrame, order: int, training: _Training) -> np.n
     def fit(cells: pa.Table) -> pa.Table:
         cells = cells.sort_by("cell")
         bucket = cells["bucket"][0].as_py()
-        levels = np.column_stack(np.unravel_index(cells["cell"].to_numpy(), [LEVELS] * order))
-        estimates = np.where(levels < LEVELS - 1, 0.5**levels, 0)[:, : bucket // LEVELS]
+        grades = np.column_stack(np.unravel_index(cells["cell"].to_numpy(), [GRADES] * order))
+        estimates = np.where(grades < GRADES - 1, GRADE_STEP**grades, 0)[:, : bucket // LEVELS]
         estimates = np.insert(estimates, 0, 1 / (training.vocabulary + 1), axis=1)
         weights = mixture_weights(estimates, cells["tokens"].to_numpy())
         return pa.table({"bucket": [bucket], "weights": [weights]})
