@@ -118,7 +118,7 @@ def _index(candidates: DataFrame, threshold: Fraction) -> DataFrame:
             signatures = pa.ListArray.from_arrays(ends, np.concatenate(found).view(np.int64))
             yield batch.drop_columns("class_sizes").append_column("signatures", signatures)
 
-    alike = (F.first(name).alias(name) for name in ("n_shingles", "oddness", "shared", "class_sizes"))
+    alike = (F.first(x).alias(x) for x in ("n_shingles", "oddness", "shared", "class_sizes"))
     distinct = candidates.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"), *alike)
     set_id = F.shiftleft("oddness", 56) + F.monotonically_increasing_id()
     return distinct.select(
@@ -129,7 +129,8 @@ def _index(candidates: DataFrame, threshold: Fraction) -> DataFrame:
 def _neighbourhoods(indexed: DataFrame) -> DataFrame:
     """(pivot, set_id, doc_id, weight) for each set in each neighbourhood, the pivot included."""
     weight = F.greatest("n_shingles", F.lit(MIN_WEIGHT)).alias("weight")
-    postings = indexed.select("set_id", "doc_id", weight, F.explode("signatures").alias("signature"))
+    signature = F.explode("signatures").alias("signature")
+    postings = indexed.select("set_id", "doc_id", weight, signature)
     pivots = (
         postings.groupBy("signature")
         .agg(F.min("set_id").alias("pivot"), F.count("*").alias("sets"))
@@ -202,7 +203,10 @@ def _components(
     indexed = stage(_index(candidates, threshold), "indexed-sets")
     members = stage(_neighbourhoods(indexed.rows), "neighbourhoods")
     strips = F.ceil(F.sum("weight") / strip_shingles).alias("strips")
-    by_pivot = partial(counted_lookup, key="pivot", spread_by=["set_id"], how="inner", at_most=count)
+
+    def by_pivot(rows: DataFrame, details: DataFrame) -> DataFrame:
+        return counted_lookup(rows, details, "pivot", ["set_id"], "inner", at_most=count)
+
     sized = by_pivot(members.rows, members.rows.groupBy("pivot").agg(strips))
 
     firsts = indexed.rows.select("fingerprint", F.col("doc_id").alias("first"))

@@ -43,7 +43,9 @@ def _weight(weights: Weights) -> Column:
     return F.coalesce(F.get(listed, F.array_position(matches, True).cast("int") - 1), F.lit(0.0))
 
 
-def source_targets(sizes: DataFrame, weights: Weights, share: float, max_epochs: float) -> DataFrame:
+def source_targets(
+    sizes: DataFrame, weights: Weights, share: float, max_epochs: float
+) -> DataFrame:
     """Add `target` to (source, source_size), which has one row per source.
 
     The sources share `share` of all sizes by weight. A target stops at `max_epochs` times its
@@ -118,8 +120,8 @@ def plan_mix(
         F.floor(draw * task_count(docs.sparkSession)).alias("slice"),
     )
     rows = carry(docs, cell=cell, draw=draw)
-    counted = rows.select("cell.*").groupBy("source", "size", "slice").agg(F.count("*").alias("docs"))
-    cells = stage(counted, "mix-cells").rows
+    by_cell = rows.select("cell.*").groupBy("source", "size", "slice")
+    cells = stage(by_cell.agg(F.count("*").alias("docs")), "mix-cells").rows
     sizes = cells.groupBy("source").agg(F.expr("sum(size * docs) AS source_size"))
     targets = stage(source_targets(sizes, weights, share, max_epochs), "mix-targets").rows
     starts = _cell_starts(cells, targets, seed)

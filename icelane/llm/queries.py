@@ -38,7 +38,7 @@ def formatted_chats(spark: SparkSession, folder: Location) -> DataFrame:
 
 
 def token_file_digests(spark: SparkSession, folder: Location) -> DataFrame:
-    """Write all documents as token files, read them back, and give each one's place and checksum."""
+    """Write all documents as token files, read them back, and give their places and checksums."""
     target = working_folder(spark, "token-files")
     docs = corpus_table(spark, folder, "documents")
     write_token_files(docs, target, tokenizer_file("word_bpe_49k.json"), end_id=1)
@@ -89,6 +89,6 @@ def embedding_duplicates(spark: SparkSession, folder: Location) -> DataFrame:
 
 
 def text_duplicates(spark: SparkSession, folder: Location) -> DataFrame:
-    """Classes of documents that are linked by a Jaccard similarity of 0.85 on four-word shingles."""
+    """Classes of documents linked by a Jaccard similarity of 0.85 on four-word shingles."""
     docs = corpus_table(spark, folder, "documents")
     return near_duplicate_classes(docs, shingle_words=4, threshold=0.85)

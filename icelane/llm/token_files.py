@@ -146,7 +146,8 @@ class _ShardWriter:
         )
         self._out = system.open_output_stream(f"{path}/{self._name}", compression=None)
         digest = hashlib.sha256(dictionary).digest()
-        self._position = self._out.write(struct.pack(HEADER_FORMAT, MAGIC, id_type.itemsize, digest))
+        header = struct.pack(HEADER_FORMAT, MAGIC, id_type.itemsize, digest)
+        self._position = self._out.write(header)
 
     def add(self, doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarray) -> pa.RecordBatch:
         """Write some documents, and return their entries for the index."""
