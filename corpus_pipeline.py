@@ -6,6 +6,8 @@ folder and read again, so that a lost executor costs a part of one stage at most
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,19 +18,27 @@ from icelane.llm.packing import pack_pieces
 from icelane.llm.quality import co_train
 from icelane.llm.queries import SEQUENCE_TOKENS, SOURCE_WEIGHTS, corpus_table, training_pieces
 from icelane.llm.shared.frames import stage
+from icelane.session import build_session
 
 # All stages but the last return these columns and no others. An empty table stays empty.
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the co-trained classifier rejects, which includes null and empty texts."""
+    """Drop what the co-trained classifier rejects, which includes null and empty texts.
+
+    Every row is judged on its whole text, also a repeated one, or one with a null id or tag.
+    """
     model = co_train(docs, corpus_table(spark, sf_dir, "labels"))
     return model.score(docs).where("kept").select(*COLUMNS)
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out repeated passages and correct n_chars. A document with nothing else in it goes."""
+    """Cut out repeated passages and correct n_chars. A document with nothing else in it goes.
+
+    The smallest id keeps a passage. Null and empty texts, and rows with a null id, pass unchanged.
+    Repeated rows are one document and are treated alike.
+    """
     was_cut = F.col("removed_lines") > 0
     cleaned = remove_repeated_chunks(docs.select(*COLUMNS))
     return (
@@ -39,18 +49,27 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near duplicates. Texts without words all stay."""
+    """Keep the smallest id of each group of near duplicates, with all rows that bear it.
+
+    Texts that are null or have no words, and rows with a null id, are in no group and stay.
+    """
     return drop_near_duplicates(docs.select(*COLUMNS), shingle_words=5, threshold=0.8)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents to meet the sources' weights. Copies keep their doc_id."""
+    """Repeat or leave out whole documents to meet the sources' weights. Copies keep their doc_id.
+
+    A null source is one more source. Texts without words go, and repeated rows each take part.
+    """
     plan = plan_mix(docs.select(*COLUMNS), SOURCE_WEIGHTS, max_epochs=3)
     return emit_copies(plan).select(*COLUMNS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of each copy, with its token ids and its place in a sequence."""
+    """One row per piece of each copy, with its token ids and its place in a sequence.
+
+    A null text is the end token alone. `copy` tells the pieces of rows with one id apart.
+    """
     return pack_pieces(training_pieces(docs), SEQUENCE_TOKENS)
 
 
@@ -72,3 +91,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             earlier.release()
         docs, earlier = written.rows, written
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--input", required=True, help="the folder of the documents and labels")
+    parser.add_argument("--output", required=True, help="a new folder for the packed pieces")
+    args = parser.parse_args()
+    run(build_session(), args.input).write.parquet(args.output)
