@@ -10,7 +10,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from icelane.llm.bin_completion import pack_lengths
-from icelane.llm.shared.arrays import offsets_of, owners_of, ranges, text_slices, to_binary
+from icelane.llm.shared.arrays import (
+    offsets_of,
+    owners_of,
+    ranges,
+    release_memory,
+    text_slices,
+    to_binary,
+)
 from icelane.llm.shared.frames import carry, ids_and_texts, restore, stage
 from icelane.llm.shared.tokenizer import SLICE_BYTES, broadcast_encoder
 
@@ -100,6 +107,7 @@ def pack_pieces(
         raise ValueError(f"{total - fitting} pieces have no length from 1 to {capacity}")
 
     def place(shard: pa.Table) -> pa.Table:
+        release_memory()
         return _place(shard, capacity, steps_per_piece)
 
     shards = max(1, -(-total // shard_pieces))

@@ -62,6 +62,16 @@ def from_binary(cells: pa.Array | pa.ChunkedArray, dtype) -> tuple[np.ndarray, n
     return values, (offsets - offsets[0]) // values.itemsize
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system.
+
+    Arrow and NumPy each keep what they have freed, and a Python worker serves task after task. It
+    would come to hold the sum of all their peaks, beside a JVM that needs the room.
+    """
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
     """The same rows in even batches of about `max_bytes` of `text` at most; no text is cut."""
     for batch in batches:
@@ -72,3 +82,4 @@ def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[p
         _, lengths = runs(offsets[:-1] * count // offsets[-1])
         for start, length in zip(offsets_of(lengths), lengths):
             yield batch.slice(start, length)
+        release_memory()

@@ -21,7 +21,14 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from icelane.llm.shared.arrays import from_binary, offsets_of, runs, text_slices, to_binary
+from icelane.llm.shared.arrays import (
+    from_binary,
+    offsets_of,
+    release_memory,
+    runs,
+    text_slices,
+    to_binary,
+)
 from icelane.llm.shared.frames import stage
 from icelane.llm.shared.words import Words
 from icelane.operators.keyed import union_all
@@ -171,7 +178,9 @@ class BlockedCorpus:
             answers = answers.sort_by("shard")
             numbers = answers["tally"].to_numpy()
             counts = [_unpack_counts(answers.filter(numbers == n)) for n in range(tallies)]
-            return finish(_read_block(blocks, 0), counts)
+            finished = finish(_read_block(blocks, 0), counts)
+            release_memory()
+            return finished
 
         answers = union_all(rows.withColumn("tally", F.lit(n)) for n, rows in enumerate(totals))
         left, right = (
