@@ -278,5 +278,6 @@ def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", **options)
     Classes are made of ids: rows with a null id stay, and so do repeated rows of an id that stays.
     """
     classes = near_duplicate_classes(docs, id_column=id_column, **options)
-    later = classes.where("doc_id != component_id").select("doc_id")
+    # Written out, the list has a known size, and a short one spares the texts their shuffle.
+    later = stage(classes.where("doc_id != component_id").select("doc_id"), "later-copies").rows
     return docs.join(later, docs[id_column] == later["doc_id"], "left_anti")
