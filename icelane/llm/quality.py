@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from icelane.llm.logistic import fit_logistic, logits_of, sigmoid
 from icelane.llm.quality_features import content_view, metadata_view
-from icelane.llm.shared.arrays import from_binary, text_slices, to_binary
+from icelane.llm.shared.arrays import from_binary, release_memory, text_slices, to_binary
 from icelane.llm.shared.frames import bounded_sample, stage
 from icelane.llm.shared.words import Words
 from icelane.operators.keyed import first_k
@@ -157,7 +157,7 @@ def _calibrated(weights: np.ndarray, held_out: pa.Table, view: str) -> np.ndarra
 
 
 def _labelled_sample(features: DataFrame, labels: DataFrame, size: int, seed: int) -> pa.Table:
-    """Both views and the label of at most `size` documents, in a fixed random order."""
+    """Both views and the label of at most `size` documents, by label and then in random order."""
     agreed = (
         labels.where("label IN (0, 1)")
         .groupBy("doc_id")
@@ -176,7 +176,29 @@ def _labelled_sample(features: DataFrame, labels: DataFrame, size: int, seed: in
         .toArrow()
     )
     usable.release()
-    return sample.sort_by("draw")
+    return sample.sort_by([("label", "ascending"), ("draw", "ascending")])
+
+
+def _teach_each_other(
+    features: DataFrame, sample: pa.Table, exchanges: int, quotas: Sequence[int], confidence: float
+) -> tuple[dict[str, np.ndarray], dict[str, int]]:
+    """Each view's calibrated weights after all exchanges, and the pseudo-labels it was given."""
+    is_held_out = np.arange(1, sample.num_rows + 1) % CALIBRATION_EVERY == 0
+    seeds, held_out = sample.filter(~is_held_out), sample.filter(is_held_out)
+    rows = {view: pa.table({"label": seeds["label"], "features": seeds[view]}) for view in VIEWS}
+    weights = {view: _fit(rows[view]) for view in VIEWS}
+    known = sample["doc_id"].to_numpy()
+    for _ in range(exchanges):
+        lessons = _confident(features, weights, known, confidence, quotas)
+        if not lessons.num_rows:
+            break
+        known = np.append(known, lessons["doc_id"].to_numpy())
+        for view in VIEWS:
+            own = lessons.filter(lessons["learner"].to_numpy() == view)
+            rows[view] = pa.concat_tables([rows[view], own.select(["label", "features"])])
+            weights[view] = _fit(rows[view])
+    calibrated = {view: _calibrated(weights[view], held_out, view) for view in VIEWS}
+    return calibrated, {view: rows[view].num_rows - seeds.num_rows for view in VIEWS}
 
 
 def co_train(
@@ -213,23 +235,9 @@ def co_train(
     shares = (np.array([sample.num_rows - good, good]) + 1) / (sample.num_rows + 2)
     weights, taught = {}, {}
     if 0 < good < sample.num_rows:
-        sample = sample.sort_by("label")
-        is_held_out = np.arange(1, sample.num_rows + 1) % CALIBRATION_EVERY == 0
-        seeds, held_out = sample.filter(~is_held_out), sample.filter(is_held_out)
-        rows = {v: pa.table({"label": seeds["label"], "features": seeds[v]}) for v in VIEWS}
-        weights = {view: _fit(rows[view]) for view in VIEWS}
-        known = sample["doc_id"].to_numpy()
         quotas = [int(n) for n in np.ceil(shares * per_exchange)]
-        for _ in range(exchanges):
-            lessons = _confident(features.rows, weights, known, confidence, quotas)
-            if not lessons.num_rows:
-                break
-            known = np.append(known, lessons["doc_id"].to_numpy())
-            for view in VIEWS:
-                own = lessons.filter(lessons["learner"].to_numpy() == view)
-                rows[view] = pa.concat_tables([rows[view], own.select(["label", "features"])])
-                weights[view] = _fit(rows[view])
-        weights = {view: _calibrated(weights[view], held_out, view) for view in VIEWS}
-        taught = {view: rows[view].num_rows - seeds.num_rows for view in VIEWS}
+        weights, taught = _teach_each_other(features.rows, sample, exchanges, quotas, confidence)
     features.release()
+    del sample
+    release_memory()
     return QualityModel(weights, float(np.log(shares[1] / shares[0])), taught, tuple(tag_columns))
