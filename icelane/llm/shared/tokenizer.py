@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import pickle
+import string
 from functools import cached_property
 from pathlib import Path
 
@@ -25,8 +26,18 @@ PIECES_PER_CALL = 256
 _BEGINS_WORD = np.arange(256) > ord(" ")
 _BEGINS_WORD[[0xC2, 0xE1, 0xE2, 0xE3]] = False
 
-# A text on which a tokenizer shows whether its tokens ever reach across the start of a word.
-_PROBE = "It's one of the  things,\n \tin a list: 12 345 6. 'll été   Да ... <b> x\n\n y "
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+_FOLLOWS_WORD = np.isin(np.arange(256), list(b".,;:!?\n"))
+
+# In UTF-8 this byte begins the accented letters of Latin-1, and the two signs that end as given.
+_ACCENTED = 0xC3
+_SIGN_ENDS = (0x97, 0xB7)
+
+# A text on which a tokenizer shows whether its tokens ever reach across a cut.
+_PROBE = (
+    "It's one of the  things,\n \tin a list: 12 345 6. 'll été, \u00a0 Да ... <b> x\n\n y "
+    "e.g., Mr. Smith; etc. why?! the end.\nno\nmore "
+)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -34,12 +45,23 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ[FOLDER_VARIABLE], name)
 
 
+def _is_cut(data: np.ndarray) -> np.ndarray:
+    """For each place in UTF-8 text, whether a space leads a word there, or a mark follows one."""
+    is_cut = np.zeros(len(data) + 1, bool)
+    spaces = np.flatnonzero(data[:-1] == ord(" "))
+    is_cut[spaces] = _BEGINS_WORD[data[spaces + 1]]
+    marks = np.flatnonzero(_FOLLOWS_WORD[data[2:]]) + 2
+    after_accent = (data[marks - 2] == _ACCENTED) & ~np.isin(data[marks - 1], _SIGN_ENDS)
+    is_cut[marks] = _IS_LETTER[data[marks - 1]] | after_accent
+    return is_cut
+
+
 class Encoder:
     """Gives exactly the ids that the tokenizer gives to whole texts, with no special tokens added.
 
-    Texts are cut before each space that precedes a word, where the usual tokenizers cut anyway.
-    Only pieces not met before go through the tokenizer, which is several times faster. A tokenizer
-    that doesn't cut there gets whole texts. The name of a special token in a text is plain text.
+    Texts are cut around words, where the usual tokenizers cut anyway (see `_is_cut`). Only pieces
+    not met before go through the tokenizer, which is several times faster. A tokenizer that
+    doesn't cut there gets whole texts. The name of a special token in a text is plain text.
     """
 
     def __init__(self, definition: str):
@@ -78,9 +100,7 @@ class Encoder:
 
     def _by_pieces(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_offsets = from_binary(texts, np.uint8)
-        is_cut = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
-        is_cut[spaces[_BEGINS_WORD[data[spaces + 1]]]] = True
+        is_cut = _is_cut(data)
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
 
@@ -98,8 +118,7 @@ class Encoder:
         """The ids of each piece. Pieces that start at a cut are joined, since calls are costly."""
         pieces = _decoded(cells)
         data, offsets = from_binary(cells, np.uint8)
-        first, second = data[offsets[:-1]], data[np.minimum(offsets[:-1] + 1, offsets[1:] - 1)]
-        starts_call = (first != ord(" ")) | ~_BEGINS_WORD[second]
+        starts_call = ~_is_cut(data)[offsets[:-1]] | (np.diff(offsets) == 1)
         starts_call[::PIECES_PER_CALL] = True
         calls = [*np.flatnonzero(starts_call).tolist(), len(pieces)]
         places = offsets_of(np.fromiter(map(len, pieces), np.int64, len(pieces)))

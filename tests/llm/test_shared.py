@@ -16,7 +16,7 @@ from icelane.llm.shared.words import Words
 from tests.llm.support import frame, smallest_reachable, token_ids, words_of
 
 FRAGMENTS = [*"  \n\t\r\x0b\x1c\x7f\x85\u00a0\u2003\u3000\u0301ab1.'éİΣ€中\U0001f9ca"]
-FRAGMENTS += ["'s", "The", "<|endoftext|>"]
+FRAGMENTS += ["'s", "The", "<|endoftext|>", "×", "÷", "ß", ",", "!", "?", ";", "..."]
 texts = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), max_size=5)
 
 
@@ -25,7 +25,7 @@ def test_encoding_by_remembered_pieces_equals_encoding_whole_texts(name):
     encoder = load_encoder(tokenizer_file(name))
 
     @given(texts)
-    @settings(max_examples=300, deadline=None, database=None, derandomize=True)
+    @settings(max_examples=600, deadline=None, database=None, derandomize=True)
     def check(batch):
         ids, offsets = encoder.encode(pa.array(batch, pa.string()), 7)
         encoded = [ids[low:high].tolist() for low, high in pairwise(offsets)]
