@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 
@@ -100,11 +101,21 @@ class _Search:
                 if self.steps <= 0 or slack > self.spare():
                     return
 
+    def fillings_in_batches(self, room: int) -> Iterator[Bin]:
+        """The same fillings, listed anew for each batch of twice the size.
+
+        Thousands of bins wait on the search path. None of them may keep its table of sums.
+        """
+        tried = 0
+        while batch := list(islice(self.fillings(room), tried, 2 * tried + 1)):
+            yield from batch
+            tried += len(batch)
+
     def branches(self) -> Iterator[bool]:
         """Close each possible bin around the largest item in turn, and open it again after."""
         largest = int(np.flatnonzero(self.counts)[-1])
         self.counts[largest] -= 1
-        for filling in self.fillings(self.capacity - largest):
+        for filling in self.fillings_in_batches(self.capacity - largest):
             slack = self.capacity - largest - sum(filling)
             self.bins.append([largest, *filling])
             self.waste += slack

@@ -1,3 +1,4 @@
+import tracemalloc
 from collections import Counter, defaultdict
 from itertools import accumulate
 from random import Random
@@ -86,6 +87,15 @@ def test_a_search_that_is_stopped_places_everything_and_is_no_worse_than_best_fi
     assert len(bins) <= len(best_fit_decreasing(counts_of(lengths, 100)))
 
 
+def test_a_deep_search_over_short_pieces_needs_little_memory():
+    lengths = np.random.default_rng(3).integers(150, 700, 4000)
+    tracemalloc.start()
+    bins = pack_lengths(lengths, 2048, steps=1000)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert len(bins) < len(best_fit_decreasing(counts_of(lengths, 2048))) and peak < 10 << 20
+
+
 def test_odd_documents_end_up_whole_in_their_sequences(spark):
     rows = [*enumerate(ODD_TEXTS), (None, "no id"), (9, "twice"), (9, "twice")]
     rows += [(n, " a" * (n - 1)) for n in (63, 64, 65, 128)] + [(10, prose(Random(3), 5000))]
