@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from icelane.functions.series import once
 from icelane.llm.shared.frames import carry, restore, stage
 
-# `version` is a hash of the text, which keeps different texts under one id apart.
+# `version` is a hash of the whole row, which keeps different rows under one id apart.
 _DOCUMENT = ["doc_id", "version"]
 _SPAN = ["first_line", "last_line"]
 _PLACE = [*_DOCUMENT, *_SPAN]
@@ -84,9 +84,16 @@ def _chunks(docs: DataFrame, min_bytes: int, long_line_bytes: int | None) -> Dat
     )
 
 
-def _spans_by_document(places: DataFrame) -> DataFrame:
+def _with_spans(rows: DataFrame, version: Column, places: DataFrame) -> DataFrame:
+    """Give the rows that have some of these `places` their `version` and a list of `spans`.
+
+    The join needs every column for its key, so it reads the same shuffle of the rows whichever of
+    them are used afterwards. The texts are thus shuffled once, for comparing and for cutting.
+    """
     spans = F.sort_array(F.collect_set(F.struct(*_SPAN)))
-    return places.groupBy(*_DOCUMENT).agg(spans.alias("spans"))
+    listed = places.groupBy(F.col("doc_id").alias("owner"), "version").agg(spans.alias("spans"))
+    is_own = (version == F.col("version")) & (F.col("doc_id") == F.col("owner"))
+    return rows.join(listed, is_own, "left")
 
 
 def _suspects(chunks: DataFrame) -> DataFrame:
@@ -97,7 +104,10 @@ def _suspects(chunks: DataFrame) -> DataFrame:
 
 
 def _repeats(docs: DataFrame, suspects: DataFrame, keep_first: bool) -> DataFrame:
-    """The suspects whose very bytes occur elsewhere, apart from the occurrence that is kept."""
+    """The suspects whose very bytes occur elsewhere, apart from the occurrence that is kept.
+
+    `docs` have the `spans` of their suspects.
+    """
 
     def passages(lines: Column) -> Column:
         def passage(span: Column) -> Column:
@@ -107,9 +117,9 @@ def _repeats(docs: DataFrame, suspects: DataFrame, keep_first: bool) -> DataFram
         return F.transform("spans", passage)
 
     place = F.struct(*_PLACE)
+    fetched = F.when(F.isnotnull("spans"), once(F.split("text", "\n"), passages))
     equal_bytes = (
-        docs.join(_spans_by_document(suspects), _DOCUMENT)
-        .select(*_DOCUMENT, F.inline(once(F.split("text", "\n"), passages)))
+        docs.select(*_DOCUMENT, F.inline(fetched))
         .groupBy(F.xxhash64("passage"), "passage")
         .agg(F.min(place).alias("first"), F.max(place).alias("last"))
     )
@@ -134,19 +144,20 @@ def remove_repeated_chunks(
     at a passage's edges stay where they share a chunk with other text.
 
     Lines end at line feeds. Blank lines make no chunks, and go only from inside a removed one. Null
-    and empty texts, and rows with a null id, pass unchanged. Rows with the same id and text are one
-    document and get the same result. Other columns are kept, unless they bear the name of an added
-    one. An empty table gives an empty result.
+    and empty texts, and rows with a null id, pass unchanged. Equal rows are one document and get
+    the same result. Other columns are kept, unless they bear the name of an added one. An empty
+    table gives an empty result.
     """
-    text = F.col(text_column)
-    rows = carry(docs, doc_id=F.col(id_column), version=F.xxhash64(text), text=text)
-    named = rows.where("doc_id IS NOT NULL").select(*_DOCUMENT, "text")
+    rows = carry(docs, doc_id=F.col(id_column), text=F.col(text_column))
+    names = zip(docs.columns, rows.columns)
+    others = (carried for name, carried in names if name.lower() != text_column.lower())
+    version = F.xxhash64("text", *(F.col(name).cast("string") for name in others))
+    named = rows.where("doc_id IS NOT NULL").withColumn("version", version)
 
     chunks = stage(_chunks(named, min_bytes, long_line_bytes), "line-chunks")
-    suspects = stage(_suspects(chunks.rows), "suspect-chunks")
-    repeats = stage(_spans_by_document(_repeats(named, suspects.rows, keep_first)), "repeats")
+    suspects = stage(_suspects(chunks.rows), "suspect-chunks").rows
     chunks.release()
-    suspects.release()
+    repeats = _repeats(_with_spans(rows, version, suspects), suspects, keep_first)
 
     spans = F.coalesce("spans", F.array())
     each_line = F.transform(spans, lambda span: F.sequence(span.first_line, span.last_line))
@@ -162,4 +173,4 @@ def remove_repeated_chunks(
         "removed_lines": F.size(removed),
         "removed_spans": spans,
     }
-    return restore(rows.join(repeats.rows, _DOCUMENT, "left"), docs, **results)
+    return restore(_with_spans(rows, version, repeats), docs, **results)

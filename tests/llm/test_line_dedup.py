@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from icelane.llm import line_dedup
 from icelane.llm.line_dedup import remove_repeated_chunks
-from icelane.llm.queries import deduplicated_lines
+from icelane.llm.queries import corpus_table, deduplicated_lines
 from tests.llm.support import (
     ODD_TEXTS,
     PYTHON_NODES,
@@ -19,7 +19,7 @@ from tests.llm.support import (
     with_clashes,
     words_of,
 )
-from tests.support import assert_same_rows, rows_by
+from tests.support import assert_same_rows, final_plan, rows_by
 
 
 def short_lines(random, count):
@@ -46,13 +46,13 @@ def chunk_spans(lines):
     yield from ((number, number) for number, size in zip(numbers, sizes) if size >= 200)
 
 
-def without_repeats(rows, keep_first=True):
+def without_repeats(rows, keep_first=True, other_values=()):
     """By keeping the text of every chunk in one dictionary."""
     places, removed = defaultdict(list), defaultdict(set)
     for doc_id, text in {row for row in rows if None not in row}:
-        lines = text.split("\n")
+        lines, version = text.split("\n"), spark_hash(text, str(doc_id), *other_values)
         for a, b in chunk_spans(lines):
-            places[tuple(lines[a : b + 1])].append((doc_id, spark_hash(text), a, b, text))
+            places[tuple(lines[a : b + 1])].append((doc_id, version, a, b, text))
     for same in places.values():
         for doc_id, _, a, b, text in sorted(same)[keep_first or len(same) == 1 :]:
             removed[doc_id, text].update(range(a, b + 1))
@@ -96,7 +96,7 @@ def test_odd_and_heavily_repeated_texts_agree_with_a_dictionary(spark, as_if_lar
     result = remove_repeated_chunks(docs, keep_first=keep_first)
     assert result.columns == [*docs.columns, "removed_spans"]
     found = result.collect()
-    expected = without_repeats(rows, keep_first)
+    expected = without_repeats(rows, keep_first, ["mine"] * 4)
     assert_same_rows(((row.doc_id, row.text, row.removed_lines) for row in found), expected)
     assert {(row.spans, row.version, row["a.`b"]) for row in found} == {("mine",) * 3}
 
@@ -109,6 +109,12 @@ def test_chunks_that_only_share_their_hashes_stay(spark, monkeypatch):
     assert [row.text for row in result.orderBy("doc_id").collect()] == [*texts, ""]
 
 
+def test_comparing_and_cutting_share_one_shuffle_of_the_texts(spark, small_sample, as_if_large):
+    plan = final_plan(remove_repeated_chunks(corpus_table(spark, small_sample, "documents")))
+    assert "ReusedExchange" in plan
+    assert sum("FileScan" in line and "text#" in line for line in plan.splitlines()) == 1
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeated_chunks(frame(spark, TEXTS)).count() == 0
 
