@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame
 
 from icelane.method import COMPONENT_COLUMNS, SCORED_YEARS, WEIGHTS, Method, YearRange
 from icelane.plans.dashboard.analysis import analysis_run
+from icelane.plans.dashboard.published import publish_datasets
 from icelane.plans.dashboard.refresh import raw_to_dashboard
-from icelane.plans.dashboard.relational import export_views
+from icelane.plans.dashboard.relational import database_refresh, export_views, score_database
 from icelane.plans.dashboard.views import publish_views
 from icelane.plans.load.feeds import load_all
 from icelane.plans.load.schema import adopt_tables, copy_lookups, migrate_tables, prepare_tables
 from icelane.plans.reports import REPORTS
+from icelane.plans.routes.repair import route_table_repair
 from icelane.plans.scoring.rescore import load_cargo_and_rescore
 from icelane.plans.scoring.score_table import metrics_deduplicate, store_scores
 from icelane.session import build_session
@@ -81,8 +83,12 @@ def load(store: Store, args: argparse.Namespace) -> DataFrame:
 
 
 def score(store: Store, args: argparse.Namespace) -> None:
-    """Score all corridors and store the scores."""
-    store_scores(store, args.run_time, Method(args.years, args.weights))
+    """Score all corridors and store the scores, in the store or in a relational database."""
+    method = Method(args.years, args.weights)
+    if args.jdbc_url:
+        score_database(store.spark, Database(args.jdbc_url), args.run_time, method)
+    else:
+        store_scores(store, args.run_time, method)
 
 
 def revise(store: Store, args: argparse.Namespace) -> None:
@@ -93,9 +99,11 @@ def revise(store: Store, args: argparse.Namespace) -> None:
 
 
 def refresh(store: Store, args: argparse.Namespace) -> DataFrame:
-    """Load, score, and give the dashboard."""
-    copy_lookups(store)
+    """Load, score, and give the dashboard; in a database, load the routes and give the scores."""
     feeds, method = _feeds(store, args), Method(args.years, args.weights)
+    if args.jdbc_url:
+        return database_refresh(store.spark, feeds, Database(args.jdbc_url), args.run_time, method)
+    copy_lookups(store)
     dashboard = raw_to_dashboard(store.spark, feeds, store.root, args.run_time, method)
     adopt_tables(store)
     return dashboard
@@ -107,6 +115,11 @@ def repair(store: Store, args: argparse.Namespace) -> DataFrame:
     return metrics_deduplicate(store.spark, store.initial, store.root).where("versions > 1")
 
 
+def verify(store: Store, args: argparse.Namespace) -> DataFrame:
+    """Make the input's mended and verified legs the store's routes, and count them by status."""
+    return route_table_repair(store.spark, args.input, store.root).groupBy("status").count()
+
+
 def analyse(store: Store, args: argparse.Namespace) -> None:
     """Write every dataset behind the charts, each to its own folder."""
     analysis_run(store.spark, store.initial, store.root, args.output).show(truncate=False)
@@ -134,8 +147,11 @@ def stream(store: Store, args: argparse.Namespace) -> DataFrame:
 
 
 def publish(store: Store, args: argparse.Namespace) -> None:
-    """Write the two dashboard views to a relational database."""
-    export_views(store.spark, _all_tables(store), Database(args.jdbc_url))
+    """Publish both dashboard views and the scores, in the store or in a relational database."""
+    if args.jdbc_url:
+        export_views(store.spark, _all_tables(store), Database(args.jdbc_url))
+    else:
+        publish_datasets(store)
 
 
 def compact(store: Store, args: argparse.Namespace) -> None:
@@ -159,7 +175,7 @@ def year_range(text: str) -> YearRange:
 
 def weights(text: str) -> dict[str, Decimal]:
     values = [Decimal(str(float(part))) for part in text.split(",")]
-    return dict(zip(COMPONENT_COLUMNS, values, strict=True))
+    return dict(Method(weights=dict(zip(COMPONENT_COLUMNS, values, strict=True))).weights)
 
 
 def _add_choice(options: argparse.ArgumentParser, jobs: Mapping[str, Callable]) -> None:
@@ -181,6 +197,8 @@ def _parser() -> argparse.ArgumentParser:
     scoring = argparse.ArgumentParser(add_help=False)
     scoring.add_argument("--years", type=year_range, default=SCORED_YEARS, metavar="FIRST-LAST")
     scoring.add_argument("--weights", type=weights, default=WEIGHTS, metavar="ICE,TRADE,ROUTE,GEO")
+    relational = argparse.ArgumentParser(add_help=False)
+    relational.add_argument("--jdbc-url", help="a relational database to write to, not the store")
     result = argparse.ArgumentParser(add_help=False)
     result.add_argument(
         "--output", help="a new folder for the result (default: show its first rows)"
@@ -206,10 +224,11 @@ def _parser() -> argparse.ArgumentParser:
     add(setup, ["store"], stamping)
     for loader in (
         add(load, ["store", "input"], stamping, result),
-        add(refresh, ["store", "input"], stamping, scoring, result),
+        add(refresh, ["input"], stamping, scoring, relational, result),
     ):
         loader.add_argument("--ice-folder", help="take the ice feed from <region>/<name>.csv here")
-    add(score, ["store"], stamping, scoring)
+    add(score, [], stamping, scoring, relational)
+    add(verify, ["store", "input"], result)
     add(revise, ["store", "input"], stamping, scoring)
     add(repair, ["store"], stamping, result)
     add(analyse, []).add_argument("--output", required=True, help="the folder for the reports")
@@ -221,7 +240,7 @@ def _parser() -> argparse.ArgumentParser:
         "--interval", help="keep running, like '1 minute' (default: catch up and stop)"
     )
     streaming.add_argument("--files-per-batch", type=int)
-    add(publish, []).add_argument("--jdbc-url", required=True)
+    add(publish, [], relational)
     add(compact, ["store"], stamping)
     add(superseded, ["store"])
     return parser
@@ -230,7 +249,10 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     args = parser.parse_args(argv)
-    if not (args.store or args.input):
+    if "jdbc_url" in args:
+        if not (args.store or args.jdbc_url):
+            parser.error("give --store or --jdbc-url")
+    elif not (args.store or args.input):
         parser.error("give --store, --input or both")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("icelane").setLevel(logging.INFO)

@@ -19,9 +19,6 @@ NOISE = 1e-12
 
 MAX_REWEIGHTINGS = 100_000
 
-# Drawing a value is about this much cheaper than drawing a stratum's count.
-VALUES_PER_STRATUM_DRAW = 12
-
 
 def _resampled_means(
     seed: int, counts: np.ndarray, means: np.ndarray, mean_squares: np.ndarray, resamples: int
@@ -30,13 +27,8 @@ def _resampled_means(
     n = int(counts.sum())
     variances = mean_squares - means**2
     variances[variances < NOISE * mean_squares] = 0
-    if n <= VALUES_PER_STRATUM_DRAW * len(counts):
-        drawn = random.integers(n, size=(resamples, n))
-        totals = np.repeat(means, counts)[drawn].sum(axis=1)
-        spreads = np.repeat(variances, counts)[drawn].sum(axis=1)
-    else:
-        drawn = random.multinomial(n, counts / n, size=resamples)
-        totals, spreads = (drawn * means).sum(axis=1), (drawn * variances).sum(axis=1)
+    drawn = random.multinomial(n, counts / n, size=resamples)
+    totals, spreads = (drawn * means).sum(axis=1), (drawn * variances).sum(axis=1)
     return random.normal(totals, np.sqrt(spreads)) / n
 
 
@@ -100,6 +92,8 @@ def huber_slope(xs: Column, ys: Column, width: float) -> Column:
             residual[at], slope[at] = _weighted_lines(series[at], x[at], y[at], weight)
             moved = abs(residual[at] - before) > noise[at]
             at = at[np.bincount(series[at], moved)[series[at]] > 0]
+        if len(at):
+            raise ArithmeticError(f"a Huber fit has not converged in {MAX_REWEIGHTINGS} steps")
         return pd.Series(slope[np.cumsum(sizes) - 1])
 
     return fit(xs, ys)

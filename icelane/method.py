@@ -107,6 +107,10 @@ class Method:
     def __post_init__(self) -> None:
         if set(self.weights) != set(COMPONENT_COLUMNS):
             raise ValueError(f"weights must be given for exactly {', '.join(COMPONENT_COLUMNS)}")
+        # Each score is stored with its weights, which must be the very ones that were used.
+        for weight in (Decimal(str(value)) for value in self.weights.values()):
+            if not (weight.is_finite() and abs(weight) < 10 and weight == round(weight, 3)):
+                raise ValueError(f"the weight {weight} is not below 10 with at most three decimals")
 
 
 STANDARD = Method()

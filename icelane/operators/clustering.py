@@ -39,6 +39,8 @@ def k_means(rows: DataFrame, key: str, features: str, k: int, restarts: int = 4)
     models = run_together(spark, [partial(fit, seed) for seed in range(restarts)])
     # Costs are compared to ten digits, so that noise cannot pick between equal groupings.
     best = min(models, key=lambda model: float(f"{model.summary.trainingCost:.9e}"))
+    if best.summary.numIter >= MAX_ITERATIONS:
+        raise ArithmeticError(f"k-means has not converged in {MAX_ITERATIONS} steps")
     assigned = best.transform(points).drop("_vector").withMetadata("cluster", {})
     mean = ", ".join(f"avg({features}[{at}])" for at in range(width))
     means = assigned.groupBy("cluster").agg(F.expr(f"array({mean}) AS _mean"))

@@ -7,17 +7,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from icelane.operators.keyed import union_all
 from icelane.session import run_together
-from icelane.sources.filesystem import materialize
+from icelane.sources.filesystem import WorkingTable
 
 # Up to this many changed nodes are broadcast, so that a pass need not shuffle the edges.
 MAX_BROADCAST_NODES = 250_000
 
+# The improvements of this many passes are folded into one table, and their own are released.
+PASSES_PER_FOLD = 8
+
 
 def _relax(
     known: DataFrame, frontier: DataFrame, edges: DataFrame, lengths: Sequence[str]
 ) -> DataFrame:
-    """Follow one more edge from the nodes that the previous step brought nearer."""
+    """The nodes that come nearer by one more edge from those that the last pass brought nearer."""
     offers = (
         frontier.alias("known")
         .join(edges.alias("edge"), F.expr("known.node = edge.source"))
@@ -38,6 +42,8 @@ def _relax(
             *(F.expr(f"min({name}) AS {name}") for name in lengths),
             F.expr(f"{improved} AS improved"),
         )
+        .where("improved")
+        .drop("improved")
     )
 
 
@@ -47,17 +53,29 @@ def shortest_distances(edges: DataFrame, starts: DataFrame, lengths: Sequence[st
     `edges` has `source`, `target` and one positive bigint column for each name in `lengths`.
     Every such column is a network of its own, in which a null closes the edge; all are searched
     in the same passes. This is the Bellman-Ford method, run until no distance changes. Each pass
-    is written out, so a lost executor costs at most that pass.
+    writes out only the nodes that it improves, so a lost executor costs at most that pass.
     """
-    shortest = edges.groupBy("source", "target").agg(*(F.min(n).alias(n) for n in lengths))
-    origin = starts.selectExpr("node", *(f"0L AS {name}" for name in lengths), "true AS improved")
-    edges, known = run_together(
+    least = [F.min(name).alias(name) for name in lengths]
+
+    def fold(tables: list[WorkingTable]) -> WorkingTable:
+        known = union_all(table.rows for table in tables)
+        folded = WorkingTable(known.groupBy("node").agg(*least), "distances")
+        for table in tables:
+            table.release()
+        return folded
+
+    shortest = edges.groupBy("source", "target").agg(*least)
+    origin = starts.selectExpr("node", *(f"0L AS {name}" for name in lengths))
+    network, *passes = run_together(
         edges.sparkSession,
-        [lambda: materialize(shortest, "edges"), lambda: materialize(origin, "distances")],
+        [lambda: WorkingTable(shortest, "edges"), lambda: WorkingTable(origin, "improved")],
     )
-    while changed := known.where("improved").count():
-        frontier = known.where("improved")
+    while changed := passes[-1].rows.count():
+        if len(passes) > PASSES_PER_FOLD:
+            passes = [fold(passes[:-1]), passes[-1]]
+        known, frontier = union_all(table.rows for table in passes), passes[-1].rows
         if changed <= MAX_BROADCAST_NODES:
             frontier = F.broadcast(frontier)
-        known = materialize(_relax(known, frontier, edges, lengths), "distances")
-    return known.drop("improved")
+        passes.append(WorkingTable(_relax(known, frontier, network.rows, lengths), "improved"))
+    network.release()
+    return fold(passes).rows

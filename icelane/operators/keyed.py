@@ -23,7 +23,7 @@ def same_key(left: str, right: str, keys: Sequence[str], null_safe: bool = True)
 def latest(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **summaries: Column
 ) -> DataFrame:
-    """For each key, the whole row that is greatest in the non-null `order` columns.
+    """For each key, the whole row that is greatest in the `order` columns; the last isn't null.
 
     Rows that tie must be copies. `summaries` adds aggregates over all rows of the key. Each task
     passes on one candidate per key, so a key with very many rows does no harm.
@@ -58,17 +58,12 @@ def upsert(
     keys: Sequence[str],
     update: Sequence[str],
     null_safe: bool = True,
-    within: Column | None = None,
 ) -> DataFrame:
     """`target` with `updates`, which has the same columns and one row per key, merged in.
 
     A matched row takes the `update` columns, even null ones, and keeps the others. With
-    `null_safe` off, a key with a null never matches and is appended. If all updates meet a
-    condition on the key, pass it as `within`: other target rows then bypass the shuffle.
+    `null_safe` off, a key with a null never matches and is appended.
     """
-    if within is not None:
-        merged = upsert(target.where(within), updates, keys, update, null_safe)
-        return merged.unionByName(target.where(~within.eqNullSafe(True)))
 
     def choose(name: str) -> str:
         takes_new = "new._present" if name in update else "old._present IS NULL"

@@ -16,7 +16,7 @@ QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
 def with_running_weight(rows: DataFrame, by: Sequence[str], value: str, weight: str) -> DataFrame:
     """Add `_so_far`, the group's weight up to and including the row, and its `_total` weight."""
-    in_order = Window.partitionBy(*by).orderBy(value)
+    in_order = Window.partitionBy(*by).orderBy(value, weight)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return rows.withColumns(

@@ -156,13 +156,13 @@ def salted_lookup(
 ) -> DataFrame:
     """A `lookup` whose first key is known to be skewed, and which needs no adaptive execution.
 
-    Small `details` are broadcast. Otherwise each value of the first key gets a number of salts in
-    proportion to its share of the rows. Its details are repeated for every salt, and a row picks
+    Small `details` are left for Spark to broadcast. Otherwise each value of the first key gets
+    salts by its share of the rows. Its details are repeated for every salt, and a row picks
     one by its `spread_by` columns. `counted_in` may name a cheaper table with the same shares.
     """
     added = [name for name in details.columns if name not in keys]
     if _is_small(details):
-        return rows.join(F.broadcast(details), list(keys), how).select(*rows.columns, *added)
+        return rows.join(details, list(keys), how).select(*rows.columns, *added)
 
     slices = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counted = rows if counted_in is None else counted_in

@@ -1,4 +1,4 @@
-"""Cargo totals: whether they add up, and what they come to over all corridors."""
+"""Cargo totals: what they are made of, and what they come to over all corridors."""
 
 from __future__ import annotations
 
@@ -38,6 +38,41 @@ def cargo_reconciliation(
     )
 
 
+def cargo_mix_report(
+    spark: SparkSession, source: Source, kinds: Sequence[str] = CARGO_KINDS
+) -> DataFrame:
+    """Each kind's share of a corridor's polar cargo, and its part in the growth of each year.
+
+    `growth_points` is the kind's change since the calendar year before, in percent of that year's
+    total. The kind that changed most `is_driver`; the first by name wins a tie. A window holds one
+    corridor, which has a row per year and kind.
+    """
+    in_year = "PARTITION BY corridor_id, year"
+    in_kind = "OVER (PARTITION BY corridor_id, cargo_type ORDER BY year)"
+    change = f"IF(lag(year) {in_kind} + 1L = year, volume_mt - lag(volume_mt) {in_kind}, NULL)"
+    place = f"row_number() OVER ({in_year} ORDER BY abs(change_mt) DESC, cargo_type)"
+    total = f"max(IF(cargo_type = '{TOTAL}', double(volume_mt), NULL)) OVER ({in_year})"
+    return (
+        read_table(spark, source, SHIPPING_STATS)
+        .where((F.col("route") == POLAR) & F.col("cargo_type").isin(TOTAL, *kinds))
+        .where("volume_mt IS NOT NULL")
+        .repartition("corridor_id")
+        .selectExpr("*", f"{total} AS total")
+        .where(F.col("cargo_type") != TOTAL)
+        .selectExpr("*", f"{change} AS change_mt", f"lag(total) {in_kind} AS earlier_total")
+        .selectExpr(
+            "corridor_id",
+            "year",
+            "cargo_type",
+            "volume_mt",
+            "try_divide(volume_mt, total) AS share",
+            "change_mt",
+            "try_divide(100 * change_mt, earlier_total) AS growth_points",
+            f"(change_mt != 0) IS TRUE AND {place} = 1 AS is_driver",
+        )
+    )
+
+
 def cargo_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Cargo, vessels and corridors by year and route, with both subtotals and the grand total.
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from icelane.functions.savings import rounded_saving_pct
 from icelane.method import COMPONENT_COLUMNS, SEPTEMBER
-from icelane.operators.ranking import rank_within
-from icelane.operators.skew import heavy_keys, salted_lookup
+from icelane.operators.ranking import rank_few_values
+from icelane.operators.skew import salted_lookup
 from icelane.plans.datasets import annual_scores, corridor_regions, scored_cargo
 from icelane.plans.routes.pairings import IS_POLAR, PORT_PAIR
 from icelane.sources.catalog import CORRIDORS, ICE_EXTENT, ROUTE_ECONOMICS, STORED_TABLES
@@ -48,8 +48,8 @@ def _publish(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.table(name)
 
 
-def dashboard_view(spark: SparkSession, source: Source) -> DataFrame:
-    """Publish `v_dashboard_main`: annual scores beside September ice, cargo and vessels.
+def dashboard_rows(spark: SparkSession, source: Source) -> DataFrame:
+    """Annual scores beside September ice, cargo and vessels.
 
     September is the month with the least ice. A score stays even if nothing matches it. Reruns
     can have left any number of scores for one corridor, so all three joins are salted.
@@ -70,8 +70,12 @@ def dashboard_view(spark: SparkSession, source: Source) -> DataFrame:
     spread = ["metric_id"]
     located = salted_lookup(scores, corridor_regions(spark, source), ["corridor_id"], spread)
     with_ice = salted_lookup(located, september, ["region", "year"], spread).drop("region")
-    rows = salted_lookup(with_ice, cargo, ["corridor_id", "year"], spread, counted_in=scores)
-    return _publish(rows, DASHBOARD)
+    return salted_lookup(with_ice, cargo, ["corridor_id", "year"], spread, counted_in=scores)
+
+
+def dashboard_view(spark: SparkSession, source: Source) -> DataFrame:
+    """Publish `v_dashboard_main`: annual scores beside September ice, cargo and vessels."""
+    return _publish(dashboard_rows(spark, source), DASHBOARD)
 
 
 def greatest_by_side(value: str, current: str, polar: str) -> list[Column]:
@@ -87,11 +91,12 @@ def with_compared_saving(port_pairs: DataFrame) -> DataFrame:
     return port_pairs.withColumn("saving_pct", saving)
 
 
-def route_comparison_view(spark: SparkSession, source: Source) -> DataFrame:
-    """Publish `v_route_comparison`: polar against current distance and days for every port pair.
+def route_comparison_rows(spark: SparkSession, source: Source) -> DataFrame:
+    """Polar against current distance and days for every port pair.
 
     Unlike in the savings report, a port pair has one row, which sets the longest legs of both
     sides against each other, and stays if a side is missing. Rank 1 saves most in its corridor.
+    Savings have one decimal, so only their counts are ranked, and publishing reads no row.
     """
     routes = read_table(spark, source, ROUTE_ECONOMICS)
     compared = with_compared_saving(
@@ -100,11 +105,15 @@ def route_comparison_view(spark: SparkSession, source: Source) -> DataFrame:
             *greatest_by_side("avg_transit_days", "days_current", "days_polar"),
         )
     )
-    heavy = heavy_keys(routes, "corridor_id")
-    ranked = rank_within(
-        compared, ["corridor_id"], ["saving_pct"], "saving_rank", heavy, descending=True
+    ranked = rank_few_values(
+        compared, ["corridor_id"], "saving_pct", "saving_rank", "ranked", descending=True
     )
-    return _publish(ranked, ROUTE_COMPARISON)
+    return ranked.drop("ranked")
+
+
+def route_comparison_view(spark: SparkSession, source: Source) -> DataFrame:
+    """Publish `v_route_comparison`: polar against current distance and days per port pair."""
+    return _publish(route_comparison_rows(spark, source), ROUTE_COMPARISON)
 
 
 def publish_views(spark: SparkSession, source: Source) -> dict[str, DataFrame]:

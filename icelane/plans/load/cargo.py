@@ -11,6 +11,7 @@ from icelane.method import EDITION_TIME, POLAR, TOTAL
 from icelane.operators.constraints import split_valid
 from icelane.operators.keyed import latest
 from icelane.operators.layout import conform
+from icelane.operators.skew import lookup
 from icelane.plans.datasets import is_scored_cargo
 from icelane.session import run_together
 from icelane.sources.catalog import CARGO_REPORTS, SHIPPING_STATS, TEXT
@@ -23,10 +24,7 @@ from icelane.sources.writers import merge_rows
 CARGO_REJECTS = TableSpec("cargo_rejects", (*CARGO_REPORTS.fields, Field("rule", TEXT)))
 
 REPORT_KEY = ("corridor_id", "year")
-PRECEDENCE = ("reported_at", "report_id")
-
-# What a report changes in a stored row; the vessel count and the first load time stay.
-REPORTED_COLUMNS = ("volume_mt", "source")
+PRECEDENCE = tuple(field.name for field in SHIPPING_STATS.precedence)
 
 
 def newest_reports(reports: DataFrame) -> DataFrame:
@@ -40,6 +38,15 @@ def as_shipping_rows(reports: DataFrame, run_time: datetime) -> DataFrame:
     return conform(labelled, SHIPPING_STATS, run_time)
 
 
+def without_outdated(store: Store, reports: DataFrame) -> DataFrame:
+    """The reports that aren't older than the one behind their stored row."""
+    touched = reports.select(*REPORT_KEY).distinct()
+    stored = store.table(SHIPPING_STATS).read_with_precedence(touched).where(is_scored_cargo())
+    winners = stored.select(*REPORT_KEY, F.struct(*PRECEDENCE).alias("winner"))
+    is_current = F.isnull("winner") | (F.struct(*PRECEDENCE) >= F.col("winner"))
+    return lookup(reports, winners, REPORT_KEY).where(is_current).drop("winner")
+
+
 def load_cargo_reports(store: Store, reports: DataFrame, run_time: datetime) -> int:
     """Set invalid reports aside and upsert the newest of the rest; returns the years merged."""
     accepted, rejected = split_valid(reports, SHIPPING_STATS)
@@ -48,7 +55,7 @@ def load_cargo_reports(store: Store, reports: DataFrame, run_time: datetime) ->
     merged, _ = run_together(
         store.spark,
         [
-            lambda: merge_rows(table, batch, REPORTED_COLUMNS, run_time, is_scored_cargo()),
+            lambda: merge_rows(table, batch, run_time),
             lambda: store.table(CARGO_REJECTS).replace(rejected),
         ],
     )
@@ -65,7 +72,8 @@ def cargo_load(
 
     A report without a corridor or year, or with a volume too large to store, is set aside. Of the
     rest, the latest for a corridor and year gives the volume and source, even null ones. A stored
-    row keeps its vessel count and first load time. Returns the whole table.
+    row keeps its vessel count and first load time, and never gives way to a report older than the
+    one that it was loaded or streamed from. Returns the whole table.
     """
     store = Store(spark, store_root, source)
     load_cargo_reports(store, read_table(spark, source, CARGO_REPORTS), run_time)

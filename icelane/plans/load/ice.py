@@ -30,6 +30,7 @@ ICE_REJECTS = TableSpec(
     "ice_rejects",
     (Field("file_id", BIGINT), Field("line_no", INT), Field("reason", TEXT), Field("line", TEXT)),
 )
+LINE_QUARANTINE = TableSpec("ice_line_rejects", ICE_REJECTS.fields)
 
 EXPORT_FOLDER = "ice_export"
 MEASURES = ("extent_mkm2", "anomaly_mkm2")
@@ -94,7 +95,7 @@ def load_ice_files(store: Store, files: DataFrame, run_time: datetime) -> int:
 
     def merge() -> int:
         batch = ice_feed.newest_records(accepted).drop(*ice_feed.PRECEDENCE)
-        return merge_rows(store.table(ICE_EXTENT), batch, [*MEASURES, "loaded_at"], run_time)
+        return merge_rows(store.table(ICE_EXTENT), batch, run_time)
 
     def export() -> None:
         if accepted.isEmpty():
@@ -135,7 +136,7 @@ def ice_line_rejects(
     spark: SparkSession, source: Source, store_root: Location | None = None
 ) -> DataFrame:
     """Quarantine every data line that holds no valid observation, with its place and the reason."""
-    quarantine = Store(spark, store_root).table(ICE_REJECTS)
+    quarantine = Store(spark, store_root).table(LINE_QUARANTINE)
     quarantine.replace(ice_feed.rejected_lines(_feed_lines(spark, source)))
     return quarantine.read()
 

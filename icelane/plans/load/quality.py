@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from icelane.functions.labels import folded
 from icelane.operators.constraints import UNIQUE_KEY, count_violations
 from icelane.operators.keyed import union_all
 from icelane.operators.skew import lookup
@@ -14,14 +15,18 @@ from icelane.sources.catalog import (
     CORRIDOR_METRICS,
     CORRIDORS,
     ICE_EXTENT,
+    ICE_FILES,
     PORTS,
+    ROUTE_ARCHIVE,
     ROUTE_ECONOMICS,
     ROUTE_QUOTES,
     SHIPPING_STATS,
     STORED_TABLES,
 )
 from icelane.sources.spec import TableSpec
-from icelane.sources.tables import Source, read_table
+from icelane.sources.tables import Source, has_table, read_table
+
+_LEG_LABELS = {"route": "route", "origin_port": "port", "dest_port": "port"}
 
 # The text columns that jobs match on, each with the kind of label that it holds.
 LABEL_COLUMNS = (
@@ -29,7 +34,10 @@ LABEL_COLUMNS = (
     (ICE_EXTENT, {"region": "region"}),
     (PORTS, {"port_name": "port"}),
     (SHIPPING_STATS, {"cargo_type": "cargo_type", "route": "route"}),
-    (ROUTE_ECONOMICS, {"route": "route", "origin_port": "port", "dest_port": "port"}),
+    (ROUTE_ECONOMICS, _LEG_LABELS),
+    (ROUTE_ARCHIVE, _LEG_LABELS),
+    (ROUTE_QUOTES, _LEG_LABELS),
+    (ICE_FILES, {"region": "region"}),
 )
 
 
@@ -70,6 +78,7 @@ def label_variants(spark: SparkSession, source: Source) -> DataFrame:
 
     All jobs compare text exactly, so each of these silently changes a score: a `Polar` leg counts
     as a rival, and a padded port finds no partner. Of equally common spellings the first is usual.
+    Pending feeds and the route archive are searched too, as far as the source has them.
     """
 
     def labels(spec: TableSpec, kinds: dict[str, str]) -> DataFrame:
@@ -78,13 +87,14 @@ def label_variants(spark: SparkSession, source: Source) -> DataFrame:
         )
         return read_table(spark, source, spec).selectExpr(f"inline(array({cells}))")
 
-    alike = "OVER (PARTITION BY kind, upper(trim(label)) ORDER BY uses DESC, label)"
+    alike = Window.partitionBy("kind", folded("label")).orderBy(F.desc("uses"), "label")
+    present = [table for table in LABEL_COLUMNS if has_table(spark, source, table[0])]
     return (
-        union_all(labels(*table) for table in LABEL_COLUMNS)
+        union_all(labels(*table) for table in present or LABEL_COLUMNS)
         .where("label IS NOT NULL")
         .groupBy("kind", "label")
         .agg(F.expr("count(*) AS uses"))
-        .withColumns({f"usual_{x}": F.expr(f"first({x}) {alike}") for x in ("label", "uses")})
+        .withColumns({f"usual_{x}": F.first(x).over(alike) for x in ("label", "uses")})
         .where("label != usual_label")
     )
 

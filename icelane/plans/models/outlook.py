@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from icelane.functions.numeric import add_up, clip, sigmoid
-from icelane.functions.regression import LineFit
 from icelane.functions.series import position_in_range
 from icelane.method import COMPONENT_COLUMNS, MAX_EXTENT, MIN_EXTENT, STANDARD, Method, YearRange
 from icelane.operators.timeseries import with_previous
@@ -22,8 +21,8 @@ from icelane.sources.tables import Source, read_table
 
 HORIZON = 2030
 
-# The ice trend is slow and yearly means are noisy, so it is fitted to a climate's worth of years.
-ICE_TREND_YEARS = 30
+# The ice trend is fitted to all years, but it changes: a year this much older counts half.
+ICE_HALF_LIFE = 15
 
 # A corridor has few steps to learn from, and one that has had no sanctions can still get some. So
 # the steps of all corridors together count as this many more of its own.
@@ -33,34 +32,48 @@ BORROWED_STEPS = 3
 # variance `noise + walk * gap + doubt * gap**2`, estimated with `freedom` degrees of freedom.
 
 
-def _trend(value: Column) -> Column:
-    """Aggregate: the forecast of a series that scatters around a straight line."""
-    fit = LineFit("year", value)
-    scatter = F.coalesce(fit.residual_variance, fit.variance_y)
+def _trend(value: Column, last_year: int, half_life: float) -> Column:
+    """Aggregate: the forecast of a series that scatters around a line, recent years first."""
+    x = F.col("year").cast("double") - last_year
+    weight = F.when(value.isNotNull(), F.pow(2.0, x / half_life))
+
+    def mean(term: Column) -> Column:
+        return F.try_divide(F.sum(weight * term), F.sum(weight))
+
+    def covariance(a: Column, b: Column) -> Column:
+        return mean(a * b) - mean(a) * mean(b)
+
+    # The number of equally weighted years that would tell as much.
+    n = F.try_divide(F.sum(weight), mean(weight))
+    spread = F.when(F.count(weight) > 2, F.abs(covariance(x, x)))
+    slope = F.zeroifnull(F.try_divide(covariance(x, value), spread))
+    unexplained = F.abs(covariance(value, value) - slope * covariance(x, value))
+    scatter = unexplained * n / F.greatest(n - 2, F.lit(1))
     return F.struct(
-        fit.mean_x.alias("year"),
-        fit.mean_y.alias("level"),
-        F.when(fit.n > 2, fit.slope).otherwise(0.0).alias("drift"),
-        (scatter + F.try_divide(scatter, fit.n)).alias("noise"),
+        (mean(x) + last_year).alias("year"),
+        mean(value).alias("level"),
+        slope.alias("drift"),
+        (scatter + F.try_divide(scatter, n)).alias("noise"),
         F.lit(0.0).alias("walk"),
-        F.zeroifnull(F.try_divide(scatter, fit.n * fit.variance_x)).alias("doubt"),
-        (fit.n - 2).alias("freedom"),
+        F.zeroifnull(F.try_divide(scatter, n * spread)).alias("doubt"),
+        (n - 2).alias("freedom"),
     )
 
 
-def _ice_forecasts(spark: SparkSession, source: Source, years: YearRange) -> DataFrame:
+def _ice_forecasts(
+    spark: SparkSession, source: Source, years: YearRange, half_life: float
+) -> DataFrame:
     """Per region, the trend of its fully observed years, or of all its years if it has none."""
-    history = YearRange(min(years.first, years.last - ICE_TREND_YEARS + 1), years.last)
     scored = F.when(years.holds(), F.col("mean_extent"))
     return (
         read_table(spark, source, ICE_EXTENT)
-        .where(history.holds())
+        .where(F.col("year") <= years.last)
         .groupBy("region", "year")
         .agg(mean_extent(), F.expr("count(extent_mkm2) = 12 AS complete"))
         .selectExpr("*", "complete = max(complete) OVER (PARTITION BY region) AS trusted")
         .groupBy("region")
         .agg(
-            _trend(F.expr("IF(trusted, mean_extent, NULL)")).alias("ice"),
+            _trend(F.expr("IF(trusted, mean_extent, NULL)"), years.last, half_life).alias("ice"),
             F.min(scored).alias("least_ice"),
             F.max(scored).alias("most_ice"),
             F.bool_or(years.holds()).alias("has_ice"),
@@ -104,13 +117,15 @@ def _walks(rows: DataFrame, name: str, *scale: Column) -> DataFrame:
 
 
 def _cargo_forecasts(spark: SparkSession, source: Source, years: YearRange) -> DataFrame:
-    """Cargo grows by factors, so its level is the logarithm of the volume."""
+    """Cargo either stands still or grows by factors; its level is the logarithm while it flows."""
     volumes = scored_cargo(spark, source).where(years.holds())
     return _walks(
         volumes.selectExpr("*", "double(volume_mt) AS volume", "ln(volume_mt) AS level"),
         "cargo",
         F.expr("avg(volume) AS mean_volume"),
         F.expr("IF(min(volume) < max(volume), stddev_pop(volume), NULL) AS volume_deviation"),
+        F.expr("avg(int(volume <= 0)) AS idle_share"),
+        F.expr("max_by(volume <= 0, IF(volume IS NULL, NULL, year)) AS is_idle"),
     )
 
 
@@ -137,25 +152,39 @@ def _range(forecast: str, confidence: float) -> Column:
     return F.expr(f"transform(array(0, -1, 1), side -> {expected} + side * ({t}) * {error})")
 
 
+def _volume_range(confidence: float) -> Column:
+    """As `_range`, for a corridor that may also carry nothing.
+
+    An idle corridor is expected to stay so, and at best returns to its last volume. For one that
+    was idle more often than the range may be missed on one side, the range starts at zero.
+    """
+    flowing = F.transform(_range("cargo", confidence), lambda level: F.exp(level))
+    lower = F.when(F.col("idle_share") > (1 - confidence) / 2, 0.0).otherwise(flowing[1])
+    idle = F.expr("array(0D, 0D, zeroifnull(exp(cargo.level)))")
+    return F.when(F.col("is_idle"), idle).otherwise(F.array(flowing[0], lower, flowing[2]))
+
+
 def score_outlook(
     spark: SparkSession,
     source: Source,
     method: Method = STANDARD,
     horizon: int = HORIZON,
     confidence: float = 0.9,
+    ice_half_life: float = ICE_HALF_LIFE,
 ) -> DataFrame:
     """Each corridor's projected inputs, components and score for every year up to `horizon`.
 
     Ice follows its linear trend, cargo its growth rate and sanctions their mean yearly rise; the
-    route component stays. Forecasts are scored on the scales of the scored years, so they continue
-    the published series, and a value beyond a scale counts as its end. `potential_low` and
+    route component stays. Ice and cargo are scored on the scales of the scored years, so that they
+    continue the published series, and ice beyond its scale counts as its end. Sanctions only ever
+    rise, so their scale reaches to the count expected at the horizon. `potential_low` and
     `potential_high` combine the three prediction intervals as independent errors. As in the score
     itself, a component without input is neutral and an undefined one leaves the score null.
     """
     years = method.years
     corridors = corridor_regions(spark, source)
     forecasts = (
-        join_by_region(corridors, _ice_forecasts(spark, source, years), corridors)
+        join_by_region(corridors, _ice_forecasts(spark, source, years, ice_half_life), corridors)
         .join(_cargo_forecasts(spark, source, years), "corridor_id", "left")
         .join(_sanction_forecasts(spark, source, years), "corridor_id", "left")
         .transform(with_routes, source)
@@ -164,10 +193,13 @@ def score_outlook(
         "extents": F.transform(
             _range("ice", confidence), lambda x: clip(x, MIN_EXTENT, MAX_EXTENT)
         ),
-        "volumes": F.transform(_range("cargo", confidence), lambda x: F.exp(x)),
+        "volumes": _volume_range(confidence),
         "counts": F.transform(
             _range("sanctions", confidence), lambda x: F.greatest(x, "most_packages")
         ),
+        "final_packages": F.expr(
+            f"sanctions.level + sanctions.drift * ({horizon} - sanctions.year)"
+        ),
     }
 
     def falling(low: str, high: str, constant: float) -> Callable[[Column], Column]:
@@ -184,7 +216,7 @@ def score_outlook(
         "ice_index": scored("ice", "extents", falling("least_ice", "most_ice", CONSTANT_ICE_INDEX)),
         "trade_index": scored("cargo", "volumes", trade),
         "geo_risk": scored(
-            "sanctions", "counts", falling("fewest_packages", "most_packages", CONSTANT_GEO_RISK)
+            "sanctions", "counts", falling("fewest_packages", "final_packages", CONSTANT_GEO_RISK)
         ),
     }
 

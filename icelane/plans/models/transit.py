@@ -2,67 +2,80 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+from itertools import combinations_with_replacement
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from icelane.functions.regression import LineFit, co_moment, least_squares
+from icelane.functions.numeric import add_up
+from icelane.functions.regression import least_squares
 from icelane.operators.skew import salted_lookup
 from icelane.plans.load.routes import QUOTED_YEAR
 from icelane.sources.catalog import ROUTE_ECONOMICS
 from icelane.sources.filesystem import materialize
 from icelane.sources.tables import Source, read_table
 
-# A route needs this many legs for a line of its own.
-MIN_LEGS = 30
+log = logging.getLogger(__name__)
+
+# Days are a fixed delay (locks, convoys, pilots) plus a time per mile. Where the miles inside
+# emission control areas are known, the first line adds the time lost by sailing slowly there.
+LINES = {"with_eca": ("distance_nm", "distance_eca_nm"), "plain": ("distance_nm",)}
 
-# Legs outside these daily distances (about 1 to 60 knots) are data errors, and teach nothing.
-MIN_NM_PER_DAY = 24
-MAX_NM_PER_DAY = 1440
+# The legs of all routes together count as this many more of each route's own. A rare route thus
+# leans towards the common line, and the less so the more legs it has.
+BORROWED_LEGS = 2
+
+# A variance below this share of the mean square is floating-point noise.
+NOISE = 1e-10
 
 # With nothing to learn from, ships are taken to sail at 14 knots.
 USUAL_NM_PER_DAY = 336
 MIN_DAYS = 0.1
 
 
-def fit_transit_times(legs: DataFrame) -> DataFrame:
-    """One `model` per route, and one for all routes together under a null route.
+def _sums(line: str) -> Column:
+    """Aggregate: the summed products of each two of a line's terms, over legs that have all."""
+    complete = " AND ".join(f"{feature} IS NOT NULL" for feature in LINES[line])
+    pairs = combinations_with_replacement(sorted(["one", "days", *LINES[line]]), 2)
+    sums = (f"sum(IF({complete}, double({a}) * {b}, 0)) AS {a}_{b}" for a, b in pairs)
+    return F.struct(*map(F.expr, sums)).alias(line)
 
-    Days are a fixed delay (locks, convoys, pilots) plus a time per mile. Where the miles inside
-    emission control areas are known, a second model adds the time lost by sailing slowly there.
-    """
-    samples = (
-        legs.selectExpr("*", "double(avg_transit_days) AS days")
-        .where(f"distance_nm BETWEEN days * {MIN_NM_PER_DAY} AND days * {MAX_NM_PER_DAY}")
-        .selectExpr(
-            "*",
-            "distance_eca_nm AS eca",
-            "IF(distance_eca_nm IS NULL, NULL, distance_nm) AS eca_leg_nm",
-            "IF(distance_eca_nm IS NULL, NULL, days) AS eca_leg_days",
-        )
-    )
-    plain = LineFit("distance_nm", "days")
-    features = ("eca_leg_nm", "eca")
-    per_mile, per_eca_mile = least_squares(
-        [[co_moment(*sorted((a, b))) for b in features] for a in features],
-        [co_moment(a, "eca_leg_days") for a in features],
-    )
-    eca_delay = F.avg("eca_leg_days") - per_mile * F.avg("eca_leg_nm") - per_eca_mile * F.avg("eca")
-    model = F.struct(
-        F.when(plain.n >= MIN_LEGS, plain.intercept).alias("delay"),
-        plain.slope.alias("per_mile"),
-        F.when(F.count("eca") >= MIN_LEGS, eca_delay).alias("eca_delay"),
-        per_mile.alias("per_any_mile"),
-        per_eca_mile.alias("per_eca_mile"),
-        F.expr("sum(days) / sum(distance_nm) AS mean_per_mile"),
-    )
-    return samples.rollup("route").agg(model.alias("model"))
+
+def _mean(line: str, a: str, b: str = "one") -> Column:
+    name = f"{line}.{min(a, b)}_{max(a, b)}"
+    borrowed = f"{BORROWED_LEGS} * try_divide(pooled.{name}, pooled.{line}.one_one)"
+    return F.expr(f"({name} + {borrowed}) / ({line}.one_one + {BORROWED_LEGS})")
+
+
+def _fitted(line: str) -> Column:
+    """A line's `delay` and its days per unit of each feature; null where they aren't unique."""
+    features = LINES[line]
+
+    def covariance(a: str, b: str) -> Column:
+        value = _mean(line, a, b) - _mean(line, a) * _mean(line, b)
+        return F.when(value > NOISE * _mean(line, a, a), value) if a == b else value
+
+    moments = [[covariance(a, b) for b in features] for a in features]
+    slopes = dict(zip(features, least_squares(moments, [covariance(a, "days") for a in features])))
+    delay = _mean(line, "days") - add_up(slope * _mean(line, x) for x, slope in slopes.items())
+    return F.struct(delay.alias("delay"), *(slopes[x].alias(x) for x in features)).alias(line)
+
+
+def fit_transit_times(legs: DataFrame) -> DataFrame:
+    """One `model` per route, and one for all routes under a null route. Every leg counts."""
+    samples = legs.selectExpr("*", "1 AS one", "double(avg_transit_days) AS days")
+    by_route = samples.where("days IS NOT NULL").rollup("route").agg(*map(_sums, LINES))
+    sums = materialize(by_route, "transit-sums")
+    pooled = sums.where("route IS NULL").select(F.struct(*LINES)).scalar()
+    per_mile = (_mean("plain", "days") / _mean("plain", "distance_nm")).alias("mean_per_mile")
+    model = F.struct(*map(_fitted, LINES), per_mile)
+    return sums.withColumn("pooled", pooled).select("route", model.alias("model"))
 
 
-def _prediction(model: str) -> str:
-    return f"""coalesce(
-        {model}.eca_delay + {model}.per_any_mile * distance_nm
-            + {model}.per_eca_mile * distance_eca_nm,
-        {model}.delay + {model}.per_mile * distance_nm)"""
+def _days_by(line: str) -> Column:
+    terms = (F.col(f"model.{line}.{feature}") * F.col(feature) for feature in LINES[line])
+    return F.col(f"model.{line}.delay") + add_up(terms)
 
 
 def transit_days_model(
@@ -70,21 +83,18 @@ def transit_days_model(
 ) -> DataFrame:
     """Predicted beside stated days for the legs of `from_year` on, learned from the earlier legs.
 
-    A rare or unseen route takes the model of all routes together.
+    An unseen route takes the model of all routes together.
     """
     legs = read_table(spark, source, ROUTE_ECONOMICS).where("distance_nm > 0")
     models = materialize(fit_transit_times(legs.where(F.col("year") < from_year)), "transit-models")
-    days = f"""coalesce(
-        {_prediction("model")},
-        {_prediction("pooled")},
-        pooled.mean_per_mile * distance_nm,
-        distance_nm / {USUAL_NM_PER_DAY})"""
+    if models.isEmpty():
+        log.warning("no leg before %d has days; taking %d nm a day", from_year, USUAL_NM_PER_DAY)
+    pooled = models.where("route IS NULL").select("model").scalar()
+    per_mile = F.coalesce("model.mean_per_mile", F.lit(1 / USUAL_NM_PER_DAY))
+    days = F.coalesce(*map(_days_by, LINES), per_mile * F.col("distance_nm"))
+    predicted = F.greatest(F.rint(days * 1000) / 1000, F.lit(MIN_DAYS))
     return (
         salted_lookup(legs.where(F.col("year") >= from_year), models, ["route"], ["leg_id"])
-        .withColumn("pooled", models.where("route IS NULL").select("model").scalar())
-        .selectExpr(
-            "leg_id",
-            f"greatest(rint({days} * 1000) / 1000, {MIN_DAYS}) AS predicted_days",
-            "avg_transit_days",
-        )
+        .withColumn("model", F.coalesce("model", pooled))
+        .select("leg_id", predicted.alias("predicted_days"), "avg_transit_days")
     )

@@ -57,6 +57,7 @@ REPORTS: dict[str, Report] = {
         growth.cargo_setbacks,
         growth.target_attainment,
         totals.cargo_reconciliation,
+        totals.cargo_mix_report,
         totals.cargo_rollup,
         against_ice.ice_cargo_points,
         against_ice.ice_cargo_relation,
@@ -68,6 +69,7 @@ REPORTS: dict[str, Report] = {
         spread.approx_saving_quartiles,
         spread.route_index_interval,
         network.route_selection,
+        network.selected_route_index,
         network.route_distance_check,
         network.polar_distance_estimates,
         network.multi_leg_savings,

@@ -3,23 +3,36 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from icelane.functions.geo import great_circle_nm, unit_vector
-from icelane.functions.numeric import add_up
+from icelane.functions.numeric import logistic_score
 from icelane.functions.savings import saving_pct
+from icelane.method import STANDARD, Method
 from icelane.operators.graph import shortest_distances
 from icelane.operators.keyed import union_all
 from icelane.operators.skew import salted_lookup
-from icelane.plans.routes.pairings import HAS_PORTS, IS_POLAR, PORT_PAIR
+from icelane.plans.datasets import corridor_regions
+from icelane.plans.routes.pairings import (
+    HAS_PORTS,
+    IS_POLAR,
+    PORT_PAIR,
+    add_up_port_pairs,
+    port_pair_sums,
+)
 from icelane.sources.catalog import PORTS, ROUTE_ARCHIVE, ROUTE_ECONOMICS
 from icelane.sources.tables import Source, read_table
 
+# The criteria of the route sample; see `route_selection`.
+NORTH_OF = 35.0
+LONG_HAUL_NM = 5000
 CANAL_ROUTES = ("canal_east", "canal_west")
 
+# A leg may be this much shorter than the great circle, since distances are rounded.
+ALLOWANCE_NM = 1
+
 # The polar passage from west to east, as degrees north and east.
 POLAR_WAYPOINTS = {
     "Kara Gate": (70.4, 57.0),
@@ -29,11 +42,14 @@ POLAR_WAYPOINTS = {
     "Bering Strait": (65.7, -169.0),
 }
 
+# A port lies on the passage if it is this far north, between the first and the last waypoint.
+PASSAGE_LATITUDE = 65
+
 # Distinct-count sketches have 2**15 registers, for a standard error of 0.6%.
 SKETCH_BITS = 15
 
 
-def _at_both_ends(
+def at_both_ends(
     routes: DataFrame, ports: DataFrame, value: str, how: str, legs: DataFrame
 ) -> DataFrame:
     """Add a column of `ports` as `origin_<value>` and `dest_<value>`.
@@ -47,19 +63,37 @@ def _at_both_ends(
     return located
 
 
+def port_position() -> Column:
+    """A port's place as a unit vector; null unless both coordinates are possible."""
+    is_known = F.expr("latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180")
+    return F.when(is_known, unit_vector(F.col("latitude"), F.col("longitude")))
+
+
 def _port_positions(spark: SparkSession, source: Source) -> DataFrame:
+    ports = read_table(spark, source, PORTS)
+    return ports.withColumn("position", port_position()).where("position IS NOT NULL")
+
+
+def _judged_pairs(
+    legs: DataFrame, ports: DataFrame, north_of: float, long_haul_nm: int, canals: Sequence[str]
+) -> DataFrame:
+    """The rows of `port_pair_sums`, with the verdicts of `route_selection`."""
+    long_rival = F.expr(f"NOT {IS_POLAR}") & (F.col("distance_nm") > long_haul_nm)
+    long_haul = F.count_if(F.col("route").isin(*canals) | long_rival) > 0
+    pairs = port_pair_sums(legs, ["corridor_id"], long_haul.alias("long_haul"))
+    northern = ports.withColumn("north", F.expr("nanvl(latitude, NULL)") > north_of)
     return (
-        read_table(spark, source, PORTS)
-        .where("latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180")
-        .withColumn("position", unit_vector(F.col("latitude"), F.col("longitude")))
+        at_both_ends(pairs, northern, "north", "left", legs)
+        .selectExpr(*pairs.columns, "origin_north OR dest_north AS far_north")
+        .selectExpr("*", f"far_north IS TRUE AND long_haul AND {HAS_PORTS} AS selected")
     )
 
 
 def route_selection(
     spark: SparkSession,
     source: Source,
-    north_of: float = 35.0,
-    long_haul_nm: int = 5000,
+    north_of: float = NORTH_OF,
+    long_haul_nm: int = LONG_HAUL_NM,
     canal_routes: Sequence[str] = CANAL_ROUTES,
 ) -> DataFrame:
     """Which port pairs belong in the route sample.
@@ -68,21 +102,47 @@ def route_selection(
     passes a canal or is longer than `long_haul_nm`. `far_north` is null where a missing latitude
     leaves it open.
     """
-    long_rival = F.expr(f"NOT {IS_POLAR}") & (F.col("distance_nm") > long_haul_nm)
-    long_haul = F.count_if(F.col("route").isin(*canal_routes) | long_rival) > 0
     legs = read_table(spark, source, ROUTE_ECONOMICS).where(HAS_PORTS)
-    pairs = legs.groupBy(*PORT_PAIR).agg(long_haul.alias("long_haul"))
-    ports = read_table(spark, source, PORTS).withColumn(
-        "north", F.expr("nanvl(latitude, NULL)") > north_of
+    ports = read_table(spark, source, PORTS)
+    judged = _judged_pairs(legs, ports, north_of, long_haul_nm, canal_routes)
+    return judged.select(*PORT_PAIR, "far_north", "long_haul", "selected")
+
+
+def selected_route_index(
+    spark: SparkSession, source: Source, method: Method = STANDARD
+) -> DataFrame:
+    """The route component over the port pairs of `route_selection`, beside that over all pairs.
+
+    Either is neutral for a corridor without such port pairs, and null if they yield no saving.
+    """
+    legs, ports = (read_table(spark, source, spec) for spec in (ROUTE_ECONOMICS, PORTS))
+    samples = _judged_pairs(legs, ports, NORTH_OF, LONG_HAUL_NM, CANAL_ROUTES).selectExpr(
+        "*", "explode(IF(selected, array('whole', 'chosen'), array('whole'))) AS sample"
+    )
+    index = logistic_score(F.col("mean_saving"), method.saving_center, method.saving_scale)
+    figures = F.struct("pairs", "pairings", "mean_saving", index.alias("index"))
+    totals = (
+        add_up_port_pairs(samples, ["corridor_id", "sample"], F.count("*").alias("pairs"))
+        .groupBy("corridor_id")
+        .agg(*(F.max(F.when(F.col("sample") == x, figures)).alias(x) for x in ("whole", "chosen")))
     )
     return (
-        _at_both_ends(pairs, ports, "north", "left", legs)
-        .selectExpr(*PORT_PAIR, "origin_north OR dest_north AS far_north", "long_haul")
-        .selectExpr("*", "far_north IS TRUE AND long_haul AS selected")
+        corridor_regions(spark, source)
+        .join(totals, "corridor_id", "left")
+        .selectExpr(
+            "corridor_id",
+            "zeroifnull(chosen.pairs) AS selected_pairs",
+            "zeroifnull(chosen.pairings) AS pairings",
+            "chosen.mean_saving",
+            f"IF(chosen IS NULL, {method.neutral}D, chosen.index) AS selected_index",
+            f"IF(whole IS NULL, {method.neutral}D, whole.index) AS unfiltered_index",
+        )
     )
 
 
-def route_distance_check(spark: SparkSession, source: Source, allowance_nm: float = 1) -> DataFrame:
+def route_distance_check(
+    spark: SparkSession, source: Source, allowance_nm: float = ALLOWANCE_NM
+) -> DataFrame:
     """The legs that claim to be shorter than the great circle between their ports."""
     legs = (
         read_table(spark, source, ROUTE_ECONOMICS)
@@ -91,13 +151,32 @@ def route_distance_check(spark: SparkSession, source: Source, allowance_nm: floa
     )
     shortest = great_circle_nm(F.col("origin_position"), F.col("dest_position"))
     return (
-        _at_both_ends(legs, _port_positions(spark, source), "position", "inner", legs)
+        at_both_ends(legs, _port_positions(spark, source), "position", "inner", legs)
         .select("leg_id", "corridor_id", "route", "distance_nm", shortest.alias("great_circle_nm"))
         .selectExpr("*", "great_circle_nm - distance_nm AS shortfall_nm")
         .where(F.col("shortfall_nm") > allowance_nm)
     )
 
 
+def _eastbound_nm(start: Column, end: Column, gates: Column) -> Column:
+    """The miles by way of the gates between two places; null if `end` lies before `start`.
+
+    A place has a `position` and, if it lies on the passage, the degrees `along` it.
+    """
+
+    def is_passed(gate: Column) -> Column:
+        return gate.along.between(F.zeroifnull(start.along), F.coalesce(end.along, F.lit(360)))
+
+    def sail(so_far: Column, to: Column) -> Column:
+        miles = so_far.nm + great_circle_nm(so_far.position, to.position)
+        return F.struct(miles.alias("nm"), to.position.alias("position"))
+
+    progress = "struct<nm: double, position: struct<x: double, y: double, z: double>>"
+    at_start = F.struct(F.lit(0.0), start.position).cast(progress)
+    miles = F.aggregate(F.filter(gates, is_passed), at_start, sail, lambda last: sail(last, end).nm)
+    return F.when(start.along > end.along, None).otherwise(miles)
+
+
 def polar_distance_estimates(
     spark: SparkSession,
     source: Source,
@@ -106,16 +185,24 @@ def polar_distance_estimates(
     """An estimated polar distance for the port pairs that have only rivals, and its saving.
 
     The estimate follows great circles from the origin through the passage's waypoints, in the
-    shorter direction, to the destination. It ignores land, so the saving against the shortest
-    rival is the most that could be had, and tells which pairs are worth measuring properly.
+    shorter direction, to the destination. A port on the passage joins or leaves it at its own
+    longitude. Land is ignored, so this only tells which pairs are worth measuring properly.
     """
-    gates = [unit_vector(F.lit(north), F.lit(east)) for north, east in waypoints.values()]
-    passage = add_up(great_circle_nm(*hop) for hop in pairwise(gates))
-    eastbound, westbound = (
-        great_circle_nm(F.col("origin_position"), entry)
-        + great_circle_nm(way_out, F.col("dest_position"))
-        for entry, way_out in ((gates[0], gates[-1]), (gates[-1], gates[0]))
-    )
+    (_, first_east), *_, (_, last_east) = waypoints.values()
+
+    def along(east: Column) -> Column:
+        return F.pmod(east - first_east, 360)
+
+    def place(north: Column, east: Column, on_passage: Column) -> Column:
+        degrees = F.when(on_passage, along(east))
+        return F.struct(unit_vector(north, east).alias("position"), degrees.alias("along"))
+
+    gates = F.array(*(place(*map(F.lit, gate), F.lit(True)) for gate in waypoints.values()))
+    north, east = F.col("latitude"), F.col("longitude")
+    on_passage = (north >= PASSAGE_LATITUDE) & (along(east) <= along(F.lit(last_east)))
+    ports = _port_positions(spark, source).withColumn("place", place(north, east, on_passage))
+    origin, dest = F.col("origin_place"), F.col("dest_place")
+    shorter = F.least(_eastbound_nm(origin, dest, gates), _eastbound_nm(dest, origin, gates))
     legs = read_table(spark, source, ROUTE_ECONOMICS).where("distance_nm > 0")
     unpaired = (
         legs.groupBy(*PORT_PAIR)
@@ -123,8 +210,8 @@ def polar_distance_estimates(
         .where("NOT has_polar")
     )
     return (
-        _at_both_ends(unpaired, _port_positions(spark, source), "position", "inner", legs)
-        .withColumn("estimated_polar_nm", passage + F.least(eastbound, westbound))
+        at_both_ends(unpaired, ports, "place", "inner", legs)
+        .withColumn("estimated_polar_nm", shorter)
         .withColumn("saving_pct", saving_pct(F.col("rival_nm"), F.col("estimated_polar_nm")))
         .select(*PORT_PAIR, "rival_nm", "estimated_polar_nm", "saving_pct")
     )

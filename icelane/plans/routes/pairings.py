@@ -54,6 +54,23 @@ def pair_legs(legs: DataFrame, *columns: str, sizes: DataFrame | None = None) ->
     return tiled_join(polar, other, PORT_PAIR, sizes)
 
 
+def pair_few_legs(legs: DataFrame, *columns: str) -> DataFrame:
+    """As `pair_legs`, in one pass and without a join. No port pair may be crowded."""
+
+    def gathered(side: str, condition: Column) -> Column:
+        leg = F.struct(*(F.col(name).alias(f"{side}_{name}") for name in columns))
+        return F.collect_list(F.when(condition, leg)).alias(f"{side}_legs")
+
+    return (
+        legs.repartition(*PORT_PAIR)
+        .groupBy(*PORT_PAIR)
+        .agg(gathered("polar", F.col("polar")), gathered("other", ~F.col("polar")))
+        .select(*PORT_PAIR, "other_legs", F.inline("polar_legs"))
+        .select("*", F.inline("other_legs"))
+        .drop("other_legs")
+    )
+
+
 def by_crowding(
     legs: DataFrame,
     crowded: Callable[[DataFrame], DataFrame],
@@ -66,27 +83,35 @@ def by_crowding(
     return ordinary(ordinary_legs).unionByName(crowded(crowded_legs))
 
 
-def saving_totals(routes: DataFrame, by: Sequence[str] = ("corridor_id",)) -> DataFrame:
-    """For each group with any leg: its `pairings`, its number of `savings` and `mean_saving`.
+def port_pair_sums(routes: DataFrame, by: Sequence[str], *more: Column) -> DataFrame:
+    """What each port pair adds to `saving_totals`, and any `more` aggregates over its legs.
 
-    Two aggregations and no join: the sum over a port pair's pairings is the product of the sums
-    over its two sides.
+    No join is needed: the sum over a port pair's pairings is the product of the sums over its
+    two sides.
     """
-    sides = (
+    return (
         with_sides(routes)
         .groupBy(*by, *PORTS)
         .agg(
             F.expr("count_if(polar) * count_if(NOT polar) AS pairings"),
             F.expr("count(IF(polar, factor, NULL)) * count(IF(polar, NULL, factor)) AS savings"),
             F.expr("sum(IF(polar, factor, NULL)) * sum(IF(polar, NULL, factor)) AS ratios"),
+            *more,
         )
     )
-    totals = sides.groupBy(*by).agg(
-        *(
-            F.expr(f"sum(IF({HAS_PORTS}, {name}, 0)) AS {name}")
-            for name in ("pairings", "savings", "ratios")
-        )
+
+
+def add_up_port_pairs(sums: DataFrame, by: Sequence[str], *more: Column) -> DataFrame:
+    """The columns of `saving_totals` from rows of `port_pair_sums`, and any `more` aggregates."""
+    pairings, savings, ratios = (
+        F.expr(f"sum(IF({HAS_PORTS}, {name}, 0))") for name in ("pairings", "savings", "ratios")
     )
-    return totals.selectExpr(
-        *by, "pairings", "savings", "100 * (1 - try_divide(ratios, savings)) AS mean_saving"
+    mean = 100 * (1 - F.try_divide(ratios, savings))
+    return sums.groupBy(*by).agg(
+        pairings.alias("pairings"), savings.alias("savings"), mean.alias("mean_saving"), *more
     )
+
+
+def saving_totals(routes: DataFrame, by: Sequence[str] = ("corridor_id",)) -> DataFrame:
+    """For each group with any leg: its `pairings`, its number of `savings` and `mean_saving`."""
+    return add_up_port_pairs(port_pair_sums(routes, by), by)

@@ -17,12 +17,14 @@ from icelane.plans.routes.pairings import (
     PORTS,
     by_crowding,
     measured_legs,
+    pair_few_legs,
     pair_legs,
     port_pair_label,
     saving_totals,
     with_sides,
 )
 from icelane.sources.catalog import ROUTE_ARCHIVE, ROUTE_ECONOMICS
+from icelane.sources.filesystem import materialize
 from icelane.sources.tables import Source, read_table
 
 
@@ -40,15 +42,18 @@ def route_savings_report(spark: SparkSession, source: Source) -> DataFrame:
     """Every pairing with the distance and days saved, labelled, banded and ranked in its corridor.
 
     The pairings of each corridor are counted first, without building them, so that the corridors
-    and port pairs that have very many are joined and ranked in pieces.
+    and port pairs that have very many are joined and ranked in pieces. That takes three scans of
+    the routes and one join, whose pairings are written out if ranking will read them again.
     """
     legs = with_sides(read_table(spark, source, ROUTE_ECONOMICS)).where(HAS_PORTS)
-    port_pairs = side_sizes(legs, PORT_PAIR, "polar", "corridor_id")
+    port_pairs = materialize(side_sizes(legs, PORT_PAIR, "polar", "corridor_id"), "side-sizes")
     heavy = heavy_keys(port_pairs, "corridor_id", weight=F.expr("lefts * rights"))
-    sizes = None if heavy is None else side_sizes(legs.where(heavy), PORT_PAIR, "polar")
-    savings = _with_saving(
-        pair_legs(legs, "leg_id", "distance_nm", "avg_transit_days", sizes=sizes)
-    ).withColumn("saving_days", F.expr("other_avg_transit_days - polar_avg_transit_days"))
+    sizes = None if heavy is None else port_pairs.where(heavy)
+    pairings = pair_legs(legs, "leg_id", "distance_nm", "avg_transit_days", sizes=sizes)
+    if heavy is not None:
+        pairings = materialize(pairings, "pairings")
+    days = F.expr("other_avg_transit_days - polar_avg_transit_days")
+    savings = _with_saving(pairings).withColumn("saving_days", days)
     ranked = rank_within(
         savings, ["corridor_id"], ["saving_pct", "tiebreak"], "saving_order", heavy
     )
@@ -79,7 +84,8 @@ def top_routes(spark: SparkSession, source: Source, k: int = 3) -> DataFrame:
     legs = measured_legs(read_table(spark, source, ROUTE_ECONOMICS))
     contenders = by_crowding(legs.select(*PORT_PAIR, "polar", "factor", *columns), best_legs)
     order = [F.desc("saving_pct"), F.desc("tiebreak"), "polar_leg_id", "other_leg_id"]
-    return first_k(_with_saving(pair_legs(contenders, *columns)), ["corridor_id"], order, k).select(
+    savings = _with_saving(pair_few_legs(contenders, *columns))
+    return first_k(savings, ["corridor_id"], order, k).select(
         "corridor_id", "place", "polar_leg_id", "other_leg_id", *PORTS, "other_route", "saving_pct"
     )
 

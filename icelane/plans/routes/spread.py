@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,15 +12,13 @@ from icelane.functions.numeric import logistic_score
 from icelane.functions.savings import saving_pct
 from icelane.method import STANDARD, Method
 from icelane.operators.quantiles import QUARTILES, condense, weighted_quantiles
-from icelane.plans.routes.pairings import PORT_PAIR, PORTS, by_crowding, measured_legs, pair_legs
+from icelane.plans.routes.pairings import PORT_PAIR, PORTS, measured_legs, pair_legs
 from icelane.session import task_count
 from icelane.sources.catalog import ROUTE_ECONOMICS
 from icelane.sources.tables import Source, read_table
 
-# Quartiles come from this many distances for each side of a crowded port pair, and this many
-# savings for each shard of a corridor. Their rank is off by less than 2/250 + 1/1000 = 0.9%.
-DISTANCES_PER_SIDE = 250
-SAVINGS_PER_SHARD = 1000
+# A corridor's savings are condensed in this many shards, whatever the size of the cluster.
+SHARDS = 1024
 
 # For resampling, values are grouped on a logarithmic scale in steps of about 1%. The range of a
 # 32-bit distance thus limits a corridor to some thousands of strata.
@@ -26,30 +26,32 @@ STRATA_PER_LOG_UNIT = 100
 _MOMENTS = ("n", "total", "squares")
 
 
-def approx_saving_quartiles(spark: SparkSession, source: Source) -> DataFrame:
-    """Each corridor's exact number of savings, and their quartiles to within 1% in rank.
+def approx_saving_quartiles(
+    spark: SparkSession, source: Source, rank_error: float = 0.01
+) -> DataFrame:
+    """Each corridor's exact number of savings, and their quartiles to within `rank_error` in rank.
 
-    Nothing is sampled: every leg keeps its weight, and the error bound holds for any data.
+    Each side of a port pair is condensed, which may cost two fifths of the error, and then each
+    shard of a corridor, which may cost a tenth. Nothing is sampled: every leg keeps its weight, and
+    the bound holds for any data.
     """
-
-    def condensed(legs: DataFrame) -> DataFrame:
-        side = [*PORT_PAIR, "polar", "positive"]
-        tallies = legs.groupBy(*side, "distance_nm").agg(F.expr("count(*) AS legs"))
-        return condense(tallies, side, "distance_nm", "legs", DISTANCES_PER_SIDE)
-
-    legs = measured_legs(read_table(spark, source, ROUTE_ECONOMICS)).selectExpr(
-        *PORT_PAIR, "polar", "distance_nm > 0 AS positive", "distance_nm", "1L AS legs"
+    per_side, per_shard = (math.ceil(1 / (share * rank_error)) for share in (0.4, 0.1))
+    side = [*PORT_PAIR, "polar", "positive"]
+    tallies = (
+        measured_legs(read_table(spark, source, ROUTE_ECONOMICS))
+        .withColumn("positive", F.col("distance_nm") > 0)
+        .groupBy(*side, "distance_nm")
+        .agg(F.expr("count(*) AS legs"))
     )
-    savings = pair_legs(by_crowding(legs, condensed), "distance_nm", "legs").withColumns(
+    condensed = condense(tallies, side, "distance_nm", "legs", per_side)
+    savings = pair_legs(condensed, "distance_nm", "legs").withColumns(
         {
             "saving": saving_pct(F.col("other_distance_nm"), F.col("polar_distance_nm")),
             "pairings": F.expr("polar_legs * other_legs"),
         }
     )
-    shard = F.pmod(F.xxhash64(*PORTS), task_count(spark))
-    return weighted_quantiles(
-        savings, ["corridor_id"], "saving", "pairings", QUARTILES, shard, SAVINGS_PER_SHARD
-    )
+    shard, by = F.pmod(F.xxhash64(*PORTS), SHARDS), ["corridor_id"]
+    return weighted_quantiles(savings, by, "saving", "pairings", QUARTILES, shard, per_shard)
 
 
 def _stratified(values: DataFrame, *by: str) -> DataFrame:
@@ -76,7 +78,7 @@ def route_index_interval(
     legs = measured_legs(read_table(spark, source, ROUTE_ECONOMICS)).selectExpr(
         *PORT_PAIR, "polar", "1L AS n", "factor AS total", "factor * factor AS squares"
     )
-    factors = by_crowding(legs, lambda crowded: _stratified(crowded, *PORT_PAIR, "polar"))
+    factors = _stratified(legs, *PORT_PAIR, "polar")
     ratios = pair_legs(factors, *_MOMENTS).selectExpr(
         "corridor_id", *(f"polar_{name} * other_{name} AS {name}" for name in _MOMENTS)
     )

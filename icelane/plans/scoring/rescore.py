@@ -11,7 +11,12 @@ from icelane.method import EDITION_TIME, STANDARD, Method, YearRange
 from icelane.operators.constraints import split_valid
 from icelane.operators.skew import salted_lookup
 from icelane.plans.datasets import corridor_regions
-from icelane.plans.load.cargo import as_shipping_rows, load_cargo_reports, newest_reports
+from icelane.plans.load.cargo import (
+    as_shipping_rows,
+    load_cargo_reports,
+    newest_reports,
+    without_outdated,
+)
 from icelane.plans.scoring import inputs
 from icelane.plans.scoring.composite import score_corridors
 from icelane.plans.scoring.score_table import SCORE_INPUTS, write_scores
@@ -89,7 +94,7 @@ def load_cargo_and_rescore(
     The scores are written first. Once the reports are loaded they change nothing any more, so
     after a stop between the two writes the other order would leave the scores stale.
     """
-    tables = {**store.snapshot(SCORE_INPUTS), CARGO_REPORTS.name: reports}
+    tables = {**store.snapshot(SCORE_INPUTS), CARGO_REPORTS.name: without_outdated(store, reports)}
     affected = _affected_inputs(store.spark, tables, method.years)
     write_scores(store, affected.withColumn("cargo", F.col("loaded_cargo")), run_time, method)
     load_cargo_reports(store, reports, run_time)

@@ -13,7 +13,7 @@ from pyspark.sql.types import (
 )
 
 from icelane.method import COMPONENTS, POLAR, WEIGHTS
-from icelane.sources.spec import Field, TableSpec, keep_all
+from icelane.sources.spec import Field, TableSpec
 
 INT = IntegerType()
 BIGINT = LongType()
@@ -143,6 +143,7 @@ ICE_EXTENT = TableSpec(
     ),
     key=("region", "year", "month"),
     cluster_by=("year", "region"),
+    kept=("source",),
 )
 
 SHIPPING_STATS = TableSpec(
@@ -159,6 +160,8 @@ SHIPPING_STATS = TableSpec(
     ),
     key=("corridor_id", "year", "cargo_type", "route"),
     cluster_by=("cargo_type", "route", "corridor_id"),
+    kept=("vessel_count", "loaded_at"),
+    precedence=CARGO_REPORTS.pick("reported_at", "report_id"),
 )
 
 ROUTE_ECONOMICS = TableSpec(
@@ -198,7 +201,7 @@ CORRIDOR_METRICS = TableSpec(
     ),
     key=("corridor_id", "year", "month"),
     # Earlier runs repeated keys. Their rows are history, and stay until the table is repaired.
-    merge=keep_all,
+    row_key=("corridor_id", "year", "month", "metric_id"),
     cluster_by=("corridor_id",),
 )
 

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from urllib.parse import urlparse
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from icelane.session import runs_on_one_machine
@@ -14,6 +17,7 @@ from icelane.sources import filesystem
 URL_SETTING = "spark.icelane.jdbc.url"
 ROWS_PER_TRIP = 10_000
 MAX_WRITE_ATTEMPTS = 3
+LABEL_TYPE = "VARCHAR(4000)"
 
 
 @dataclass(frozen=True)
@@ -43,28 +47,74 @@ class Database:
         counting = self._options(f"(SELECT COUNT(*) AS n FROM {table}) counted")
         return int(spark.read.format("jdbc").options(**counting).load().first()[0])
 
-    def replace(self, table: str, rows: DataFrame) -> None:
-        """Make `rows` the table's content. An absent table is created; others keep their grants.
-
-        Each task commits by itself, so readers can see the table half filled, and a task that is
-        lost just after its commit is run again. The count shows that, and the write is repeated.
-        """
-        expected = rows.count()
-        writer = rows.write.format("jdbc").options(truncate=True, **self._options(table))
-        for _ in range(MAX_WRITE_ATTEMPTS):
-            writer.save(mode="overwrite")
-            if self.count(rows.sparkSession, table) == expected:
-                return
-        raise OSError(f"{table} does not hold the {expected} rows that were written to it")
-
-    def read(
-        self, spark: SparkSession, table: str, split_by: str, lowest: int, highest: int
-    ) -> DataFrame:
-        """The whole table, read in parallel by ranges of the integer column `split_by`.
-
-        The bounds only steer the split: rows outside them are read too.
+    @contextmanager
+    def _transaction(self, spark: SparkSession) -> Iterator[JavaObject]:
+        """A JDBC connection whose statements take effect together at the end, or not at all."""
+        properties = spark._jvm.java.util.Properties()
+        for name, value in self.options.items():
+            properties.setProperty(name, str(value))
+        connection = spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)
+        with closing(connection):
+            connection.setAutoCommit(False)
+            try:
+                yield connection
+                connection.commit()
+            finally:
+                connection.rollback()
+
+    def _execute(self, spark: SparkSession, *statements: str) -> None:
+        with self._transaction(spark) as connection:
+            for statement in statements:
+                connection.createStatement().executeUpdate(statement)
+
+    def _quoted(self, spark: SparkSession, *columns: str) -> str:
+        with self._transaction(spark) as connection:
+            mark = connection.getMetaData().getIdentifierQuoteString()
+        return ", ".join(f"{mark}{name}{mark}" for name in columns)
+
+    def has(self, spark: SparkSession, table: str) -> bool:
+        with self._transaction(spark) as connection:
+            described = connection.getMetaData()
+            name = table.upper() if described.storesUpperCaseIdentifiers() else table
+            place = connection.getCatalog(), connection.getSchema()
+            return described.getTables(*place, name, None).next()
+
+    def replace(self, table: str, rows: DataFrame, labels: Sequence[str] = ()) -> None:
+        """Make `rows` the table's content, all at once or not at all.
+
+        The executors fill a staging table, whose rows replace the old ones in one transaction. A
+        task that is lost just after its commit is run again; the count shows that, and the staging
+        is repeated. An existing table keeps its grants. An absent one is created, with the text
+        columns `labels` in a type that every database can filter on.
         """
-        split = {"partitionColumn": split_by, "lowerBound": lowest, "upperBound": highest}
+        spark, expected = rows.sparkSession, rows.count()
+        staging = f"{table}_{uuid.uuid4().hex[:12]}"
+        writer = rows.write.format("jdbc").options(**self._options(staging))
+        try:
+            for _ in range(MAX_WRITE_ATTEMPTS):
+                writer.save(mode="overwrite")
+                if self.count(spark, staging) == expected:
+                    break
+            else:
+                raise OSError(f"{staging} does not hold the {expected} rows written to it")
+            creator = rows.limit(0).write.format("jdbc").options(**self._options(table))
+            if labels:
+                types = ", ".join(f"{name} {LABEL_TYPE}" for name in labels)
+                creator = creator.option("createTableColumnTypes", types)
+            creator.save(mode="ignore")
+            columns = self._quoted(spark, *rows.columns)
+            insert = f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}"
+            self._execute(spark, f"DELETE FROM {table}", insert)
+        finally:
+            if self.has(spark, staging):
+                self._execute(spark, f"DROP TABLE {staging}")
+
+    def read(self, spark: SparkSession, table: str, split_by: str) -> DataFrame:
+        """The whole table, read in parallel by ranges of the integer column `split_by`."""
+        column = self._quoted(spark, split_by)
+        extremes = f"(SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {table}) bounds"
+        low, high = spark.read.format("jdbc").options(**self._options(extremes)).load().first()
+        split = {"partitionColumn": split_by, "lowerBound": low or 0, "upperBound": high or 0}
         return spark.read.format("jdbc").options(**self._options(table), **split).load()
 
 

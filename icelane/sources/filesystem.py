@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,6 +46,31 @@ def list_names(spark: SparkSession, folder: Location) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(path)]
 
 
+def has_match(spark: SparkSession, pattern: str) -> bool:
+    system, path = _resolve(spark, pattern)
+    return bool(system.globStatus(path))
+
+
+def file_count(spark: SparkSession, folder: Location) -> int:
+    system, path = _resolve(spark, folder)
+    return system.getContentSummary(path).getFileCount()
+
+
+def walk(spark: SparkSession, folder: Location) -> Iterator[tuple[list[str], str, int, int]]:
+    """Each file's names below `folder`, its full path, its size and its time in milliseconds."""
+    system, top = _resolve(spark, folder)
+    waiting = [([], top)]
+    while waiting:
+        names, parent = waiting.pop()
+        for status in system.listStatus(parent):
+            path = status.getPath()
+            own = [*names, path.getName()]
+            if status.isDirectory():
+                waiting.append((own, path))
+            else:
+                yield own, path.toString(), status.getLen(), status.getModificationTime()
+
+
 def size_in_bytes(spark: SparkSession, location: Location) -> int:
     system, path = _resolve(spark, location)
     return system.getContentSummary(path).getLength()

@@ -5,28 +5,52 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from icelane.functions.literals import seed_table
 from icelane.session import task_count
 from icelane.sources import filesystem, ice_feed
-from icelane.sources.catalog import ICE_FILES
 from icelane.sources.filesystem import Location
-from icelane.sources.tables import empty_table
 
 # A landed file is `<region>/<file name>`. A downloader that numbers its fetches puts the number,
 # unique over all regions, and two underscores before the name.
 _LANDED_PATH = r"([^/]*)/(?:(-?\d+)__)?([^/]*)\z"
 
+_FILES = "path string, modificationTime timestamp, length long, content binary"
 
-def read_landed_files(spark: SparkSession, folder: Location) -> DataFrame:
-    """All files below `folder` as rows of the ice feed; none if the folder is absent.
 
-    A file was fetched when it was last modified. Without a number, its id is its path's hash.
-    """
+def _readable(spark: SparkSession, folder: Location) -> DataFrame:
+    """The files that have content. A region that starts with '_' has to be asked for by name."""
     if not filesystem.exists(spark, folder):
-        return empty_table(spark, ICE_FILES)
+        return seed_table(spark, [], _FILES)
+    underscored = filesystem.child(folder, "_*", "*")
+    paths = [str(folder), *([underscored] if filesystem.has_match(spark, underscored) else [])]
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    region, number, name = (F.regexp_extract("path", _LANDED_PATH, part) for part in (1, 2, 3))
     # The files are tiny, and Spark would start a task for every few dozen of them.
-    files = reader.load(str(folder)).coalesce(task_count(spark))
+    return reader.load(paths).coalesce(task_count(spark))
+
+
+def _is_hidden(names: list[str]) -> bool:
+    """Whether `_readable` passes over a file because of its name or that of a folder."""
+    in_region = names[1:] if names[0].startswith("_") and len(names) > 1 else names
+    return any(name.startswith(("_", ".")) or name.endswith("._COPYING_") for name in in_region)
+
+
+def _passed_over(spark: SparkSession, folder: Location) -> DataFrame:
+    """The files that Spark's readers skip: empty ones, and hidden ones, whose content is null."""
+    skipped = (
+        {"path": path, "millis": millis, "length": size}
+        for names, path, size, millis in filesystem.walk(spark, folder)
+        if not size or _is_hidden(names)
+    )
+    return seed_table(spark, skipped, "path string, millis long, length long").selectExpr(
+        "path",
+        "timestamp_millis(millis) AS modificationTime",
+        "length",
+        "IF(length = 0, X'', NULL) AS content",
+    )
+
+
+def _as_feed(files: DataFrame) -> DataFrame:
+    region, number, name = (F.regexp_extract("path", _LANDED_PATH, part) for part in (1, 2, 3))
     return files.select(
         F.coalesce(number.try_cast("long"), F.xxhash64("path")).alias("file_id"),
         region.alias("region"),
@@ -36,10 +60,22 @@ def read_landed_files(spark: SparkSession, folder: Location) -> DataFrame:
     )
 
 
+def read_landed_files(spark: SparkSession, folder: Location) -> DataFrame:
+    """Every file below `folder` as a row of the ice feed; none if the folder is absent.
+
+    A file was fetched when it was last modified. Without a number, its id is its path's hash.
+    Empty and hidden files get a row too, so that the load reports them.
+    """
+    files = _readable(spark, folder)
+    if filesystem.exists(spark, folder) and files.count() < filesystem.file_count(spark, folder):
+        files = files.unionByName(_passed_over(spark, folder))
+    return _as_feed(files)
+
+
 def scan_landing_folder(spark: SparkSession, folder: Location) -> DataFrame:
     """Typed records from a folder of untidy monthly files, each read by its own header.
 
     Stray, empty and unusable files give no rows. Repeated records stay, and nothing is rounded.
     """
-    lines = ice_feed.parse_lines(read_landed_files(spark, folder))
+    lines = ice_feed.parse_lines(_as_feed(_readable(spark, folder)))
     return ice_feed.records(lines).selectExpr("file_id", "year", "month", "extent AS extent_mkm2")

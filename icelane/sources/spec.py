@@ -31,8 +31,10 @@ def keep_all(rows: DataFrame) -> DataFrame:
 class TableSpec:
     """A table. Rows are unique on `key`, where nulls count as equal; a log has no key.
 
-    An added row replaces a stored one with the same key, unless `merge` says how old and added
-    rows combine, as it must where rows can arrive out of order.
+    An added row replaces the stored one with the same key, or the same `row_key` if keys may
+    repeat, but the `kept` columns stay as first written. `precedence` columns are stored unseen
+    beside each row: one that is less in them than the stored row replaces nothing.
+    Where that isn't enough, `merge` says how old and added rows combine.
     `cluster_by` names the columns that readers mostly filter and group on.
     """
 
@@ -41,6 +43,9 @@ class TableSpec:
     key: tuple[str, ...] = ()
     merge: Callable[[DataFrame], DataFrame] | None = None
     cluster_by: tuple[str, ...] = ()
+    row_key: tuple[str, ...] = ()
+    kept: tuple[str, ...] = ()
+    precedence: tuple[Field, ...] = ()
 
     @property
     def sort_order(self) -> list[str]:

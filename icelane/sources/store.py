@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from icelane.operators.keyed import latest, same_key
 from icelane.sources import filesystem
@@ -54,11 +55,15 @@ class _Version:
 class StoredTable:
     """One table of a store. Its writes don't check the table's rules; those of `writers` do."""
 
-    def __init__(self, spark: SparkSession, location: str, spec: TableSpec, initial: Source):
+    def __init__(
+        self, spark: SparkSession, location: str, spec: TableSpec, initial: Source, lasting: bool
+    ):
         self.spark = spark
         self.location = location
         self.spec = spec
         self._initial = initial
+        self._lasting = lasting
+        self._precedence = [field.name for field in spec.precedence]
 
     def exists(self) -> bool:
         return bool(self._current()) or has_table(self.spark, self._initial, self.spec)
@@ -73,6 +78,10 @@ class StoredTable:
         `matching` holds key columns. It is applied before versions are merged, so that only the
         wanted rows are shuffled.
         """
+        return self.read_with_precedence(matching).drop(*self._precedence)
+
+    def read_with_precedence(self, matching: DataFrame | None = None) -> DataFrame:
+        """As `read`, with the columns by which each row won; null if it was written without."""
         versions = self._current()
         added = [version.path for version in versions if not version.full]
         base = self._scan(versions[0].path) if versions and versions[0].full else self._start()
@@ -85,12 +94,22 @@ class StoredTable:
         changed = self._scan(*added)
         if self.spec.merge or not self.spec.key:
             return (self.spec.merge or keep_all)(wanted(base.unionByName(changed)))
-        unchanged = _filter_by_keys(wanted(base), changed.select(*self.spec.key), "left_anti")
-        if len(added) == 1:
-            return unchanged.unionByName(wanted(changed))
-        number = F.regexp_extract("_metadata.file_path", _NUMBER_IN_FILE_PATH, 1).cast("long")
-        newest = latest(wanted(changed.withColumn("_number", number)), self.spec.key, ["_number"])
-        return unchanged.unionByName(newest.drop("_number"))
+        number = F.regexp_extract("_metadata.file_path", _NUMBER_IN_FILE_PATH, 1).cast("int")
+        numbered = changed.withColumn("_number", number if len(added) > 1 else F.lit(1))
+        return self._merged(wanted(base), wanted(numbered))
+
+    def _merged(self, base: DataFrame, added: DataFrame) -> DataFrame:
+        """Only the stored rows that were added again are grouped with their newer versions."""
+        key, kept = self.spec.row_key or self.spec.key, self.spec.kept
+        untouched, touched = (
+            _filter_by_keys(base, added.select(*key), how) for how in ("left_anti", "left_semi")
+        )
+        if kept or self._precedence:
+            added = added.unionByName(touched.withColumn("_number", F.lit(0)))
+        first = {f"_first_{name}": F.min_by(name, "_number") for name in kept}
+        newest = latest(added, key, [*self._precedence, "_number"], **first)
+        merged = newest.withColumns({name: F.col(f"_first_{name}") for name in kept})
+        return untouched.unionByName(merged.drop("_number", *first))
 
     def read_or_empty(self, matching: DataFrame | None = None) -> DataFrame:
         return self.read(matching) if self.exists() else empty_table(self.spark, self.spec)
@@ -99,7 +118,7 @@ class StoredTable:
         """The last full version in the layout that it was written in, for migrating it."""
         versions = self._current()
         if versions and versions[0].full:
-            return self.spark.read.parquet(versions[0].path)
+            return self.spark.read.parquet(versions[0].path).drop(*self._precedence)
         return read_as_written(self.spark, self._initial, self.spec)
 
     def has_additions(self) -> bool:
@@ -121,16 +140,22 @@ class StoredTable:
             if batch_id < last:
                 raise ValueError(f"{self.location} is at batch {last}; its checkpoint was reset")
         kind = "added" if self.exists() else "full"
-        self._write(rows.select(*self.spec.columns), kind, last if batch_id is None else batch_id)
+        stored = self._with_precedence(rows).select(*self.spec.columns, *self._precedence)
+        self._write(stored, kind, last if batch_id is None else batch_id)
         if self._additions_have_piled_up():
             self.compact()
 
     def compact(self) -> None:
         """Rewrite the same rows as one full version of evenly sized, clustered and sorted files."""
-        rows = self.read().hint("rebalance", *self.spec.cluster_by)
+        rows = self.read_with_precedence().hint("rebalance", *self.spec.cluster_by)
         order = self.spec.sort_order
         self.replace(rows.sortWithinPartitions(*order) if order else rows)
 
+    def adopt(self) -> None:
+        """Give a lasting store its own copy of an initial table, so that it can be read alone."""
+        if self._lasting and self.exists() and not self.stands_alone():
+            self.compact()
+
     def superseded(self) -> list[str]:
         """Folders that no new reader needs: all that lie before the last full version."""
         current = self._current()
@@ -152,10 +177,16 @@ class StoredTable:
     def _start(self) -> DataFrame:
         if not has_table(self.spark, self._initial, self.spec):
             raise MissingTableError(f"there is no table {self.spec.name} at {self.location}")
-        return read_table(self.spark, self._initial, self.spec)
+        return self._with_precedence(read_table(self.spark, self._initial, self.spec))
+
+    def _with_precedence(self, rows: DataFrame) -> DataFrame:
+        missing = (field for field in self.spec.precedence if field.name not in rows.columns)
+        return rows.withColumns({field.name: F.lit(None).cast(field.type) for field in missing})
 
     def _scan(self, *paths: str) -> DataFrame:
-        return self.spark.read.schema(self.spec.schema).parquet(*paths)
+        fields = (*self.spec.fields, *self.spec.precedence)
+        schema = StructType([StructField(field.name, field.type) for field in fields])
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def _versions(self) -> list[_Version]:
         """All version folders, committed or not, oldest first."""
@@ -200,14 +231,15 @@ def _filter_by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
 class Store:
     """Tables below `root`, or below a new working folder if no root is given.
 
-    Until a table's first write it is read from `initial`, which is never changed. A job can so
-    work on a copy of existing tables without copying them first.
+    Until a table has a full version, its earlier rows are read from `initial`, which is never
+    changed. A job can so work on a copy of existing tables without copying them first.
     """
 
     def __init__(
         self, spark: SparkSession, root: Location | None = None, initial: Source | None = None
     ):
         self.spark = spark
+        self.lasting = bool(root)
         self.root = root or filesystem.working_folder(spark, "store")
         self.initial = self.root if initial is None else initial
 
@@ -215,7 +247,7 @@ class Store:
         return filesystem.child(self.root, *names)
 
     def table(self, spec: TableSpec) -> StoredTable:
-        return StoredTable(self.spark, self.path(spec.name), spec, self.initial)
+        return StoredTable(self.spark, self.path(spec.name), spec, self.initial, self.lasting)
 
     def snapshot(self, specs: Iterable[TableSpec]) -> dict[str, DataFrame]:
         """The tables as they are now, as a source for any job; later writes don't show in it."""

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
 from icelane.operators.constraints import require_valid
-from icelane.operators.keyed import upsert
 from icelane.operators.layout import conform
+from icelane.sources.filesystem import WorkingTable
 from icelane.sources.store import StoredTable
 
 
@@ -20,22 +19,17 @@ def replace_rows(table: StoredTable, batch: DataFrame, run_time: datetime) -> in
     return size
 
 
-def merge_rows(
-    table: StoredTable,
-    batch: DataFrame,
-    update: Sequence[str],
-    run_time: datetime,
-    within: Column | None = None,
-) -> int:
+def merge_rows(table: StoredTable, batch: DataFrame, run_time: datetime) -> int:
     """Upsert the batch on the table's key, and return the batch's size.
 
-    Matched rows take the `update` columns and keep the rest; new rows get defaults for what the
-    batch omits. An empty batch writes nothing. `within` is as in `upsert`.
+    The batch is computed once, and only its own rows are written; the stored ones aren't even
+    read. Omitted columns get their defaults, and a matched row keeps those that the table declares
+    as `kept`. An empty batch writes nothing.
     """
-    size = require_valid(batch, table.spec)
+    staged = WorkingTable(batch, "batch")
+    size = require_valid(staged.rows, table.spec)
     if size:
-        rows = conform(batch, table.spec, run_time)
-        # The join sorts by its keys, so naming them in this order sorts the files at no cost.
-        key = sorted(table.spec.key, key=table.spec.sort_order.index)
-        table.replace(upsert(table.read(), rows, key, update, within=within))
+        table.add(conform(staged.rows, table.spec, run_time))
+        table.adopt()
+    staged.release()
     return size

@@ -1,6 +1,5 @@
 """Jobs that keep stored tables current while feed files arrive.
 
-Feed rows can be weeks late and none may be dropped, so no watermark could ever clear a state
-store. The jobs therefore keep their state in the stored tables themselves: each micro-batch adds
-only its own changes, tagged with its id so that a replay adds nothing twice.
+Feed rows can be weeks late and none may be dropped, so no job uses a watermark. Each micro-batch
+adds only its own changes to a table, tagged with its id so that a replay adds nothing twice.
 """

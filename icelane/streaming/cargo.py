@@ -4,37 +4,26 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
-from icelane.functions.series import as_series
 from icelane.method import EDITION_TIME, SCORED_YEARS, YearRange
 from icelane.operators.constraints import split_valid
-from icelane.operators.keyed import upsert
-from icelane.plans.datasets import is_scored_cargo
 from icelane.plans.load.cargo import (
     CARGO_REJECTS,
     PRECEDENCE,
     REPORT_KEY,
-    REPORTED_COLUMNS,
     as_shipping_rows,
     newest_reports,
 )
 from icelane.plans.scoring.components import trade_scores
 from icelane.session import run_together
 from icelane.sources.catalog import BIGINT, CARGO_REPORTS, DOUBLE, SHIPPING_STATS, VOLUME
-from icelane.sources.filesystem import Location
+from icelane.sources.filesystem import Location, WorkingTable
 from icelane.sources.spec import Field, TableSpec
 from icelane.sources.store import Store
-from icelane.streaming.runner import (
-    CATCH_UP,
-    Pace,
-    around_batch,
-    read_feed,
-    run_stream,
-    within_batch,
-)
+from icelane.streaming.runner import CATCH_UP, Pace, around_batch, read_feed, run_stream
 
 # True for a volume with no more whole digits than the shipping table allows; false for NaN.
 _BELIEVABLE_VOLUME = f"abs(volume_mt) < {10 ** (VOLUME.precision - VOLUME.scale)}"
@@ -46,9 +35,6 @@ def _sum_by_day(counts: DataFrame) -> DataFrame:
     return counts.groupBy("report_date").agg(*(F.sum(name).alias(name) for name in _DAILY_COUNTS))
 
 
-# The report behind each streamed shipping row, against which later arrivals are judged.
-WINNING_REPORTS = TableSpec("winning_reports", CARGO_REPORTS.fields, REPORT_KEY, newest_reports)
-
 LIVE_TRADE_INDEX = TableSpec(
     "live_trade_index",
     (*CARGO_REPORTS.pick(*REPORT_KEY, "volume_mt", *PRECEDENCE), Field("trade_index", DOUBLE)),
@@ -76,25 +62,20 @@ def stream_cargo_load(
     pace: Pace = CATCH_UP,
     run_time: datetime = EDITION_TIME,
 ) -> DataFrame:
-    """Upsert reports into the shipping table as they arrive; an older one never wins."""
+    """Upsert reports into the shipping table as they arrive; an older one never wins.
+
+    A micro-batch reads no stored row. It adds its newest reports with their times, by which the
+    table itself tells which one holds.
+    """
     store = Store(spark, store_root, folder)
-    shipping, winners, rejects = map(store.table, (SHIPPING_STATS, WINNING_REPORTS, CARGO_REJECTS))
+    shipping, rejects = store.table(SHIPPING_STATS), store.table(CARGO_REJECTS)
+    shipping.adopt()
 
     def load(reports: DataFrame, batch_id: int) -> None:
         accepted, rejected = split_valid(reports, SHIPPING_STATS)
-        touched = accepted.select(*REPORT_KEY).distinct()
-        concerned = within_batch(accepted, "corridor_id")
-        earlier = winners.read_or_empty(touched).where(concerned)
-        newest = newest_reports(accepted.unionByName(earlier))
-        stored = shipping.read_or_empty(touched).where(concerned & is_scored_cargo())
-        changed = upsert(stored, as_shipping_rows(newest, run_time), REPORT_KEY, REPORTED_COLUMNS)
+        newest = as_shipping_rows(newest_reports(accepted), run_time)
         run_together(
-            spark,
-            [
-                lambda: shipping.add(changed, batch_id),
-                lambda: winners.add(newest_reports(accepted), batch_id),
-                lambda: rejects.add(rejected, batch_id),
-            ],
+            spark, [lambda: shipping.add(newest, batch_id), lambda: rejects.add(rejected, batch_id)]
         )
 
     feed = read_feed(spark, folder, CARGO_REPORTS, pace)
@@ -109,32 +90,34 @@ def stream_trade_index(
     pace: Pace = CATCH_UP,
     years: YearRange = SCORED_YEARS,
 ) -> DataFrame:
-    """Keep the trade component current: a report refreshes all years of its corridor, no others."""
+    """Keep the trade component current: a report refreshes all years of its corridor, no others.
+
+    Spark's state store holds each corridor's winning report for every year, so a micro-batch reads
+    no stored row.
+    """
     store = Store(spark, store_root)
     table = store.table(LIVE_TRADE_INDEX)
     usable = (
         read_feed(spark, folder, CARGO_REPORTS, pace)
         .where(years.holds())
         .where(f"corridor_id IS NOT NULL AND {_BELIEVABLE_VOLUME}")
-        .drop("source")
     )
 
-    def refresh(reports: DataFrame, batch_id: int) -> None:
-        known = table.read_or_empty(reports.select("corridor_id").distinct()).drop("trade_index")
-        if table.exists():
-            known = known.where(within_batch(reports, "corridor_id"))
-        volumes = F.expr("transform_values(reports, (_, report) -> report.volume_mt)")
-        scored = (
-            newest_reports(reports.unionByName(known))
-            .groupBy("corridor_id")
-            .agg(as_series("year", F.struct("volume_mt", *PRECEDENCE)).alias("reports"))
-            .withColumn("scores", trade_scores(volumes))
-            .selectExpr("corridor_id", "scores", "explode(reports) AS (year, report)")
-            .selectExpr("corridor_id", "year", "report.*", "scores[year] AS trade_index")
-        )
-        table.add(scored, batch_id)
+    def winner(year: int) -> Column:
+        return F.max(F.when(F.col("year") == year, F.struct(*PRECEDENCE, "year", "volume_mt")))
+
+    yearly = F.array(*map(winner, range(years.first, years.last + 1)))
+    winners = usable.groupBy("corridor_id").agg(F.array_compact(yearly).alias("reports"))
+
+    def refresh(corridors: DataFrame, batch_id: int) -> None:
+        # The state moves on only if the batch is computed, even one that the table already holds.
+        changed = WorkingTable(corridors, "changed-corridors")
+        scores = trade_scores(F.map_from_arrays("reports.year", "reports.volume_mt"))
+        by_year = changed.rows.withColumn("scores", scores).select("*", F.inline("reports"))
+        table.add(by_year.withColumn("trade_index", F.expr("scores[year]")), batch_id)
+        changed.release()
 
-    run_stream(usable, store, LIVE_TRADE_INDEX.name, refresh, pace)
+    run_stream(winners, store, LIVE_TRADE_INDEX.name, refresh, pace, output_mode="update")
     return table.read_or_empty().drop(*PRECEDENCE)
 
 

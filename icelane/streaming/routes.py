@@ -120,9 +120,11 @@ def stream_route_pairing(
 
     def pair(quotes: DataFrame, batch_id: int) -> None:
         nearby = around_batch(quotes, "quoted_at", within) if seen.exists() else F.lit(True)
-        new = quotes.distinct().join(seen.read_or_empty().where(nearby), "quote_id", "left_anti")
+        touched = quotes.select(*PORT_PAIR).distinct()
+        earlier = seen.read_or_empty(touched).where(nearby)
+        new = quotes.distinct().join(earlier, "quote_id", "left_anti")
         seen.add(new.withColumn("batch_id", F.lit(batch_id).cast(BIGINT)), batch_id)
-        known = seen.read().where(nearby).withColumn("is_new", F.col("batch_id") == batch_id)
+        known = seen.read(touched).where(nearby).withColumn("is_new", F.col("batch_id") == batch_id)
         pairs.add(_pair_quotes(known, within), batch_id)
 
     usable = read_feed(spark, folder, ROUTE_QUOTES, pace).where(f"{_IS_USABLE} AND {HAS_PORTS}")

@@ -30,9 +30,6 @@ class Pace:
 
 CATCH_UP = Pace()
 
-# The most keys of a batch that are fetched to be put into a filter.
-MAX_LISTED_KEYS = 200
-
 
 def read_feed(spark: SparkSession, folder: Location, spec: TableSpec, pace: Pace) -> DataFrame:
     """`<folder>/<feed>.parquet` as a stream with the feed's declared schema."""
@@ -48,12 +45,18 @@ def read_feed(spark: SparkSession, folder: Location, spec: TableSpec, pace: Pace
 
 
 def run_stream(
-    stream: DataFrame, store: Store, name: str, handle: Callable[[DataFrame, int], None], pace: Pace
+    stream: DataFrame,
+    store: Store,
+    name: str,
+    handle: Callable[[DataFrame, int], None],
+    pace: Pace,
+    output_mode: str = "append",
 ) -> None:
     """Pass each micro-batch to `handle`, going on from the job's checkpoint in the store."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     query = (
         stream.writeStream.foreachBatch(handle)
+        .outputMode(output_mode)
         .option("checkpointLocation", store.path("checkpoints", name))
         .trigger(**trigger)
         .start()
@@ -74,14 +77,3 @@ def around_batch(batch: DataFrame, time: str, reach: timedelta = timedelta()) ->
     if first is None:
         return F.lit(False)
     return F.col(time).between(wall_clock(first) - reach, wall_clock(last) + reach)
-
-
-def within_batch(batch: DataFrame, key: str) -> Column:
-    """A condition that lets through at least the rows whose `key` occurs in the batch.
-
-    For a small batch it lists the keys, with which Parquet skips most of a table sorted by them.
-    """
-    keys = batch.select(key).distinct().take(MAX_LISTED_KEYS + 1)
-    if len(keys) > MAX_LISTED_KEYS:
-        return F.lit(True)
-    return F.col(key).isin([row[key] for row in keys])

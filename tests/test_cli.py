@@ -5,6 +5,7 @@ import pytest
 
 from icelane import cli
 from icelane.duckdb_sql import duckdb_sql
+from icelane.plans.dashboard.published import open_datasets
 from icelane.sources.catalog import CORRIDOR_METRICS, ICE_EXTENT
 from icelane.sources.database import Database
 from icelane.sources.store import Store
@@ -44,7 +45,22 @@ def test_after_a_load_the_store_alone_serves_every_other_command(
     assert "corridor_metrics/00000001-full" in icelane("superseded", *store)
     database = Database("jdbc:derby:memory:dashboards;create=true")
     icelane("publish", *store, "--jdbc-url", database.url)
-    assert database.read(spark, "v_dashboard_main", "year", 2014, 2025).count() == dashboard.count()
+    assert database.read(spark, "v_dashboard_main", "year").count() == dashboard.count()
+    assert database.count(spark, "corridor_metrics") > dashboard.count()
+
+    icelane("publish", *store)
+    reader = spark.newSession()
+    assert len(open_datasets(reader, tmp_path / "store")) == 3
+    assert reader.table("v_dashboard_main").count() == dashboard.count()
+
+
+def test_a_database_is_refreshed_and_then_scored_without_any_files(spark, icelane, tables):
+    database = Database("jdbc:derby:memory:scored;create=true")
+    source = tables(corridors=[{"corridor_id": 1}])
+    icelane("refresh", "--input", source, "--jdbc-url", database.url)
+    icelane("score", "--jdbc-url", database.url, "--years", "2024-2025")
+    scores = database.read(spark, "corridor_metrics", "year").select("year", "potential")
+    assert sorted(scores.collect()) == [(year, Decimal("0.5")) for year in range(2014, 2026)]
 
 
 def test_a_refresh_from_landed_csv_files_with_other_years_and_weights(
@@ -125,7 +141,13 @@ def test_a_stream_catches_up_and_stops(icelane, small_sample, tmp_path):
 
 @pytest.mark.parametrize(
     "words",
-    ["report ice_profile", "score --store s --weights 1,2", "score --store s --years 2024-2014"],
+    [
+        "report ice_profile",
+        "score --input i",
+        "score --store s --weights 1,2",
+        "score --store s --weights 0.3334,0.3333,0.3333,0",
+        "score --store s --years 2024-2014",
+    ],
 )
 def test_unusable_arguments_are_refused(icelane, words):
     with pytest.raises(SystemExit):

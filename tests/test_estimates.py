@@ -7,8 +7,10 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 
 from icelane.duckdb_sql import duckdb_sql
+from icelane.operators.skew import HEAVY_ROWS_SETTING
 from icelane.plans.ice.profile import approx_ice_quartiles
 from icelane.plans.routes.network import approx_port_pair_counts, multi_leg_savings
 from icelane.plans.routes.spread import approx_saving_quartiles, route_index_interval
@@ -130,10 +132,15 @@ def test_route_intervals_agree_with_plain_resampling(spark, request, data):
         assert bounds[2] - 1e-12 <= row.high <= bounds[3] + 1e-12
 
 
-def test_route_intervals_do_not_depend_on_partitioning(spark, small_sample, settings):
-    first = route_index_interval(spark, small_sample).collect()
+@pytest.mark.parametrize("estimate", [approx_saving_quartiles, route_index_interval])
+def test_route_estimates_do_not_depend_on_cores_or_settings(
+    spark, crowded, settings, monkeypatch, estimate
+):
+    first = estimate(spark, crowded).collect()
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 3)
     settings({"spark.sql.shuffle.partitions": 3, "spark.sql.adaptive.enabled": False})
-    assert_same_rows(route_index_interval(spark, small_sample).collect(), first)
+    settings({HEAVY_ROWS_SETTING: 1})
+    assert_same_rows(estimate(spark, crowded).collect(), first)
 
 
 def dijkstra(legs, start):

@@ -10,7 +10,7 @@ from icelane.operators.layout import MigrationError
 from icelane.plans.dashboard.refresh import raw_to_dashboard
 from icelane.plans.load.cargo import CARGO_REJECTS, cargo_load
 from icelane.plans.load.feeds import load_all
-from icelane.plans.load.ice import EXPORT_FOLDER, ICE_REJECTS, ice_load
+from icelane.plans.load.ice import EXPORT_FOLDER, ICE_REJECTS, ice_line_rejects, ice_load
 from icelane.plans.load.routes import ROUTE_REJECTS, routes_load
 from icelane.plans.load.schema import prepare_table, schema_setup
 from icelane.sources.catalog import (
@@ -130,6 +130,26 @@ def test_landed_files_are_each_read_by_their_own_header(spark, tmp_path):
     assert rows_by(read_landed_files(spark, tmp_path), "file_id")[7].region == "sund øst"
 
 
+def test_every_landed_file_is_loaded_or_reported_and_the_report_stays(spark, empty, tmp_path):
+    body = "year,extent\n2020,4\n"
+    landed = {
+        "_inner/1__N_09_extent_v4.0.csv": body,
+        "basin/2__N_09_extent_v4.0.csv": "",
+        ".partial/3__N_09_extent_v4.0.csv": body,
+    }
+    for name, text in landed.items():
+        (tmp_path / "landing" / name).parent.mkdir(parents=True)
+        (tmp_path / "landing" / name).write_text(text)
+    source = {
+        "ice_files": read_landed_files(spark, tmp_path / "landing"),
+        "ice_extent": read_table(spark, empty, ICE_EXTENT),
+    }
+    assert list(rows_by(ice_load(spark, source, tmp_path / "store"), "region")) == ["_inner"]
+    ice_line_rejects(spark, source, tmp_path / "store")
+    rejects = Store(spark, tmp_path / "store").table(ICE_REJECTS).read()
+    assert sorted(rejects.select("file_id", "reason").collect()) == [(2, "empty"), (3, "missing")]
+
+
 def test_emoji_or_another_encoding_in_a_comment_cost_no_record(spark, tmp_path):
     # Made up for the test: a comment outside the basic plane, and one that isn't UTF-8.
     comments = {1: ("#" + "\U0001f9ca" * 40).encode(), 2: "# km² ø ÿ".encode("latin-1")}

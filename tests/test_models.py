@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from icelane.duckdb_sql import duckdb_sql
+from icelane.functions import solvers
 from icelane.method import COMPONENT_COLUMNS, Method, YearRange
+from icelane.operators import clustering
 from icelane.plans.models.cargo import FEATURES, cargo_driver_model
 from icelane.plans.models.ice import (
     ice_forecast,
@@ -257,14 +259,15 @@ def test_the_outlook_is_ordered_and_bounded_on_awkward_tables(spark, awkward):
 
 
 def test_the_outlook_beats_no_change_on_held_out_years_and_its_range_covers_them(spark, sample):
-    def falling(x, constant):
-        low, high = (f"{extreme}({x}) FILTER (year <= 2021) OVER own" for extreme in ("min", "max"))
+    def falling(x, constant, scale_until):
+        low, high = (f"{f}({x}) FILTER (year <= {scale_until}) OVER own" for f in ("min", "max"))
         score = f"least(greatest(({high} - {x}) / ({high} - {low}), 0), 1)"
         return f"IF({low} = {high}, {constant}, {score})"
 
     outcomes = connect(sample).sql(
         f"""SELECT corridor_id, year,
-                   0.30 * {falling("mean_extent", 0.5)} + 0.20 * {falling("packages", 1)}
+                   0.30 * {falling("mean_extent", 0.5, 2021)}
+                   + 0.20 * {falling("packages", 1, 2024)}
                    + 0.25 * route_index
                    + 0.25 / (1 + exp((avg(volume_mt) FILTER (year <= 2021) OVER own - volume_mt)
                         / stddev_pop(volume_mt) FILTER (year <= 2021) OVER own)) AS outcome
@@ -285,3 +288,52 @@ def test_the_outlook_beats_no_change_on_held_out_years_and_its_range_covers_them
     assert len(rows) > 50
     assert (rows.potential - rows.outcome).abs().mean() < (no_change - rows.outcome).abs().mean()
     assert rows.outcome.between(rows.potential_low - 1e-9, rows.potential_high + 1e-9).mean() >= 0.8
+
+
+def test_the_outlook_follows_new_sanctions_a_collapse_of_cargo_and_early_ice(spark, tables):
+    def yearly(corridor, name, values, **labels):
+        labels["corridor_id"] = corridor
+        return [{**labels, "year": year, name: x} for year, x in enumerate(values, 2014)]
+
+    steady = {(year, month): 10 for year in range(1995, 2025) for month in range(1, 13)}
+    early = {(year, month): 13 for year in range(1978, 1995) for month in range(1, 13)}
+    collapse = [10, 12, 14, 17, 20, 24, 0, 0, 0, 0, 0]
+    source = tables(
+        corridors=[{"corridor_id": n, "region": "a" if n == 4 else None} for n in range(1, 5)],
+        sanction_counts=yearly(1, "packages", range(11)) + yearly(2, "packages", [0] * 10 + [10]),
+        shipping_stats=yearly(3, "volume_mt", collapse, cargo_type="total", route="polar"),
+        ice_extent=ice_rows("a", steady | early),
+    )
+    rows = rows_by(score_outlook(spark, source), "corridor_id", "year")
+    risks = [rows[1, year].geo_risk for year in range(2025, 2031)]
+    assert risks == pytest.approx([5 / 16, 4 / 16, 3 / 16, 2 / 16, 1 / 16, 0])
+    even, erratic = (rows[n, 2025].potential_high - rows[n, 2025].potential_low for n in (1, 2))
+    assert 0 < even < erratic
+    assert rows[3, 2025].volume_mt == rows[3, 2030].volume_mt == 0
+    assert rows[3, 2025].potential_high > rows[3, 2025].potential + 0.1
+    assert rows[4, 2030].mean_extent < 9.9
+
+
+def test_slow_legs_are_learned_and_a_rare_route_leans_on_the_others(spark, tables):
+    def predictions(speeds):
+        legs = [
+            {"route": route, "year": 2023, "distance_nm": nm, "avg_transit_days": nm / speed}
+            for route, (speed, count) in speeds.items()
+            for nm in range(1000, 5000, 4000 // count)
+        ]
+        legs += [{"route": route, "year": 2024, "distance_nm": 3000} for route in speeds]
+        rows = [{**leg, "leg_id": at, "corridor_id": 1} for at, leg in enumerate(legs)]
+        result = transit_days_model(spark, tables(route_economics=rows))
+        return column(result, "predicted_days", "leg_id")
+
+    assert predictions({"polar": (20, 200)}) == [150]
+    fast, rare, common = predictions({"cape": (200, 200), "rare": (20, 2), "polar": (20, 40)})
+    assert 10 < fast < 11 and 50 < rare < 120 and 140 < common < 150
+
+
+def test_a_fit_that_has_not_converged_is_an_error(spark, awkward, monkeypatch):
+    monkeypatch.setattr(solvers, "MAX_REWEIGHTINGS", 1)
+    monkeypatch.setattr(clustering, "MAX_ITERATIONS", 1)
+    for model in (robust_ice_trend, ice_season_clusters):
+        with pytest.raises(Exception, match="has not converged"):
+            model(spark, awkward).collect()

@@ -6,8 +6,16 @@ from pyspark.sql import functions as F
 from icelane.duckdb_sql import duckdb_sql
 from icelane.operators import skew
 from icelane.plans.reports import REPORTS
+from icelane.sources.filesystem import WorkingTable
 from icelane.streaming.routes import stream_route_pairing
-from tests.support import assert_matches_sql, assert_same_rows, column, final_plan, rows_by
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    column,
+    final_plan,
+    physical_plan,
+    rows_by,
+)
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
 SPLITTING_REPORTS = (
@@ -129,3 +137,44 @@ def test_the_score_reads_only_the_rows_and_columns_that_it_needs(spark, small_sa
     assert sum("GreaterThanOrEqual(year,2014)" in scan for scan in scans) == 3
     assert sum("EqualTo(cargo_type,total)" in scan for scan in scans) == 1
     assert "Window" not in plan and "SinglePartition" not in plan
+
+
+@pytest.fixture
+def staged(monkeypatch):
+    """The label, plan and number of rows of every working table that is written."""
+    tables, write = [], WorkingTable.__init__
+
+    def record(table, rows, label):
+        write(table, rows, label)
+        tables.append((label, physical_plan(rows), table.rows.count()))
+
+    monkeypatch.setattr(WorkingTable, "__init__", record)
+    return tables
+
+
+@pytest.mark.parametrize(
+    ("name", "scans", "pair_joins"),
+    [("route_savings_report", 3, 1), ("top_routes", 3, 0), ("route_comparison_view", 2, 0)],
+)
+def test_a_heavy_corridor_costs_few_passes_over_the_routes(
+    spark, awkward, settings, staged, monkeypatch, name, scans, pair_joins
+):
+    settings({skew.HEAVY_ROWS_SETTING: 12, "spark.sql.maxMetadataStringLength": 1000})
+    plans, heaviest = [], skew._heaviest
+
+    def record_sizing(sizes, limit):
+        plans.append(physical_plan(sizes))
+        return heaviest(sizes, limit)
+
+    monkeypatch.setattr(skew, "_heaviest", record_sizing)
+    plans.append(physical_plan(REPORTS[name](spark, awkward)))
+    whole = "\n".join([*plans, *(plan for _, plan, _ in staged)])
+    assert whole.count("route_economics.parquet") == scans
+    assert whole.count("Join [_tile") == pair_joins
+
+
+def test_a_shortest_path_pass_writes_only_the_ports_that_it_improves(spark, tables, staged):
+    leg = {"corridor_id": 1, "year": 2024, "route": "cape", "distance_nm": 10}
+    chain = [{**leg, "leg_id": n, "origin_port": f"{n}", "dest_port": f"{n + 1}"} for n in range(4)]
+    assert REPORTS["multi_leg_savings"](spark, tables(route_economics=chain)).count() == 4
+    assert [rows for label, _, rows in staged if label == "improved"] == [1, 1, 1, 1, 1, 0]

@@ -183,10 +183,13 @@ def test_scoring_twice_changes_nothing_and_ids_stay_unique(spark, small_sample,
     assert runs[0] == runs[1] and None not in runs[0]
 
 
-def test_ids_start_anew_when_they_run_out(spark, tables, tmp_path):
+def test_running_out_of_ids_is_an_error_that_leaves_the_table_as_it_was(spark, tables, tmp_path):
     last = {"metric_id": 2**63 - 1, "corridor_id": 1, "year": 1999}
-    score_store(spark, tables(corridors=CORRIDOR, corridor_metrics=[last]), tmp_path)
-    assert len(rows_by(Store(spark, tmp_path).table(CORRIDOR_METRICS).read(), "metric_id")) == 12
+    source = tables(corridors=CORRIDOR, corridor_metrics=[last])
+    with pytest.raises(Exception, match="no metric_id is left"):
+        score_store(spark, source, tmp_path)
+    stored = Store(spark, tmp_path, source).table(CORRIDOR_METRICS).read()
+    assert column(stored, "metric_id") == [2**63 - 1]
 
 
 def test_scoring_migrates_an_old_table_records_its_weights_and_reports_fallbacks(

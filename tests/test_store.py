@@ -98,9 +98,7 @@ def test_compacting_frees_a_table_from_the_initial_one(spark, tmp_path, table, p
     assert dict(table.read().collect()) == {1: 1, 2: 2}
 
 
-@pytest.mark.parametrize(
-    "write", [replace_rows, lambda table, batch, time: merge_rows(table, batch, ["v"], time)]
-)
+@pytest.mark.parametrize("write", [replace_rows, merge_rows])
 def test_a_batch_with_one_violation_is_refused_whole(table, pairs, write):
     table.replace(pairs({1: 1}))
     for batch in (pairs({1: 2, 2: 100}), pairs({1: 2}).union(pairs({1: 3}))):
@@ -136,7 +134,7 @@ def test_replacing_a_database_table_doubles_nothing(spark, pairs):
     database = Database("jdbc:derby:memory:pairs;create=true")
     database.replace("pairs", pairs({1: 1, 2: 2}))
     database.replace("pairs", pairs({2: 3, 50: None, None: 4}))
-    assert dict(database.read(spark, "pairs", "k", 0, 8).collect()) == {2: 3, 50: None, None: 4}
+    assert dict(database.read(spark, "pairs", "k").collect()) == {2: 3, 50: None, None: 4}
 
 
 def test_a_database_write_is_repeated_if_a_task_committed_twice(spark, pairs, monkeypatch):
@@ -151,3 +149,17 @@ def test_a_database_write_is_repeated_if_a_task_committed_twice(spark, pairs, mo
     database = Database("jdbc:derby:memory:retried;create=true")
     database.replace("pairs", pairs({1: 1, 2: 2}))
     assert database.count(spark, "pairs") == 2
+
+
+def test_a_failed_database_write_leaves_the_old_rows_and_no_staging_table(spark):
+    database = Database("jdbc:derby:memory:failing;create=true")
+
+    def notes(text):
+        return spark.range(8).selectExpr("id", f"IF(id = 7, {text}, 'new') AS note")
+
+    database.replace("notes", spark.range(1).selectExpr("id", "'old' AS note"), ["note"])
+    for text, error in (("raise_error('power cut')", "power cut"), ("space(9999) || 'x'", "trunc")):
+        with pytest.raises(Exception, match=error):
+            database.replace("notes", notes(text))
+        assert database.read(spark, "notes", "id").collect() == [(0, "old")]
+    assert not database.has(spark, "notes_%")

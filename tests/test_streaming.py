@@ -23,7 +23,7 @@ ONE_FILE_AT_A_TIME = Pace(files_per_batch=1)
 STREAMS = [
     (stream_ice_load, "ice_files", "live_ice", "ice_winners"),
     (stream_ice_alerts, "ice_files", "ice_alerts", "ice_alerts"),
-    (stream_cargo_load, "cargo_reports", "winning_reports", "cargo_load"),
+    (stream_cargo_load, "cargo_reports", "shipping_stats", "cargo_load"),
     (stream_trade_index, "cargo_reports", "live_trade_index", "live_trade_index"),
     (stream_feed_health, "cargo_reports", "cargo_feed_health", "cargo_feed_health"),
     (stream_feed_health, "cargo_reports", "seen_reports", "cargo_feed_health"),
