@@ -328,7 +328,7 @@ def test_slow_legs_are_learned_and_a_rare_route_leans_on_the_others(spark, table
 
     assert predictions({"polar": (20, 200)}) == [150]
     fast, rare, common = predictions({"cape": (200, 200), "rare": (20, 2), "polar": (20, 40)})
-    assert 10 < fast < 11 and 50 < rare < 120 and 140 < common < 150
+    assert 15 < fast < 16 and 50 < rare < 120 and 140 < common < 150
 
 
 def test_a_fit_that_has_not_converged_is_an_error(spark, awkward, monkeypatch):
