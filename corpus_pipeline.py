@@ -15,8 +15,13 @@ from icelane.llm.jaccard import drop_near_duplicates
 from icelane.llm.line_dedup import has_words, remove_repeated_chunks
 from icelane.llm.mixing import emit_copies, plan_mix
 from icelane.llm.packing import pack_pieces
-from icelane.llm.quality import co_train
-from icelane.llm.queries import SEQUENCE_TOKENS, SOURCE_WEIGHTS, corpus_table, training_pieces
+from icelane.llm.queries import (
+    SEQUENCE_TOKENS,
+    SOURCE_WEIGHTS,
+    corpus_table,
+    quality_model,
+    training_pieces,
+)
 from icelane.llm.shared.frames import stage
 from icelane.session import build_session
 
@@ -25,11 +30,11 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the co-trained classifier rejects, which includes null and empty texts.
+    """Drop what the co-trained classifier rejects: junk, toxic, null and empty texts.
 
     Every row is judged on its whole text, also a repeated one, or one with a null id or tag.
     """
-    model = co_train(docs, corpus_table(spark, sf_dir, "labels"))
+    model = quality_model(docs, corpus_table(spark, sf_dir, "labels"))
     return model.score(docs).where("kept").select(*COLUMNS)
 
 

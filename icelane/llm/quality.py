@@ -4,22 +4,27 @@ One classifier sees a document's words and another its page metadata (see `quali
 each exchange both score the whole corpus, and each hands the documents that it is surest of to the
 other as training rows. At the end each view is calibrated on labels that neither was trained on,
 and their evidence is added up.
+
+A fluent page can still be abusive. Where the labels say which are, toxicity is learned in the same
+way from the same views, and a document must pass on both counts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from icelane.llm.cue_words import learn_cues
 from icelane.llm.logistic import fit_logistic, logits_of, sigmoid
 from icelane.llm.quality_features import content_view, metadata_view
 from icelane.llm.shared.arrays import from_binary, release_memory, text_slices, to_binary
-from icelane.llm.shared.frames import bounded_sample, stage
+from icelane.llm.shared.frames import bounded_sample, carry, restore, stage
 from icelane.llm.shared.words import Words
 from icelane.operators.keyed import first_k
 
@@ -41,16 +46,20 @@ def _inputs(text_column: str, tag_columns: Sequence[str]) -> list[Column]:
     return [text.alias("text"), tags.cast("array<long>").alias("tags")]
 
 
-def _views(batch: pa.RecordBatch) -> tuple[dict[str, np.ndarray], np.ndarray]:
+def _views(
+    batch: pa.RecordBatch, cues: tuple[bytes, ...]
+) -> tuple[dict[str, np.ndarray], np.ndarray]:
     """Both views of each document, and whether it has any words."""
     words = Words.of(batch["text"])
     metadata = metadata_view(batch["text"], batch["tags"])
-    return {"content": content_view(words), "metadata": metadata}, words.lengths > 0
+    return {"content": content_view(words, cues), "metadata": metadata}, words.lengths > 0
 
 
-def _store_views(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _store_views(
+    cues: tuple[bytes, ...], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, SLICE_BYTES):
-        views, has_words = _views(batch)
+        views, has_words = _views(batch, cues)
         cells = {
             view: to_binary(values.ravel(), np.arange(len(values) + 1) * values.shape[1])
             for view, values in views.items()
@@ -63,37 +72,59 @@ def _matrix(cells: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 @dataclass(frozen=True)
-class QualityModel:
-    """Calibrated weights by view, the log odds of a good document, and pseudo-labels by view."""
+class Classifier:
+    """For one label: calibrated weights by view, its log odds, and the pseudo-labels by view."""
 
     weights: dict[str, np.ndarray]
     prior_logit: float
     pseudo_labels: dict[str, int]
+
+    def chances(self, views: dict[str, np.ndarray]) -> np.ndarray:
+        logits = (logits_of(views[view], weights) for view, weights in self.weights.items())
+        return sigmoid(self.prior_logit + sum(logit - self.prior_logit for logit in logits))
+
+
+@dataclass(frozen=True)
+class QualityModel:
+    """The classifiers for "quality" and perhaps "toxic", and what their views are made with."""
+
+    classifiers: dict[str, Classifier]
+    cues: tuple[bytes, ...]
     tag_columns: tuple[str, ...]
 
     def score(
-        self, docs: DataFrame, threshold: float = 0.5, text_column: str = "text"
+        self,
+        docs: DataFrame,
+        threshold: float = 0.5,
+        max_toxicity: float = 0.5,
+        text_column: str = "text",
     ) -> DataFrame:
         """Add quality_score, the chance of being good, and `kept`: whether it reaches `threshold`.
 
+        A model that knows toxicity adds toxic_score too, and keeps nothing above `max_toxicity`.
+
         A text that is null or has no words scores 0. Null tags are one more value. Every row is
         scored, whatever its id. Other columns are kept, unless they bear the name of an added one.
         """
-        weights, prior = self.weights, self.prior_logit
+        classifiers, cues = self.classifiers, self.cues
 
-        @F.arrow_udf("double")
-        def chance(texts: pa.Array, tags: pa.Array) -> pa.Array:
-            chances = [np.empty(0)]
+        @F.arrow_udf("array<double>")
+        def chances(texts: pa.Array, tags: pa.Array) -> pa.Array:
+            found = [np.empty(0)]
             for batch in text_slices([pa.record_batch({"text": texts, "tags": tags})], SLICE_BYTES):
-                views, has_words = _views(batch)
-                evidence = sum(logits_of(views[view], weights[view]) - prior for view in weights)
-                chances.append(has_words * sigmoid(prior + evidence))
-            return pa.array(np.concatenate(chances))
+                views, has_words = _views(batch, cues)
+                by_label = [has_words * one.chances(views) for one in classifiers.values()]
+                found.append(np.column_stack(by_label).ravel())
+            offsets = np.arange(len(texts) + 1) * len(classifiers)
+            return pa.ListArray.from_arrays(offsets, np.concatenate(found))
 
-        # The mark keeps Spark from computing the score a second time for a later filter.
-        score = chance.asNondeterministic()(*_inputs(text_column, self.tag_columns))
-        scored = docs.withColumn("quality_score", score)
-        return scored.withColumn("kept", F.col("quality_score") >= threshold)
+        # The mark keeps Spark from computing the scores a second time for a later filter.
+        computed = chances.asNondeterministic()(*_inputs(text_column, self.tag_columns))
+        scores = {f"{label}_score": F.col("chances")[at] for at, label in enumerate(classifiers)}
+        kept = scores["quality_score"] >= threshold
+        if "toxic" in classifiers:
+            kept &= scores["toxic_score"] <= max_toxicity
+        return restore(carry(docs, chances=computed), docs, **scores, kept=kept)
 
 
 def _confident(
@@ -142,8 +173,16 @@ def _confident(
     return chosen.sort_by([("label", "ascending"), ("place", "ascending")])
 
 
+def _log_odds(labels: np.ndarray) -> float:
+    """The log odds of label 1, as if each label had been seen once more."""
+    return float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
+
+
 def _fit(rows: pa.Table) -> np.ndarray:
-    return fit_logistic(_matrix(rows["features"]), rows["label"].to_numpy(), PENALTY)
+    """A view's weights. They lean towards the classes' odds, so a strange text is no evidence."""
+    features, labels = _matrix(rows["features"]), rows["label"].to_numpy()
+    neutral = np.append(np.zeros(features.shape[1]), _log_odds(labels))
+    return fit_logistic(features, labels, PENALTY, neutral)
 
 
 def _calibrated(weights: np.ndarray, held_out: pa.Table, view: str) -> np.ndarray:
@@ -156,34 +195,51 @@ def _calibrated(weights: np.ndarray, held_out: pa.Table, view: str) -> np.ndarra
     return np.append(slope * weights[:-1], slope * weights[-1] + offset)
 
 
-def _labelled_sample(features: DataFrame, labels: DataFrame, size: int, seed: int) -> pa.Table:
-    """Both views and the label of at most `size` documents, by label and then in random order."""
-    agreed = (
-        labels.where("label IN (0, 1)")
-        .groupBy("doc_id")
-        .agg(F.min("label").alias("label"), F.max("label").alias("highest"))
-        .where("label = highest")
-        .join(features, "doc_id", "left_semi")
-    )
-    usable = stage(agreed.select("doc_id", "label"), "quality-labels")
+def _sample_labels(inputs: DataFrame, labels: DataFrame, size: int, seed: int) -> pa.Table:
+    """The labels of at most `size` documents, their `place` in a fixed order, and `held_out`.
+
+    A label is null where the document's rows don't agree on 0 or 1.
+    """
+    names = labels.columns[1:]
+
+    def agreed(name: str) -> Column:
+        given = F.when(F.col(name).isin(0, 1), F.col(name))
+        return F.when(F.min(given) == F.max(given), F.min(given)).alias(name)
+
+    by_document = labels.groupBy("doc_id").agg(*map(agreed, names)).dropna("all", subset=names)
+    usable = stage(by_document.join(inputs, "doc_id", "left_semi"), "quality-labels")
     chosen = bounded_sample(usable.rows, "doc_id", size, usable.rows.count(), seed)
-    views = F.min(F.struct(*VIEWS)).alias("views")
-    sample = (
-        features.join(F.broadcast(chosen), "doc_id")
-        .groupBy("doc_id", "label")
-        .agg(views)
-        .select("doc_id", "label", "views.*", F.xxhash64("doc_id", F.lit(seed)).alias("draw"))
-        .toArrow()
-    )
+    drawn = chosen.withColumn("draw", F.xxhash64("doc_id", F.lit(seed))).toArrow()
     usable.release()
-    return sample.sort_by([("label", "ascending"), ("draw", "ascending")])
+    # In order of label, every class gives up the same share for calibration.
+    ordered = drawn.sort_by([(name, "ascending") for name in (*names, "draw")]).drop_columns("draw")
+    places = np.arange(1, ordered.num_rows + 1)
+    is_held_out = pa.array(places % CALIBRATION_EVERY == 0)
+    return ordered.append_column("place", pa.array(places)).append_column("held_out", is_held_out)
+
+
+def _toxic_cues(inputs: DataFrame, chosen: DataFrame, limit: int) -> tuple[bytes, ...]:
+    """Cue words from the sampled documents that aren't held out; none without both classes."""
+    seeds = chosen.where("toxic IS NOT NULL AND NOT held_out")
+    rate = seeds.agg(F.avg("toxic")).first()[0]
+    if rate in (None, 0, 1):
+        return ()
+    labelled = inputs.join(F.broadcast(seeds), "doc_id").selectExpr("text", "toxic AS label")
+    return learn_cues(labelled, rate, limit)
+
+
+def _with_views(chosen: DataFrame, features: DataFrame) -> pa.Table:
+    """The sampled documents that have words, each once and in order, with both of its views."""
+    views = F.min(F.struct(*VIEWS)).alias("views")
+    found = features.join(F.broadcast(chosen), "doc_id").groupBy(*chosen.columns).agg(views)
+    return found.select(*chosen.columns, "views.*").toArrow().sort_by("place")
 
 
 def _teach_each_other(
     features: DataFrame, sample: pa.Table, exchanges: int, quotas: Sequence[int], confidence: float
 ) -> tuple[dict[str, np.ndarray], dict[str, int]]:
     """Each view's calibrated weights after all exchanges, and the pseudo-labels it was given."""
-    is_held_out = np.arange(1, sample.num_rows + 1) % CALIBRATION_EVERY == 0
+    is_held_out = sample["held_out"].to_numpy()
     seeds, held_out = sample.filter(~is_held_out), sample.filter(is_held_out)
     rows = {view: pa.table({"label": seeds["label"], "features": seeds[view]}) for view in VIEWS}
     weights = {view: _fit(rows[view]) for view in VIEWS}
@@ -201,6 +257,20 @@ def _teach_each_other(
     return calibrated, {view: rows[view].num_rows - seeds.num_rows for view in VIEWS}
 
 
+def _learn(
+    features: DataFrame, sample: pa.Table, exchanges: int, per_exchange: int, confidence: float
+) -> Classifier:
+    """A classifier for the sample's `label`. With one class or none, it knows only their odds."""
+    if sample["label"].null_count:
+        sample = sample.filter(sample["label"].is_valid())
+    labels = sample["label"].to_numpy()
+    prior, weights, taught = _log_odds(labels), {}, {}
+    if 0 < labels.sum() < len(labels):
+        quotas = [int(n) for n in np.ceil(sigmoid(np.array([-prior, prior])) * per_exchange)]
+        weights, taught = _teach_each_other(features, sample, exchanges, quotas, confidence)
+    return Classifier(weights, prior, taught)
+
+
 def co_train(
     docs: DataFrame,
     labels: DataFrame,
@@ -213,6 +283,8 @@ def co_train(
     id_column: str = "doc_id",
     text_column: str = "text",
     label_column: str = "quality",
+    toxic_column: str | None = None,
+    max_cues: int = 2_000,
 ) -> QualityModel:
     """Learn from `labels` (id, and 1 for good or 0 for bad) and from all other documents.
 
@@ -220,24 +292,29 @@ def co_train(
     more for each view and exchange. Those are picked from the whole corpus, in the labels'
     proportion of good and bad, among the documents that a view is at least `confidence` sure of.
 
+    `toxic_column` may name a second label, 1 for toxic and 0 for harmless. The content view then
+    also knows up to `max_cues` words that mark the toxic ones among those labelled documents.
+
     Labels that are null, contradict each other or have no document are ignored, as are documents
     without an id or without words. A repeated labelled document counts once. If only one class is
     labelled, every text gets that class; without labels, every text scores 0.5 and is kept.
     """
     doc_id = F.col(id_column).cast("long").alias("doc_id")
     inputs = docs.select(doc_id, *_inputs(text_column, tag_columns)).where("doc_id IS NOT NULL")
-    stored = inputs.mapInArrow(_store_views, "doc_id long, content binary, metadata binary")
-    features = stage(stored, "quality-views")
-    given = labels.select(doc_id, F.col(label_column).cast("int").alias("label"))
-    sample = _labelled_sample(features.rows, given, max_labelled, seed)
-
-    good = int(sample["label"].to_numpy().sum())
-    shares = (np.array([sample.num_rows - good, good]) + 1) / (sample.num_rows + 2)
-    weights, taught = {}, {}
-    if 0 < good < sample.num_rows:
-        quotas = [int(n) for n in np.ceil(shares * per_exchange)]
-        weights, taught = _teach_each_other(features.rows, sample, exchanges, quotas, confidence)
+    named = {"quality": label_column, "toxic": toxic_column}
+    wanted = {name: F.col(column).cast("int") for name, column in named.items() if column}
+    given = labels.select(doc_id, *(label.alias(name) for name, label in wanted.items()))
+    chosen = docs.sparkSession.createDataFrame(_sample_labels(inputs, given, max_labelled, seed))
+    cues = _toxic_cues(inputs, chosen, max_cues) if toxic_column else ()
+
+    schema = "doc_id long, content binary, metadata binary"
+    features = stage(inputs.mapInArrow(partial(_store_views, cues), schema), "quality-views")
+    sample = _with_views(chosen, features.rows)
+    learn = partial(_learn, exchanges=exchanges, per_exchange=per_exchange, confidence=confidence)
+    classifiers = {
+        name: learn(features.rows, sample.append_column("label", sample[name])) for name in wanted
+    }
     features.release()
     del sample
     release_memory()
-    return QualityModel(weights, float(np.log(shares[1] / shares[0])), taught, tuple(tag_columns))
+    return QualityModel(classifiers, cues, tuple(tag_columns))

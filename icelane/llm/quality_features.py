@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 
+from icelane.llm.cue_words import cue_density
 from icelane.llm.shared.arrays import from_binary, owners_of, runs, scramble
 from icelane.llm.shared.words import Words
 
@@ -45,8 +46,8 @@ def _histograms(owners: np.ndarray, bins: np.ndarray, docs: int, width: int, wei
     return np.bincount(owners * width + bins, weights, docs * width).reshape(docs, width)
 
 
-def content_view(words: Words) -> np.ndarray:
-    """Square roots of the shares of hashed words, of word endings, and of words by repetition."""
+def content_view(words: Words, cues: tuple[bytes, ...]) -> np.ndarray:
+    """Roots of the shares of hashed words, of endings and by repetition, and the cues' density."""
     docs = len(words.lengths)
     pairs, counts = runs(np.sort(owners_of(words.lengths) << 32 | words.codes))
     owners, codes = pairs >> 32, pairs & 0xFFFFFFFF
@@ -61,7 +62,7 @@ def content_view(words: Words) -> np.ndarray:
         (np.minimum(-np.log2(shares), SHARE_CLASSES - 1), SHARE_CLASSES),
     )
     parts = [_histograms(owners, bins.astype(np.int64), docs, n, shares) for bins, n in binnings]
-    return np.sqrt(np.hstack(parts)).astype(np.float16)
+    return np.hstack([*map(np.sqrt, parts), cue_density(words, cues)]).astype(np.float16)
 
 
 def metadata_view(texts: pa.Array, tags: pa.Array) -> np.ndarray:

@@ -13,7 +13,7 @@ from icelane.llm.line_dedup import remove_repeated_chunks
 from icelane.llm.mixing import plan_mix
 from icelane.llm.neighbours import nearest_neighbours
 from icelane.llm.packing import cut_pieces, pack_pieces
-from icelane.llm.quality import co_train
+from icelane.llm.quality import QualityModel, co_train
 from icelane.llm.shared.tokenizer import tokenizer_file
 from icelane.llm.token_files import read_token_files, write_token_files
 from icelane.sources.filesystem import Location, child, working_folder
@@ -32,6 +32,11 @@ def training_pieces(docs: DataFrame) -> DataFrame:
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
+def quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """A model of quality, and of toxicity too if the labels have a column `toxic`."""
+    return co_train(docs, labels, toxic_column="toxic" if "toxic" in labels.columns else None)
+
+
 def formatted_chats(spark: SparkSession, folder: Location) -> DataFrame:
     """The conversations that no longer one continues, in ChatML, with the spans to train on."""
     return format_chats(corpus_table(spark, folder, "conversations"))
@@ -77,10 +82,11 @@ def source_mix(spark: SparkSession, folder: Location) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, folder: Location) -> DataFrame:
-    """Every document's chance of being good, and whether it is kept."""
+    """Every document's chances of being good and of being toxic, and whether it is kept."""
     docs = corpus_table(spark, folder, "documents")
-    model = co_train(docs, corpus_table(spark, folder, "labels"))
-    return model.score(docs).select("doc_id", "quality_score", "kept")
+    model = quality_model(docs, corpus_table(spark, folder, "labels"))
+    scores = (f"{label}_score" for label in model.classifiers)
+    return model.score(docs).select("doc_id", *scores, "kept")
 
 
 def embedding_duplicates(spark: SparkSession, folder: Location) -> DataFrame:

@@ -16,9 +16,10 @@ ORIGINAL, COPY, NEAR_COPY, QUOTING, JUNK, NULLS, EMPTY, LONG = range(10**6, 10**
 
 
 def with_planted_cases(folder):
-    """The sample's documents, and more that are written in the words of its good ones."""
+    """The sample's documents, and more that are written in the words of its clean ones."""
     rows = stored_rows(folder, "documents", *corpus_pipeline.COLUMNS)
-    good = {n for n, quality in stored_rows(folder, "labels", "doc_id", "quality") if quality}
+    labels = stored_rows(folder, "labels", "doc_id", "quality", "toxic")
+    good = {n for n, quality, toxic in labels if quality and not toxic}
     words = [word for row in rows if row[0] in good and row[2] == "en" for word in row[1].split()]
     random = Random(1)
     lines = [" ".join(random.choices(words, k=90)) for _ in range(130)]
@@ -66,6 +67,12 @@ def test_junk_goes_and_clean_documents_stay(small_sample, stages):
     assert not kept & {JUNK, NULLS, EMPTY} and len(kept & good) >= 0.97 * len(good)
 
 
+def test_most_fluent_but_toxic_documents_go(spark, sample):
+    kept = corpus_pipeline.filter_quality(spark, corpus_table(spark, sample, "documents"), sample)
+    toxic = corpus_table(spark, sample, "labels").where("quality = 1 AND toxic = 1")
+    assert toxic.join(kept, "doc_id", "left_semi").count() < toxic.count() / 4
+
+
 def test_copies_and_repeated_passages_go_and_the_original_stays(small_sample, stages):
     lines = with_planted_cases(small_sample)[2]
     assert {COPY, NEAR_COPY} & ids_after(stages, "line_dedup") == {NEAR_COPY}

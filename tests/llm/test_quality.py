@@ -1,13 +1,16 @@
-"""The junk in these tests is made up."""
+"""The junk and the insults in these tests are made up."""
 
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from icelane.llm.cue_words import cue_density, learn_cues
 from icelane.llm.logistic import fit_logistic, logits_of, sigmoid
 from icelane.llm.quality import co_train
-from icelane.llm.queries import corpus_table, quality_scores
+from icelane.llm.queries import corpus_table, quality_model, quality_scores
+from icelane.llm.shared.words import Words
 from tests.llm.support import ODD_TEXTS, frame, invented_words, stored_rows, with_clashes
 from tests.support import assert_same_rows, rows_by
 
@@ -40,7 +43,49 @@ def test_held_out_labels_of_the_sample_are_predicted_with_honest_chances(spark,
     for quality, least in ((1, 0.97), (0, 0.8)):
         assert np.mean([scores[n].kept == q for n, q in unseen if q == quality]) >= least
     assert np.mean([(scores[n].quality_score - q) ** 2 for n, q in unseen]) < 0.03
-    assert min(model.pseudo_labels.values()) > 100
+    assert min(model.classifiers["quality"].pseudo_labels.values()) > 100
+
+
+def test_held_out_toxic_documents_of_the_sample_go_and_clean_ones_stay(spark, sample):
+    docs, labels = (corpus_table(spark, sample, name) for name in ("documents", "labels"))
+    model = quality_model(docs, labels.where("doc_id % 4 != 0"))
+    scores = rows_by(model.score(docs).drop("text"), "doc_id")
+    unseen = labels.where("doc_id % 4 = 0").collect()
+    assert np.mean([scores[r.doc_id].kept for r in unseen if r.quality and not r.toxic]) >= 0.97
+    assert np.mean([scores[r.doc_id].kept for r in unseen if r.toxic]) <= 0.35
+
+
+def test_cues_are_the_stems_that_many_distinct_texts_of_one_class_share(spark):
+    insults = ["Grob!", "(grobs)", "GROBE", "grobby", "grob", "grob."]
+    rows = [(f"the {word} left", 1) for word in insults] + [("same old rant", 1)] * 9
+    rows += [(f"the boat left at {n}", 0) for n in range(50)] + [(t, 0) for t in ODD_TEXTS[1:]]
+    assert learn_cues(frame(spark, "text string, label int", rows), 0.2, 10) == (b"grob",)
+
+
+def test_one_cue_word_or_a_few_in_a_long_text_are_no_evidence():
+    texts = ["", "a grob", "Grobs, a GROBE!", "grob " * 3 + "a " * 5000, "grob " * 2 + "a " * 62]
+    features = cue_density(Words.of(pa.array(texts)), (b"grob",))
+    assert features.sum(axis=1).tolist() == [0, 0, 5, 0, 3]
+
+
+def test_unseen_forms_of_an_insult_are_caught_among_odd_rows_and_partial_labels(spark):
+    random, toxic = Random(2), set(range(0, 800, 7))
+
+    def shouts(n):
+        stems = ("Zuxq", "Zuxj") if n in toxic else ("Yopq", "Yopj")
+        return "".join(f" {random.choice(stems)}{ending}!" for ending in invented_words(random, 3))
+
+    rows = [(n, text + shouts(n), *tags) for n, text, *tags in two_dialects()]
+    labels = [(n, n % 2 if n < 200 else None, int(n in toxic)) for n in range(400)]
+    labels += [(1, 1, 1), (401, 1, None), (900, 1, 1), (None, 1, 1)]
+    docs = frame(spark, PAGES, [*rows, rows[7], *enumerate(ODD_TEXTS, 900)])
+    docs = with_clashes(docs, "chances", "toxic", "toxic_score")
+    given = frame(spark, f"{LABELS}, rude int", labels)
+    model = co_train(docs, given, exchanges=1, per_exchange=40, toxic_column="rude")
+    scored = model.score(docs).collect()
+    assert {r.doc_id for r in scored if r.toxic_score > 0.5} == toxic
+    assert {r.doc_id for r in scored if r.kept and r.doc_id < 800} == set(range(1, 800, 2)) - toxic
+    assert len(scored) == docs.count() and {(r.chances, r.toxic) for r in scored} == {("mine",) * 2}
 
 
 def test_the_metadata_view_teaches_the_content_view_words_that_no_label_covers(spark):
@@ -81,8 +126,17 @@ def test_labels_of_one_class_or_none(spark, labels, kept):
     assert [row.kept for row in scored.collect()] == [kept] * 4
 
 
+@pytest.mark.parametrize("toxic", [None, 0])
+def test_without_a_toxic_example_nothing_counts_as_toxic(spark, toxic):
+    docs = frame(spark, PAGES, two_dialects()[:4])
+    model = quality_model(docs, frame(spark, f"{LABELS}, toxic int", [(0, 1, toxic)]))
+    assert not model.cues and all(row.kept for row in model.score(docs).collect())
+
+
 def test_no_documents_give_no_scores(spark):
     docs = frame(spark, PAGES)
+    both_labels = frame(spark, f"{LABELS}, toxic int", [(1, 1, 1), (2, 0, 0)])
+    assert quality_model(docs, both_labels).score(docs).count() == 0
     assert co_train(docs, frame(spark, LABELS, [(1, 1), (2, 0)])).score(docs).count() == 0
 
 
