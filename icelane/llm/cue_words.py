@@ -34,17 +34,29 @@ MIN_LIKELIHOOD_RATIO = 500
 DENSITY_STEPS = np.arange(5, 10)
 
 
-def _stems(words: pa.Array) -> pa.Array:
+def _plain(words: pa.Array) -> pa.Array:
+    return pc.ascii_lower(pc.ascii_trim(words, string.punctuation)).cast(pa.binary())
+
+
+def _stems(plain: pa.Array) -> pa.Array:
     """The shortest stem of every word, then the next longer one of every word, and so on."""
-    plain = pc.ascii_lower(pc.ascii_trim(words, string.punctuation)).cast(pa.binary())
     return pa.concat_arrays([pc.binary_slice(plain, 0, size) for size in STEM_BYTES])
 
 
+def _has_stem(plain: pa.Array, stems: pa.Array) -> np.ndarray:
+    """Which words have one of the stems. Most are ruled out by their shortest alone."""
+    starts = (pc.binary_slice(side, 0, min(STEM_BYTES)) for side in (plain, stems))
+    found = np.array(pc.is_in(*starts))
+    matches = np.array(pc.is_in(_stems(plain.filter(found)), stems))
+    found[np.flatnonzero(found)] = matches.reshape(len(STEM_BYTES), -1).any(axis=0)
+    return found
+
+
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each stem in some texts, how many of them hold it, and how many of those have label 1."""
     for batch in text_slices(batches, SLICE_BYTES):
         words = Words.of(batch["text"])
-        stems = _stems(words.vocabulary).dictionary_encode()
+        stems = _stems(_plain(words.vocabulary)).dictionary_encode()
         codes = stems.indices.to_numpy().reshape(len(STEM_BYTES), -1)[:, words.codes]
         uses, _ = runs(np.sort(owners_of(words.lengths) << 32 | codes, axis=None))
         is_hit = batch["label"].to_numpy()[uses >> 32] == 1
@@ -78,8 +90,7 @@ def learn_cues(labelled: DataFrame, base_rate: float, limit: int) -> tuple[bytes
 
 def cue_density(words: Words, cues: tuple[bytes, ...]) -> np.ndarray:
     """Features for each text's share of cue words. The first may be chance and isn't counted."""
-    matches = pc.is_in(_stems(words.vocabulary), pa.array(cues, pa.binary()))
-    is_cue = matches.to_numpy(zero_copy_only=False).reshape(len(STEM_BYTES), -1).any(axis=0)
+    is_cue = _has_stem(_plain(words.vocabulary), pa.array(cues, pa.binary()))
     counts = np.diff(offsets_of(is_cue[words.codes])[offsets_of(words.lengths)])
     density = np.maximum(counts - 1, 0) / np.maximum(words.lengths, 1)
     return np.clip(density[:, None] * 2.0**DENSITY_STEPS - 1, 0, 1)
