@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from icelane.functions.geo import great_circle_nm
 from icelane.functions.labels import folded
-from icelane.operators.skew import lookup
+from icelane.operators.skew import heavy_keys, lookup
 from icelane.plans.routes.network import ALLOWANCE_NM, at_both_ends, port_position
 from icelane.session import run_together
 from icelane.sources.catalog import PORTS, ROUTE_ECONOMICS, TEXT
@@ -18,9 +18,12 @@ from icelane.sources.tables import Source, read_table
 
 UNVERIFIED_LEGS = TableSpec("unverified_legs", (*ROUTE_ECONOMICS.fields, Field("status", TEXT)))
 
-_LABELS = ("route", "origin_port", "dest_port")
+_ENDS = ("origin_port", "dest_port")
+_LABELS = ("route", *_ENDS)
 _FACTS = ("corridor_id", "year", *_LABELS, "distance_nm", "distance_eca_nm", "avg_transit_days")
 
+_COMPACT = {"compression": "zstd"}
+
 
 def _resolved_spellings(legs: DataFrame, ports: DataFrame) -> DataFrame:
     """For each `port_name` as the legs spell it, the name and position of the port `meant`."""
@@ -40,27 +43,80 @@ def _resolved_spellings(legs: DataFrame, ports: DataFrame) -> DataFrame:
     return matched.selectExpr("port_name", "coalesce(exact, similar) AS meant")
 
 
-def _mended(legs: DataFrame, spellings: DataFrame) -> DataFrame:
-    """The legs with their labels mended, whether that `changed` any, and their own `flaw`."""
+def _with_lane(rows: DataFrame) -> DataFrame:
+    """Add the `lane`, a hash that all spellings of a port pair share. It only places the rows."""
+    return rows.withColumn("lane", F.xxhash64(*map(folded, _ENDS)))
+
+
+def _port_pairs(legs: DataFrame) -> DataFrame:
+    """Each port pair as it is spelled, with its number of legs and their least usable distance."""
+    return legs.groupBy(*_ENDS).agg(
+        F.expr("count(*) AS n_legs"),
+        F.expr("min(IF(distance_nm > 0, distance_nm, NULL)) AS distance_nm"),
+    )
+
+
+def _is_too_short() -> Column:
+    return F.col("note.shortest") - F.col("distance_nm") > ALLOWANCE_NM
+
+
+def _lane_notes(pairs: DataFrame, spellings: DataFrame) -> DataFrame:
+    """Each lane's `notes` on its pairs that are misspelt, unknown, or have too short a leg."""
     shortest = great_circle_nm(F.col("origin_meant.position"), F.col("dest_meant.position"))
+    note = F.struct(
+        F.coalesce("origin_meant.listed_name", "origin_port").alias("origin_port"),
+        F.coalesce("dest_meant.listed_name", "dest_port").alias("dest_port"),
+        (F.isnull("origin_meant") | F.isnull("dest_meant")).alias("is_unknown"),
+        shortest.alias("shortest"),
+    )
+    is_misspelt = F.expr("note.origin_port != origin_port OR note.dest_port != dest_port")
+    noted = (
+        at_both_ends(pairs.drop("n_legs"), spellings, "meant", "left", pairs)
+        .withColumn("note", note)
+        .where(is_misspelt | F.col("note.is_unknown") | _is_too_short())
+    )
+    notes = F.map_from_entries(F.collect_list(F.struct(F.struct(*_ENDS), "note")))
+    return _with_lane(noted).groupBy("lane").agg(notes.alias("notes"))
+
+
+def _mended(legs: DataFrame, notes: DataFrame) -> DataFrame:
+    """The legs with their labels mended, whether that `changed` any, and their own `flaw`."""
     flaw = (
-        F.when(F.isnull("origin_meant") | F.isnull("dest_meant"), "unknown_port")
+        F.when(F.col("note.is_unknown"), "unknown_port")
         .when(F.zeroifnull("distance_nm") <= 0, "no_distance")
-        .when(shortest - F.col("distance_nm") > ALLOWANCE_NM, "too_short")
+        .when(_is_too_short(), "too_short")
     )
-    labels = {
-        "route": folded("route"),
-        "origin_port": F.coalesce("origin_meant.listed_name", "origin_port"),
-        "dest_port": F.coalesce("dest_meant.listed_name", "dest_port"),
-    }
+    labels = {"route": folded("route"), **{end: F.coalesce(f"note.{end}", end) for end in _ENDS}}
     changed = F.array(*_LABELS) != F.col("entered")
     return (
-        at_both_ends(legs, spellings, "meant", "left", legs)
+        legs.join(notes, "lane", "left")
+        .withColumn("note", F.try_element_at("notes", F.struct(*_ENDS)))
         .withColumns({"entered": F.array(*_LABELS), **labels})
         .select(*legs.columns, changed.alias("changed"), flaw.alias("flaw"))
     )
 
 
+def _judged(legs: DataFrame, notes: DataFrame, busy: Column | None) -> DataFrame:
+    """The mended legs with their `status`.
+
+    One shuffle by lane brings a leg to both its note and its copies. The `busy` lanes are too
+    large for one task, so their copies are found by an aggregate instead.
+    """
+    quiet = legs if busy is None else legs.where(~busy)
+    # Sorted by corridor and lane, the rows make smaller files. A hash join saves a second sort.
+    alike = Window.partitionBy(*dict.fromkeys(["corridor_id", "lane", *_FACTS]))
+    marked = _mended(quiet.repartition("lane"), notes.hint("shuffle_hash"))
+    marked = marked.withColumn("first_id", F.min("leg_id").over(alike))
+    if busy is not None:
+        mended = materialize(_mended(legs.where(busy), notes.where(busy)), "busy-legs")
+        firsts = mended.groupBy(*_FACTS).agg(F.min("leg_id").alias("first_id"))
+        # Joined by id, the copies of one leg stay spread out however many there are.
+        by_id = firsts.withColumn("leg_id", F.col("first_id"))
+        marked = marked.unionByName(lookup(mended, by_id, ["leg_id", *_FACTS], null_safe=True))
+    status = F.coalesce("flaw", F.expr("IF(leg_id = first_id, 'kept', 'duplicate')"))
+    return marked.select(*ROUTE_ECONOMICS.columns, "changed", status.alias("status"))
+
+
 def route_table_repair(
     spark: SparkSession, source: Source, store_root: Location | None = None
 ) -> DataFrame:
@@ -73,14 +129,13 @@ def route_table_repair(
     others its `unverified_legs`. Returns every leg's mended labels and status.
     """
     legs, ports = (read_table(spark, source, spec) for spec in (ROUTE_ECONOMICS, PORTS))
-    spellings = materialize(_resolved_spellings(legs, ports), "port-spellings")
-    mended = WorkingTable(_mended(legs, spellings), "mended-legs")
-    # Joined by id, the copies of one leg stay spread out however many there are.
-    firsts = mended.rows.groupBy(*_FACTS).agg(F.min("leg_id").alias("leg_id"))
-    marked = mended.rows.join(firsts.selectExpr("leg_id", "'kept' AS status"), "leg_id", "left")
-    status = F.coalesce("flaw", "status", F.lit("duplicate"))
-    judged = materialize(marked.withColumn("status", status), "judged-legs")
-    mended.release()
+    pairs = WorkingTable(_port_pairs(legs), "port-pairs", _COMPACT)
+    spellings = WorkingTable(_resolved_spellings(pairs.rows, ports), "port-spellings")
+    notes = WorkingTable(_lane_notes(pairs.rows, spellings.rows), "lane-notes")
+    busy = heavy_keys(_with_lane(pairs.rows), "lane", F.col("n_legs"))
+    judged = WorkingTable(_judged(_with_lane(legs), notes.rows, busy), "judged-legs", _COMPACT).rows
+    for table in (pairs, spellings, notes):
+        table.release()
 
     store, is_kept = Store(spark, store_root), F.col("status") == "kept"
 

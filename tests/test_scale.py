@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from icelane.duckdb_sql import duckdb_sql
 from icelane.operators import skew
 from icelane.plans.reports import REPORTS
+from icelane.plans.routes.repair import route_table_repair
 from icelane.sources.filesystem import WorkingTable
 from icelane.streaming.routes import stream_route_pairing
 from tests.support import (
@@ -144,8 +145,8 @@ def staged(monkeypatch):
     """The label, plan and number of rows of every working table that is written."""
     tables, write = [], WorkingTable.__init__
 
-    def record(table, rows, label):
-        write(table, rows, label)
+    def record(table, rows, label, options=None):
+        write(table, rows, label, options)
         tables.append((label, physical_plan(rows), table.rows.count()))
 
     monkeypatch.setattr(WorkingTable, "__init__", record)
@@ -178,3 +179,37 @@ def test_a_shortest_path_pass_writes_only_the_ports_that_it_improves(spark, tabl
     chain = [{**leg, "leg_id": n, "origin_port": f"{n}", "dest_port": f"{n + 1}"} for n in range(4)]
     assert REPORTS["multi_leg_savings"](spark, tables(route_economics=chain)).count() == 4
     assert [rows for label, _, rows in staged if label == "improved"] == [1, 1, 1, 1, 1, 0]
+
+
+@pytest.fixture
+def doubled_legs(tables):
+    """120 legs between few ports, mostly copies. The misspellings are made up for the test."""
+    ends = [("Oslo", "Busan"), (" OSLO", "busan"), ("Oslo", "BUSAN "), ("oslo", None), (None, None)]
+    distances = [9000, 9001, 100, 0]
+    leg = {"corridor_id": 1, "year": 2024, "route": "polar"}
+    return tables(
+        ports=[
+            {"port_name": "Oslo", "latitude": 59.9, "longitude": 10.7},
+            {"port_name": "Busan", "latitude": 35.1, "longitude": 129.0},
+        ],
+        route_economics=[
+            {**leg, "leg_id": -n, "origin_port": origin, "dest_port": dest, "distance_nm": miles}
+            for n, ((origin, dest), miles) in enumerate(zip(ends * 24, distances * 30))
+        ],
+    )
+
+
+def test_a_route_repair_shuffles_and_stages_the_legs_once(spark, doubled_legs, settings, staged):
+    settings(NO_BROADCASTS)
+    result = route_table_repair(spark, doubled_legs)
+    assert_matches_sql(result, doubled_legs, duckdb_sql("route_table_repair"))
+    # One exchange is that of the legs, and the other that of the notes on their ports.
+    assert [plan.count("Exchange") for _, plan, rows in staged if rows > 10] == [2]
+
+
+@pytest.mark.parametrize("heavy_rows", [1, 30])
+def test_busy_port_pairs_are_repaired_alike(spark, doubled_legs, awkward, settings, heavy_rows):
+    settings({skew.HEAVY_ROWS_SETTING: heavy_rows, **NO_BROADCASTS})
+    for folder in (doubled_legs, awkward):
+        result = route_table_repair(spark, folder)
+        assert_matches_sql(result, folder, duckdb_sql("route_table_repair"))
