@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from icelane.operators.skew import lookup
+from icelane.operators.skew import heavy_keys, lookup
+from icelane.sources.filesystem import materialize
 
 # Value ranges are cut on a logarithmic scale, this many to each factor of e.
 RANGES_PER_LOG_UNIT = 1024
@@ -79,14 +80,43 @@ def rank_within(
     rank: str,
     heavy: Column | None,
     descending: bool = False,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add the column `rank` by the `order` columns, of which the first is a number.
 
     `heavy`, from `heavy_keys`, picks the groups that are too large for one task. They are ranked
-    in pieces; all others need just one shuffle and a window.
+    in pieces; all others need just one shuffle and a window, in so many `tasks` if that is given.
     """
-    plain_rank = F.rank().over(_ordered(by, order, descending)).cast("long")
+    light = rows if heavy is None else rows.where(~heavy)
+    dealt = light.repartition(tasks, *by) if tasks else light
+    ranked = dealt.withColumn(rank, F.rank().over(_ordered(by, order, descending)).cast("long"))
     if heavy is None:
-        return rows.withColumn(rank, plain_rank)
-    light = rows.where(~heavy).withColumn(rank, plain_rank)
-    return light.unionByName(_rank_in_ranges(rows.where(heavy), by, order, rank, descending))
+        return ranked
+    return ranked.unionByName(_rank_in_ranges(rows.where(heavy), by, order, rank, descending))
+
+
+def rank_in_bands(
+    rows: DataFrame,
+    by: Sequence[str],
+    value: str,
+    rank: str,
+    width: int,
+    tasks: int,
+    descending: bool = False,
+) -> DataFrame:
+    """Add the column `rank` by the number `value`, where every group may be too large for a task.
+
+    The values are cut into bands of one `width`, which are counted now and then sorted separately
+    in so many `tasks`. A rank is that within the band plus the rows of the bands ahead. A band
+    that is still heavy, as with very many ties, is ranked in pieces.
+    """
+    in_band = ["_band", *by]
+    banded = rows.withColumn("_band", F.floor(F.col(value) / width))
+    banded = banded.withColumn("_band_hash", F.xxhash64(*in_band))
+    sizes = _count_ties(banded, in_band, ["_band_hash"])
+    offset = _rows_ahead(by, ["_band"], descending)
+    bands = materialize(sizes.withColumn("_offset", offset), "bands")
+    heavy = heavy_keys(bands.dropna(), "_band_hash", F.col("_tied"))
+    ranked = rank_within(banded, in_band, [value], rank, heavy, descending, tasks)
+    placed = lookup(ranked, bands.select(*in_band, "_offset"), in_band, null_safe=True)
+    return placed.select(*rows.columns, (F.col("_offset") + F.col(rank)).alias(rank))

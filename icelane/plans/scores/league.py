@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import islice
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from icelane.functions.literals import Record, each_record
 from icelane.functions.numeric import clip, from_units, to_units, weighted_sum
 from icelane.method import COMPONENT_COLUMNS, COMPONENTS
 from icelane.operators.keyed import union_all
-from icelane.operators.ranking import rank_few_values, rank_within
-from icelane.operators.skew import heavy_keys, heavy_rows
+from icelane.operators.ranking import rank_few_values, rank_in_bands
+from icelane.operators.skew import heavy_rows
 from icelane.operators.timeseries import with_previous
-from icelane.plans.datasets import annual_scores, current_scores
+from icelane.plans.datasets import current_scores
 from icelane.sources.catalog import SCORE, WEIGHT, WEIGHT_SCENARIOS
 from icelane.sources.filesystem import materialize
 from icelane.sources.tables import Source, read_table
@@ -25,9 +26,11 @@ WEIGHT_COLUMNS = [part.weight_column for part in COMPONENTS]
 # Scenarios are parameters that go into the plan. Beyond this many, they take several passes.
 SCENARIOS_PER_PASS = 256
 
-# All of a year's league tables are equally large, so none holds the others up. They are only
-# worth splitting at this multiple of the usual limit.
-LEAGUE_SIZE_FACTOR = 20
+# A task sorts about this multiple of the rows that make a single group heavy.
+GROUPS_PER_TASK = 20
+
+# Scores bunch up, so a league table is cut into this many times the bands that even ones need.
+BUNCHING = 16
 
 
 def corridor_ranking(spark: SparkSession, source: Source) -> DataFrame:
@@ -61,14 +64,27 @@ def _extremes(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def _extremes_under(scores: DataFrame, scenarios: list[Record], heavy: Column | None) -> DataFrame:
+def _extremes_under(scores: DataFrame, scenarios: list[Record], leagues: list[int]) -> DataFrame:
+    """The extremes over some scenarios, given the number of corridors in each year's league.
+
+    Tasks are sized by rows. These shrink so much in a shuffle that adaptive execution, which
+    judges by the bytes, would give one task far too many to sort.
+    """
+    spark, top = scores.sparkSession, 10 ** (SCORE.scale + WEIGHT.scale)
+    limit = heavy_rows(spark)
+    needed = math.ceil(sum(leagues) * len(scenarios) / (limit * GROUPS_PER_TASK))
+    tasks = max(needed, spark.sparkContext.defaultParallelism)
+    width = math.ceil(top * limit / (max(leagues, default=1) * BUNCHING))
     fields = ", ".join(f"{name} int" for name in ("scenario", *WEIGHT_COLUMNS))
     total = weighted_sum({part.column: F.col(part.weight_column) for part in COMPONENTS})
-    score = clip(total, 0, 10 ** (SCORE.scale + WEIGHT.scale))
-    rescored = scores.select("*", each_record(scenarios, fields)).select(
-        "corridor_id", "year", "scenario", score.alias("score")
+    rescored = (
+        scores.repartition(tasks, "corridor_id", "year")
+        .select("*", each_record(scenarios, fields))
+        .select("corridor_id", "year", "scenario", clip(total, 0, top).alias("score"))
+    )
+    ranked = rank_in_bands(
+        rescored, ["year", "scenario"], "score", "rank", width, tasks, descending=True
     )
-    ranked = rank_within(rescored, ["year", "scenario"], ["score"], "rank", heavy, descending=True)
     return _extremes(
         ranked.selectExpr(
             "*",
@@ -84,15 +100,15 @@ def weight_sensitivity(
     spark: SparkSession, source: Source, scenarios_per_pass: int = SCENARIOS_PER_PASS
 ) -> DataFrame:
     """The range of each corridor's score and rank over all complete weight scenarios."""
-    scores = (
+    complete = (
         current_scores(spark, source, *COMPONENT_COLUMNS)
         .dropna()
         .withColumns({name: to_units(F.col(name), SCORE.scale) for name in COMPONENT_COLUMNS})
     )
-    limit = heavy_rows(spark) * LEAGUE_SIZE_FACTOR
-    heavy = heavy_keys(annual_scores(spark, source), "year", limit=limit)
+    scores = materialize(complete, "scores")
+    leagues = [size for _, size in scores.groupBy("year").count().collect()]
     passes = (
-        _extremes_under(scores, batch, heavy)
+        _extremes_under(scores, batch, leagues)
         for batch in _scenario_batches(spark, source, scenarios_per_pass)
     )
     first, further = next(passes), [materialize(outcome, "scenarios") for outcome in passes]

@@ -11,7 +11,8 @@ from icelane.operators.constraints import ConstraintError, count_violations, req
 from icelane.operators.keyed import latest, upsert
 from icelane.operators.layout import MigrationError, conform, evolve
 from icelane.operators.quantiles import condense
-from icelane.operators.ranking import rank_within
+from icelane.operators.ranking import rank_in_bands, rank_within
+from icelane.operators.skew import HEAVY_ROWS_SETTING
 from icelane.operators.statistics import correlation_matrix, describe, line_points
 from icelane.operators.timeseries import landmarks, monthly_gaps
 from icelane.sources.catalog import CORRIDOR_METRICS, ICE_EXTENT, SHIPPING_STATS
@@ -124,6 +125,19 @@ def test_ranking_in_pieces_equals_ranking_in_one_window(spark, descending):
     assert_same_rows(in_pieces.collect(), whole.collect())
 
 
+@pytest.mark.parametrize("descending", [False, True])
+def test_ranking_in_bands_equals_ranking_in_one_window(spark, settings, descending):
+    settings({HEAVY_ROWS_SETTING: 20})
+    random = Random(6)
+    pool = [None, 0, 70, 70]
+    values = [random.choice([*pool, *random.sample(range(-99, 99), 4)]) for _ in range(600)]
+    groups = [None, 1, 2] * 200
+    rows = frame(spark, "id int, g int, x int", *zip(range(600), groups, values))
+    whole = rank_within(rows, ["g"], ["x"], "rank", None, descending)
+    in_bands = rank_in_bands(rows, ["g"], "x", "rank", width=10, tasks=4, descending=descending)
+    assert_same_rows(in_bands.collect(), whole.collect())
+
+
 def test_condense_keeps_the_total_and_bounds_the_error(spark):
     random = Random(5)
     weights = [random.choice([1, 1, 1, 3, 400]) for _ in range(1000)]

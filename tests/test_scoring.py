@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from icelane.duckdb_sql import duckdb_sql
 from icelane.functions.literals import seed_table
 from icelane.method import COMPONENT_COLUMNS, Method, YearRange
+from icelane.operators.skew import HEAVY_ROWS_SETTING
 from icelane.plans.cargo.growth import cargo_cagr, cargo_growth_report
 from icelane.plans.dashboard.analysis import analysis_run
 from icelane.plans.load.cargo import cargo_load
 from icelane.plans.routes.savings import route_savings_report, top_routes
+from icelane.plans.scores import league
 from icelane.plans.scores.league import weight_sensitivity
 from icelane.plans.scoring.components import route_index
 from icelane.plans.scoring.composite import composite_index
@@ -218,6 +220,30 @@ def test_many_scenarios_take_several_passes_with_the_same_result(spark, awkward)
     assert_matches_sql(result, awkward, duckdb_sql("weight_sensitivity"))
 
 
+def test_large_leagues_are_ranked_in_tasks_of_bounded_size(spark, tables, settings, monkeypatch):
+    settings({HEAVY_ROWS_SETTING: 50})
+    scores = [
+        {"metric_id": n, "corridor_id": n // 2, "year": 2020 + n % 2, "ice_index": n / 2000}
+        | {"trade_index": n % 100 / 100, "route_index": 0.5, "geo_risk": 0.5}
+        for n in range(1800)
+    ]
+    scenarios = [
+        {"scenario_id": n, "w_ice": n / 10, "w_trade": 0.5, "w_route": 0.1, "w_geo": 0.1}
+        for n in range(8)
+    ]
+    source = tables(corridor_metrics=scores, weight_scenarios=scenarios)
+    per_task, extremes = [], league._extremes
+
+    def count_ranked_rows(ranked):
+        sizes = ranked.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("rank"))
+        per_task.extend(size for _, size, _ in sizes.collect())
+        return extremes(ranked)
+
+    monkeypatch.setattr(league, "_extremes", count_ranked_rows)
+    assert_matches_sql(weight_sensitivity(spark, source), source, duckdb_sql("weight_sensitivity"))
+    assert sum(per_task) == 1800 * 8 and max(per_task) < 2000
+
+
 def test_the_analysis_warns_and_goes_on_without_scores(spark, real_corridor, tmp_path, caplog):
     spark.range(99).write.parquet(str(tmp_path / "route_savings_report"))
     sizes = dict(analysis_run(spark, inputs_of(spark, real_corridor), output=tmp_path).collect())
